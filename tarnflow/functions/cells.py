@@ -1,0 +1,82 @@
+"""Typing of JSON field values.
+
+A *cell* is a struct of a value's decoded ``text`` (null for a missing or null field) and whether it
+was ``quoted``. That is all the typed readers need, and unlike a variant it can be compared.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tarnflow.functions.text import matches_whole
+from tarnflow.functions.times import DATE_SHAPE, parse_timestamp
+
+_NUMBER_SHAPE = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def to_cell(value: Column) -> Column:
+    """The cell for one variant."""
+    kind, text = F.schema_of_variant(value), value.cast("string")
+    # A variant prints the fraction 7.0 as "7", which would then pass for an integer.
+    lost_fraction = kind.startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+    return F.struct(
+        F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text).alias("text"),
+        (kind == "STRING").alias("quoted"),
+    )
+
+
+def to_cell_map(record: Column) -> Column:
+    """Turn a map of variants into a map of cells. Of a repeated field the last value counts."""
+    names = F.map_keys(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    unique = F.when(F.size(F.array_distinct(names)) == F.size(names), record).otherwise(
+        F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    )
+    return F.transform_values(unique, lambda _, value: to_cell(value))
+
+
+def as_string(cell: Column) -> Column:
+    """A JSON string, unchanged."""
+    return F.when(cell["quoted"], cell["text"])
+
+
+def as_integer(cell: Column) -> Column:
+    """A JSON integer, or quoted ASCII digits with an optional ``-``, within 64 bits."""
+    return F.when(matches_whole(cell["text"], "-?[0-9]+"), cell["text"].try_cast("bigint"))
+
+
+def as_integer_or_digits(cell: Column) -> Column:
+    """Like :func:`as_integer`, but quoted text may not carry a sign."""
+    return F.when(~(cell["quoted"] & cell["text"].startswith("-")), as_integer(cell))
+
+
+def as_double(cell: Column) -> Column:
+    """A JSON number, or quoted digits with an optional sign, fraction and exponent."""
+    numeric = ~cell["quoted"] | matches_whole(cell["text"], _NUMBER_SHAPE)
+    return F.when(numeric & as_boolean(cell).isNull(), cell["text"].try_cast("double"))
+
+
+def as_boolean(cell: Column) -> Column:
+    """An unquoted ``true`` or ``false``."""
+    return F.when(~cell["quoted"] & cell["text"].isin("true", "false"), cell["text"] == "true")
+
+
+def as_midnight(cell: Column) -> Column:
+    """A real ``YYYY-MM-DD``, as the start of that day."""
+    return parse_timestamp(cell["text"], DATE_SHAPE)
+
+
+_READERS = {
+    "string": as_string,
+    "bigint": as_integer,
+    "double": as_double,
+    "boolean": as_boolean,
+    "timestamp_ntz": as_midnight,
+}
+
+
+def as_declared(cell: Column, data_type: str) -> Column:
+    """Read a cell as a declared type. A value of any other shape gives null."""
+    return _READERS[data_type](cell)
