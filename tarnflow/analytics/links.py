@@ -13,7 +13,9 @@ from tarnflow.workspace import materialize, materialize_measured
 def hierarchy(posts: DataFrame) -> DataFrame:
     """The top-level ancestor and depth of every row, or whether its parents run in a loop."""
     roots = resolve_roots(posts.selectExpr("id AS node", "post_parent AS parent").distinct())
-    return roots.selectExpr("node AS post_id", "root AS root_id", "depth", "root IS NULL AS in_loop")
+    return roots.selectExpr(
+        "node AS post_id", "root AS root_id", "depth", "root IS NULL AS in_loop"
+    )
 
 
 def identity_groups(statistics: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def post_terms(
         .agg(names(CATEGORY).alias("categories"), names(TAG).alias("tags"))
     )
     listed = blog_posts(posts, "post_title").join(lists, "post_id", "left")
-    return listed.withColumns({name: F.coalesce(name, F.array()) for name in ("categories", "tags")})
+    return listed.withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("categories", "tags")}
+    )
 
 
 def monthly_term_views(

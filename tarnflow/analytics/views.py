@@ -56,7 +56,8 @@ def spikes(
     """The days with at least ``factor`` times the mean views of the post's recent active days."""
     recent = _days_of_post().rangeBetween(-lookback_days, -1)
     # Decimals keep the comparison exact, and free of overflow.
-    views, days, total = F.col("views").cast("decimal(19,0)"), F.col("baseline_days"), F.col("total")
+    views = F.col("views").cast("decimal(19,0)")
+    days, total = F.col("baseline_days"), F.col("total")
     return (
         daily.withColumns(
             {"baseline_days": F.count("*").over(recent), "total": F.sum(views).over(recent)}
@@ -107,7 +108,7 @@ def monthly_leaders(posts: DataFrame, statistics: DataFrame, limit: int = 10) ->
         .join(blog_posts(posts, "post_title"), "post_id")
         .join(previous, ["post_id", "month"], "left")
         .select(
-            *("month", "rank", "post_id", "post_title", "views"),
+            "month", "rank", "post_id", "post_title", "views",
             F.zeroifnull("previous_views").alias("previous_views"),
             F.try_divide("views", "total").alias("share"),
         )

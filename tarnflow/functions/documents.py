@@ -62,14 +62,21 @@ def is_document(text: Column) -> Column:
     return is_empty_document(text) | _parse_whole(text, "string").isNotNull()
 
 
-def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """The named fields of a JSON object as a struct; null if the text is anything else."""
-    return _parse_whole(text, _variant_struct(fields))
+def parse_object(text: Column, fields: Iterable[str], **members: Iterable[str]) -> Column:
+    """The named fields of a JSON object as a struct; null if the text is anything else.
 
-
-def parse_member(text: Column, member: str, fields: Iterable[str]) -> Column:
-    """The named fields of the object under ``member``, in a document known to be well-formed."""
-    return F.from_json(text, ddl({member: _variant_struct(fields)}), _STRICT)[member]
+    ``members`` names nested objects and their fields. They are null unless all are objects.
+    """
+    flat = dict.fromkeys(fields, "variant")
+    nested = {name: _variant_struct(inner) for name, inner in members.items()}
+    whole = _parse_whole(text, f"struct<{ddl(flat | nested)}>")
+    if not nested:
+        return whole
+    # Only the few documents that do not have the expected shape are parsed a second time.
+    shallow = _parse_whole(text, _variant_struct(flat))
+    for name, kind in nested.items():
+        shallow = shallow.withField(name, F.lit(None).cast(kind))
+    return F.coalesce(whole, shallow)
 
 
 def parse_records(text: Column, fields: Iterable[str] | None = None) -> Column:

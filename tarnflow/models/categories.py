@@ -7,13 +7,16 @@ from tarnflow.analytics.terms import CATEGORY, filings
 from tarnflow.analytics.views import blog_posts
 from tarnflow.models.splits import TRAIN, split_of
 from tarnflow.operators.joins import join_skewed
+from tarnflow.operators.sizing import with_true_size
 from tarnflow.workspace import materialize
 
 SMOOTHING = 0.5
 _WORD = r"[\p{L}\p{N}]+"
 
 
-def suggest_categories(posts: DataFrame, taxonomy: DataFrame, relationships: DataFrame) -> DataFrame:
+def suggest_categories(
+    posts: DataFrame, taxonomy: DataFrame, relationships: DataFrame
+) -> DataFrame:
     """Give every post a ``predicted`` top category, learning from the ``train`` split alone.
 
     A post's ``label`` is the top category that it is filed in, if there is exactly one. The model
@@ -39,9 +42,8 @@ def suggest_categories(posts: DataFrame, taxonomy: DataFrame, relationships: Dat
         )
     )
     train = titles.where(F.col("split") == TRAIN)
-    classes = train.groupBy("label").agg(
-        F.count("*").alias("posts"), F.sum(F.array_size("words")).alias("tokens")
-    )
+    totals = F.count("*").alias("posts"), F.sum(F.array_size("words")).alias("tokens")
+    classes = with_true_size(train.groupBy("label").agg(*totals))
     commonest = classes.orderBy(F.desc("posts"), "label").first()
     fallback = F.lit(commonest.label if commonest else None).cast("bigint")
     return titles.join(_best_classes(titles, train, classes), "post_id", "left").select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.models.splits import TRAIN, split_of
 from tarnflow.operators.joins import join_skewed
+from tarnflow.operators.sizing import with_true_size
 from tarnflow.workspace import materialize
 
 # A group's own fit is trusted as much as the general one once it has this many training rows.
@@ -37,7 +38,7 @@ def estimate_emissions(records: DataFrame) -> DataFrame:
     general = train.agg(_fit_plane()).first()[0]
     overall = _height(F.struct(*(F.lit(v).alias(k) for k, v in general.asDict().items())))
 
-    planes = train.groupBy("fuel_type").agg(_fit_plane().alias("plane"))
+    planes = with_true_size(train.groupBy("fuel_type").agg(_fit_plane().alias("plane")))
     plane = F.col("plane")
     trust = plane["rows"] / (plane["rows"] + PRIOR_ROWS)
     fitted = materialize(
@@ -46,7 +47,7 @@ def estimate_emissions(records: DataFrame) -> DataFrame:
         .select("registration", "split", "co2_emissions", "make", "expected")
     )
     offset = F.sum(F.col("co2_emissions") - F.col("expected")) / (F.count("*") + PRIOR_ROWS)
-    offsets = fitted.where(is_train).groupBy("make").agg(offset.alias("offset"))
+    offsets = with_true_size(fitted.where(is_train).groupBy("make").agg(offset.alias("offset")))
     predicted = F.greatest(F.col("expected") + F.zeroifnull("offset"), F.lit(0.0))
     return join_skewed(fitted, offsets, ["make"], "left").select(
         "registration", "split", "co2_emissions", predicted.alias("predicted_co2")

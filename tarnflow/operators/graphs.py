@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import (
-    find_hot_keys,
-    fits_broadcast,
-    join_skewed,
-    salted_join,
-    with_presence,
-)
+from tarnflow.operators.joins import find_hot_keys, join_skewed, salted_join, with_presence
+from tarnflow.operators.sizing import fits_broadcast
 from tarnflow.workspace import materialize, materialize_measured
 
 STEPS_PER_PASS = 6
+MAX_SHORTCUTS = 3
+MAX_SHORTCUT_TERMS = 1_000_000
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -121,17 +118,41 @@ def propagate(edges: DataFrame, tolerance: float, max_passes: int = 200) -> Data
     which bounds the relative error of every single value by the same number.
     """
     edges = materialize(edges)
-    hot_sources = [] if fits_broadcast(edges) else find_hot_keys(edges, ["source"])
     state = edges.groupBy("target").agg(F.lit(1.0).alias("value"), F.sum("weight").alias("miss"))
+    # The constant of each equation is an edge from nowhere.
+    terms = _shortcut(union_all([edges, state.select("target", F.col("value").alias("weight"))]))
+    hot_sources = {} if fits_broadcast(terms) else find_hot_keys(terms, ["source"])
     for _ in range(max_passes):
         for _ in range(STEPS_PER_PASS):
-            senders = state.withColumnRenamed("target", "source")
-            inflow = salted_join(edges, senders, ["source"], hot_sources, "left", "target")
+            senders = state.withColumnRenamed("target", "source").hint("merge")
+            inflow = salted_join(terms, senders, ["source"], hot_sources, "left", "target")
             state = inflow.groupBy("target").agg(
-                F.expr("1 + sum(weight * coalesce(value, 1)) AS value"),
+                F.expr("sum(weight * coalesce(value, 1)) AS value"),
                 F.expr("sum(weight * coalesce(miss, 0)) AS miss"),
             )
         state, seen = materialize_measured(state, worst=F.max("miss"))
         if (seen["worst"] or 0) <= tolerance:
             return state.selectExpr("target AS node", "value + miss AS value")
     raise ArithmeticError(f"The values did not settle in {max_passes} passes")
+
+
+def _shortcut(terms: DataFrame) -> DataFrame:
+    """Substitute the equations into themselves, so that one step does the work of several.
+
+    That multiplies the terms, so it is done only while they are counted to be so few that a step
+    costs no more than starting it does.
+    """
+    for _ in range(MAX_SHORTCUTS):
+        ends = terms.selectExpr("stack(2, source, 1, target, 0) AS (node, outgoing)")
+        degrees = ends.groupBy("node").agg(
+            F.expr("sum(outgoing) * greatest(sum(1 - outgoing), 1D) AS paths")
+        )
+        if not 0 < degrees.agg(F.zeroifnull(F.sum("paths"))).first()[0] <= MAX_SHORTCUT_TERMS:
+            break
+        earlier = terms.selectExpr("target AS source", "source AS origin", "weight AS factor")
+        terms = materialize(
+            terms.join(earlier, "source", "left")
+            .groupBy(F.col("origin").alias("source"), "target")
+            .agg(F.expr("sum(weight * coalesce(factor, 1)) AS weight"))
+        )
+    return terms

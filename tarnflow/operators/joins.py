@@ -1,34 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.operators.sizing import fits_broadcast
 from tarnflow.schemas import quoted
 
 MAX_HOT_KEYS = 1000
+# Pieces land in partitions by their hash, so only small pieces leave the partitions even.
+PIECES_PER_PARTITION = 8
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark plans with: the file sizes for a scan, a cautious guess after that."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the estimated size of ``df`` is within the session's broadcast threshold."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
-
-
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys whose rows alone would fill half a shuffle partition or more.
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """Hashes of the keys that would fill half a shuffle partition, by the pieces to cut them into.
 
     One pass over the key columns feeds a sketch of fixed size, and at most ``MAX_HOT_KEYS`` hashes
     come back. An error of the sketch affects only the balance of a join, never its result.
@@ -36,32 +26,39 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     hashed = f"xxhash64({', '.join(map(quoted, keys))})"
     sketch = F.expr(f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
     rows, frequent = df.agg(F.count("*"), sketch).first()
-    threshold = rows / (2 * _shuffle_partitions(df))
-    return [key["item"] for key in frequent if key["count"] >= threshold]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = defaultdict(list)
+    for key_hash, key_rows in frequent:
+        filled = partitions * key_rows / rows
+        if filled >= 0.5:
+            hot_keys[2 ** math.ceil(math.log2(PIECES_PER_PARTITION * filled))].append(key_hash)
+    return hot_keys
 
 
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    hot_keys: Sequence[int],
+    hot_keys: Mapping[int, list[int]],
     how: str,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Join on ``keys``, spreading the ``facts`` of each hot key over all shuffle partitions.
+    """Join on ``keys``, cutting the ``facts`` of each of :func:`find_hot_keys` into pieces.
 
     Only the ``lookup`` rows of hot keys are copied. A fact's salt comes from its ``spread_by``
-    column, or else from its input partition, which spreads even identical rows. Neither is random,
-    so a task that is run again picks the same salts.
+    column, or else from its ids and its input partition, which spreads even identical rows. None
+    of that is random, so a task that is run again picks the same salts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
-    salts = F.when(F.xxhash64(*keys).isin(list(hot_keys)), _shuffle_partitions(facts)).otherwise(1)
-    source = F.hash(spread_by) if spread_by else F.spark_partition_id()
-    salted = facts.withColumn("_salt", F.pmod(source, salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    key_hash = F.xxhash64(*keys)
+    pieces = F.coalesce(*(F.when(key_hash.isin(hot), n) for n, hot in hot_keys.items()), F.lit(1))
+    ids = [quoted(name) for name, kind in facts.dtypes if kind == "bigint"]
+    source = F.hash(spread_by) if spread_by else F.hash(F.spark_partition_id(), *ids)
+    salted = facts.withColumn("_salt", F.pmod(source, pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -74,7 +71,7 @@ def join_skewed(
     keys of ``facts`` are found, which reads its key columns at once, and are salted.
     """
     if fits_broadcast(lookup):
-        return salted_join(facts, lookup, keys, [], how)
+        return salted_join(facts, lookup, keys, {}, how)
     # Equal values hash alike only if they have the same type.
     common = facts.select(*keys).union(lookup.select(*keys)).schema
     casts = {field.name: F.col(field.name).cast(field.dataType) for field in common}

@@ -1,6 +1,6 @@
 """Turning JSON documents into typed rows, by a declared or an inferred schema."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,26 @@ from tarnflow.functions.documents import parse_records
 from tarnflow.functions.text import matches_whole
 from tarnflow.functions.times import DATE_OR_TIMESTAMP_SHAPE, parse_timestamp
 from tarnflow.operators.columns import with_costly_column
+from tarnflow.operators.sizing import spread_if_small
 
 # The field names whose values may be inferred to be times.
 TIME_FIELD_NAMES = "(?s)date|datetime|modified|timestamp.*|.*_at|.*_time"
 
 
+def with_records(documents: DataFrame, text: str, fields: Iterable[str] | None = None) -> DataFrame:
+    """Add ``records``, the column ``text`` as :func:`parse_records` reads it."""
+    return with_costly_column(
+        spread_if_small(documents), "records", parse_records(F.col(text), fields)
+    )
+
+
 def typed_records(records: Column, fields: Mapping[str, str]) -> Column:
     """An array of parsed records with each field read as its declared type, or null."""
 
     def typed(record: Column) -> Column:
-        values = (cells.as_declared(cells.to_cell(record[k]), v).alias(k) for k, v in fields.items())
+        values = (
+            cells.as_declared(cells.to_cell(record[k]), v).alias(k) for k, v in fields.items()
+        )
         return F.struct(*values)
 
     return F.transform(records, typed)
@@ -45,11 +55,6 @@ def explode_declared(documents: DataFrame, records: str, fields: Mapping[str, st
     return rows.withColumns({**typed, "bad_fields": F.array_compact(F.array(*misfits))})
 
 
-def parse_declared(documents: DataFrame, content: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``records``, the declared fields of each record, or null for an unreadable document."""
-    return with_costly_column(documents, "records", parse_records(F.col(content), fields))
-
-
 def as_inferred(cell: Column, data_type: str) -> Column:
     """Read a cell as the type that :func:`infer_types` chose, which fits all of its values."""
     return cell["text"].cast(data_type)

@@ -1,8 +1,8 @@
 """Ordered operations per key that never sort all rows of a key in one task.
 
-A plain window sends a whole key to one task. These cut each key's rows into *blocks*, such as the
-minutes of their time, work inside the blocks in parallel, and then connect the blocks through one
-or two rows of each. A block must be a contiguous stretch of the order, and never null.
+A plain window sends a whole key to one task. These cut each key's rows into *blocks* of a few
+minutes, work inside the blocks in parallel, and then connect the blocks through one or two rows of
+each, whose number the calendar bounds. The first ``order`` column is the time.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from tarnflow.functions.times import MINUTE, period_number
 from tarnflow.operators.columns import union_all
 
+BLOCK_SECONDS = 10 * MINUTE
+
+
+def _time_block(time: str, seconds: int = BLOCK_SECONDS) -> Column:
+    """A row's block. It is a struct so that even the block of null times is not null."""
+    return F.struct(period_number(F.col(time), seconds).alias("period"))
+
 
 def with_neighbours(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Add structs ``previous`` and ``next`` with the ``carry`` columns of the adjacent rows.
 
@@ -23,7 +30,7 @@ def with_neighbours(
     """
     value = F.struct(*carry)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = df.withColumn("_block", block).withColumns(
+    linked = df.withColumn("_block", _time_block(order[0])).withColumns(
         {"previous": F.lag(value).over(inside), "next": F.lead(value).over(inside)}
     )
     # The first and last rows of a key's blocks meet in one group. All other rows stay apart.
@@ -66,10 +73,10 @@ def _with_running(
 
 
 def with_row_number(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each key from 1."""
-    ones = df.withColumn(name, F.lit(1))
+    ones, block = df.withColumn(name, F.lit(1)), _time_block(order[0])
     return _with_running(
         ones, keys, order, block, name, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own
     )
@@ -82,7 +89,7 @@ def asof_join(
     time: str,
     forward: bool = False,
     allow_equal: bool = True,
-    block_seconds: int = MINUTE,
+    block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """Give every ``left`` row the nearest ``right`` row of its key, as a struct ``match``.
 
@@ -97,7 +104,7 @@ def asof_join(
         F.desc_nulls_first(time) if forward else F.asc_nulls_first(time),
         F.asc_nulls_first("_asks") if allow_equal else F.asc_nulls_last("_asks"),
     ]
-    block = F.struct(period_number(F.col(time), block_seconds).alias("period"))
+    block = _time_block(time, block_seconds)
     aggregate, combine = (F.min, F.least) if forward else (F.max, F.greatest)
     matched = _with_running(rows, keys, order, block, "match", aggregate, combine)
     return matched.where("_asks").drop("_asks")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.columns import union_all
 from tarnflow.operators.joins import join_skewed, with_presence
 from tarnflow.operators.keyed import top_per_key
+from tarnflow.operators.sizing import with_true_size
 from tarnflow.workspace import materialize
 
 ITEMS_PER_TASK = 256
@@ -51,9 +52,9 @@ def frequent_pairs(links: DataFrame) -> DataFrame:
     # If both largest owners have the pair they are the same owner, so at most one was missed.
     checked = with_presence(counted, links.toDF("largest_a", "item_b"), "missed_a")
     checked = with_presence(checked, links.toDF("largest_b", "item_a"), "missed_b")
-    return checked.selectExpr(
-        "item_a", "item_b", "count + INT(missed_a OR missed_b) AS owners_both", "owners_a", "owners_b"
-    ).where("owners_both >= 2")
+    total = F.expr("count + INT(missed_a OR missed_b)").alias("owners_both")
+    pairs = checked.select("item_a", "item_b", total, "owners_a", "owners_b")
+    return pairs.where("owners_both >= 2")
 
 
 def most_similar(links: DataFrame, limit: int) -> DataFrame:
@@ -111,7 +112,7 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
     ones, and a rare item has few owners.
     """
     entries = classes.selectExpr("*", "posexplode(items) AS (index, entry)").selectExpr(
-        *("owner", "size", "members", "entry.item"),
+        "owner", "size", "members", "entry.item",
         "slice(items.item, index + 2, size(items)) AS later",
         f"entry.owners <= {leaders_per_combination} * pow(2, size(items) - index - 1) AS compares",
     )
@@ -149,7 +150,7 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
 
 def _oversized_candidates(described: DataFrame) -> DataFrame:
     """Overlaps of the owners whose items are too many for an array, counted link by link."""
-    oversized = described.where(F.col("size") > MAX_ARRAY_ITEMS)
+    oversized = with_true_size(described.where(F.col("size") > MAX_ARRAY_ITEMS))
     met = join_skewed(
         described, oversized.selectExpr("item", "owner AS big", "size AS big_size"), ["item"]
     )

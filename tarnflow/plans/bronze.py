@@ -4,11 +4,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.cells import as_declared, to_cell_map
-from tarnflow.functions.documents import field_names, parse_records
+from tarnflow.functions.documents import field_names
 from tarnflow.functions.paths import dataset_name_from_path, layer_path
 from tarnflow.operators import records
 from tarnflow.operators.columns import with_costly_column
@@ -16,6 +16,8 @@ from tarnflow.plans.lake import SOURCE, Lake
 from tarnflow.plans.outcomes import with_outcome
 from tarnflow.plans.silver import is_mapped
 from tarnflow.session import run_concurrently
+from tarnflow.sources.delimited import decode_text
+from tarnflow.sources.readers import read_objects
 from tarnflow.sources.writers import replace_table
 from tarnflow.workspace import materialize
 
@@ -33,6 +35,12 @@ def list_documents(
     return listed.withColumn("dataset", dataset_name_from_path(path))
 
 
+def read_documents(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Like :func:`list_documents`, for JSON files at any depth below a folder."""
+    files = read_objects(spark, root, "json").withColumn("content", decode_text(F.col("content")))
+    return list_documents(files, prefix)
+
+
 def manifest(documents: DataFrame) -> DataFrame:
     """Each document's size, and the address of its dataset in the bronze and silver layers."""
     dataset = F.col("dataset")
@@ -49,7 +57,7 @@ def manifest(documents: DataFrame) -> DataFrame:
 
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Parse each document once, giving its outcome and, if that is ok, its ``records``."""
-    parsed = with_costly_column(documents, "records", parse_records(F.col("content")))
+    parsed = records.with_records(documents, "content")
     parsed = with_costly_column(parsed, "fields", F.array_size(field_names(F.col("records"))))
     reason = (
         F.when(F.col("dataset") == "", "no_name")
@@ -58,7 +66,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     )
     ok = F.col("ok")
     return with_outcome(parsed, reason).select(
-        *("path", "dataset", "ok", "reason"),
+        "path", "dataset", "ok", "reason",
         F.when(ok, F.array_size("records")).otherwise(0).cast("bigint").alias("row_count"),
         F.when(ok, F.col("fields")).otherwise(0).cast("bigint").alias("column_count"),
         F.when(ok, F.transform("records", to_cell_map)).alias("records"),
@@ -109,7 +117,7 @@ def scan_declared(documents: DataFrame, fields: FieldTypes, unreadable_path: str
 
     Documents that are not an array of objects are stored at ``unreadable_path`` for inspection.
     """
-    parsed = records.parse_declared(documents.select("path", "content"), "content", fields)
+    parsed = records.with_records(documents.select("path", "content"), "content", fields)
     unreadable = F.col("records").isNull()
     replace_table(parsed.where(unreadable).drop("records"), unreadable_path)
     return records.explode_declared(parsed.drop("content"), "records", fields)

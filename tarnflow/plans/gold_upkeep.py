@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import apply_mapping
-from tarnflow.operators.joins import estimated_bytes, join_skewed
+from tarnflow.operators.joins import join_skewed
 from tarnflow.operators.keyed import latest_per_key
+from tarnflow.operators.sizing import estimated_bytes
 from tarnflow.plans import gold, silver
 from tarnflow.schemas import TABLE_SCHEMAS, ddl
 from tarnflow.sources import writers
@@ -52,7 +53,8 @@ class IncrementalGold:
 
     def refresh(self, silver_posts: DataFrame, updates: DataFrame) -> None:
         """Apply statistics updates, each of which may add, change, move or remove a gold row."""
-        winners = silver.clean("statistics_pages", latest_per_key(updates, ["page_id"], UPDATE_ORDER))
+        latest = latest_per_key(updates, ["page_id"], UPDATE_ORDER)
+        winners = silver.clean("statistics_pages", latest)
         order = ((name, name, kind) for name, kind in UPDATE_ORDER_FIELDS.items())
         views = apply_mapping(winners, (*gold.STATISTICS_MAPPING, *order))
         rows = join_skewed(views, gold.post_details(silver_posts).distinct(), ["post_id"], "left")

@@ -79,8 +79,7 @@ def _typed_tracks(lines: DataFrame) -> DataFrame:
     typed = lines.withColumns(
         {name: fields[heading].try_cast(kind) for heading, (name, kind) in TRACK_COLUMNS.items()}
     )
-    placed = F.array_compact(
-        F.array(*(F.when(F.isnotnull(name), heading) for heading, (name, _) in TRACK_COLUMNS.items()))
-    )
+    filled = (F.when(F.isnotnull(name), heading) for heading, (name, _) in TRACK_COLUMNS.items())
+    placed = F.array_compact(F.array(*filled))
     others = F.map_filter(fields, lambda heading, _: ~F.array_contains(placed, heading))
     return typed.withColumn("other_fields", others).drop("fields")

@@ -12,6 +12,7 @@ from tarnflow.functions.times import epoch_micros
 from tarnflow.operators.columns import union_all, with_costly_column
 from tarnflow.operators.joins import with_presence
 from tarnflow.operators.keyed import latest_per_key
+from tarnflow.operators.sizing import spread_if_small
 from tarnflow.plans.lake import SOURCE, Lake
 from tarnflow.plans.outcomes import count_outcomes, with_outcome
 from tarnflow.sources import rest
@@ -76,7 +77,7 @@ def with_problem(fetches: DataFrame) -> DataFrame:
         .when(is_empty_document(body), "empty")
         .when(~is_document(body), "bad_json")
     )
-    return with_costly_column(fetches, "problem", problem)
+    return with_costly_column(spread_if_small(fetches), "problem", problem)
 
 
 def endpoint_requests(runs: DataFrame) -> DataFrame:
@@ -100,7 +101,8 @@ def judge_entries(runs: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give each entry of each run an outcome, from the last call that was made for it."""
     call = ["run_id", "url"]
     verdicts = with_problem(fetches).select(*call, "fetch_id", "problem")
-    entries = expand_endpoints(runs).join(latest_per_key(verdicts, call, ["fetch_id"]), call, "left")
+    last_calls = latest_per_key(verdicts, call, ["fetch_id"])
+    entries = expand_endpoints(runs).join(last_calls, call, "left")
     reason = (
         F.when(~is_named(F.col("dataset")), "no_name")
         .when(F.col("fetch_id").isNull(), "no_response")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tarnflow.functions.cells import as_integer_or_digits, to_cell, to_cell_map
 from tarnflow.functions.documents import field_names, parse_records
 from tarnflow.functions.paths import dataset_name_from_url
-from tarnflow.functions.times import MINUTE, period_number
 from tarnflow.operators.columns import with_costly_column
+from tarnflow.operators.records import with_records
 from tarnflow.operators.sequences import with_neighbours, with_row_number
+from tarnflow.operators.sizing import spread_if_small
 from tarnflow.schemas import API_POST_KEY
 
 SNAPSHOT_ORDER = ("fetched_at", "fetch_id")
@@ -28,12 +29,7 @@ def snapshots(
 
     ``fields`` limits what is kept of each record; see :func:`parse_records`.
     """
-    answered = fetches.where("status = 200").withColumn(
-        "dataset", dataset_name_from_url(F.col("url"))
-    )
-    if dataset is not None:
-        answered = answered.where(F.col("dataset") == dataset)
-    parsed = with_costly_column(answered, "records", parse_records(F.col("body"), fields))
+    parsed = with_records(_answered(fetches, dataset), "body", fields)
     return parsed.where(F.array_size("records") > 0).select(
         "site", "dataset", *SNAPSHOT_ORDER, "records"
     )
@@ -42,12 +38,12 @@ def snapshots(
 def schema_drift(fetches: DataFrame) -> DataFrame:
     """The fields that each snapshot has ``added`` or ``removed`` since the one before it."""
     shapes = snapshots(fetches).withColumn("fields", field_names(F.col("records"))).drop("records")
-    linked = _in_sequence(shapes, ["site", "dataset"], ["fetch_id", "fields"])
+    linked = with_neighbours(shapes, ["site", "dataset"], SNAPSHOT_ORDER, ["fetch_id", "fields"])
     now, before = F.col("fields"), F.col("previous.fields")
     drifted = F.concat(F.array_except(now, before), F.array_except(before, now))
     change = F.when(F.array_contains(now, F.col("field")), "added").otherwise("removed")
     return linked.withColumn("field", F.explode(drifted)).select(
-        *("fetch_id", "field", "site", "dataset"),
+        "fetch_id", "field", "site", "dataset",
         F.col("previous.fetch_id").alias("previous_fetch_id"),
         change.alias("change"),
     )
@@ -90,8 +86,8 @@ def post_history(fetches: DataFrame) -> DataFrame:
     fields, post = (API_POST_KEY, *TRACKED_FIELDS), ["site", "post_id"]
     pairs = _before_and_after(fetches, fields, to_cell(record[API_POST_KEY]), state)
     turns = pairs.where("before IS DISTINCT FROM after").select(*post, *SNAPSHOT_ORDER, "after")
-    starts = _in_sequence(turns, post, ["fetched_at"]).where("after IS NOT NULL")
-    return with_row_number(starts, post, SNAPSHOT_ORDER, _minute(), "version").select(
+    starts = with_neighbours(turns, post, SNAPSHOT_ORDER, ["fetched_at"]).where("after IS NOT NULL")
+    return with_row_number(starts, post, SNAPSHOT_ORDER, "version").select(
         *post,
         F.col("version").cast("int"),
         "after.*",
@@ -100,12 +96,9 @@ def post_history(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _minute() -> Column:
-    return period_number(F.col("fetched_at"), MINUTE)
-
-
-def _in_sequence(df: DataFrame, keys: list[str], carry: Iterable[str]) -> DataFrame:
-    return with_neighbours(df, keys, SNAPSHOT_ORDER, _minute(), list(carry))
+def _answered(fetches: DataFrame, dataset: str | None) -> DataFrame:
+    named = fetches.where("status = 200").withColumn("dataset", dataset_name_from_url(F.col("url")))
+    return named if dataset is None else named.where(F.col("dataset") == dataset)
 
 
 def _before_and_after(
@@ -118,15 +111,15 @@ def _before_and_after(
     where one aggregation by snapshot and post brings the two sides together.
     """
     heads = snapshots(fetches, "posts", fields=()).select("site", *SNAPSHOT_ORDER)
-    sequence = _in_sequence(heads, ["site"], SNAPSHOT_ORDER).select(
-        "fetch_id", F.isnull("previous").alias("is_first"), "next"
+    sequence = with_neighbours(heads, ["site"], SNAPSHOT_ORDER, SNAPSHOT_ORDER).selectExpr(
+        "fetch_id",
+        "struct(fetched_at, fetch_id, previous IS NULL AS is_first, true AS is_own) AS own",
+        "struct(next.fetched_at, next.fetch_id, false AS is_first, false AS is_own) AS next",
     )
-    documents = fetches.where("status = 200").join(sequence, "fetch_id")
-    rows = with_costly_column(documents, "records", parse_records(F.col("body"), fields)).select(
-        "site",
-        F.struct(*SNAPSHOT_ORDER, "is_first", F.lit(True).alias("is_own")).alias("own"),
-        F.struct("next.*", F.lit(False).alias("is_first"), F.lit(False).alias("is_own")).alias("next"),
-        F.posexplode("records").alias("index", "record"),
+    documents = spread_if_small(_answered(fetches, "posts")).join(sequence, "fetch_id")
+    rows = documents.select(
+        "site", "own", "next",
+        F.posexplode(parse_records(F.col("body"), fields)).alias("index", "record"),
     )
     posts = with_costly_column(
         rows, "post", F.struct(as_integer_or_digits(key).alias("post_id"), state.alias("state"))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions import cells
-from tarnflow.functions.documents import parse_member, parse_object
+from tarnflow.functions.documents import parse_object
 from tarnflow.functions.items import typed_item_json
 from tarnflow.functions.text import format_message
-from tarnflow.functions.times import MINUTE, iso_millis, period_number
+from tarnflow.functions.times import iso_millis
 from tarnflow.operators.columns import with_costly_column
 from tarnflow.operators.keyed import latest_per_key
 from tarnflow.operators.sequences import with_neighbours
+from tarnflow.operators.sizing import spread_if_small
 from tarnflow.schemas import ddl
 from tarnflow.session import run_concurrently
 from tarnflow.sources.keyed_table import KeyedTable
@@ -58,37 +59,33 @@ _READERS = {
 
 
 def judge(responses: DataFrame) -> DataFrame:
-    """Add ``status_code`` and ``reason``, why a response cannot be stored, or null if it can."""
-    envelope = parse_object(F.col("payload"), ["statusCode"])
-    parsed = with_costly_column(responses, "envelope", envelope)
-    status = cells.to_cell(F.col("envelope.statusCode"))
+    """Add each response's ``status_code`` and attributes, and the ``reason`` to reject it, if any.
+
+    A missing or mistyped attribute is null. Attributes that no later step uses are not typed.
+    """
+    document = parse_object(F.col("payload"), ["statusCode"], body=ATTRIBUTES)
+    parsed = with_costly_column(spread_if_small(responses), "document", document)
+    parsed = with_costly_column(parsed, "status", cells.to_cell(F.col("document.statusCode")))
+    status, body = F.col("status"), F.col("document.body")
     is_number = ~status["quoted"]
     succeeded = F.coalesce(is_number & (cells.as_double(status) == 200), F.lit(False))
     reason = (
         F.when(F.isnull("payload"), "no_response")
-        .when(F.isnull("envelope"), "bad_json")
+        .when(F.isnull("document"), "bad_json")
         .when(~succeeded, "bad_status")
         .when(F.isnull("registration"), "no_key")
     )
-    status_code = F.when(is_number, cells.as_integer(status))
-    return parsed.withColumns({"status_code": status_code, "reason": reason}).drop("envelope")
-
-
-def with_attributes(judged: DataFrame) -> DataFrame:
-    """Add the attributes of accepted responses. A missing or mistyped field is null."""
-    body = F.when(F.isnull("reason"), parse_member(F.col("payload"), "body", ATTRIBUTES))
-    as_cells = with_costly_column(judged, "body", body).select(
-        *judged.columns,
-        *(cells.to_cell(F.col("body")[field]).alias(name) for field, (name, _) in ATTRIBUTES.items()),
-    )
-    return as_cells.withColumns(
-        {name: _READERS[kind](F.col(name)) for name, kind in ATTRIBUTES.values()}
-    )
+    attributes = {
+        name: _READERS[kind](cells.to_cell(body[field]))
+        for field, (name, kind) in ATTRIBUTES.items()
+    }
+    verdict = {"status_code": F.when(is_number, cells.as_integer(status)), "reason": reason}
+    return parsed.withColumns(verdict | attributes).drop("document", "status")
 
 
 def accepted_records(responses: DataFrame) -> DataFrame:
     """One record per delivery of an accepted response."""
-    return with_attributes(judge(responses).where("reason IS NULL")).select(*RECORD_FIELDS)
+    return judge(responses).where("reason IS NULL").select(*RECORD_FIELDS)
 
 
 def current_records(responses: DataFrame) -> DataFrame:
@@ -117,7 +114,7 @@ def typed_items(records: DataFrame, key: str = "registration") -> DataFrame:
 
 def route(responses: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Store the distinct accepted and rejected responses as two tables, and return both."""
-    judged = judge(responses.distinct())
+    judged = judge(responses).select(*responses.columns, "status_code", "reason").distinct()
     return store_split(judged, path, F.isnull("reason"), ("accepted", "rejected"))
 
 
@@ -127,7 +124,6 @@ def attribute_changes(responses: DataFrame) -> DataFrame:
         accepted_records(responses).distinct(),
         keys=["registration"],
         order=RESPONSE_ORDER,
-        block=period_number(F.col("received_at"), MINUTE),
         carry=[name for name, _ in ATTRIBUTES.values()],
     )
     comparisons = (
@@ -183,9 +179,8 @@ class VehicleStore:
 
     def ingest(self, responses: DataFrame) -> None:
         """Store a load of responses. All three tables are keyed, so a replay changes none."""
-        parsed = with_attributes(judge(responses))
         kept_payload = F.when(F.isnotnull("reason"), F.col("payload"))
-        with cached(parsed.withColumn("payload", kept_payload)) as judged:
+        with cached(judge(responses).withColumn("payload", kept_payload)) as judged:
             accepted = judged.where("reason IS NULL")
             writes = [
                 partial(self.records.upsert, accepted),

@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnflow.operators.columns import union_all
 from tarnflow.plans import bronze, gold, outcomes, raw, silver
 from tarnflow.plans.lake import SOURCE, Lake
 from tarnflow.quality.evaluation import evaluate
@@ -22,6 +24,15 @@ Stages = Mapping[str, Callable[[], object]]
 _NOTICE_SCHEMA = "stage string, subject string, message string"
 
 
+@dataclass(frozen=True)
+class StopOn:
+    """Which faults in the data end a run. By default they are only reported."""
+
+    failed_endpoint: bool = False
+    unparsable_time: bool = False
+    failed_rule: bool = False
+
+
 class StageFailed(RuntimeError):
     """A stage raised an error. ``statuses`` tells how far the attempt came."""
 
@@ -39,8 +50,8 @@ def run_stages(lake: Lake, stages: Stages) -> dict[str, str]:
     """
     statuses = {}
     for stage, action in stages.items():
-        record = f"finished/{stage}"
-        if filesystem.exists(lake.spark, lake.report_path(record)):
+        record = lake.report_path(f"finished/{stage}")
+        if filesystem.exists(lake.spark, record):
             statuses[stage] = "skipped"
             continue
         try:
@@ -50,16 +61,20 @@ def run_stages(lake: Lake, stages: Stages) -> dict[str, str]:
             notice = local_table(lake.spark, [(stage, subject, str(error))], _NOTICE_SCHEMA)
             append_parquet(notice, lake.report_path("failures"))
             raise StageFailed(lake.run, stage, {**statuses, stage: "failed"}) from error
-        lake.report(record, local_table(lake.spark, [(lake.run, stage)], "run string, stage string"))
+        filesystem.create_marker(lake.spark, record)
         statuses[stage] = "done"
     return statuses
 
 
-def raw_stage(lake: Lake, runs: DataFrame, fetches: DataFrame | None = None) -> None:
+def raw_stage(
+    lake: Lake, runs: DataFrame, fetches: DataFrame | None = None, must_succeed: bool = False
+) -> None:
     """Land the endpoints of ``runs``, calling them now unless recorded ``fetches`` are given."""
     entries = raw.ingest(lake, runs, raw.call_endpoints(runs) if fetches is None else fetches)
     counts = raw.count_by_run(runs, entries)
     outcomes.report_counts(lake, "raw", counts, outcomes.NO_ENDPOINTS_MESSAGE)
+    if must_succeed and not entries.where("NOT ok").isEmpty():
+        raise RuntimeError(f"Endpoints failed; see {lake.report_path('raw_outcomes')}")
 
 
 def bronze_stage(lake: Lake) -> None:
@@ -83,12 +98,15 @@ def silver_stage(lake: Lake, strict: bool = False) -> None:
 
 
 def quality_stage(
-    lake: Lake, as_of: datetime, rulesets: Mapping[str, Sequence[Rule]] = SILVER_RULESETS
+    lake: Lake,
+    as_of: datetime,
+    rulesets: Mapping[str, Sequence[Rule]] = SILVER_RULESETS,
+    must_pass: bool = False,
 ) -> dict[str, DataFrame]:
     """Evaluate rulesets on catalog tables, and store each result as ``quality/<table>``.
 
-    Failed rules are reported and stop nothing. A blog table that has never been published is
-    judged as an empty one.
+    Failed rules stop nothing unless they ``must_pass``. A blog table that has never been published
+    is judged as an empty one.
     """
     # A session catalog forgets its tables, so a resumed run may have to register them again.
     lake.register("bronze", "silver", refresh=False)
@@ -104,6 +122,8 @@ def quality_stage(
         return lake.report(f"quality/{name}", evaluate(table(name), rulesets[name], table, as_of))
 
     results = run_concurrently(lake.spark, [partial(check, name) for name in rulesets])
+    if must_pass and not union_all(results).where("NOT passed").isEmpty():
+        raise RuntimeError(f"Quality rules failed; see {lake.report_path('quality')}")
     return dict(zip(rulesets, results, strict=True))
 
 
@@ -113,11 +133,11 @@ def gold_stage(lake: Lake) -> None:
     lake.register("gold")
 
 
-def stages_after_bronze(lake: Lake, as_of: datetime) -> Stages:
+def stages_after_bronze(lake: Lake, as_of: datetime, stop_on: StopOn = StopOn()) -> Stages:
     """The stages that lead from a stored bronze layer to gold."""
     return {
-        "silver": partial(silver_stage, lake),
-        "quality": partial(quality_stage, lake, as_of),
+        "silver": partial(silver_stage, lake, stop_on.unparsable_time),
+        "quality": partial(quality_stage, lake, as_of, must_pass=stop_on.failed_rule),
         "gold": partial(gold_stage, lake),
     }
 
@@ -130,6 +150,7 @@ def run_workflow(
     fetches: DataFrame | None = None,
     database: str = SOURCE,
     run: str | None = None,
+    stop_on: StopOn = StopOn(),
 ) -> DataFrame:
     """Take the endpoints of ``runs`` through every layer of the lake at ``root``; return gold.
 
@@ -138,9 +159,9 @@ def run_workflow(
     """
     lake = Lake(spark, root, database, run or f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     stages = {
-        "raw": partial(raw_stage, lake, runs, fetches),
+        "raw": partial(raw_stage, lake, runs, fetches, stop_on.failed_endpoint),
         "bronze": partial(bronze_stage, lake),
-        **stages_after_bronze(lake, as_of),
+        **stages_after_bronze(lake, as_of, stop_on),
     }
     run_stages(lake, stages)
     return lake.read("gold", gold.GOLD_TABLE)

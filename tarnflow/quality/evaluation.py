@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
 from tarnflow.operators.joins import with_presence
+from tarnflow.operators.sizing import with_true_size
 from tarnflow.quality.rules import (
     ColumnCount,
     ColumnValues,
@@ -75,7 +76,7 @@ def evaluate_tables(
             evaluate(tables(name), rules, tables, as_of).select(
                 (F.col("rule_id") + earlier_rules).alias("rule_id"),
                 F.lit(name).alias("table_name"),
-                *("rule", "column_name", "metric", "passed"),
+                "rule", "column_name", "metric", "passed",
             )
         )
         earlier_rules += len(rules)
@@ -91,7 +92,7 @@ def flag_rows(
         flag = _tally_name(rule_id)
         if isinstance(rule, IsPrimaryKey):
             repeated = _count_rows(df, rule.key).where("_rows > 1").select(*rule.key)
-            flagged = with_presence(flagged, repeated, flag)
+            flagged = with_presence(flagged, with_true_size(repeated), flag)
             met = F.least(~F.col(flag), *map(F.isnotnull, rule.key))
         elif isinstance(rule, ReferentialIntegrity):
             flagged = with_presence(flagged, _target_values(rule, tables), flag)

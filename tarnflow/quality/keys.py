@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
 from tarnflow.operators.joins import join_skewed
+from tarnflow.operators.sizing import with_true_size
 from tarnflow.quality.evaluation import TableLookup
 from tarnflow.schemas import quoted
 
@@ -51,9 +52,8 @@ def duplicate_keys(keys: Iterable[str], tables: TableLookup) -> DataFrame:
         table, column = key_name.rsplit(".", 1)
         rows = tables(table)
         counts = rows.groupBy(column).agg(F.count("*").alias("_copies"))
-        suspects = join_skewed(
-            rows, counts.where("_copies > 1").select(column), [column], "left_semi"
-        )
+        repeated = with_true_size(counts.where("_copies > 1").select(column))
+        suspects = join_skewed(rows, repeated, [column], "left_semi")
         reports.append(
             suspects.groupBy(*map(quoted, rows.columns))
             .agg(F.count("*").alias("_copies"))

@@ -154,4 +154,6 @@ def rules_from_json(text: str) -> list[Rule]:
 def _build_rule(rule: str, **settings: Any) -> Rule:
     if rule not in _KINDS:
         raise ValueError(f"Unknown rule {rule!r}; choose from {', '.join(_KINDS)}")
-    return _KINDS[rule](**{k: Bounds(**v) if isinstance(v, dict) else v for k, v in settings.items()})
+    return _KINDS[rule](
+        **{k: Bounds(**v) if isinstance(v, dict) else v for k, v in settings.items()}
+    )

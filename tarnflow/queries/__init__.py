@@ -20,6 +20,7 @@ _TOPICS = (
     "extraction",
     "raw_layer",
     "layers",
+    "recovery",
     "storage",
     "transforms",
     "quality",

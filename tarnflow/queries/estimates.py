@@ -43,7 +43,8 @@ def dq_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co2_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn vehicle emissions from the other attributes, to fill in records that lack them."""
-    return emissions.estimate_emissions(current_records(table(spark, data_dir, "vehicle_responses")))
+    records = current_records(table(spark, data_dir, "vehicle_responses"))
+    return emissions.estimate_emissions(records)
 
 
 def views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

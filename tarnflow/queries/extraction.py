@@ -174,7 +174,8 @@ compared AS (
                list_distinct(json_keys(older) || json_keys(newer)),
                lambda f: f <> 'ID' AND (older ->> f) IS DISTINCT FROM (newer ->> f))) AS changed
     FROM snapshot_posts n
-    FULL JOIN (SELECT * REPLACE (turn + 1 AS turn) FROM snapshot_posts) o USING (site, turn, post_id))
+    FULL JOIN (SELECT * REPLACE (turn + 1 AS turn) FROM snapshot_posts) o
+         USING (site, turn, post_id))
 SELECT fetch_id, post_id, site,
        CASE WHEN older IS NULL THEN 'added' WHEN newer IS NULL THEN 'removed' ELSE 'changed' END
            AS change,

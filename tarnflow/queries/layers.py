@@ -181,7 +181,8 @@ landed_posts AS (
 def statistics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct page statistics, then merge the re-extracted rows into them by key."""
     statistics, updates = tables(spark, data_dir, "statistics_pages", "statistics_updates")
-    stored = gold_upkeep.statistics_table(spark, new_lake(spark).path("current", "statistics_pages"))
+    path = new_lake(spark).path("current", "statistics_pages")
+    stored = gold_upkeep.statistics_table(spark, path)
     stored.replace(gold_upkeep.before_any_update(statistics.distinct()))
     stored.merge(updates)
     return stored.read().select(*STATISTICS_FIELDS, "update_id")

@@ -31,7 +31,7 @@ def json_records(text: str) -> str:
 
 def json_string(record: str, field: str) -> str:
     """A field that is a JSON string, else null."""
-    return f"CASE WHEN json_type({record}, '$.{field}') = 'VARCHAR' THEN {record} ->> '$.{field}' END"
+    return f"if(json_type({record}, '$.{field}') = 'VARCHAR', {record} ->> '$.{field}', NULL)"
 
 
 def json_integer(record: str, field: str, quoted_shape: str = r"-?\d+") -> str:
@@ -75,7 +75,8 @@ SILVER_STATISTICS = f"""silver_statistics_pages AS (
 
 WINNING_UPDATES = """winning_updates AS (
     SELECT * FROM statistics_updates
-    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY extracted_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY page_id ORDER BY extracted_at DESC, update_id DESC) = 1)"""
 
 JUDGED_FETCHES = f"""judged_fetches AS (
     SELECT *, {dataset_of_url("url")} AS dataset,
@@ -167,7 +168,8 @@ vehicles AS (
         PARTITION BY registration ORDER BY received_at DESC, response_id DESC) = 1)"""
 
 BLOG_POSTS = """blog_posts AS (
-    SELECT DISTINCT id AS post_id, * EXCLUDE (id) FROM posts WHERE starts_with(post_type, 'post'))"""
+    SELECT DISTINCT id AS post_id, * EXCLUDE (id)
+    FROM posts WHERE starts_with(post_type, 'post'))"""
 
 VIEW_ROWS = f"""{BLOG_POSTS},
 view_rows AS (

@@ -109,7 +109,8 @@ FROM ({PARQUET_SCAN_RECURSIVE_SQL})
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the statistics updates into an empty keyed table, which keeps the latest of each key."""
-    stored = gold_upkeep.statistics_table(spark, new_lake(spark).path("current", "statistics_pages"))
+    path = new_lake(spark).path("current", "statistics_pages")
+    stored = gold_upkeep.statistics_table(spark, path)
     stored.upsert(table(spark, data_dir, "statistics_updates"))
     return stored.read()
 

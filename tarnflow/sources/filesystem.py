@@ -47,6 +47,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away with the application. An existing path is refused."""
     system, location = _resolve(spark, path)

@@ -17,6 +17,8 @@ from tarnflow.sources import filesystem
 from tarnflow.sources.keyed_table import KeyedTable
 from tarnflow.workspace import cached
 
+FILES_PER_BATCH = 1000
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,16 +28,20 @@ _STATE_SETTINGS = {
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str | int
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Read the files that arrive in a folder, or a single file, with a declared schema.
 
-    ``options`` go to Spark's file source; ``maxFilesPerTrigger`` bounds the size of a batch.
+    A backlog is worked off in batches of bounded size.
     """
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, file_format, schema, **options)
+    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
 class StreamJob(ABC):

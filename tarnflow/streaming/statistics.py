@@ -100,14 +100,18 @@ class DailyTotals(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         def side(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            share = F.struct("day", F.lit(sign).alias("pages"), (sign * F.col("views")).alias("views"))
-            return rows.select("page_id", F.struct(*UPDATE_ORDER).alias(name), share.alias(f"{name}_share"))
+            return rows.select(
+                "page_id",
+                F.struct(*UPDATE_ORDER).alias(name),
+                F.expr(f"struct(day, {sign} AS pages, {sign} * views AS views) AS {name}_share"),
+            )
 
         with cached(latest_per_key(batch, ["page_id"], UPDATE_ORDER)) as new:
-            lowest, highest = new.agg(F.min("page_id"), F.max("page_id")).first()
+            page_id = F.col("page_id")
+            lowest, highest = new.agg(F.min(page_id), F.max(page_id)).first()
             if lowest is None:
                 return
-            old = self.winners.lookup(new.select("page_id"), F.col("page_id").between(lowest, highest))
+            old = self.winners.lookup(new.select(page_id), page_id.between(lowest, highest))
             amounts = (
                 side(old, "old", -1)
                 .join(side(new, "new", 1), "page_id", "right")

@@ -72,9 +72,10 @@ class HourlyValidation(_UploadJob):
             .select("event_id", *self.KEYS, "size_bytes")
             .dropDuplicates(["event_id"])
             .groupBy(*self.KEYS)
-            .agg(F.count("*").alias("uploads"), F.sum(F.zeroifnull("size_bytes")).alias("size_bytes"))
+            .agg(F.count("*").alias("uploads"), F.expr("sum(zeroifnull(size_bytes)) AS size_bytes"))
         )
-        return hourly.writeStream.outputMode("update").foreachBatch(partial(store_batch, self.counts))
+        changed_hours = hourly.writeStream.outputMode("update")
+        return changed_hours.foreachBatch(partial(store_batch, self.counts))
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
@@ -114,9 +115,8 @@ class UploadSessions(StreamJob):
             "1L AS uploads",
             "zeroifnull(size_bytes) AS size_bytes",
         )
-        start, end = (
-            period_number(F.col(name), self.gap_seconds) for name in ("session_start", "session_end")
-        )
+        start = period_number(F.col("session_start"), self.gap_seconds)
+        end = period_number(F.col("session_end"), self.gap_seconds)
         with cached(spans) as new:
             first, last = new.agg(F.min(start), F.max(end)).first()
             if first is None or has_batch(self.sessions, batch_id):
@@ -126,8 +126,10 @@ class UploadSessions(StreamJob):
             merged = merge_sessions(
                 union_all([near, new]), ["requester"], self.gap_seconds, ["uploads", "size_bytes"]
             )
-            changes = [near.withColumn("live", F.lit(False)), merged.withColumn("live", F.lit(True))]
-            store_batch(self.sessions, union_all(changes), batch_id, unique=False)
+            # Where a merged session keeps its start, it outranks its own retired row.
+            retired = near.withColumn("live", F.lit(False))
+            changes = union_all([retired, merged.withColumn("live", F.lit(True))])
+            store_batch(self.sessions, changes, batch_id, unique=False)
 
 
 class UploadCorrections(_UploadJob):
@@ -169,7 +171,8 @@ class UploadCorrections(_UploadJob):
                 shifted = F.explode(F.array(*(hour + offset for offset in offsets)))
                 return new.select("requester", shifted.alias("hour")).distinct()
 
-            with cached(self.seen.lookup(cells(-1, 0, 1), hour.between(first - 1, last + 1))) as near:
+            surroundings = self.seen.lookup(cells(-1, 0, 1), hour.between(first - 1, last + 1))
+            with cached(surroundings) as near:
                 rejected = rows_with_keys(near.where("NOT valid"), cells(-1, 0))
                 matched = uploads.with_corrections(rejected, near.where("valid"), HOUR)
                 store_batch(self.corrections, matched, batch_id)

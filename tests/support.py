@@ -42,6 +42,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The same columns, from a job that fails once it is running."""
+    return df.repartition(2).where("rand() < 0 OR raise_error('made to fail') IS NULL")
+
+
 def _sort_key(row: Sequence) -> str:
     return repr([round(value, 6) + 0.0 if isinstance(value, float) else value for value in row])
 
