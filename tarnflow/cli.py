@@ -122,6 +122,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _list_queries() -> None:
+    for name, query in sorted(all_queries().items()):
+        print(f"{name:26} {query.__doc__}")
+
+
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
     parser = ArgumentParser(prog="tarnflow", description=__doc__)
@@ -189,14 +194,19 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     options = add(_query, data="folder of the input tables")
-    options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see 'list'")
     options.add_argument("--output", metavar="PATH", help="store the result here as Parquet")
+
+    commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(command=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its report if it has one."""
     args = build_parser().parse_args(argv)
+    if args.command is None:
+        _list_queries()
+        return
     report = args.command(SparkSession.getActiveSession() or build_session(), args)
     if report is not None:
         report.show(_ROWS_SHOWN, truncate=80)
