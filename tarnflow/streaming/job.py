@@ -1,11 +1,11 @@
 """What all streaming jobs share: the file source, the life cycle, and idempotent sinks.
 
 No job sets a watermark, because a row counts however late it comes. Jobs that must recognise
-redeliveries therefore keep one id per row in Spark's state, which lives on disk in RocksDB.
+redeliveries therefore keep a few columns of every row in Spark's state, on disk in RocksDB.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,25 @@ def read_stream(
     return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
+def for_first_deliveries(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A sink that gives ``handle`` each different row once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation removes them
+    before the shuffle, and a row is new for as long as only one batch's time has been seen with it.
+    """
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    seen = arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+
+    def consume(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves the state only if the batch is read in full, also when it is a repeat.
+        with cached(batch.where("_new").drop("_new")) as new:
+            handle(new, batch_id)
+
+    return seen.writeStream.outputMode("update").foreachBatch(consume)
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables together in ``folder``.
 

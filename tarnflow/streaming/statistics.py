@@ -16,7 +16,7 @@ from tarnflow.session import local_table
 from tarnflow.sources import filesystem
 from tarnflow.sources.keyed_table import KeyedTable
 from tarnflow.sources.writers import replace_table
-from tarnflow.streaming.job import StreamJob, add_to_totals
+from tarnflow.streaming.job import StreamJob, add_to_totals, for_first_deliveries
 from tarnflow.workspace import cached, materialize
 
 
@@ -58,15 +58,14 @@ class GoldAppend(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         details = materialize(gold.post_details(silver.clean("posts", self.posts)).distinct())
 
-        def append(batch: DataFrame, batch_id: int) -> None:
+        def append(new: DataFrame, batch_id: int) -> None:
             folder = f"{self.path}/batch-{batch_id:010d}"
-            with cached(batch) as new:
-                if not filesystem.exists(self.spark, folder):
-                    rows = gold.attach_posts(silver.clean("statistics_pages", new), details)
-                    replace_table(rows, folder)
+            if not filesystem.exists(self.spark, folder):
+                rows = gold.attach_posts(silver.clean("statistics_pages", new), details)
+                replace_table(rows, folder)
 
         views = stream.dropna(subset=["id"]).select("page_id", "date", "count", "id")
-        return views.dropDuplicates(["page_id"]).writeStream.foreachBatch(append)
+        return for_first_deliveries(views, append)
 
     def result(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):

@@ -1,7 +1,5 @@
 """Jobs on the stream of object events."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,9 +14,18 @@ from tarnflow.schemas import ddl
 from tarnflow.session import local_table
 from tarnflow.sources import filesystem
 from tarnflow.sources.keyed_table import KeyedTable
-from tarnflow.streaming.job import StreamJob, has_batch, store_batch
+from tarnflow.streaming.job import (
+    StreamJob,
+    add_to_totals,
+    for_first_deliveries,
+    has_batch,
+    store_batch,
+)
 from tarnflow.workspace import cached
 
+# What one upload adds to a total.
+_AMOUNTS = ("1L AS uploads", "zeroifnull(size_bytes) AS size_bytes")
+
 
 class _UploadJob(StreamJob):
     def __init__(
@@ -66,20 +73,16 @@ class HourlyValidation(_UploadJob):
         return self._table("counts", self.SCHEMA, self.KEYS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hourly = (
-            self._judged(stream)
-            .withColumn("hour_start", hour_start(F.col("event_time")))
-            .select("event_id", *self.KEYS, "size_bytes")
-            .dropDuplicates(["event_id"])
-            .groupBy(*self.KEYS)
-            .agg(F.count("*").alias("uploads"), F.expr("sum(zeroifnull(size_bytes)) AS size_bytes"))
-        )
-        changed_hours = hourly.writeStream.outputMode("update")
-        return changed_hours.foreachBatch(partial(store_batch, self.counts))
+        judged = self._judged(stream).withColumn("hour_start", hour_start(F.col("event_time")))
+        return for_first_deliveries(judged.select("event_id", *self.KEYS, "size_bytes"), self._add)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
 
+    def _add(self, new: DataFrame, batch_id: int) -> None:
+        amounts = new.selectExpr(*self.KEYS, *_AMOUNTS)
+        add_to_totals(self.counts, amounts, batch_id)
+
 
 class UploadSessions(StreamJob):
     """Groups each uploader's distinct uploads into sessions that a longer pause ends.
@@ -102,34 +105,29 @@ class UploadSessions(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = uploads.creations(stream).dropna(subset=["requester"]).drop("bucket", "object_key")
-        return events.dropDuplicates(["event_id"]).writeStream.foreachBatch(self._merge)
+        return for_first_deliveries(events, self._merge)
 
     def result(self) -> DataFrame:
         return self.sessions.read().where("live").drop("live", "batch_id")
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        spans = batch.selectExpr(
-            "requester",
-            "event_time AS session_start",
-            "event_time AS session_end",
-            "1L AS uploads",
-            "zeroifnull(size_bytes) AS size_bytes",
+    def _merge(self, new: DataFrame, batch_id: int) -> None:
+        spans = new.selectExpr(
+            "requester", "event_time AS session_start", "event_time AS session_end", *_AMOUNTS
         )
         start = period_number(F.col("session_start"), self.gap_seconds)
         end = period_number(F.col("session_end"), self.gap_seconds)
-        with cached(spans) as new:
-            first, last = new.agg(F.min(start), F.max(end)).first()
-            if first is None or has_batch(self.sessions, batch_id):
-                return
-            stored = self.sessions.lookup(new.select("requester").distinct())
-            near = stored.where(F.col("live") & (end >= first - 1) & (start <= last + 1))
-            merged = merge_sessions(
-                union_all([near, new]), ["requester"], self.gap_seconds, ["uploads", "size_bytes"]
-            )
-            # Where a merged session keeps its start, it outranks its own retired row.
-            retired = near.withColumn("live", F.lit(False))
-            changes = union_all([retired, merged.withColumn("live", F.lit(True))])
-            store_batch(self.sessions, changes, batch_id, unique=False)
+        first, last = spans.agg(F.min(start), F.max(end)).first()
+        if first is None or has_batch(self.sessions, batch_id):
+            return
+        stored = self.sessions.lookup(spans.select("requester").distinct())
+        near = stored.where(F.col("live") & (end >= first - 1) & (start <= last + 1))
+        merged = merge_sessions(
+            union_all([near, spans]), ["requester"], self.gap_seconds, ["uploads", "size_bytes"]
+        )
+        # Where a merged session keeps its start, it outranks its own retired row.
+        retired = near.withColumn("live", F.lit(False))
+        changes = union_all([retired, merged.withColumn("live", F.lit(True))])
+        store_batch(self.sessions, changes, batch_id, unique=False)
 
 
 class UploadCorrections(_UploadJob):
