@@ -108,7 +108,11 @@ def monthly_leaders(posts: DataFrame, statistics: DataFrame, limit: int = 10) ->
         .join(blog_posts(posts, "post_title"), "post_id")
         .join(previous, ["post_id", "month"], "left")
         .select(
-            "month", "rank", "post_id", "post_title", "views",
+            "month",
+            "rank",
+            "post_id",
+            "post_title",
+            "views",
             F.zeroifnull("previous_views").alias("previous_views"),
             F.try_divide("views", "total").alias("share"),
         )

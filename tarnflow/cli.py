@@ -68,7 +68,7 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
         raise SystemExit(f"{args.table} has no standard ruleset; name a file with --rules")
     rules = rules_from_json(args.rules.read_text()) if args.rules else SILVER_RULESETS[args.table]
     lake = _lake(spark, args)
-    return workflow.quality_stage(lake, args.as_of, {args.table: rules}, args.must_pass)[args.table]
+    return workflow.quality_stage(lake, args.as_of, {args.table: rules}, args.must_pass)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:

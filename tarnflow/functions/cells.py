@@ -17,7 +17,8 @@ def to_cell(value: Column) -> Column:
     """The cell for one variant."""
     kind, text = F.schema_of_variant(value), value.cast("string")
     # A variant prints the fraction 7.0 as "7", which would then pass for an integer.
-    lost_fraction = kind.startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
+    whole_decimal = kind.startswith("DECIMAL") & ~text.contains(".")
+    lost_fraction = whole_decimal & text.try_cast("bigint").isNotNull()
     return F.struct(
         F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text).alias("text"),
         (kind == "STRING").alias("quoted"),

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.sizing import fits_broadcast
+from tarnflow.operators.sizing import fits_broadcast, for_sketching
 from tarnflow.schemas import quoted
 
 MAX_HOT_KEYS = 1000
@@ -25,7 +25,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """
     hashed = f"xxhash64({', '.join(map(quoted, keys))})"
     sketch = F.expr(f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
-    rows, frequent = df.agg(F.count("*"), sketch).first()
+    rows, frequent = for_sketching(df).agg(F.count("*"), sketch).first()
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = defaultdict(list)
     for key_hash, key_rows in frequent:
@@ -79,6 +79,14 @@ def join_skewed(
     return salted_join(facts, lookup, keys, find_hot_keys(facts, keys), how)
 
 
+def inner_equi_join(
+    facts: DataFrame, lookup: DataFrame, fact_keys: Sequence[str], lookup_keys: Sequence[str]
+) -> DataFrame:
+    """Like :func:`join_skewed`, for paired lists of keys. They keep their names in ``facts``."""
+    renamed = lookup.withColumnsRenamed(dict(zip(lookup_keys, fact_keys, strict=True)))
+    return join_skewed(facts, renamed, fact_keys)
+
+
 def with_presence(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Add a flag for whether a row occurs in ``values``, on the columns of ``values``.
 

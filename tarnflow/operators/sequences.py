@@ -53,7 +53,10 @@ def _with_running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Replace column ``name`` by its ``aggregate`` over the key's rows up to each one."""
+    """Replace column ``name`` by its ``aggregate`` over the key's rows up to each one.
+
+    Only equal rows may tie in ``order``: a task that is run again must pick the same closing rows.
+    """
     whole_block = Window.partitionBy(*keys, "_block")
     inside = whole_block.orderBy(*order)
     partial = df.withColumn("_block", block).withColumns(
@@ -103,6 +106,7 @@ def asof_join(
     order = [
         F.desc_nulls_first(time) if forward else F.asc_nulls_first(time),
         F.asc_nulls_first("_asks") if allow_equal else F.asc_nulls_last("_asks"),
+        *(name for name in rows.columns if name not in (*keys, time, "_asks")),
     ]
     block = _time_block(time, block_seconds)
     aggregate, combine = (F.min, F.least) if forward else (F.max, F.greatest)

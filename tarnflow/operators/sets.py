@@ -7,11 +7,9 @@ items. These operators give the same results without forming those pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.columns import union_all
 from tarnflow.operators.joins import join_skewed, with_presence
 from tarnflow.operators.keyed import top_per_key
-from tarnflow.operators.sizing import with_true_size
-from tarnflow.workspace import materialize
+from tarnflow.workspace import materialize, materialize_measured
 
 ITEMS_PER_TASK = 256
 MAX_ARRAY_ITEMS = 32
@@ -70,11 +68,15 @@ def most_similar(links: DataFrame, limit: int) -> DataFrame:
     """
     sizes = links.groupBy("owner").agg(F.count("*").alias("size"))
     popularity = links.groupBy("item").agg(F.count("*").alias("owners"))
-    described = materialize(join_skewed(join_skewed(links, sizes, ["owner"]), popularity, ["item"]))
+    described, seen = materialize_measured(
+        join_skewed(join_skewed(links, sizes, ["owner"]), popularity.where("owners > 1"), ["item"]),
+        oversized=F.count_if(F.col("size") > MAX_ARRAY_ITEMS),
+    )
 
+    # An owner's most common items go into an array. Any beyond those are counted link by link.
+    common = top_per_key(described, ["owner"], [F.desc("owners"), F.desc("item")], MAX_ARRAY_ITEMS)
     rarest_first = F.sort_array(F.collect_list(F.struct("owners", "item")))
-    ordinary = described.where((F.col("size") <= MAX_ARRAY_ITEMS) & (F.col("owners") > 1))
-    sets = materialize(ordinary.groupBy("owner", "size").agg(rarest_first.alias("items")))
+    sets = materialize(common.groupBy("owner", "size").agg(rarest_first.alias("items")))
 
     # Owners with equal sets have equal candidates. Only the first few can be anyone's result.
     twins = top_per_key(sets, ["items", "size"], ["owner"], limit + 1)
@@ -90,7 +92,9 @@ def most_similar(links: DataFrame, limit: int) -> DataFrame:
         per_class.selectExpr("owner AS class", "other", "other_size", "shared"),
         ["class"],
     )
-    candidates = union_all([inherited.drop("class"), _oversized_candidates(described)])
+    candidates = inherited.drop("class")
+    if seen["oversized"]:
+        candidates = candidates.unionByName(_overflow_candidates(described, sets))
     best = _best(candidates.where("owner != other"), limit)
     return best.select("owner", "rank", "other", "shared", "similarity")
 
@@ -112,7 +116,10 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
     ones, and a rare item has few owners.
     """
     entries = classes.selectExpr("*", "posexplode(items) AS (index, entry)").selectExpr(
-        "owner", "size", "members", "entry.item",
+        "owner",
+        "size",
+        "members",
+        "entry.item",
         "slice(items.item, index + 2, size(items)) AS later",
         f"entry.owners <= {leaders_per_combination} * pow(2, size(items) - index - 1) AS compares",
     )
@@ -148,15 +155,26 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
     return led.unionByName(both_ways.withColumn("other", F.explode("others")).drop("others"))
 
 
-def _oversized_candidates(described: DataFrame) -> DataFrame:
-    """Overlaps of the owners whose items are too many for an array, counted link by link."""
-    oversized = with_true_size(described.where(F.col("size") > MAX_ARRAY_ITEMS))
-    met = join_skewed(
-        described, oversized.selectExpr("item", "owner AS big", "size AS big_size"), ["item"]
+def _overflow_candidates(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact overlaps of owners that share an item which did not fit into one of their arrays.
+
+    Those are the rarer items of large owners, so a large owner does not meet everyone who has a
+    very common item.
+    """
+    arrays = sets.selectExpr("owner", "size", "items.item AS kept")
+    oversized = described.where(F.col("size") > MAX_ARRAY_ITEMS).select("owner", "item")
+    overflow = materialize(
+        join_skewed(oversized, arrays, ["owner"])
+        .where("NOT array_contains(kept, item)")
+        .selectExpr("item", "owner AS other")
     )
-    overlaps = met.groupBy("owner", "size", "big", "big_size").count()
-    return overlaps.selectExpr(
-        "count AS shared",
-        """stack(2, owner, size, big, big_size,
-                    big, big_size, owner, size) AS (owner, size, other, other_size)""",
+    counted = materialize(
+        join_skewed(described.select("owner", "item"), overflow, ["item"])
+        .selectExpr("item", "stack(2, owner, other, other, owner) AS (owner, other)")
+        .groupBy("owner", "other")
+        .agg(F.count_distinct("item").alias("beyond"))
     )
+    others = arrays.toDF("other", "other_size", "other_kept")
+    shared = F.expr("beyond + size(array_intersect(kept, other_kept)) AS shared")
+    completed = join_skewed(join_skewed(counted, arrays, ["owner"]), others, ["other"])
+    return completed.select("owner", "size", "other", "other_size", shared)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tarnflow.workspace import materialize
 
+_MAX_SKETCHES = 4096
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_BYTES_PER_TASK = 96 * 2**10
 
@@ -27,6 +28,11 @@ def with_true_size(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Bound the number of tasks that feed a sketch, as one task must merge all their results."""
+    return df.coalesce(_MAX_SKETCHES)
+
+
 def spread_if_small(df: DataFrame) -> DataFrame:
     """Share among the cores an input that one task would read, ahead of costly work on each row.
 

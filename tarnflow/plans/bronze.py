@@ -66,7 +66,10 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     )
     ok = F.col("ok")
     return with_outcome(parsed, reason).select(
-        "path", "dataset", "ok", "reason",
+        "path",
+        "dataset",
+        "ok",
+        "reason",
         F.when(ok, F.array_size("records")).otherwise(0).cast("bigint").alias("row_count"),
         F.when(ok, F.col("fields")).otherwise(0).cast("bigint").alias("column_count"),
         F.when(ok, F.transform("records", to_cell_map)).alias("records"),

@@ -60,16 +60,10 @@ def publish_passing_months(
         lake.path("gold", gold.GOLD_TABLE),
     )
     gold_months = stored.groupBy(month_start(F.col("statistics_date")).alias("month"))
-    facts = union_all(
-        [
-            results.select("month", "rule_id", "passed"),
-            statistics.groupBy("month").agg(F.count("*").alias("row_count")),
-            gold_months.agg(F.count("*").alias("gold_rows")),
-        ]
-    )
+    facts = union_all([results, gold_months.agg(F.count("*").alias("gold_rows"))])
     failed_rule = F.when(~F.col("passed"), F.col("rule_id"))
     return facts.groupBy("month").agg(
-        F.sum("row_count").alias("row_count"),
+        F.max("row_count").alias("row_count"),
         F.sort_array(F.collect_list(failed_rule)).alias("failed_rules"),
         F.bool_and("passed").alias("published"),
         F.zeroifnull(F.sum("gold_rows")).alias("gold_rows"),

@@ -58,7 +58,12 @@ def endpoint_health(fetches: DataFrame) -> DataFrame:
         sums=["timeouts", "http_errors", "body_bytes"],
     )
     return daily.select(
-        "dataset", "day",
+        "dataset",
+        "day",
         F.col("row_count").alias("calls"),
-        "timeouts", "http_errors", "median_ms", "p95_ms", "body_bytes",
+        "timeouts",
+        "http_errors",
+        "median_ms",
+        "p95_ms",
+        "body_bytes",
     )

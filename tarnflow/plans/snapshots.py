@@ -43,7 +43,10 @@ def schema_drift(fetches: DataFrame) -> DataFrame:
     drifted = F.concat(F.array_except(now, before), F.array_except(before, now))
     change = F.when(F.array_contains(now, F.col("field")), "added").otherwise("removed")
     return linked.withColumn("field", F.explode(drifted)).select(
-        "fetch_id", "field", "site", "dataset",
+        "fetch_id",
+        "field",
+        "site",
+        "dataset",
         F.col("previous.fetch_id").alias("previous_fetch_id"),
         change.alias("change"),
     )
@@ -118,7 +121,9 @@ def _before_and_after(
     )
     documents = spread_if_small(_answered(fetches, "posts")).join(sequence, "fetch_id")
     rows = documents.select(
-        "site", "own", "next",
+        "site",
+        "own",
+        "next",
         F.posexplode(parse_records(F.col("body"), fields)).alias("index", "record"),
     )
     posts = with_costly_column(

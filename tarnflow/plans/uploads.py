@@ -19,7 +19,9 @@ VALIDATION_CAUSE = "File validation failed or returned error status"
 def flatten(events: DataFrame) -> DataFrame:
     """Object events with their nested details as columns."""
     return events.selectExpr(
-        "event_id", "event_time", "detail_type",
+        "event_id",
+        "event_time",
+        "detail_type",
         "detail.bucket.name AS bucket",
         "detail.object.key AS object_key",
         "detail.object.size AS size_bytes",
@@ -80,7 +82,9 @@ def inventory(events: DataFrame, policy: KeyPolicy = LIBRARY_EXPORT_POLICY) -> D
         F.count_if("created").alias("uploads"),
     )
     return objects.where("last.created").select(
-        "bucket", "object_key", "last.size_bytes",
+        "bucket",
+        "object_key",
+        "last.size_bytes",
         F.col("last.event_time").alias("modified_at"),
         "uploads",
         policy.is_valid(F.col("object_key")).alias("valid"),

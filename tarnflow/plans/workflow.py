@@ -97,16 +97,12 @@ def silver_stage(lake: Lake, strict: bool = False) -> None:
         raise RuntimeError(f"Could not refresh {', '.join(sorted(broken))}")
 
 
-def quality_stage(
-    lake: Lake,
-    as_of: datetime,
-    rulesets: Mapping[str, Sequence[Rule]] = SILVER_RULESETS,
-    must_pass: bool = False,
-) -> dict[str, DataFrame]:
-    """Evaluate rulesets on catalog tables, and store each result as ``quality/<table>``.
+def check_tables(
+    lake: Lake, as_of: datetime, rulesets: Mapping[str, Sequence[Rule]]
+) -> list[DataFrame]:
+    """Evaluate a ruleset on each named catalog table, and store it as ``quality/<table>``.
 
-    Failed rules stop nothing unless they ``must_pass``. A blog table that has never been published
-    is judged as an empty one.
+    A blog table that has never been published is judged as an empty one.
     """
     # A session catalog forgets its tables, so a resumed run may have to register them again.
     lake.register("bronze", "silver", refresh=False)
@@ -121,10 +117,22 @@ def quality_stage(
     def check(name: str) -> DataFrame:
         return lake.report(f"quality/{name}", evaluate(table(name), rulesets[name], table, as_of))
 
-    results = run_concurrently(lake.spark, [partial(check, name) for name in rulesets])
-    if must_pass and not union_all(results).where("NOT passed").isEmpty():
+    return run_concurrently(lake.spark, [partial(check, name) for name in rulesets])
+
+
+def quality_stage(
+    lake: Lake,
+    as_of: datetime,
+    rulesets: Mapping[str, Sequence[Rule]] = SILVER_RULESETS,
+    must_pass: bool = False,
+) -> DataFrame:
+    """Check tables, and alert on failed rules. Those stop nothing unless they ``must_pass``."""
+    results = union_all(check_tables(lake, as_of, rulesets))
+    counts = outcomes.count_outcomes(results.withColumnRenamed("passed", "ok"))
+    outcomes.report_counts(lake, "quality", counts)
+    if must_pass and not results.where("NOT passed").isEmpty():
         raise RuntimeError(f"Quality rules failed; see {lake.report_path('quality')}")
-    return dict(zip(rulesets, results, strict=True))
+    return results
 
 
 def gold_stage(lake: Lake) -> None:

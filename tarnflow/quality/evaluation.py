@@ -38,7 +38,8 @@ def evaluate(
     All rules on single values share one scan. A key or link rule adds a scan of its own columns,
     which are counted before they are shuffled. A share of no rows is null, and fails.
 
-    With ``by``, each group is judged alone by the row rules, which keep their ids.
+    With ``by``, each group is judged alone by the row rules, which keep their ids, and the results
+    start with the group and its ``row_count``.
     """
     numbered = {
         rule_id: rule
@@ -63,7 +64,8 @@ def evaluate(
                 rule.expected.hold_for(metric, as_of).alias("passed"),
             )
         )
-    return totals.select(*by, F.inline(F.array(*results)))
+    group = [*by, F.col("_rows").alias("row_count")] if by else []
+    return totals.select(*group, F.inline(F.array(*results)))
 
 
 def evaluate_tables(
@@ -76,7 +78,10 @@ def evaluate_tables(
             evaluate(tables(name), rules, tables, as_of).select(
                 (F.col("rule_id") + earlier_rules).alias("rule_id"),
                 F.lit(name).alias("table_name"),
-                "rule", "column_name", "metric", "passed",
+                "rule",
+                "column_name",
+                "metric",
+                "passed",
             )
         )
         earlier_rules += len(rules)

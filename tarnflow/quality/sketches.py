@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.paths import uri_path
 from tarnflow.functions.times import month_start
 from tarnflow.operators.columns import union_all
+from tarnflow.operators.sizing import for_sketching
 
 # 2^16 registers: at most 64 KB per sketch, and a standard error of about 0.4%.
 HLL_PRECISION = 16
@@ -21,7 +22,7 @@ def monthly_uri_sketches(statistics: DataFrame) -> DataFrame:
     # The sketch ignores empty text, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("uri"), HLL_PRECISION)
     return (
-        statistics.dropna(subset=["uri", "date"])
+        for_sketching(statistics.dropna(subset=["uri", "date"]))
         .groupBy(
             F.year("date").cast("bigint").alias("year"),
             F.month("date").cast("bigint").alias("month"),
@@ -43,7 +44,7 @@ def count_quantiles(
 ) -> DataFrame:
     """Percentiles of the view count per page type. Each estimate is a count that occurs."""
     sketches = (
-        statistics.dropna(subset=["count"])
+        for_sketching(statistics.dropna(subset=["count"]))
         .groupBy("type")
         .agg(
             F.count("*").alias("row_count"),
@@ -68,7 +69,9 @@ def frequent_paths(
     # The sketch errs by at most 3.5 / tracked of all rows, which is under half the tolerance.
     tracked = math.ceil(8 / tolerance)
     paths = statistics.dropna(subset=["uri"]).select(uri_path(F.col("uri")).alias("path"))
-    summary = paths.selectExpr("count(*) AS total", f"approx_top_k(path, {most}, {tracked}) AS top")
+    summary = for_sketching(paths).selectExpr(
+        "count(*) AS total", f"approx_top_k(path, {most}, {tracked}) AS top"
+    )
     return (
         summary.select("total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * (min_share - tolerance / 2))
@@ -82,7 +85,7 @@ def key_checks(statistics: DataFrame, posts: DataFrame) -> DataFrame:
     No row is shuffled: keys go into a sketch, and links are checked once per month and post.
     """
     rows = statistics.withColumn("month", month_start(F.col("date")))
-    keys = rows.groupBy("month").agg(
+    keys = for_sketching(rows).groupBy("month").agg(
         F.count("*").alias("rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg("page_id", HLL_PRECISION)).alias("keys"),
     )

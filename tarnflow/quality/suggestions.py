@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
+from tarnflow.operators.sizing import for_sketching
 from tarnflow.quality.evaluation import evaluate_tables
 from tarnflow.quality.profile import value_counts
 from tarnflow.quality.rules import (
@@ -76,7 +77,7 @@ def _measure(df: DataFrame) -> _TableFacts:
     keys = [leading[:size] for size in range(1, min(len(leading), MAX_KEY_COLUMNS) + 1)]
     ranged = [name for name, kind in df.dtypes if kind in _RANGED_TYPES]
     tails = [OUTLIER_SHARE, 1 - OUTLIER_SHARE]
-    rows, different, filled, ranges = df.agg(
+    rows, different, filled, ranges = for_sketching(df).agg(
         F.count("*"),
         F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), 14)) for key in keys)),
         F.struct(*(F.count(name).alias(name) for name in df.columns)),

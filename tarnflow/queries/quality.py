@@ -1,6 +1,6 @@
 """Queries that evaluate quality rules, explain their failures, and act on them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +117,8 @@ def _run_suite(spark: SparkSession, data_dir: str, dataset: str, *linked: str) -
     ]
     run_concurrently(spark, loads)
     name = f"silver_{dataset}"
-    return workflow.quality_stage(lake, AS_OF_TIME, {name: rulesets.SILVER_RULESETS[name]})[name]
+    (results,) = workflow.check_tables(lake, AS_OF_TIME, {name: rulesets.SILVER_RULESETS[name]})
+    return results
 
 
 def dq_posts_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +160,14 @@ DQ_TAXONOMY_SUITE_SQL = _shares_sql(
 )
 
 
+def _evaluate_chosen(
+    inputs: Mapping[str, DataFrame], wanted: Callable[[rules.Rule], bool]
+) -> DataFrame:
+    chosen = {name: list(filter(wanted, every)) for name, every in rulesets.SILVER_RULESETS.items()}
+    chosen = {name: ruleset for name, ruleset in chosen.items() if ruleset}
+    return evaluate_tables(chosen, inputs.__getitem__, AS_OF_TIME)
+
+
 def _check_silver(
     spark: SparkSession, data_dir: str, wanted: Callable[[rules.Rule], bool]
 ) -> DataFrame:
@@ -166,9 +175,7 @@ def _check_silver(
     inputs = {}
     for name, rows in tables_by_name(spark, data_dir, *TRAFFIC_TABLES).items():
         inputs |= {f"bronze_{name}": rows, f"silver_{name}": silver.clean(name, rows)}
-    chosen = {name: list(filter(wanted, every)) for name, every in rulesets.SILVER_RULESETS.items()}
-    chosen = {name: ruleset for name, ruleset in chosen.items() if ruleset}
-    return evaluate_tables(chosen, inputs.__getitem__, AS_OF_TIME)
+    return _evaluate_chosen(inputs, wanted)
 
 
 def _check_kind(spark: SparkSession, data_dir: str, kind: type[rules.Rule]) -> DataFrame:
@@ -198,8 +205,11 @@ DQ_EVALUATE_RULESET_SQL = _check_silver_sql("true")
 
 
 def dq_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the silver tables have the expected number of columns."""
-    return _check_kind(spark, data_dir, rules.ColumnCount)
+    """Store the silver tables, and check that their files have the expected number of columns."""
+    lake = new_lake(spark)
+    silver.publish_all(lake, tables_by_name(spark, data_dir, *TRAFFIC_TABLES))
+    stored = {f"silver_{name}": silver.read(lake, name) for name in TRAFFIC_TABLES}
+    return _evaluate_chosen(stored, lambda rule: isinstance(rule, rules.ColumnCount))
 
 
 DQ_COLUMN_COUNT_SQL = _check_silver_sql("rule = 'ColumnCount'")

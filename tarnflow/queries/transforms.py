@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions import text, times
-from tarnflow.operators import columns
-from tarnflow.operators.joins import join_skewed
+from tarnflow.operators import columns, joins
 from tarnflow.plans import gold, silver
 from tarnflow.queries import sql_parts as sql
 from tarnflow.queries.inputs import TRAFFIC_TABLES, table, tables
@@ -49,12 +48,14 @@ SELECT id, post_type, post_title FROM posts WHERE regexp_matches(post_type, '^po
 def inner_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join page statistics to the posts rows of every type that have their id."""
     posts, statistics = tables(spark, data_dir, *TRAFFIC_TABLES)
-    views = statistics.select("id", "page_id", "date", "count")
-    return join_skewed(views, posts.select("id", "post_type", "post_title"), ["id"])
+    views = statistics.selectExpr("id AS post_id", "page_id", "date", "count")
+    details = posts.select("id", "post_type", "post_title")
+    return joins.inner_equi_join(views, details, ["post_id"], ["id"])
 
 
 INNER_EQUI_JOIN_SQL = """
-SELECT id, page_id, date, count, post_type, post_title FROM statistics_pages JOIN posts USING (id)
+SELECT id AS post_id, page_id, date, count, post_type, post_title
+FROM statistics_pages JOIN posts USING (id)
 """
 
 

@@ -37,6 +37,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not in use."""
     system, origin = _resolve(spark, source)

@@ -2,25 +2,33 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarnflow.operators.columns import require_columns
 from tarnflow.operators.joins import rows_with_keys
 from tarnflow.operators.keyed import latest_per_key, upsert
 from tarnflow.session import local_table
 from tarnflow.sources import filesystem
 from tarnflow.sources.writers import replace_table
 
-_FULL, _CHANGES = "full", "changes"
+
+class _Write(NamedTuple):
+    """The folder of write ``number``. It includes the earlier writes ``since`` that one."""
+
+    number: int
+    since: int
+    label: str
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Per ``keys``, the row with the greatest ``order`` is current, whenever it was written.
 
-    Every write is a new folder ``<number>-<full|changes>-<label>``, which appears only when it is
-    complete. Readers combine the last full folder with the changes after it, so a write that stops
+    Every write is a new folder, which appears only when it is complete. So a write that stops
     midway shows nothing, and writing the same rows again changes nothing. There is one writer at a
     time.
     """
@@ -31,80 +39,87 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
     file_format: str = "parquet"
-    max_pending: int = 32
+    max_folders: int = 16
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        folders = self._live_folders()
-        base = self._scan(folders[:1])
-        if len(folders) <= 1:
-            return base
-        return upsert(base, self._scan(folders[1:]), self.keys, self.order)
+        live = self._live_writes()
+        base = self._scan(live[:1])
+        return upsert(base, self._scan(live[1:]), self.keys, self.order) if live[1:] else base
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match ``wanted``, which holds some or all of the key columns.
 
         ``within`` is a condition on key columns that lets the scan skip files.
         """
-        rows = self._scan(self._live_folders())
+        rows = self._scan(self._live_writes())
         if within is not None:
             rows = rows.where(within)
         return latest_per_key(rows_with_keys(rows, wanted), self.keys, self.order)
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Start again from ``rows``, which must be unique by key."""
-        self._commit(rows, _FULL, label)
+        self._write(rows, "", since=0)
 
-    def merge(self, changes: DataFrame, label: str = "") -> None:
+    def merge(self, changes: DataFrame) -> None:
         """Apply ``changes`` and write the whole result, which makes later reads plain scans."""
-        changes = self._conform(changes)
-        self.replace(upsert(self.read(), changes, self.keys, self.order), label)
+        self.replace(upsert(self.read(), self._conform(changes), self.keys, self.order))
 
     def upsert(self, changes: DataFrame, label: str = "", unique: bool = False) -> None:
-        """Apply ``changes`` by writing them alone. After ``max_pending`` such writes, merge.
+        """Apply ``changes`` by writing only them; without a shuffle if they are ``unique`` by key.
 
-        Changes that are known to be ``unique`` by key are written without a shuffle.
+        Once readers need ``max_folders`` folders, the recent small ones are taken into this write.
+        A folder is rewritten only after as much again has been added, so the cost of a write does
+        not grow in step with the table.
         """
-        folders = self._live_folders()
-        if len(folders) > self.max_pending:
-            self.merge(changes, label)
-            return
-        if not unique:
-            changes = latest_per_key(self._conform(changes), self.keys, self.order)
-        self._commit(changes, _CHANGES if folders else _FULL, label)
+        live, rows = self._live_writes(), self._conform(changes)
+        absorbed = self._recent_small(live) if len(live) >= self.max_folders else []
+        if absorbed:
+            rows = rows.unionByName(self._scan(absorbed))
+        if absorbed or not unique:
+            rows = latest_per_key(rows, self.keys, self.order)
+        self._write(rows, label, absorbed[0].since if absorbed else None)
 
     def last_label(self) -> str | None:
         """The label of the last write, by which a stream recognises a batch it has stored."""
-        folders = self._folders()
-        return folders[-1].split("-", 2)[2] if folders else None
+        writes = self._writes()
+        return writes[-1].label if writes else None
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention policy."""
-        folders = self._folders()
-        return [f"{self.path}/{name}" for name in folders[: _last_full(folders)]]
-
-    def _folders(self) -> list[str]:
-        return filesystem.list_folders(self.spark, self.path)
-
-    def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        return folders[_last_full(folders) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        live = self._live_writes()
+        return [write.path for write in self._writes() if write < live[-1] and write not in live]
+
+    def _writes(self) -> list[_Write]:
+        writes = []
+        for name in filesystem.list_folders(self.spark, self.path):
+            number, since, label = name.split("-", 2)
+            writes.append(_Write(int(number), int(since), label, f"{self.path}/{name}"))
+        return writes
+
+    def _live_writes(self) -> list[_Write]:
+        live: list[_Write] = []
+        for write in self._writes():
+            live = [*(earlier for earlier in live if earlier.number < write.since), write]
+        return live
+
+    def _recent_small(self, live: list[_Write]) -> list[_Write]:
+        sizes = [filesystem.size_in_bytes(self.spark, write.path) for write in live]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return live[next(outgrown, -1) :]
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
             return local_table(self.spark, [], self.schema)
-        paths = [f"{self.path}/{name}" for name in folders]
+        paths = [write.path for write in writes]
         return self.spark.read.load(paths, self.file_format, self.schema, mode="FAILFAST")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        folders = self._folders()
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
-        target = f"{self.path}/{number:010d}-{kind}-{label}"
-        replace_table(self._conform(rows), target, self.file_format)
-
-
-def _last_full(folders: Sequence[str]) -> int:
-    return max((i for i, name in enumerate(folders) if name.split("-")[1] == _FULL), default=0)
+        schema = StructType.fromDDL(self.schema)
+        require_columns(rows, schema.names)
+        return rows.to(schema)
+
+    def _write(self, rows: DataFrame, label: str, since: int | None) -> None:
+        number = max((write.number + 1 for write in self._writes()), default=0)
+        name = f"{number:010d}-{number if since is None else since}-{label}"
+        replace_table(self._conform(rows), f"{self.path}/{name}", self.file_format)

@@ -3,9 +3,9 @@
 Spark's overwrite mode clears a folder before it writes, so a job that fails, or that reads the same
 folder, loses the table. Here the new files are written aside and then swapped in::
 
-    silver/posts/                          the table, a plain folder
-    silver/_versions/posts/<time>/new/     a write in progress, or one that never finished
-    silver/_versions/posts/<time>/old/     what that write replaced, kept for rolling back
+    silver/posts/                         the table, a plain folder
+    silver/_versions/posts@<time>.new/    a write in progress, or one that never finished
+    silver/_versions/posts@<time>.old/    what that write replaced, kept for rolling back
 
 A table has one writer at a time.
 """
@@ -18,22 +18,26 @@ from pyspark.sql import SparkSession
 
 from tarnflow.sources import filesystem
 
+_NEW, _OLD = ".new", ".old"
 
-def _versions_folder(path: str) -> str:
+
+def _versions(path: str) -> tuple[str, str]:
+    """The folder that holds a table's versions, and how their names start."""
     parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, "_versions", name)
+    return posixpath.join(parent, "_versions"), f"{name}@"
 
 
 def staging_folder(path: str) -> str:
     """An unused folder in which to write the next version of ``path``."""
+    folder, prefix = _versions(path)
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{_versions_folder(path)}/{stamp}-{uuid.uuid4().hex[:8]}/new"
+    return f"{folder}/{prefix}{stamp}-{uuid.uuid4().hex[:8]}{_NEW}"
 
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Make a finished staging folder the table at ``path``."""
     if filesystem.exists(spark, path):
-        filesystem.rename(spark, path, f"{posixpath.dirname(staged)}/old")
+        filesystem.rename(spark, path, staged.removesuffix(_NEW) + _OLD)
     filesystem.rename(spark, staged, path)
 
 
@@ -44,9 +48,7 @@ def readable_folder(spark: SparkSession, path: str) -> str | None:
     """
     if filesystem.exists(spark, path):
         return path
-    versions = _versions_folder(path)
-    for name in reversed(filesystem.list_folders(spark, versions)):
-        parts = filesystem.list_folders(spark, f"{versions}/{name}")
-        if parts != ["new"]:
-            return f"{versions}/{name}/old" if parts == ["new", "old"] else None
-    return None
+    folder, prefix = _versions(path)
+    names = [name for name in filesystem.list_folders(spark, folder) if name.startswith(prefix)]
+    replaced = max((name for name in names if name.endswith(_OLD)), default="")
+    return f"{folder}/{replaced}" if replaced.removesuffix(_OLD) + _NEW in names else None

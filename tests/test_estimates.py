@@ -206,8 +206,12 @@ def test_rhythm_clusters_are_settled_and_tight(spark):
 @pytest.mark.parametrize(
     "query",
     [
-        estimates.approx_distinct_pages, estimates.approx_frequent_paths, estimates.co2_estimate,
-        estimates.views_forecast, estimates.category_suggestion, estimates.weekly_rhythm_clusters,
+        estimates.approx_distinct_pages,
+        estimates.approx_frequent_paths,
+        estimates.co2_estimate,
+        estimates.views_forecast,
+        estimates.category_suggestion,
+        estimates.weekly_rhythm_clusters,
     ],
 )
 def test_estimates_of_nothing_are_empty(spark, tmp_path, query):

@@ -155,8 +155,12 @@ def test_workflow_stores_and_registers_every_layer_with_its_reports(spark, lake,
     shown = result.select("post_id", "post_title", "statistics_date", "statistics_count")
     assert rows(shown) == [(1, "007", DAY, None)]
     assert {entry.name for entry in spark.catalog.listTables(lake.database)} == {
-        "bronze_posts", "bronze_statistics_pages", "bronze_visits",
-        "silver_posts", "silver_statistics_pages", "gold_statistics_postname",
+        "bronze_posts",
+        "bronze_statistics_pages",
+        "bronze_visits",
+        "silver_posts",
+        "silver_statistics_pages",
+        "gold_statistics_postname",
     }
     for stage, counts in {"raw": (4, 1), "bronze": (3, 0), "silver": (3, 1)}.items():
         assert rows(report(lake, f"{stage}_counts").select("total", "failed")) == [counts]

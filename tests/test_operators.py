@@ -170,13 +170,14 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_edges(spark):
 
 
 def lopsided_sets(seed):
-    """Sets with common and rare items, a crowd of twins, dense overlaps and two giants."""
+    """Sets with common and rare items, a crowd of twins, dense overlaps and some giants."""
     rng = Random(seed)
     weights = [1 / rank for rank in range(1, 301)]
     made = [set(rng.choices(range(300), weights, k=rng.randrange(1, 8))) for _ in range(400)]
     made += [{0, 1, 2}] * 30 + [{0, 1, 1000 + n} for n in range(20)]
     made += [set(rng.sample(range(16), 12)) for _ in range(20)]
     made += [set(range(290)), set(range(10, 300)), set(range(40)), {5000}]
+    made += [set(range(35)) | set(rng.sample(range(200, 212), 4)) for _ in range(12)]
     rng.shuffle(made)
     return dict(enumerate(made))
 

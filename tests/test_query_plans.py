@@ -51,8 +51,14 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_dir):
 @pytest.mark.parametrize(
     "name",
     [
-        "dq_evaluate_ruleset", "dq_orphan_keys", "column_profile", "posts_snapshot_diff",
-        "vehicle_changes", "views_by_revision", "view_spikes", "dq_volume_anomalies",
+        "dq_evaluate_ruleset",
+        "dq_orphan_keys",
+        "column_profile",
+        "posts_snapshot_diff",
+        "vehicle_changes",
+        "views_by_revision",
+        "view_spikes",
+        "dq_volume_anomalies",
     ],
 )
 def test_no_python_no_cross_join_and_no_window_over_everything(spark, odd_dir, name):

@@ -12,16 +12,32 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_definitio
 
 # The queries that store tables or iterate, for which having no rows is a case of its own.
 ON_EMPTY_TABLES = (
-    "bronze_convert", "silver_posts", "silver_refresh", "gold_post_statistics", "dq_posts_suite",
-    "medallion_end_to_end", "gold_partitioned_write", "parquet_scan_recursive", "column_profile",
-    "dq_row_quarantine", "post_hierarchy", "page_identity_groups", "category_tree_views",
+    "bronze_convert",
+    "silver_posts",
+    "silver_refresh",
+    "gold_post_statistics",
+    "dq_posts_suite",
+    "medallion_end_to_end",
+    "gold_partitioned_write",
+    "parquet_scan_recursive",
+    "column_profile",
+    "dq_row_quarantine",
+    "post_hierarchy",
+    "page_identity_groups",
+    "category_tree_views",
     *(name for name in QUERIES if name.startswith("stream_")),
 )
 
 # The queries whose joins are salted once a side is too large to broadcast.
 WITH_SALTED_JOINS = (
-    "gold_post_statistics", "gold_incremental_refresh", "dq_row_quarantine", "dataset_freshness",
-    "term_monthly_views", "tag_pairs", "related_posts", "post_hierarchy",
+    "gold_post_statistics",
+    "gold_incremental_refresh",
+    "dq_row_quarantine",
+    "dataset_freshness",
+    "term_monthly_views",
+    "tag_pairs",
+    "related_posts",
+    "post_hierarchy",
 )
 
 CASES = [(tables, name) for tables in ("odd", "sample") for name in QUERIES]
@@ -46,7 +62,9 @@ class TestAgreement:
             yield {
                 (case["tables"], case["name"]): pool.submit(
                     inheritable_thread_target(spark)(compare),
-                    spark, case["name"], folders[case["tables"]],
+                    spark,
+                    case["name"],
+                    folders[case["tables"]],
                 )
                 for case in selected
             }

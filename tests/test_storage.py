@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tarnflow import workspace
+from tarnflow.operators.columns import MissingColumns
 from tarnflow.plans.lake import folder_name
 from tarnflow.session import local_table
 from tarnflow.sources import catalog, filesystem, readers, writers
@@ -34,7 +35,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, path):
 def test_replacing_keeps_the_old_files_for_rolling_back(spark, path):
     writers.store(spark.range(3), path)
     writers.store(spark.range(1), path)
-    (old,) = Path(path).parent.glob("_versions/table/*/old")
+    (old,) = Path(path).parent.glob("_versions/table@*.old")
     assert spark.read.parquet(str(old)).count() == 3
 
 
@@ -103,7 +104,7 @@ def test_split_tables_add_up_even_if_the_condition_is_null(spark, path):
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_keyed_table_ignores_order_replays_and_failed_writes(spark, path, file_format):
     schema = "key string, version int, value string"
-    table = KeyedTable(spark, path, schema, ["key"], ["version"], file_format, max_pending=2)
+    table = KeyedTable(spark, path, schema, ["key"], ["version"], file_format, max_folders=3)
     assert rows(table.read()) == []
     loads = [[("a", 2, "x"), (None, 1, "n")], [("a", 1, "late"), ("b", 1, "y")], [(None, 2, None)]]
     for number, load in enumerate([*loads, *loads[:2]]):
@@ -118,6 +119,19 @@ def test_keyed_table_ignores_order_replays_and_failed_writes(spark, path, file_f
     assert len(table.superseded_folders()) == 3
 
 
+def test_small_upserts_are_combined_without_rewriting_the_large_base(spark, path):
+    table = KeyedTable(spark, path, "id bigint, version int", ["id"], ["version"], max_folders=3)
+    table.replace(spark.range(100_000).withColumn("version", F.lit(0)))
+    for version in range(1, 7):
+        table.upsert(spark.range(version, 8).withColumn("version", F.lit(version)))
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    first, *later = filesystem.list_folders(spark, path)
+    assert first not in superseded and len(set(later) - superseded) <= 2
+    assert rows(table.read().where("id < 9")) == [*((n, n) for n in range(7)), (7, 6), (8, 0)]
+    with pytest.raises(MissingColumns, match="version"):
+        table.upsert(spark.range(1))
+
+
 @pytest.mark.parametrize("dataset", ["..", "_x", ".x", "a/b", "a*", "a=b", "%41", "曲" * 300])
 def test_dataset_names_cannot_escape_or_hide_their_folder(dataset):
     name = folder_name(dataset)
