@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.plans import bronze, gold, gold_upkeep, library_exports, silver, workflow
+from tarnflow.plans import bronze, gold, gold_upkeep, library_exports, raw, silver, workflow
 from tarnflow.plans.lake import SOURCE, Lake
 from tarnflow.plans.vehicles import VehicleStore
 from tarnflow.quality.rules import rules_from_json
@@ -38,13 +38,20 @@ _ROWS_SHOWN = 50
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.database)
 
 
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Take endpoint lists through raw, bronze, silver and the quality rules to gold."""
-    runs = read_parquet(spark, args.runs)
+    if args.runs:
+        runs = read_parquet(spark, args.runs)
+    else:
+        runs = raw.single_run(spark, args.site, args.endpoints, _now())
     fetches = read_parquet(spark, args.fetches) if args.fetches else None
     stop_on = workflow.StopOn(**{fault.replace("-", "_"): True for fault in args.stop_on})
     workflow.run_workflow(
@@ -143,14 +150,17 @@ def build_parser() -> ArgumentParser:
         return options
 
     def add_as_of(options: ArgumentParser) -> None:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
         options.add_argument(
-            "--as-of", type=datetime.fromisoformat, default=now, help="what the rules take as now"
+            "--as-of", type=datetime.fromisoformat, default=_now(), help="now, for the rules"
         )
 
     lake = "root folder of the lake"
 
-    options = add(_workflow, lake=lake, runs="table of extraction runs")
+    options = add(_workflow, lake=lake)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--runs", metavar="PATH", help="table of extraction runs, for many sites")
+    source.add_argument("--endpoints", metavar="URLS", help="comma-separated endpoints of one site")
+    options.add_argument("--site", default="blog", help="the site that --endpoints belong to")
     options.add_argument("--fetches", metavar="PATH", help="recorded calls to use instead of HTTP")
     options.add_argument("--run", help="name of this run; give an earlier name to resume it")
     faults = ["failed-endpoint", "unparsable-time", "failed-rule"]

@@ -2,7 +2,7 @@
 
 Spark's JSON functions accept single quotes, keep what they could read of a broken document, and
 ignore whatever follows the first value. A document here is exactly one well-formed JSON value.
-Field values come back as variants, for :mod:`tarnflow.functions.cells` to type.
+Field values come back as variants, for :mod:`tarnflow.functions.values` to type.
 """
 
 from collections.abc import Iterable
@@ -93,3 +93,15 @@ def parse_records(text: Column, fields: Iterable[str] | None = None) -> Column:
 def field_names(records: Column) -> Column:
     """The different field names in an array of map records."""
     return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+
+
+def last_of_each_field(record: Column) -> Column:
+    """A map record in which a field that was written twice has only its last value."""
+    names = F.map_keys(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), record).otherwise(
+        F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    )

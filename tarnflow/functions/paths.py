@@ -43,6 +43,5 @@ def uri_path(uri: Column) -> Column:
 
 def uri_parameter(uri: Column, name: str) -> Column:
     """The value of the first query parameter called ``name``; null if it is missing or empty."""
-    query = F.substring(uri, F.length(uri_path(uri)) + 2, F.length(uri))
-    value = F.regexp_extract(query, rf"(?:\A|&){re.escape(name)}=([^&]*)", 1)
+    value = F.regexp_extract(uri, rf"(?s)\A[^?]*+\?(?:.*?&)??{re.escape(name)}=([^&]*)", 1)
     return F.nullif(value, F.lit(""))

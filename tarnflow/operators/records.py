@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions import cells
+from tarnflow.functions import values
 from tarnflow.functions.documents import parse_records
 from tarnflow.functions.text import matches_whole
 from tarnflow.functions.times import DATE_OR_TIMESTAMP_SHAPE, parse_timestamp
@@ -23,14 +23,15 @@ def with_records(documents: DataFrame, text: str, fields: Iterable[str] | None =
     )
 
 
+def _typed(record: Column, fields: Mapping[str, str]) -> dict[str, Column]:
+    return {name: values.as_declared(record[name], kind) for name, kind in fields.items()}
+
+
 def typed_records(records: Column, fields: Mapping[str, str]) -> Column:
     """An array of parsed records with each field read as its declared type, or null."""
 
     def typed(record: Column) -> Column:
-        values = (
-            cells.as_declared(cells.to_cell(record[k]), v).alias(k) for k, v in fields.items()
-        )
-        return F.struct(*values)
+        return F.struct(*(value.alias(name) for name, value in _typed(record, fields).items()))
 
     return F.transform(records, typed)
 
@@ -42,40 +43,37 @@ def explode_declared(documents: DataFrame, records: str, fields: Mapping[str, st
     field is listed in ``bad_fields``.
     """
     kept = [name for name in documents.columns if name != records]
-    rows = documents.select(*kept, F.posexplode(records).alias("_index", "_record")).select(
-        *kept,
-        (F.col("_index") + 1).alias("position"),
-        *(cells.to_cell(F.col("_record")[name]).alias(name) for name in fields),
-    )
-    typed = {name: cells.as_declared(F.col(name), kind) for name, kind in fields.items()}
-    misfits = [
-        F.when(F.col(name)["text"].isNotNull() & typed[name].isNull(), name)
+    record = F.col("_record")
+    rows = documents.select(*kept, F.posexplode(records).alias("position", "_record"))
+    typed = rows.withColumns({"position": F.col("position") + 1, **_typed(record, fields)})
+    misfits = (
+        F.when(F.isnull(name) & record[name].cast("string").isNotNull(), name)
         for name in sorted(fields)
-    ]
-    return rows.withColumns({**typed, "bad_fields": F.array_compact(F.array(*misfits))})
+    )
+    return typed.withColumn("bad_fields", F.array_compact(F.array(*misfits))).drop("_record")
 
 
-def as_inferred(cell: Column, data_type: str) -> Column:
-    """Read a cell as the type that :func:`infer_types` chose, which fits all of its values."""
-    return cell["text"].cast(data_type)
+def as_inferred(value: Column, data_type: str) -> Column:
+    """Read a value as the type that :func:`infer_types` chose, which fits all of them."""
+    return values.as_text(value) if data_type == "string" else value.cast("string").cast(data_type)
 
 
 def infer_types(records: DataFrame, record: str, by: Sequence[str]) -> DataFrame:
-    """The narrowest type that fits every value, per group and field of a column of cell maps.
+    """The narrowest type that fits every value, per group and field of a column of map records.
 
     The result has ``by``, ``column_name``, ``data_type``, the number of non-null values as
     ``value_count``, and the field's earliest place in a record as ``ordinal``.
     """
-    values = records.select(*by, F.posexplode(record).alias("ordinal", "column_name", "cell"))
-    cell = F.col("cell")
+    fields = records.select(*by, F.posexplode(record).alias("ordinal", "column_name", "value"))
+    value = F.col("value")
     readings = {
-        "timestamp_ntz": parse_timestamp(cell["text"], DATE_OR_TIMESTAMP_SHAPE),
-        "bigint": cells.as_integer(cell),
-        "double": cells.as_double(cell),
-        "boolean": cells.as_boolean(cell),
+        "timestamp_ntz": parse_timestamp(value.cast("string"), DATE_OR_TIMESTAMP_SHAPE),
+        "bigint": values.as_integer(value),
+        "double": values.as_double(value),
+        "boolean": values.as_boolean(value),
     }
-    counts = values.groupBy(*by, "column_name").agg(
-        F.count(cell["text"]).alias("value_count"),
+    counts = fields.groupBy(*by, "column_name").agg(
+        F.count(value.cast("string")).alias("value_count"),
         F.min("ordinal").alias("ordinal"),
         *(F.count(reading).alias(kind) for kind, reading in readings.items()),
     )

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.cells import as_declared, to_cell_map
-from tarnflow.functions.documents import field_names
+from tarnflow.functions.documents import field_names, last_of_each_field
 from tarnflow.functions.paths import dataset_name_from_path, layer_path
+from tarnflow.functions.values import as_declared
 from tarnflow.operators import records
 from tarnflow.operators.columns import with_costly_column
 from tarnflow.plans.lake import SOURCE, Lake
@@ -72,7 +72,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         "reason",
         F.when(ok, F.array_size("records")).otherwise(0).cast("bigint").alias("row_count"),
         F.when(ok, F.col("fields")).otherwise(0).cast("bigint").alias("column_count"),
-        F.when(ok, F.transform("records", to_cell_map)).alias("records"),
+        F.when(ok, F.transform("records", last_of_each_field)).alias("records"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.object_keys import KeyPolicy, file_date
@@ -76,10 +76,18 @@ def ingest(
 
 def _typed_tracks(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    typed = lines.withColumns(
-        {name: fields[heading].try_cast(kind) for heading, (name, kind) in TRACK_COLUMNS.items()}
+    typed = with_costly_column(lines, "fields", fields).withColumns(
+        {
+            name: F.nullif(fields[heading], F.lit("")).try_cast(kind)
+            for heading, (name, kind) in TRACK_COLUMNS.items()
+        }
     )
     filled = (F.when(F.isnotnull(name), heading) for heading, (name, _) in TRACK_COLUMNS.items())
-    placed = F.array_compact(F.array(*filled))
-    others = F.map_filter(fields, lambda heading, _: ~F.array_contains(placed, heading))
-    return typed.withColumn("other_fields", others).drop("fields")
+
+    def is_left_over(heading: Column, value: Column) -> Column:
+        return (value != "") & (F.array_position("placed", heading) == 0)
+
+    placed = with_costly_column(typed, "placed", F.array(*filled))
+    return placed.withColumn("other_fields", F.map_filter(fields, is_left_over)).drop(
+        "fields", "placed"
+    )

@@ -1,8 +1,9 @@
 """The raw layer: the latest good JSON document of every site and dataset."""
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions.documents import is_document, is_empty_document
@@ -15,6 +16,8 @@ from tarnflow.operators.keyed import latest_per_key
 from tarnflow.operators.sizing import spread_if_small
 from tarnflow.plans.lake import SOURCE, Lake
 from tarnflow.plans.outcomes import count_outcomes, with_outcome
+from tarnflow.schemas import TABLE_SCHEMAS
+from tarnflow.session import local_table
 from tarnflow.sources import rest
 from tarnflow.sources.keyed_table import KeyedTable
 from tarnflow.workspace import materialize
@@ -46,6 +49,12 @@ def landed_documents(lake: Lake) -> DataFrame:
     return document_table(lake).read().select(path.alias("path"), "dataset", "content")
 
 
+def single_run(spark: SparkSession, site: str, endpoints: str, started_at: datetime) -> DataFrame:
+    """A table of runs that holds one: the extraction of a site's comma-separated ``endpoints``."""
+    run = int(f"{started_at:%Y%m%d%H%M%S}"), site, started_at, endpoints
+    return local_table(spark, [run], TABLE_SCHEMAS["extract_runs"])
+
+
 def expand_endpoints(runs: DataFrame) -> DataFrame:
     """One row per entry of each run's comma-separated list, with its position, URL and dataset.
 

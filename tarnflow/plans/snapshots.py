@@ -9,9 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.cells import as_integer_or_digits, to_cell, to_cell_map
-from tarnflow.functions.documents import field_names, parse_records
+from tarnflow.functions.documents import field_names, last_of_each_field, parse_records
 from tarnflow.functions.paths import dataset_name_from_url
+from tarnflow.functions.values import as_integer_or_digits, as_text
 from tarnflow.operators.columns import with_costly_column
 from tarnflow.operators.records import with_records
 from tarnflow.operators.sequences import with_neighbours, with_row_number
@@ -57,9 +57,8 @@ def post_changes(fetches: DataFrame) -> DataFrame:
 
     Values are compared as text, so ``5`` equals ``"5"``, and a missing field equals null.
     """
-    record = to_cell_map(F.col("record"))
-    texts = F.transform_values(record, lambda _, cell: cell["text"])
-    pairs = _before_and_after(fetches, None, record[API_POST_KEY], texts).where("NOT is_first")
+    texts = F.transform_values("record", lambda _, value: as_text(value))
+    pairs = _before_and_after(fetches, None, texts).where("NOT is_first")
 
     before, after = F.col("before"), F.col("after")
     differs = F.map_zip_with(
@@ -84,10 +83,9 @@ def post_history(fetches: DataFrame) -> DataFrame:
     A post that vanishes and returns starts a new version. Only the moments at which something
     changes are put in order, which are far fewer than the records.
     """
-    record = F.col("record")
-    state = F.struct(*(to_cell(record[name])["text"].alias(name) for name in TRACKED_FIELDS))
-    fields, post = (API_POST_KEY, *TRACKED_FIELDS), ["site", "post_id"]
-    pairs = _before_and_after(fetches, fields, to_cell(record[API_POST_KEY]), state)
+    state = F.struct(*(as_text(F.col("record")[name]).alias(name) for name in TRACKED_FIELDS))
+    pairs = _before_and_after(fetches, (API_POST_KEY, *TRACKED_FIELDS), state)
+    post = ["site", "post_id"]
     turns = pairs.where("before IS DISTINCT FROM after").select(*post, *SNAPSHOT_ORDER, "after")
     starts = with_neighbours(turns, post, SNAPSHOT_ORDER, ["fetched_at"]).where("after IS NOT NULL")
     return with_row_number(starts, post, SNAPSHOT_ORDER, "version").select(
@@ -104,14 +102,12 @@ def _answered(fetches: DataFrame, dataset: str | None) -> DataFrame:
     return named if dataset is None else named.where(F.col("dataset") == dataset)
 
 
-def _before_and_after(
-    fetches: DataFrame, fields: Iterable[str] | None, key: Column, state: Column
-) -> DataFrame:
+def _before_and_after(fetches: DataFrame, fields: Iterable[str] | None, state: Column) -> DataFrame:
     """Per posts snapshot and post, its ``state`` in that snapshot and in the one before.
 
-    ``key`` (a cell) and ``state`` are expressions on a column ``record``. The order of snapshots is
-    worked out without their records. Each record is then sent to its own snapshot and to the next,
-    where one aggregation by snapshot and post brings the two sides together.
+    ``state`` is an expression on a column ``record``. The order of snapshots is worked out without
+    their records. Each record is then sent to its own snapshot and to the next, where one
+    aggregation by snapshot and post brings the two sides together.
     """
     heads = snapshots(fetches, "posts", fields=()).select("site", *SNAPSHOT_ORDER)
     sequence = with_neighbours(heads, ["site"], SNAPSHOT_ORDER, SNAPSHOT_ORDER).selectExpr(
@@ -126,10 +122,11 @@ def _before_and_after(
         "next",
         F.posexplode(parse_records(F.col("body"), fields)).alias("index", "record"),
     )
-    posts = with_costly_column(
-        rows, "post", F.struct(as_integer_or_digits(key).alias("post_id"), state.alias("state"))
-    )
-    sides = posts.select("site", "index", "post.*", F.inline(F.array("own", "next")))
+    if fields is None:
+        rows = rows.withColumn("record", last_of_each_field(F.col("record")))
+    post_id = as_integer_or_digits(F.col("record")[API_POST_KEY])
+    posts = with_costly_column(rows, "post_id", post_id).withColumn("state", state)
+    sides = posts.select("site", "index", "post_id", "state", F.inline(F.array("own", "next")))
     index, is_own = F.col("index"), F.col("is_own")
     return (
         sides.dropna(subset=["post_id", "fetch_id"])

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions import cells
+from tarnflow.functions import values
 from tarnflow.functions.documents import parse_object
 from tarnflow.functions.items import typed_item_json
 from tarnflow.functions.text import format_message
@@ -52,9 +52,9 @@ REJECT_FIELDS = {
 }
 
 _READERS = {
-    "string": cells.as_string,
-    "bigint": cells.as_integer_or_digits,
-    "boolean": cells.as_boolean,
+    "string": values.as_string,
+    "bigint": values.as_integer_or_digits,
+    "boolean": values.as_boolean,
 }
 
 
@@ -65,22 +65,16 @@ def judge(responses: DataFrame) -> DataFrame:
     """
     document = parse_object(F.col("payload"), ["statusCode"], body=ATTRIBUTES)
     parsed = with_costly_column(spread_if_small(responses), "document", document)
-    parsed = with_costly_column(parsed, "status", cells.to_cell(F.col("document.statusCode")))
-    status, body = F.col("status"), F.col("document.body")
-    is_number = ~status["quoted"]
-    succeeded = F.coalesce(is_number & (cells.as_double(status) == 200), F.lit(False))
+    status, body = F.col("document.statusCode"), F.col("document.body")
     reason = (
         F.when(F.isnull("payload"), "no_response")
         .when(F.isnull("document"), "bad_json")
-        .when(~succeeded, "bad_status")
+        .when(~values.as_bare_number(status).eqNullSafe(200), "bad_status")
         .when(F.isnull("registration"), "no_key")
     )
-    attributes = {
-        name: _READERS[kind](cells.to_cell(body[field]))
-        for field, (name, kind) in ATTRIBUTES.items()
-    }
-    verdict = {"status_code": F.when(is_number, cells.as_integer(status)), "reason": reason}
-    return parsed.withColumns(verdict | attributes).drop("document", "status")
+    attributes = {name: _READERS[kind](body[field]) for field, (name, kind) in ATTRIBUTES.items()}
+    verdict = {"status_code": values.as_bare_integer(status), "reason": reason}
+    return parsed.withColumns(verdict | attributes).drop("document")
 
 
 def accepted_records(responses: DataFrame) -> DataFrame:

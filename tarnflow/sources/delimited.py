@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.text import matches_whole
+from tarnflow.operators.columns import with_costly_column
+
+_FIRST_LINE = r"\A[^\r\n]*"
+_LINE_BREAK = r"\r\n?|\n"
 
 # Well-formed UTF-16 in hexadecimal: a byte-order mark, then single units and surrogate pairs.
 _UTF16_LITTLE = "FFFE(?:..(?:[^D].|D[0-7])|..D[89AB]..D[C-F])*+"
@@ -20,23 +24,34 @@ def decode_text(content: Column) -> Column:
 def split_rows(files: DataFrame, text: str) -> DataFrame:
     """Replace column ``text`` by one row per data line: its ``line`` number and ``fields`` map.
 
-    The map goes from the names in the file's first line to the line's non-empty values. A value
-    without a name, or with one that is already taken, is filed under ``#<position>``.
+    The map goes from the names in the file's first line to the line's values. A value without a
+    name, or with one that is already taken, is filed under ``#<position>``.
     """
-    header = F.split(F.regexp_extract(text, r"\A[^\r\n]*", 0), "\t")
     kept = [name for name in files.columns if name != text]
-    lines = files.withColumn("_header", header).select(
-        *kept, "_header", F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("_index", "_text")
+    headed = with_costly_column(
+        files, "_names", F.split(F.regexp_extract(text, _FIRST_LINE, 0), "\t")
+    )
+    named = with_costly_column(headed, "_names", F.transform("_names", _unique_name))
+    lines = named.select(
+        *kept, "_names", F.posexplode(F.split(text, _LINE_BREAK)).alias("_index", "_line")
+    ).where("_index > 0 AND _line != ''")
+
+    names, width = F.col("_names"), F.size("_values")
+    surplus = F.transform(F.sequence(F.size(names) + 1, width), _position_name)
+    keys = F.when(width > F.size(names), F.concat(names, surplus)).otherwise(
+        F.slice(names, 1, width)
+    )
+    return lines.withColumn("_values", F.split("_line", "\t")).select(
+        *kept, (F.col("_index") + 1).alias("line"), F.map_from_arrays(keys, "_values").alias(
+            "fields"
+        )
     )
 
-    def entry(value: Column, index: Column) -> Column:
-        name = F.get("_header", index)
-        usable = (F.array_position("_header", name) == index + 1) & name.rlike(r"\A[^#]")
-        return F.struct(F.when(usable, name).otherwise(F.concat(F.lit("#"), index + 1)), value)
 
-    fields = F.map_from_entries(F.transform(F.split("_text", "\t"), entry))
-    return lines.where((F.col("_index") > 0) & (F.col("_text") != "")).select(
-        *kept,
-        (F.col("_index") + 1).alias("line"),
-        F.map_filter(fields, lambda _, value: value != "").alias("fields"),
-    )
+def _position_name(position: Column) -> Column:
+    return F.concat(F.lit("#"), position)
+
+
+def _unique_name(name: Column, index: Column) -> Column:
+    usable = (F.array_position("_names", name) == index + 1) & name.rlike(r"\A[^#]")
+    return F.when(usable, name).otherwise(_position_name(index + 1))

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.operators.columns import require_columns
@@ -47,14 +48,17 @@ class KeyedTable:
         base = self._scan(live[:1])
         return upsert(base, self._scan(live[1:]), self.keys, self.order) if live[1:] else base
 
-    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, prune_by: str | None = None) -> DataFrame:
         """The current rows that match ``wanted``, which holds some or all of the key columns.
 
-        ``within`` is a condition on key columns that lets the scan skip files.
+        ``prune_by`` names a key of non-null integers that grows over time. Its range in ``wanted``
+        is worked out first, so that the scan can skip the files outside that range.
         """
-        rows = self._scan(self._live_writes())
-        if within is not None:
-            rows = rows.where(within)
+        live = self._live_writes()
+        rows = self._scan(live)
+        if live and prune_by:
+            lowest, highest = wanted.agg(F.min(prune_by), F.max(prune_by)).first()
+            rows = rows.where(F.col(prune_by).between(F.lit(lowest), F.lit(highest)))
         return latest_per_key(rows_with_keys(rows, wanted), self.keys, self.order)
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """What all streaming jobs share: the file source, the life cycle, and idempotent sinks.
 
-No job sets a watermark, because a row counts however late it comes. Jobs that must recognise
-redeliveries therefore keep a few columns of every row in Spark's state, on disk in RocksDB.
+A row counts however late it comes, which rules out watermarks, and without those Spark's own state
+would hold every row forever. So the jobs keep what they must remember in keyed tables, and each
+batch looks up and writes only the keys that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -12,20 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarnflow.operators.columns import union_all
-from tarnflow.session import scoped_settings
 from tarnflow.sources import filesystem
 from tarnflow.sources.keyed_table import KeyedTable
 from tarnflow.workspace import cached
 
 FILES_PER_BATCH = 1000
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_stream(
     spark: SparkSession,
@@ -44,25 +37,6 @@ def read_stream(
     return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
-def for_first_deliveries(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A sink that gives ``handle`` each different row once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation removes them
-    before the shuffle, and a row is new for as long as only one batch's time has been seen with it.
-    """
-    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    seen = arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-
-    def consume(batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the state only if the batch is read in full, also when it is a repeat.
-        with cached(batch.where("_new").drop("_new")) as new:
-            handle(new, batch_id)
-
-    return seen.writeStream.outputMode("update").foreachBatch(consume)
-
-
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables together in ``folder``.
 
@@ -85,9 +59,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``; without one, stop after what has arrived by now."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        unset = {k: v for k, v in _STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        with scoped_settings(self.spark, unset):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the stored result."""
@@ -99,6 +71,30 @@ class StreamJob(ABC):
         path = f"{self.folder}/{name}"
         return KeyedTable(self.spark, path, f"{schema}, batch_id bigint", keys, ["batch_id"])
 
+    def _for_first_deliveries(
+        self, stream: DataFrame, row_id: str, handle: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A sink that gives ``handle`` each ``row_id`` once, in the batch that first brings it.
+
+        Ids are remembered as single bits, 64 neighbours to a row. They are stored after ``handle``
+        has run, so a batch that is repeated is handed the same rows again.
+        """
+        seen = self._table("seen_ids", "block bigint, bits bigint", ["block"])
+        block, bit = F.col("block"), F.expr(f"shiftleft(1L, int({row_id} & 63))")
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            if has_batch(seen, batch_id):
+                return
+            with cached(batch.distinct().withColumn("block", F.shiftright(row_id, 6))) as arrived:
+                earlier = seen.lookup(arrived.select(block).distinct(), prune_by="block")
+                marked = arrived.join(earlier, "block", "left")
+                unseen = F.zeroifnull("bits").bitwiseAND(bit) == 0
+                handle(marked.where(unseen).select(*batch.columns), batch_id)
+                ids = union_all([earlier, arrived.select(block, bit.alias("bits"))])
+                store_batch(seen, ids.groupBy(block).agg(F.bit_or("bits").alias("bits")), batch_id)
+
+        return stream.writeStream.foreachBatch(process)
+
 
 def has_batch(table: KeyedTable, batch_id: int) -> bool:
     """Whether a batch is stored already, as it is when Spark repeats it after a restart."""

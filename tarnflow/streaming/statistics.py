@@ -16,7 +16,7 @@ from tarnflow.session import local_table
 from tarnflow.sources import filesystem
 from tarnflow.sources.keyed_table import KeyedTable
 from tarnflow.sources.writers import replace_table
-from tarnflow.streaming.job import StreamJob, add_to_totals, for_first_deliveries
+from tarnflow.streaming.job import StreamJob, add_to_totals
 from tarnflow.workspace import cached, materialize
 
 
@@ -65,7 +65,7 @@ class GoldAppend(StreamJob):
                 replace_table(rows, folder)
 
         views = stream.dropna(subset=["id"]).select("page_id", "date", "count", "id")
-        return for_first_deliveries(views, append)
+        return self._for_first_deliveries(views, "page_id", append)
 
     def result(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
@@ -106,11 +106,7 @@ class DailyTotals(StreamJob):
             )
 
         with cached(latest_per_key(batch, ["page_id"], UPDATE_ORDER)) as new:
-            page_id = F.col("page_id")
-            lowest, highest = new.agg(F.min(page_id), F.max(page_id)).first()
-            if lowest is None:
-                return
-            old = self.winners.lookup(new.select(page_id), page_id.between(lowest, highest))
+            old = self.winners.lookup(new.select("page_id"), prune_by="page_id")
             amounts = (
                 side(old, "old", -1)
                 .join(side(new, "new", 1), "page_id", "right")

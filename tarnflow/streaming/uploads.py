@@ -14,13 +14,7 @@ from tarnflow.schemas import ddl
 from tarnflow.session import local_table
 from tarnflow.sources import filesystem
 from tarnflow.sources.keyed_table import KeyedTable
-from tarnflow.streaming.job import (
-    StreamJob,
-    add_to_totals,
-    for_first_deliveries,
-    has_batch,
-    store_batch,
-)
+from tarnflow.streaming.job import StreamJob, add_to_totals, has_batch, store_batch
 from tarnflow.workspace import cached
 
 # What one upload adds to a total.
@@ -74,7 +68,8 @@ class HourlyValidation(_UploadJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         judged = self._judged(stream).withColumn("hour_start", hour_start(F.col("event_time")))
-        return for_first_deliveries(judged.select("event_id", *self.KEYS, "size_bytes"), self._add)
+        events = judged.select("event_id", *self.KEYS, "size_bytes")
+        return self._for_first_deliveries(events, "event_id", self._add)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("batch_id")
@@ -105,7 +100,7 @@ class UploadSessions(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = uploads.creations(stream).dropna(subset=["requester"]).drop("bucket", "object_key")
-        return for_first_deliveries(events, self._merge)
+        return self._for_first_deliveries(events, "event_id", self._merge)
 
     def result(self) -> DataFrame:
         return self.sessions.read().where("live").drop("live", "batch_id")
@@ -160,17 +155,13 @@ class UploadCorrections(_UploadJob):
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.col("hour")
         with cached(batch) as new:
-            first, last = new.agg(F.min(hour), F.max(hour)).first()
-            if first is None:
-                return
             store_batch(self.seen, new, batch_id, unique=False)
 
             def cells(*offsets: int) -> DataFrame:
                 shifted = F.explode(F.array(*(hour + offset for offset in offsets)))
                 return new.select("requester", shifted.alias("hour")).distinct()
 
-            surroundings = self.seen.lookup(cells(-1, 0, 1), hour.between(first - 1, last + 1))
-            with cached(surroundings) as near:
+            with cached(self.seen.lookup(cells(-1, 0, 1), prune_by="hour")) as near:
                 rejected = rows_with_keys(near.where("NOT valid"), cells(-1, 0))
                 matched = uploads.with_corrections(rejected, near.where("valid"), HOUR)
                 store_batch(self.corrections, matched, batch_id)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarnflow.functions import cells, documents, items, paths, text, times
+from tarnflow.functions import documents, items, paths, text, times, values
 from tarnflow.functions.object_keys import KeyPolicy, file_date
 from tarnflow.plans.uploads import LIBRARY_EXPORT_POLICY
 from tarnflow.session import local_table
@@ -115,20 +115,20 @@ def test_periods_round_down_before_1970_too(spark):
 @pytest.mark.parametrize(
     ("reader", "accepted"),
     [
-        (cells.as_string, {'"7"': "7", '"-07"': "-07", '" 7"': " 7", '"true"': "true"}),
-        (cells.as_integer, {"7": 7, "-7": -7, '"7"': 7, '"-07"': -7}),
-        (cells.as_integer_or_digits, {"7": 7, "-7": -7, '"7"': 7}),
-        (cells.as_boolean, {"true": True}),
+        (values.as_string, {'"7"': "7", '"-07"': "-07", '" 7"': " 7", '"true"': "true"}),
+        (values.as_integer, {"7": 7, "-7": -7, '"7"': 7, '"-07"': -7}),
+        (values.as_integer_or_digits, {"7": 7, "-7": -7, '"7"': 7}),
+        (values.as_boolean, {"true": True}),
         (
-            cells.as_double,
+            values.as_double,
             {"7": 7, "-7": -7, '"7"': 7, '"-07"': -7, "7.0": 7, "7e0": 7, str(2**63): 2.0**63},
         ),
     ],
 )
-def test_cell_readers_accept_only_their_own_shapes(spark, reader, accepted):
-    values = ["7", "-7", '"7"', '"-07"', '" 7"', "7.0", "7e0", "true", '"true"', "null", "[7]"]
-    cases = dict.fromkeys([*values, str(2**63)]) | accepted
-    check(spark, lambda value: reader(cells.to_cell(F.parse_json(value))), cases)
+def test_value_readers_accept_only_their_own_shapes(spark, reader, accepted):
+    samples = ["7", "-7", '"7"', '"-07"', '" 7"', "7.0", "7e0", "true", '"true"', "null", "[7]"]
+    cases = dict.fromkeys([*samples, str(2**63)]) | accepted
+    check(spark, lambda value: reader(F.parse_json(value)), cases)
 
 
 def test_typed_items_leave_out_nulls(spark):
@@ -150,9 +150,9 @@ def test_a_mistyped_member_does_not_spoil_its_document(spark):
 
 def test_the_last_of_a_repeated_field_counts(spark):
     def field(value):
-        return cells.to_cell_map(documents.parse_records(value)[0])["a"]["text"]
+        return values.as_text(documents.last_of_each_field(documents.parse_records(value)[0])["a"])
 
-    check(spark, field, {'[{"a": 1, "b": 2, "a": 3}]': "3"})
+    check(spark, field, {'[{"a": 1, "b": 2, "a": 3}]': "3", '[{"a": 3.0}]': "3.0"})
 
 
 def judge_with_python(document):
