@@ -102,6 +102,6 @@ def last_of_each_field(record: Column) -> Column:
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), record).otherwise(
-        F.map_from_entries(F.filter(F.map_entries(record), is_last))
-    )
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    thinned = F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    return F.when(has_repeats, thinned).otherwise(record)

@@ -33,7 +33,7 @@ def weekday_shares(posts: DataFrame, statistics: DataFrame) -> DataFrame:
 
 
 def cluster_rhythms(shares: DataFrame, clusters: int = 3) -> DataFrame:
-    """Add ``cluster`` to :func:`weekday_shares`, by k-means."""
+    """Add ``cluster`` to :func:`weekday_shares`, by k-means. Numbers rise with Monday's share."""
     stored, seen = materialize_measured(shares, posts=F.count("*"))
     if not seen["posts"]:
         return stored.withColumn("cluster", F.lit(0))
@@ -44,4 +44,6 @@ def cluster_rhythms(shares: DataFrame, clusters: int = 3) -> DataFrame:
 
     models = run_concurrently(shares.sparkSession, [partial(fit, seed) for seed in SEEDS])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    number = F.get(F.lit([sorted(centres).index(centre) for centre in centres]), "cluster")
+    return best.transform(points).drop("features").withColumn("cluster", number)

@@ -64,7 +64,8 @@ def infer_types(records: DataFrame, record: str, by: Sequence[str]) -> DataFrame
     The result has ``by``, ``column_name``, ``data_type``, the number of non-null values as
     ``value_count``, and the field's earliest place in a record as ``ordinal``.
     """
-    fields = records.select(*by, F.posexplode(record).alias("ordinal", "column_name", "value"))
+    entries = F.posexplode_outer(record).alias("ordinal", "column_name", "value")
+    fields = records.select(*by, entries).dropna(subset=["column_name"])
     value = F.col("value")
     readings = {
         "timestamp_ntz": parse_timestamp(value.cast("string"), DATE_OR_TIMESTAMP_SHAPE),

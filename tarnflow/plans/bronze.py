@@ -72,13 +72,18 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         "reason",
         F.when(ok, F.array_size("records")).otherwise(0).cast("bigint").alias("row_count"),
         F.when(ok, F.col("fields")).otherwise(0).cast("bigint").alias("column_count"),
-        F.when(ok, F.transform("records", last_of_each_field)).alias("records"),
+        F.when(ok, F.col("records")).alias("records"),
     )
 
 
-def infer_schemas(judged: DataFrame) -> DataFrame:
-    """The type of each field of each dataset, judged on all values of all its documents."""
-    rows = judged.select("dataset", F.explode_outer("records").alias("record"))
+def split_records(judged: DataFrame) -> DataFrame:
+    """A row per ``record`` of each judged document, by ``index``; one without for a failed one."""
+    rows = judged.select(*OUTCOME_COLUMNS, F.posexplode_outer("records").alias("index", "record"))
+    return rows.withColumn("record", last_of_each_field(F.col("record")))
+
+
+def infer_schemas(rows: DataFrame) -> DataFrame:
+    """The type of each field of each dataset, judged on all rows of :func:`split_records`."""
     return records.infer_types(rows, "record", ["dataset"])
 
 
@@ -90,23 +95,25 @@ def convert(
     A table holds all records and all fields of those documents. Fields that are ``declared`` for
     the dataset are always present and have the declared type. The rest have inferred types.
     """
-    # Staged by dataset, so that each table's job reads only its own records.
-    shelf = F.xxhash64("dataset")
-    judged = materialize(judge_documents(documents).withColumn("shelf", shelf), "shelf")
+    # Staged record by record, so that a huge document is shared among tasks from here on, and by
+    # dataset, so that each table's job reads only its own records.
+    rows = split_records(judge_documents(documents))
+    staged = materialize(rows.withColumn("shelf", F.xxhash64("dataset")), "shelf")
 
     inferred: dict[str, dict[str, str]] = defaultdict(dict)
-    fields = infer_schemas(judged).collect()
+    fields = infer_schemas(staged).collect()
     for field in sorted(fields, key=lambda field: (field.ordinal, field.column_name)):
         inferred[field.dataset][field.column_name] = field.data_type
 
     def write(dataset: str) -> None:
         name = F.lit(dataset)
-        own = judged.where((F.col("shelf") == F.xxhash64(name)) & (F.col("dataset") == name))
-        table = _typed_table(own, (declared or {}).get(dataset, {}), inferred[dataset])
+        own = staged.where((F.col("shelf") == F.xxhash64(name)) & (F.col("dataset") == name))
+        table = _typed_table(own.where("ok"), (declared or {}).get(dataset, {}), inferred[dataset])
         replace_table(table, lake.path("bronze", dataset))
 
     run_concurrently(lake.spark, [partial(write, dataset) for dataset in inferred])
-    return lake.report("bronze_outcomes", judged.select(*OUTCOME_COLUMNS))
+    outcomes = staged.where("index = 0 OR index IS NULL").select(*OUTCOME_COLUMNS)
+    return lake.report("bronze_outcomes", outcomes)
 
 
 def load_tables(lake: Lake, tables: Mapping[str, DataFrame]) -> None:
@@ -126,13 +133,12 @@ def scan_declared(documents: DataFrame, fields: FieldTypes, unreadable_path: str
     return records.explode_declared(parsed.drop("content"), "records", fields)
 
 
-def _typed_table(judged: DataFrame, declared: FieldTypes, inferred: FieldTypes) -> DataFrame:
+def _typed_table(rows: DataFrame, declared: FieldTypes, inferred: FieldTypes) -> DataFrame:
     record = F.col("record")
     columns = {name: as_declared(record[name], kind) for name, kind in declared.items()}
     for name, kind in inferred.items():
         if name not in declared:
             columns[name] = records.as_inferred(record[name], kind)
-    rows = judged.select(F.explode("records").alias("record"))
     return rows.select(*columns.values()).toDF(*_column_names(columns))
 
 

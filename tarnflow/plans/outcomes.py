@@ -4,12 +4,14 @@ Jobs do not stop at a bad item. They give each item an outcome: ``ok``, or a ``r
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.text import format_message
 from tarnflow.plans.lake import SOURCE, Lake
+from tarnflow.session import run_concurrently
 
 # The wording of alerts.
 FAILURES_SUBJECT = "{job}: Ran With Failures"
@@ -61,5 +63,5 @@ def report_counts(
     lake: Lake, stage: str, counts: DataFrame, if_no_items: str | None = None
 ) -> None:
     """Store a stage's outcome counts as ``<stage>_counts`` and its alerts as ``<stage>_alerts``."""
-    stored = lake.report(f"{stage}_counts", counts)
-    lake.report(f"{stage}_alerts", alerts(stored, stage, if_no_items))
+    reports = {f"{stage}_counts": counts, f"{stage}_alerts": alerts(counts, stage, if_no_items)}
+    run_concurrently(lake.spark, [partial(lake.report, *entry) for entry in reports.items()])

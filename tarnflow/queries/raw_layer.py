@@ -86,7 +86,8 @@ FROM raw_documents
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each field of each raw dataset from all of its values."""
-    return bronze.infer_schemas(bronze.judge_documents(_documents(spark, data_dir))).drop("ordinal")
+    rows = bronze.split_records(bronze.judge_documents(_documents(spark, data_dir)))
+    return bronze.infer_schemas(rows).drop("ordinal")
 
 
 _ANY_TIME = sql.exact_time("text", r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?")

@@ -28,23 +28,19 @@ def split_rows(files: DataFrame, text: str) -> DataFrame:
     name, or with one that is already taken, is filed under ``#<position>``.
     """
     kept = [name for name in files.columns if name != text]
-    headed = with_costly_column(
-        files, "_names", F.split(F.regexp_extract(text, _FIRST_LINE, 0), "\t")
-    )
+    header = F.split(F.regexp_extract(text, _FIRST_LINE, 0), "\t")
+    headed = with_costly_column(files, "_names", header)
     named = with_costly_column(headed, "_names", F.transform("_names", _unique_name))
-    lines = named.select(
-        *kept, "_names", F.posexplode(F.split(text, _LINE_BREAK)).alias("_index", "_line")
-    ).where("_index > 0 AND _line != ''")
+    numbered = F.posexplode(F.split(text, _LINE_BREAK)).alias("_index", "_line")
+    lines = named.select(*kept, "_names", numbered).where("_index > 0 AND _line != ''")
 
     names, width = F.col("_names"), F.size("_values")
-    surplus = F.transform(F.sequence(F.size(names) + 1, width), _position_name)
-    keys = F.when(width > F.size(names), F.concat(names, surplus)).otherwise(
-        F.slice(names, 1, width)
-    )
+    padded = F.concat(names, F.transform(F.sequence(F.size(names) + 1, width), _position_name))
+    keys = F.when(width > F.size(names), padded).otherwise(F.slice(names, 1, width))
     return lines.withColumn("_values", F.split("_line", "\t")).select(
-        *kept, (F.col("_index") + 1).alias("line"), F.map_from_arrays(keys, "_values").alias(
-            "fields"
-        )
+        *kept,
+        (F.col("_index") + 1).alias("line"),
+        F.map_from_arrays(keys, "_values").alias("fields"),
     )
 
 

@@ -13,6 +13,7 @@ from tarnflow.operators.joins import rows_with_keys
 from tarnflow.operators.keyed import latest_per_key, upsert
 from tarnflow.session import local_table
 from tarnflow.sources import filesystem
+from tarnflow.sources.readers import read_files
 from tarnflow.sources.writers import replace_table
 
 
@@ -116,7 +117,7 @@ class KeyedTable:
         if not writes:
             return local_table(self.spark, [], self.schema)
         paths = [write.path for write in writes]
-        return self.spark.read.load(paths, self.file_format, self.schema, mode="FAILFAST")
+        return read_files(self.spark, paths, self.file_format, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema)

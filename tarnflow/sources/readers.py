@@ -5,12 +5,23 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnflow.functions.times import utc_clock_time
 from tarnflow.session import local_table
 from tarnflow.sources import filesystem
 from tarnflow.sources.publish import readable_folder
 
+# By default Spark turns malformed JSON into nulls, and refuses text beyond 20 million characters.
+_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}}
+
+
+def read_files(
+    spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType | str
+) -> DataFrame:
+    """Read Parquet or JSON lines whose schema is known, which takes no job to find out."""
+    return spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
+
 
 def read_parquet(spark: SparkSession, path: str, if_missing: str | None = None) -> DataFrame:
     """Read a Parquet file or table folder.
@@ -58,7 +69,8 @@ def read_json(
     folder = readable_folder(spark, path)
     if folder is None:
         return local_table(spark, [], schema)
-    return spark.read.json(folder, schema, mode="FAILFAST", multiLine=one_document_per_file)
+    reader = spark.read.options(**_OPTIONS["json"], multiLine=one_document_per_file)
+    return reader.json(folder, schema)
 
 
 def read_objects(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:

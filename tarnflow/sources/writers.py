@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.schemas import quoted
 from tarnflow.sources.publish import publish, staging_folder
+from tarnflow.sources.readers import read_files
 
 _log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def store(
 ) -> DataFrame:
     """Replace the table at ``path`` and return a scan of what was stored."""
     replace_table(df, path, file_format, partition_by)
-    stored = df.sparkSession.read.load(path, file_format, df.schema)
+    stored = read_files(df.sparkSession, path, file_format, df.schema)
     return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
 

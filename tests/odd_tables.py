@@ -15,7 +15,8 @@ BIG = 2**53
 # Half past two did not exist in New York on this day, and the test session runs in that zone.
 CLOCK_GAP = datetime(2025, 3, 9, 2, 30)
 
-TEXTS = [None, "", " ", "a", "A", "é", "é", "\U0001f600", "￮", 'q"\\/\n\t', "&amp;amp;"]
+TEXTS = [None, "", " ", "a", "A", 'q"\\/\n\t', "&amp;amp;"]
+TEXTS += ["é", "e\u0301", "\U0001f600", "\uffee"]
 POST_TYPES = [*["post"] * 8, *["revision"] * 5, "post_series", "Post", "repost", " post", "", None]
 GOOD_TIMES = ["2024-02-29 23:59:59", str(CLOCK_GAP), "2025-03-02 00:00:00", "2025-03-05 12:00:00"]
 ODD_TIMES = [

@@ -20,11 +20,11 @@ def test_replaying_responses_changes_none_of_the_three_tables(spark, odd_dir, tm
 
 
 def test_valid_library_exports_are_loaded_whatever_their_encoding(spark, lake, table, tmp_path):
-    wide = "﻿Name\tPlays\tKind\r\nSong \U0001f3b5\t3\tAudio\r\n".encode("utf-16-le")
+    wide = "\ufeffName\tPlays\tKind\r\nSong \U0001f3b5\t3\tAudio\r\n".encode("utf-16-le")
     contents = {
         "iTunes-2025-01-01.txt": wide,
         "iTunes-2025-02-01.txt": "Plays\tName\tName\rmany\tÉté\tx\ty\r\r7".encode("utf-8-sig"),
-        "iTunes-2025-02-02.txt": ("﻿Name\n" + "long" * 50_000).encode("utf-16-be"),
+        "iTunes-2025-02-02.txt": ("\ufeffName\n" + "long" * 50_000).encode("utf-16-be"),
         "iTunes-2025-03-01.txt": wide[:-1],
         "iTunes-deleted-2025-04-01.txt": wide,
         "iTunes-undated.txt": wide,

@@ -39,9 +39,8 @@ def test_salted_join_equals_plain_join(spark, no_broadcast, how):
     keys = [1] * 60 + [9] * 30 + [None] * 30 + [2, 3, 4]
     facts = local_table(spark, [(key, n % 7) for n, key in enumerate(keys)], "key int, n bigint")
     lookup = local_table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, v string")
-    assert rows(joins.join_skewed(facts, lookup, ["key"], how)) == rows(
-        facts.join(lookup, "key", how)
-    )
+    salted = joins.join_skewed(facts, lookup, ["key"], how)
+    assert rows(salted) == rows(facts.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("row_id", ["id", "IF(id % 3 = 0, 0, id)"], ids=["distinct", "copies"])
@@ -80,9 +79,8 @@ def test_blocked_neighbours_and_numbers_equal_a_plain_window(events):
     linked = sequences.with_neighbours(events, ["key"], order, ["id"])
     actual = sequences.with_row_number(linked, ["key"], order, "n")
     plain = (function.over(window) for function in (F.lag("id"), F.lead("id"), F.row_number()))
-    assert rows(actual.select("id", "previous.id", "next.id", "n")) == rows(
-        events.select("id", *plain)
-    )
+    expected = rows(events.select("id", *plain))
+    assert rows(actual.select("id", "previous.id", "next.id", "n")) == expected
 
 
 @pytest.mark.parametrize("forward", [False, True])

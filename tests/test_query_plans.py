@@ -43,9 +43,8 @@ def test_documents_are_parsed_once(spark, odd_dir, name):
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, odd_dir):
-    assert re.search(
-        "WindowGroupLimit .* Partial", plan(QUERIES["top_posts_monthly"](spark, odd_dir))
-    )
+    text = plan(QUERIES["top_posts_monthly"](spark, odd_dir))
+    assert re.search("WindowGroupLimit .* Partial", text)
 
 
 @pytest.mark.parametrize(

@@ -79,6 +79,13 @@ def test_json_export_names_null_fields_and_reports_its_outcome(spark, path):
     assert list(map(json.loads, lines)) == [{"id": 1, "text": None}]
 
 
+def test_very_long_text_survives_json(spark, path):
+    long_text = spark.range(1).selectExpr("repeat(id, 21000000) AS text")
+    stored = writers.store(long_text, path, "json")
+    for df in (stored, readers.read_json(spark, path, "text string")):
+        assert rows(df.select(F.length("text"))) == [(21_000_000,)]
+
+
 def test_indented_json_is_read_per_file_and_never_silently_skipped(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps([{"a": 1}, {"a": 2}], indent=2))
     whole = readers.read_json(spark, str(tmp_path), "a int", one_document_per_file=True)
