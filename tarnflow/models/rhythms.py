@@ -34,8 +34,9 @@ def weekday_shares(posts: DataFrame, statistics: DataFrame) -> DataFrame:
 
 def cluster_rhythms(shares: DataFrame, clusters: int = 3) -> DataFrame:
     """Add ``cluster`` to :func:`weekday_shares`, by k-means. Numbers rise with Monday's share."""
-    stored, seen = materialize_measured(shares, posts=F.count("*"))
-    if not seen["posts"]:
+    stored, seen = materialize_measured(shares, differ=F.min("shares") != F.max("shares"))
+    # Spark's k-means fails unless there are two different points.
+    if not seen["differ"]:
         return stored.withColumn("cluster", F.lit(0))
     points = stored.withColumn("features", array_to_vector("shares"))
 

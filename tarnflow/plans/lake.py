@@ -78,7 +78,7 @@ class Lake:
 
         Tables that are already registered get their current schema, unless ``refresh`` is off.
         """
-        catalog.create_database(self.spark, self.database, f"{self.root}/_database")
+        self._create_database()
         paths = {
             catalog.table_name(layer, dataset): self.path(layer, dataset)
             for layer in layers
@@ -92,6 +92,11 @@ class Lake:
         run_concurrently(self.spark, registrations)
         return list(paths)
 
+    def attach(self, layer: str, dataset: str, path: str) -> None:
+        """Register a table that is stored outside the lake, without copying it."""
+        self._create_database()
+        catalog.register_table(self.spark, self.database, catalog.table_name(layer, dataset), path)
+
     def has_table(self, name: str) -> bool:
         """Whether a table is registered."""
         return self.spark.catalog.tableExists(catalog.full_name(self.database, name))
@@ -99,3 +104,6 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         """Read a registered table by its name, such as ``silver_posts``."""
         return self.spark.table(catalog.full_name(self.database, name))
+
+    def _create_database(self) -> None:
+        catalog.create_database(self.spark, self.database, f"{self.root}/_database")

@@ -40,15 +40,11 @@ def with_verdict(uploads: DataFrame, policy: KeyPolicy = LIBRARY_EXPORT_POLICY)
     return checked.withColumn("valid", F.col("failed_check").isNull())
 
 
-def distinct_keys(events: DataFrame) -> DataFrame:
-    """The ``event_id`` and ``object_key`` of each upload, however often it was delivered."""
-    return creations(events).select("event_id", "object_key").distinct()
-
-
 def validate_staged(events: DataFrame, policy: KeyPolicy = LIBRARY_EXPORT_POLICY) -> DataFrame:
-    """Check each upload's suffix, token and date in turn, and report the first failure."""
+    """Check each distinct upload's suffix, token and date in turn, and report the first failure."""
     key, failed = F.col("object_key"), ~F.col("valid")
-    return with_verdict(distinct_keys(events), policy).select(
+    keys = creations(events).select("event_id", "object_key").distinct()
+    return with_verdict(keys, policy).select(
         "event_id",
         "object_key",
         basename(key).alias("basename"),
@@ -61,10 +57,10 @@ def validate_staged(events: DataFrame, policy: KeyPolicy = LIBRARY_EXPORT_POLICY
 
 
 def validate_all(events: DataFrame, policy: KeyPolicy = LIBRARY_EXPORT_POLICY) -> DataFrame:
-    """Show the result of every check for each upload, and whether all hold."""
-    key = F.col("object_key")
-    checks = (ok.alias(f"{name}_ok") for name, ok in policy.checks(key).items())
-    return distinct_keys(events).select("event_id", *checks, policy.is_valid(key).alias("valid"))
+    """Show the result of every check for each distinct upload, and whether all hold."""
+    checks = {f"{name}_ok": ok for name, ok in policy.checks(F.col("object_key")).items()}
+    verdicts = creations(events).withColumns(checks).select("event_id", *checks).distinct()
+    return verdicts.withColumn("valid", F.least(*checks))
 
 
 def inventory(events: DataFrame, policy: KeyPolicy = LIBRARY_EXPORT_POLICY) -> DataFrame:

@@ -1,11 +1,10 @@
 """Queries that evaluate quality rules, explain their failures, and act on them."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.plans import bronze, gates, silver, workflow
+from tarnflow.plans import gates, silver, workflow
 from tarnflow.quality import keys, profile, rules, rulesets, suggestions
 from tarnflow.quality.evaluation import evaluate_tables
 from tarnflow.queries import sql_parts as sql
@@ -15,10 +14,10 @@ from tarnflow.queries.inputs import (
     TRAFFIC_TABLES,
     cleaned_traffic,
     new_lake,
+    table_path,
     tables_by_name,
 )
 from tarnflow.schemas import BLOG_FIELDS
-from tarnflow.session import run_concurrently
 
 # In the SQL definitions a rule is (table, kind, column, condition on a row named t).
 _SqlRule = tuple[str, str, str, str]
@@ -109,13 +108,10 @@ _STATISTICS_RESULTS = _suite_sql("statistics_pages", 10, _STATISTICS_ROW_RULES)
 
 
 def _run_suite(spark: SparkSession, data_dir: str, dataset: str, *linked: str) -> DataFrame:
-    """Store a dataset as bronze and silver, and check it there by catalog name."""
-    lake, inputs = new_lake(spark), tables_by_name(spark, data_dir, dataset, *linked)
-    loads = [
-        partial(bronze.load_tables, lake, {dataset: inputs[dataset]}),
-        partial(silver.publish_all, lake, inputs),
-    ]
-    run_concurrently(spark, loads)
+    """Store a dataset's silver table, and check it against the input by their catalog names."""
+    lake = new_lake(spark)
+    lake.attach("bronze", dataset, table_path(data_dir, dataset))
+    silver.publish_all(lake, tables_by_name(spark, data_dir, dataset, *linked))
     name = f"silver_{dataset}"
     (results,) = workflow.check_tables(lake, AS_OF_TIME, {name: rulesets.SILVER_RULESETS[name]})
     return results

@@ -64,13 +64,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start again from ``rows``, which must be unique by key."""
-        self._write(rows, "", since=0)
+        self._write(rows, "full", since=0)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply ``changes`` and write the whole result, which makes later reads plain scans."""
         self.replace(upsert(self.read(), self._conform(changes), self.keys, self.order))
 
-    def upsert(self, changes: DataFrame, label: str = "", unique: bool = False) -> None:
+    def upsert(self, changes: DataFrame, label: str = "changes", unique: bool = False) -> None:
         """Apply ``changes`` by writing only them; without a shuffle if they are ``unique`` by key.
 
         Once readers need ``max_folders`` folders, the recent small ones are taken into this write.

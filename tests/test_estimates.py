@@ -115,6 +115,24 @@ def test_emissions_beat_the_mean_on_held_out_vehicles(spark):
     assert rmse(test.co2_emissions, test.predicted_co2) <= 0.5 * baseline
 
 
+def test_emissions_follow_each_fuel_and_cope_with_gaps(spark):
+    def vehicle(number):
+        fuel, per_litre = (("PETROL", 50), ("DIESEL", 30), ("ELECTRICITY", 0))[number % 3]
+        litres, year = 1 + number % 4, 2000 + number % 7
+        return f"R{number}", number, "X", fuel, 1000 * litres, year, per_litre * litres
+
+    odd = [("new", 1001, "Y", "STEAM", 9000, 1900, None), ("blank", 1002, *[None] * 5)]
+    schema = (
+        "registration string, response_id bigint, make string, fuel_type string, "
+        "engine_capacity bigint, year_of_manufacture bigint, co2_emissions bigint"
+    )
+    records = local_table(spark, [*map(vehicle, range(900)), *odd], schema)
+    result = emissions.estimate_emissions(records).toPandas()
+    test = result[result.split == "test"]
+    assert len(test) == 180 and rmse(test.co2_emissions, test.predicted_co2) < 2
+    assert result[result.split == "missing"].predicted_co2.between(0, 1000).tolist() == [True, True]
+
+
 def test_emissions_of_test_rows_do_not_influence_predictions(spark, odd_dir):
     folders = odd_dir, sample_dir("sf0.001")
     records = current_records(
@@ -192,6 +210,22 @@ def test_weekday_shares_are_exact(spark, odd_dir):
     assert expected and dict(shares.collect()) == expected
 
 
+def test_planted_rhythms_are_told_apart(table):
+    monday, busiest = datetime(2025, 1, 6), (5, 2, 0)
+    views = [
+        {"page_id": 100 * post + day, "id": post, "date": monday + timedelta(day)}
+        | {"count": 20 + post if day % 7 == busiest[post % 3] else 1 + post % 3}
+        for post in range(13)
+        for day in range(14 if post < 12 else 13)
+    ]
+    ignored = [views[0], {"page_id": -1, "id": 0, "date": monday, "count": -500}, {"page_id": -2}]
+    posts = table("posts", *({"id": post, "post_type": "post"} for post in range(13)))
+    shares = rhythms.weekday_shares(posts, table("statistics_pages", *views, *ignored))
+    clusters = rhythms.cluster_rhythms(shares).select("post_id", "cluster")
+    assert dict(clusters.collect()) == {post: post % 3 for post in range(12)}
+    assert rhythms.cluster_rhythms(shares.where("post_id = 0")).first().cluster == 0
+
+
 def test_rhythm_clusters_are_settled_and_tight(spark):
     result = estimates.weekly_rhythm_clusters(spark, sample_dir("sf0.01")).toPandas()
     points, labels = np.stack(result.shares), result.cluster.to_numpy()

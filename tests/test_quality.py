@@ -105,6 +105,25 @@ def test_suggestions_find_the_keys_and_links_of_the_blog_tables(spark):
     assert {row.rule for row in suggested if not row.passed} <= {"IsPrimaryKey"}
 
 
+def test_suggestions_see_through_a_few_faulty_rows(spark):
+    orders = [(1000 + n, n % 20, 1 + n % 3 * 100, None) for n in range(398)]
+    orders += [orders[0], (2000, 77, 10**9, "note")]
+    tables = {
+        "orders": local_table(spark, orders, "id bigint, buyer bigint, amount bigint, note string"),
+        "buyers": column(spark, range(20)),
+    }
+    assert suggest_rules(tables)["orders"] == [
+        ColumnCount(expected=exactly(4)),
+        RowCount(expected=Bounds(above=0)),
+        IsPrimaryKey("id"),
+        IsComplete("id"),
+        IsComplete("buyer"),
+        ReferentialIntegrity("buyer", "buyers", "v", expected=Bounds(at_least=0.98)),
+        IsComplete("amount"),
+        ColumnValues("amount", Bounds(at_least=1, at_most=201), expected=Bounds(at_least=0.98)),
+    ]
+
+
 def test_suggestions_claim_nothing_that_a_table_cannot_show(spark):
     tables = {"empty": column(spark, []), "blank": column(spark, [None], "string")}
     kinds = {name: [rule.kind for rule in rules] for name, rules in suggest_rules(tables).items()}
