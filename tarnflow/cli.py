@@ -13,7 +13,7 @@ from tarnflow.plans.vehicles import VehicleStore
 from tarnflow.quality.rules import rules_from_json
 from tarnflow.quality.rulesets import SILVER_RULESETS
 from tarnflow.queries import all_queries
-from tarnflow.schemas import TABLE_SCHEMAS
+from tarnflow.schemas import API_FIELDS, TABLE_SCHEMAS
 from tarnflow.session import build_session
 from tarnflow.sources.readers import read_parquet
 from tarnflow.sources.writers import replace_table
@@ -61,12 +61,18 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 
 def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert a folder of raw JSON files to bronze tables."""
-    return bronze.convert(_lake(spark, args), bronze.read_documents(spark, args.raw, args.prefix))
+    lake, documents = _lake(spark, args), bronze.read_documents(spark, args.raw, args.prefix)
+    outcomes = bronze.convert(lake, documents, API_FIELDS if args.declared_types else None)
+    lake.register("bronze")
+    return outcomes
 
 
 def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the silver layer from the bronze layer."""
-    return silver.refresh(_lake(spark, args), args.strict)
+    lake = _lake(spark, args)
+    outcomes = silver.refresh(lake, args.strict)
+    lake.register("silver")
+    return outcomes
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,6 +175,7 @@ def build_parser() -> ArgumentParser:
 
     options = add(_bronze, lake=lake, raw="folder of JSON files")
     options.add_argument("--prefix", default="", help="take only the paths that start with this")
+    options.add_argument("--declared-types", action="store_true", help="infer only unknown fields")
 
     options = add(_silver, lake=lake)
     options.add_argument("--strict", action="store_true", help="refuse unparsable time text")

@@ -29,10 +29,12 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def apply_mapping(df: DataFrame, mapping: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """Select, rename and cast by ``(source, target, type)``. Other columns are dropped."""
-    return df.selectExpr(
-        *(f"CAST({quoted(source)} AS {kind}) AS {quoted(name)}" for source, name, kind in mapping)
-    )
+    """Select, rename and cast by ``(source, target, type)``.
+
+    Other columns are dropped, and a value that cannot be cast becomes null.
+    """
+    casts = (f"try_cast({quoted(old)} AS {kind}) AS {quoted(new)}" for old, new, kind in mapping)
+    return df.selectExpr(*casts)
 
 
 def expand_time(

@@ -14,6 +14,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(df: DataFrame) -> int:
+    """How many files ``df`` reads, without fetching their names."""
+    return len(df._jdf.inputFiles())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the estimated size of ``df`` is within the session's broadcast threshold."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()

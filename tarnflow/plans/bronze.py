@@ -100,6 +100,7 @@ def convert(
     rows = split_records(judge_documents(documents))
     staged = materialize(rows.withColumn("shelf", F.xxhash64("dataset")), "shelf")
 
+    # One row per column of the tables to be written, however many records there are.
     inferred: dict[str, dict[str, str]] = defaultdict(dict)
     fields = infer_schemas(staged).collect()
     for field in sorted(fields, key=lambda field: (field.ordinal, field.column_name)):

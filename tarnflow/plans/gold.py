@@ -29,7 +29,7 @@ POST_MAPPING = (
 STATISTICS_MAPPING = (
     ("id", "post_id", "bigint"),
     ("page_id", "statistics_id", "bigint"),
-    ("date", "statistics_date", "timestamp_ntz"),
+    ("date_todate", "statistics_date", "timestamp_ntz"),
     ("count", "statistics_count", "bigint"),
     ("date_year", "statistics_date_year", "bigint"),
     ("date_month", "statistics_date_month", "bigint"),

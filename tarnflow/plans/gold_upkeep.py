@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.columns import apply_mapping
 from tarnflow.operators.joins import join_skewed
 from tarnflow.operators.keyed import latest_per_key
-from tarnflow.operators.sizing import estimated_bytes
+from tarnflow.operators.sizing import estimated_bytes, file_count
 from tarnflow.plans import gold, silver
 from tarnflow.schemas import TABLE_SCHEMAS, ddl
 from tarnflow.sources import writers
@@ -22,6 +22,7 @@ UPDATE_ORDER = tuple(UPDATE_ORDER_FIELDS)
 
 MONTH_COLUMNS = ("statistics_date_year", "statistics_date_month")
 TARGET_FILE_BYTES = 128 * 2**20
+SMALLEST_FILE_BYTES = 4 * 2**20
 
 
 def statistics_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -97,13 +98,14 @@ def compact(
 ) -> DataFrame:
     """Rewrite a Parquet table without its duplicate rows and in fewer files, and return it.
 
-    The old files are set aside only when the new ones are complete. Without ``partition_by`` there
-    is one file per ``target_file_bytes`` of the old table.
+    The old files are set aside only when the new ones are complete.
     """
     stored = read_parquet(spark, path)
     if partition_by:
         rows = writers.in_even_files(stored.distinct(), partition_by)
     else:
-        files = max(1, math.ceil(estimated_bytes(stored) / target_file_bytes))
-        rows = stored.distinct().coalesce(files)
+        size, cores = estimated_bytes(stored), spark.sparkContext.defaultParallelism
+        # A table that would fill only a few files gets smaller ones, so that cores are not idle.
+        for_speed = min(cores, size // SMALLEST_FILE_BYTES, file_count(stored) // 2)
+        rows = stored.distinct().coalesce(max(math.ceil(size / target_file_bytes), for_speed, 1))
     return writers.store(rows, path, partition_by=partition_by)

@@ -55,7 +55,8 @@ def ingest(
     Files that are ``missing`` or ``unreadable`` are named in the report ``library_outcomes``.
     """
     wanted = uploads.inventory(events, policy).where("valid").select(*_OBJECT, "modified_at")
-    found = wanted.join(files.select(*_OBJECT, "content"), _OBJECT, "left")
+    candidates = files.where(policy.is_valid(F.col("object_key"))).select(*_OBJECT, "content")
+    found = wanted.join(candidates, _OBJECT, "left")
     decoded = with_costly_column(found, "text", decode_text(F.col("content")))
     reason = F.when(F.isnull("content"), "missing").when(F.isnull("text"), "unreadable")
     judged = materialize(with_outcome(decoded, reason).drop("content"))

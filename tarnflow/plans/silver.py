@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.text import restore_ampersands
+from tarnflow.functions.times import DATE_OR_TIMESTAMP_SHAPE, TIMESTAMP_SHAPE
 from tarnflow.operators.columns import drop_columns, expand_time
 from tarnflow.plans.lake import Lake
 from tarnflow.plans.outcomes import count_outcomes, report_counts
@@ -32,6 +33,7 @@ class Recipe:
     rename: tuple[tuple[str, str], ...] = ()
     unescape: tuple[str, ...] = ()
     times: tuple[str, ...] = ()
+    time_shape: str = TIMESTAMP_SHAPE
 
 
 # The datasets that reach silver, and the columns that each loses or gains there.
@@ -55,7 +57,7 @@ RECIPES = {
         rename=((API_POST_KEY, "id"),),
         times=("post_date", "post_modified"),
     ),
-    "statistics_pages": Recipe(times=("date",)),
+    "statistics_pages": Recipe(times=("date",), time_shape=DATE_OR_TIMESTAMP_SHAPE),
     "term_relationship": Recipe(drop=("term_order",)),
     "term_taxonomy": Recipe(drop=("description", "parent")),
     "terms": Recipe(drop=("term_group",), unescape=("name",)),
@@ -89,7 +91,7 @@ def clean(dataset: str, bronze: DataFrame, strict: bool = False) -> DataFrame:
     for name in recipe.unescape:
         silver = silver.withColumn(name, restore_ampersands(F.col(name)))
     for name in recipe.times:
-        silver = expand_time(silver, name, strict=strict)
+        silver = expand_time(silver, name, recipe.time_shape, strict)
     return silver
 
 

@@ -100,7 +100,7 @@ def flag_rows(
             flagged = with_presence(flagged, with_true_size(repeated), flag)
             met = F.least(~F.col(flag), *map(F.isnotnull, rule.key))
         elif isinstance(rule, ReferentialIntegrity):
-            flagged = with_presence(flagged, _target_values(rule, tables), flag)
+            flagged = with_presence(flagged, _target_values(df, rule, tables), flag)
             met = F.col(flag)
         elif isinstance(rule, RowRule):
             met = _value_test(df, rule, as_of)
@@ -119,17 +119,28 @@ def _count_rows(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.groupBy(*dict.fromkeys(by)).agg(F.count("*").alias("_rows"))
 
 
-def _target_values(rule: ReferentialIntegrity, tables: TableLookup) -> DataFrame:
-    return tables(rule.table).select(F.col(rule.target).alias(rule.column))
+def _type_of(df: DataFrame, column: str) -> str:
+    return df.select(column).dtypes[0][1]
+
+
+def _target_values(df: DataFrame, rule: ReferentialIntegrity, tables: TableLookup) -> DataFrame:
+    target = F.col(rule.target)
+    if _type_of(df, rule.column) == "string":
+        target = target.cast("string")
+    return tables(rule.table).select(target.alias(rule.column))
 
 
 def _value_test(df: DataFrame, rule: IsComplete | ColumnValues, as_of: datetime) -> Column:
     value = F.col(rule.column)
     if isinstance(rule, IsComplete):
         return value.isNotNull()
+    kind = _type_of(df, rule.column)
+    # A few malformed values make an inferred column text. They should fail the rule, not the job.
+    if kind == "string":
+        kind = "timestamp_ntz" if rule.allowed.are_times else "double"
+        value = value.try_cast(kind)
     within = rule.allowed.hold_for(value, as_of)
-    floating = {name.lower() for name, kind in df.dtypes if kind in ("float", "double")}
-    return within & ~F.isnan(value) if rule.column.lower() in floating else within
+    return within & ~F.isnan(value) if kind in ("float", "double") else within
 
 
 def _tallies(
@@ -150,7 +161,7 @@ def _tallies(
             yield keys.where("_rows = 1").select(*by, tally)
         elif isinstance(rule, ReferentialIntegrity):
             values = _count_rows(df, [*by, rule.column])
-            targets = _target_values(rule, tables).distinct()
+            targets = _target_values(df, rule, tables).distinct()
             yield values.join(targets, rule.column, "left_semi").select(*by, tally)
         elif isinstance(rule, RowRule):
             shared.append(F.count_if(_value_test(df, rule, as_of)).alias(_tally_name(rule_id)))

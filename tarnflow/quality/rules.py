@@ -2,7 +2,7 @@
 
 import json
 import operator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, astuple, dataclass, field
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -27,6 +27,11 @@ class Bounds:
     at_most: Bound = None
     below: Bound = None
 
+    @property
+    def are_times(self) -> bool:
+        """Whether this is a range of times and not of numbers."""
+        return any(isinstance(bound, str) for bound in astuple(self))
+
     def hold_for(self, value: Column, as_of: datetime | None = None) -> Column:
         """Whether ``value`` is in the range. Null is not."""
         comparisons = (

@@ -15,12 +15,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Tuning only: every job gives the same result in a session without these.
+# These only lower the fixed cost of each job. Results are the same in a session without them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -13,7 +13,7 @@ from tarnflow.plans import bronze, gates, gold, gold_upkeep, raw, silver, workfl
 from tarnflow.plans.lake import Lake
 from tarnflow.queries import layers
 from tarnflow.queries.inputs import AS_OF_TIME, cleaned_traffic, tables, tables_by_name
-from tarnflow.schemas import STATISTICS_FIELDS
+from tarnflow.schemas import API_FIELDS, STATISTICS_FIELDS
 from tarnflow.sources.writers import append_parquet
 from tests.support import assert_matches_sql, failing, rows
 
@@ -124,6 +124,17 @@ def test_silver_refresh_goes_on_after_failures_and_leaves_one_alert(lake, table)
     ]
 
 
+def test_one_malformed_record_does_not_spoil_the_others_on_the_way_to_gold(lake, table):
+    post = dict.fromkeys(API_FIELDS["posts"], "") | {"ID": 1, "post_type": "post"}
+    good = {"page_id": 1, "id": 1, "date": "2025-06-01", "count": "4"}
+    views = [good, {"page_id": 2, "id": 1, "date": "soon", "count": "n/a"}, {"id": "none"}]
+    contents = {"posts": json.dumps([post]), "statistics_pages": json.dumps(views)}
+    bronze.convert(lake, documents(table, **contents))
+    silver.refresh(lake)
+    stored = gold.rebuild(lake).select("statistics_id", "statistics_date", "statistics_count")
+    assert rows(stored) == [(1, DAY, 4), (2, None, None)]
+
+
 def test_gold_reads_nested_silver_files_and_a_rerun_adds_nothing(spark, table, tmp_path):
     append_parquet(silver.clean("posts", table("posts", POST)), f"{tmp_path}/posts/a/b")
     for page_id, folder in enumerate(["views", "views/later/still"]):

@@ -63,12 +63,16 @@ def test_rule_metric_and_verdict(spark, rule, values, metric, passed):
     ("rule", "data_type", "good", "bad"),
     [
         (IsComplete("v"), "string", "", None),
+        (ColumnValues("v", rulesets.PLAUSIBLE_VIEWS), "string", "7", "n/a"),
+        (ColumnValues("v", rulesets.NOT_FUTURE), "string", "2025-01-01", "soon"),
+        (LINK, "string", "1", "none"),
         (ColumnValues("V", rulesets.NOT_NEGATIVE), "double", 0.0, float("nan")),
         (ColumnValues("v", rulesets.NOT_FUTURE), "timestamp_ntz", NOW, NOW + timedelta.resolution),
     ],
 )
 def test_rows_are_flagged_with_the_rule_id(spark, rule, data_type, good, bad):
-    flagged = flag_rows(column(spark, [good, bad], data_type), [RowCount(), rule], spark.table, NOW)
+    df, tables = column(spark, [good, bad], data_type), {"other": column(spark, [1])}
+    flagged = flag_rows(df, [RowCount(), rule], tables.__getitem__, NOW)
     assert [row.failed_rules for row in flagged.collect()] == [[], [2]]
 
 
