@@ -7,13 +7,14 @@ from pyspark.sql import SparkSession
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark reports it for files."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+    _, location = _resolve(spark, path)
+    return location.toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,6 +50,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, destination = _resolve(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)
+    system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"Could not rename {source} to {target}")
 

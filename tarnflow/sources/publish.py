@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from tarnflow.sources import filesystem
 
-_NEW, _OLD = ".new", ".old"
+_NEW, _OLD, _OLD_PARTITIONS = ".new", ".old", ".old-partitions"
 
 
 def _versions(path: str) -> tuple[str, str]:
@@ -36,9 +36,27 @@ def staging_folder(path: str) -> str:
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
     """Make a finished staging folder the table at ``path``."""
-    if filesystem.exists(spark, path):
-        filesystem.rename(spark, path, staged.removesuffix(_NEW) + _OLD)
-    filesystem.rename(spark, staged, path)
+    _swap(spark, staged, path, staged.removesuffix(_NEW) + _OLD)
+
+
+def publish_partitions(spark: SparkSession, staged: str, path: str, depth: int) -> None:
+    """Swap in, one by one, the partition folders that lie ``depth`` levels below ``staged``."""
+    partitions = [""]
+    for _ in range(depth):
+        partitions = [
+            f"{parent}/{name}"
+            for parent in partitions
+            for name in filesystem.list_folders(spark, staged + parent)
+        ]
+    kept = staged.removesuffix(_NEW) + _OLD_PARTITIONS
+    for partition in partitions:
+        _swap(spark, staged + partition, path.rstrip("/") + partition, kept + partition)
+
+
+def _swap(spark: SparkSession, new: str, current: str, old: str) -> None:
+    if filesystem.exists(spark, current):
+        filesystem.rename(spark, current, old)
+    filesystem.rename(spark, new, current)
 
 
 def readable_folder(spark: SparkSession, path: str) -> str | None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tarnflow.schemas import quoted
-from tarnflow.sources.publish import publish, staging_folder
+from tarnflow.sources.publish import publish, publish_partitions, staging_folder
 from tarnflow.sources.readers import read_files
 
 _log = logging.getLogger(__name__)
@@ -99,8 +99,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """Replace those partitions of a Parquet table for which ``df`` has rows, and no others."""
     if not partition_by:
         raise ValueError("Replacing partitions needs at least one partition column")
-    writer = _writer(df, "parquet", partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(path)
+    staged = staging_folder(path)
+    _writer(df, "parquet", partition_by).save(staged)
+    publish_partitions(df.sparkSession, staged, path, len(partition_by))
 
 
 def in_even_files(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
