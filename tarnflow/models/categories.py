@@ -57,7 +57,7 @@ def _best_classes(titles: DataFrame, train: DataFrame, classes: DataFrame) -> Da
     vocabulary = uses.select("word").distinct().count()
     # Decimal weights add up to the same score in any order, which keeps ties stable.
     gain = F.log1p(F.count("*") / SMOOTHING).cast("decimal(8,6)")
-    gains = uses.groupBy("word", "label").agg(gain.alias("gain"))
+    gains = with_true_size(uses.groupBy("word", "label").agg(gain.alias("gain")))
 
     tokens = titles.selectExpr("post_id", "array_size(words) AS length", "explode(words) AS word")
     evidence = (

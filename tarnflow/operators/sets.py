@@ -4,7 +4,7 @@ Joining such rows to themselves is quadratic as soon as one item has many owners
 items. These operators give the same results without forming those pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import join_skewed, with_presence
@@ -13,6 +13,7 @@ from tarnflow.workspace import materialize, materialize_measured
 
 ITEMS_PER_TASK = 256
 MAX_ARRAY_ITEMS = 32
+ITEMS_PER_STEP = 11
 
 
 def frequent_pairs(links: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def most_similar(links: DataFrame, limit: int) -> DataFrame:
     The columns are ``owner``, ``rank``, ``other``, ``shared`` and ``similarity``. Ties go to the
     lower ``other``, and owners that share nothing are never listed.
 
-    Among owners that share the same items with me, the smallest are the most similar. So each
+    Of the owners that share the same items with a set, the smallest are the most like it. So each
     combination of items offers only its few smallest owners, its *leaders*, as candidates, however
     many owners it has. A candidate may be found with too low a ``shared`` as well as with the right
     one, so the highest counts.
@@ -124,16 +125,7 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
         f"entry.owners <= {leaders_per_combination} * pow(2, size(items) - index - 1) AS compares",
     )
 
-    subsets = F.aggregate(
-        "later",
-        F.array(F.array("item")),
-        lambda found, item: F.concat(found, F.transform(found, lambda s: F.array_append(s, item))),
-    )
-    combinations = materialize(
-        entries.where("NOT compares").select(
-            "owner", "size", "members", F.explode(subsets).alias("combination")
-        )
-    )
+    combinations = materialize(_list_combinations(entries.where("NOT compares")))
     leaders = top_per_key(
         combinations.selectExpr("combination", "explode(members) AS other", "size AS other_size"),
         ["combination"],
@@ -155,6 +147,23 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
     return led.unionByName(both_ways.withColumn("other", F.explode("others")).drop("others"))
 
 
+def _list_combinations(entries: DataFrame) -> DataFrame:
+    """A row per ``combination`` of an entry's item with any of its later items.
+
+    Items are added a few at a time, so that no row ever holds a large array.
+    """
+
+    def with_and_without(found: Column, item: Column) -> Column:
+        return F.concat(found, F.transform(found, lambda items: F.array_append(items, item)))
+
+    rows = entries.withColumn("combination", F.array("item"))
+    for start in range(1, MAX_ARRAY_ITEMS, ITEMS_PER_STEP):
+        added = F.slice("later", start, ITEMS_PER_STEP)
+        extended = F.aggregate(added, F.array("combination"), with_and_without)
+        rows = rows.withColumn("combination", F.explode(extended))
+    return rows.select("owner", "size", "members", "combination")
+
+
 def _overflow_candidates(described: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact overlaps of owners that share an item which did not fit into one of their arrays.
 

@@ -77,7 +77,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 
 def split_records(judged: DataFrame) -> DataFrame:
-    """A row per ``record`` of each judged document, by ``index``; one without for a failed one."""
+    """A row per ``record`` of each judged document. A failed one has a row with null ``index``."""
     rows = judged.select(*OUTCOME_COLUMNS, F.posexplode_outer("records").alias("index", "record"))
     return rows.withColumn("record", last_of_each_field(F.col("record")))
 

@@ -193,8 +193,9 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark):
     assert_same_rows(sets.frequent_pairs(as_links(spark, owned)).collect(), expected)
 
 
-@pytest.mark.parametrize(("seed", "limit"), [(4, 5), (5, 1)])
-def test_most_similar_equals_a_comparison_of_all_pairs(spark, seed, limit):
+@pytest.mark.parametrize(("seed", "limit", "step"), [(4, 5, sets.ITEMS_PER_STEP), (5, 1, 3)])
+def test_most_similar_equals_a_comparison_of_all_pairs(spark, monkeypatch, seed, limit, step):
+    monkeypatch.setattr(sets, "ITEMS_PER_STEP", step)
     owned, expected = lopsided_sets(seed), []
     for owner, items in owned.items():
         scored = sorted(
