@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,14 +49,17 @@ class KeyedTable:
         base = self._scan(live[:1])
         return upsert(base, self._scan(live[1:]), self.keys, self.order) if live[1:] else base
 
-    def lookup(self, wanted: DataFrame, prune_by: str | None = None) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, prune_by: str | None = None, within: Column | None = None
+    ) -> DataFrame:
         """The current rows that match ``wanted``, which holds some or all of the key columns.
 
-        ``prune_by`` names a key of non-null integers that grows over time. Its range in ``wanted``
-        is worked out first, so that the scan can skip the files outside that range.
+        Two things let the scan skip files. ``prune_by`` names a key of non-null integers that grows
+        over time, whose range in ``wanted`` is then worked out first. ``within`` is a condition
+        that a key's rows keep meeting once one of them has.
         """
         live = self._live_writes()
-        rows = self._scan(live)
+        rows = self._scan(live) if within is None else self._scan(live).where(within)
         if live and prune_by:
             lowest, highest = wanted.agg(F.min(prune_by), F.max(prune_by)).first()
             rows = rows.where(F.col(prune_by).between(F.lit(lowest), F.lit(highest)))

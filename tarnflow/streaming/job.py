@@ -89,7 +89,8 @@ class StreamJob(ABC):
                 earlier = seen.lookup(arrived.select(block).distinct(), prune_by="block")
                 marked = arrived.join(earlier, "block", "left")
                 unseen = F.zeroifnull("bits").bitwiseAND(bit) == 0
-                handle(marked.where(unseen).select(*batch.columns), batch_id)
+                with cached(marked.where(unseen).select(*batch.columns)) as new:
+                    handle(new, batch_id)
                 ids = union_all([earlier, arrived.select(block, bit.alias("bits"))])
                 store_batch(seen, ids.groupBy(block).agg(F.bit_or("bits").alias("bits")), batch_id)
 

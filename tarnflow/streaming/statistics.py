@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tarnflow.functions.times import hour_start
+from tarnflow.operators.joins import rows_with_keys
 from tarnflow.operators.keyed import latest_per_key
 from tarnflow.operators.records import typed_records
 from tarnflow.plans import gold, silver
@@ -139,13 +140,16 @@ class QualityMonitor(StreamJob):
         return self.hours.read().drop("batch_id").withColumn("passed", passed)
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        per_post = batch.groupBy(hour_start(F.col("extracted_at")).alias("hour_start"), "id").agg(
+        tallies = batch.groupBy(hour_start(F.col("extracted_at")).alias("hour_start"), "id").agg(
             F.count("*").alias("row_count"),
             F.count_if(F.greatest(*map(F.isnull, STATISTICS_FIELDS))).alias("incomplete_rows"),
             F.count_if(~PLAUSIBLE_VIEWS.hold_for(F.col("count"))).alias("bad_count_rows"),
             F.count_if(F.col("date") > F.col("extracted_at")).alias("future_rows"),
         )
-        known = self.post_ids.distinct().withColumn("known", F.lit(True))
-        orphans = F.when(F.isnull("known"), F.col("row_count")).otherwise(0)
-        amounts = per_post.join(known, "id", "left").withColumn("orphan_rows", orphans)
-        add_to_totals(self.hours, amounts.select("hour_start", *self.MEASURES), batch_id)
+        with cached(tallies) as per_post:
+            # Narrowing the posts to the batch's ids first spares a small batch from shuffling them.
+            known = rows_with_keys(self.post_ids, per_post.select("id").distinct())
+            linked = per_post.join(known.distinct().withColumn("known", F.lit(True)), "id", "left")
+            orphans = F.when(F.isnull("known"), F.col("row_count")).otherwise(0)
+            amounts = linked.withColumn("orphan_rows", orphans)
+            add_to_totals(self.hours, amounts.select("hour_start", *self.MEASURES), batch_id)

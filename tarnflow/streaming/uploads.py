@@ -89,7 +89,7 @@ class UploadSessions(StreamJob):
     KEYS = ("requester", "session_start")
     SCHEMA = (
         "requester string, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "uploads bigint, size_bytes bigint, live boolean, batch_id bigint"
+        "uploads bigint, size_bytes bigint, end_period bigint, live boolean, batch_id bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE):
@@ -103,7 +103,7 @@ class UploadSessions(StreamJob):
         return self._for_first_deliveries(events, "event_id", self._merge)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where("live").drop("live", "batch_id")
+        return self.sessions.read().where("live").drop("end_period", "live", "batch_id")
 
     def _merge(self, new: DataFrame, batch_id: int) -> None:
         spans = new.selectExpr(
@@ -114,14 +114,15 @@ class UploadSessions(StreamJob):
         first, last = spans.agg(F.min(start), F.max(end)).first()
         if first is None or has_batch(self.sessions, batch_id):
             return
-        stored = self.sessions.lookup(spans.select("requester").distinct())
-        near = stored.where(F.col("live") & (end >= first - 1) & (start <= last + 1))
+        in_reach = (F.col("end_period") >= first - 1) & (start <= last + 1)
+        uploaders = spans.select("requester").distinct()
+        near = self.sessions.lookup(uploaders, within=in_reach).where("live")
         merged = merge_sessions(
             union_all([near, spans]), ["requester"], self.gap_seconds, ["uploads", "size_bytes"]
         )
         # Where a merged session keeps its start, it outranks its own retired row.
         retired = near.withColumn("live", F.lit(False))
-        changes = union_all([retired, merged.withColumn("live", F.lit(True))])
+        changes = union_all([retired, merged.withColumns({"end_period": end, "live": F.lit(True)})])
         store_batch(self.sessions, changes, batch_id, unique=False)
 
 
