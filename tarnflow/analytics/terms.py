@@ -100,20 +100,34 @@ def related_posts(
 def category_tree_views(
     posts: DataFrame, statistics: DataFrame, taxonomy: DataFrame, relationships: DataFrame
 ) -> DataFrame:
-    """Per category: the size of its subtree, and the different posts and views anywhere in it."""
+    """Per category: the size of its subtree, and the different posts and views anywhere in it.
+
+    Most posts are filed in one or two categories. Those that are filed alike are added up first,
+    and only one of them climbs the tree on behalf of all.
+    """
     categories = _roles(taxonomy, CATEGORY).withColumnRenamed("term_id", "node")
     tree = ancestors(categories.select("node", "parent"))
-    totals = views_per(posts, statistics, F.lit("lifetime").alias("period"))
-    traffic = blog_posts(posts).join(totals.drop("period"), "post_id", "left")
-    filed = filings(relationships, categories.select("term_taxonomy_id", "node"))
-    counted = join_skewed(join_skewed(filed, traffic, ["post_id"]), tree, ["node"])
-    members = counted.select("ancestor", "post_id", "views").distinct()
+    filed = materialize(filings(relationships, categories.select("term_taxonomy_id", "node")))
+
+    filing = F.struct(F.min("node"), F.max("node"), F.when(F.count("*") > 2, F.col("post_id")))
+    totals = F.count("*").alias("posts"), F.sum("views").alias("views")
+    delegates = materialize(
+        filed.groupBy("post_id")
+        .agg(filing.alias("filing"))
+        .join(blog_posts(posts), "post_id")
+        .join(views_per(posts, statistics), "post_id", "left")
+        .groupBy("filing")
+        .agg(F.min("post_id").alias("post_id"), *totals)
+        .drop("filing")
+    )
+    climbed = join_skewed(join_skewed(filed, delegates, ["post_id"]), tree, ["node"])
+    members = climbed.select("ancestor", *delegates.columns).distinct()
     return (
         union_all([tree, members])
         .groupBy(F.col("ancestor").alias("term_id"))
         .agg(
             F.count("node").alias("subtree_size"),
-            F.count("post_id").alias("posts"),
+            F.zeroifnull(F.sum("posts")).alias("posts"),
             F.zeroifnull(F.sum("views")).alias("views"),
         )
     )

@@ -26,10 +26,10 @@ def published(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("post_status") == "publish")
 
 
-def views_per(posts: DataFrame, statistics: DataFrame, period: Column) -> DataFrame:
-    """The ``views`` of each ``post_id`` and ``period``, an expression on the column ``date``."""
+def views_per(posts: DataFrame, statistics: DataFrame, *period: Column) -> DataFrame:
+    """The ``views`` of each ``post_id``, in all or per ``period``, an expression on ``date``."""
     rows = statistics.selectExpr("page_id", "id AS post_id", "date", "count").dropna().distinct()
-    totals = rows.groupBy("post_id", period).agg(F.sum("count").alias("views"))
+    totals = rows.groupBy("post_id", *period).agg(F.sum("count").alias("views"))
     return totals.join(blog_posts(posts), "post_id", "left_semi")
 
 

@@ -25,25 +25,22 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     or leads into one. Each pass points every node at its ancestor's ancestor, doubling its reach.
     """
     linked = with_presence(nodes, nodes.select(F.col("node").alias("parent")), "climbing")
-    counts = {"rows": F.count("*"), "climbing": F.count_if("climbing")}
-    state, seen = materialize_measured(
-        linked.selectExpr(
-            "node", "IF(climbing, parent, node) AS via", "INT(climbing) AS depth", "climbing"
-        ),
-        **counts,
+    state = linked.selectExpr(
+        "node", "IF(climbing, parent, node) AS via", "INT(climbing) AS depth", "climbing"
     )
-    settled: list[DataFrame] = []
-    # Depths have no gaps, so after a pass in which no node reaches a root only loops are left.
-    while 0 < seen["climbing"] < seen["rows"]:
-        ancestors = union_all([*settled, state]).toDF("via", "beyond", "further", "still_climbing")
-        jumped = join_skewed(state.where("climbing"), ancestors, ["via"]).selectExpr(
+    climbing_before = None
+    while True:
+        state, seen = materialize_measured(state, climbing=F.count_if("climbing"))
+        # Depths have no gaps, so after a pass in which no node reaches a root only loops are left.
+        if seen["climbing"] in (0, climbing_before):
+            return state.selectExpr(
+                "node", "IF(climbing, NULL, via) AS root", "IF(climbing, NULL, depth) AS depth"
+            )
+        above = state.toDF("via", "beyond", "further", "still_climbing")
+        jumped = join_skewed(state.where("climbing"), above, ["via"]).selectExpr(
             "node", "beyond AS via", "depth + further AS depth", "still_climbing AS climbing"
         )
-        settled.append(state.where("NOT climbing"))
-        state, seen = materialize_measured(jumped, **counts)
-    return union_all([*settled, state]).selectExpr(
-        "node", "IF(climbing, NULL, via) AS root", "IF(climbing, NULL, depth) AS depth"
-    )
+        state, climbing_before = state.where("NOT climbing").unionByName(jumped), seen["climbing"]
 
 
 def ancestors(links: DataFrame) -> DataFrame:

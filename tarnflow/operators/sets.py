@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import join_skewed, with_presence
 from tarnflow.operators.keyed import top_per_key
+from tarnflow.operators.sizing import spread_if_small
 from tarnflow.workspace import materialize, materialize_measured
 
 ITEMS_PER_TASK = 256
@@ -80,13 +81,14 @@ def most_similar(links: DataFrame, limit: int) -> DataFrame:
     sets = materialize(common.groupBy("owner", "size").agg(rarest_first.alias("items")))
 
     # Owners with equal sets have equal candidates. Only the first few can be anyone's result.
-    twins = top_per_key(sets, ["items", "size"], ["owner"], limit + 1)
+    kept = limit + 1
+    twins = top_per_key(sets, ["items", "size"], ["owner"], kept)
     classes = materialize(
         twins.groupBy("items", "size").agg(
             F.min("owner").alias("owner"), F.collect_list("owner").alias("members")
         )
     )
-    per_class = materialize(_best(_class_candidates(classes, limit + 1), limit + 1))
+    per_class = materialize(_best(_class_candidates(spread_if_small(classes), kept), kept))
     class_ids = classes.select("items", "size", F.col("owner").alias("class"))
     inherited = join_skewed(
         join_skewed(sets, class_ids, ["items", "size"]).drop("items"),

@@ -1,12 +1,13 @@
 """Queries that evaluate quality rules, explain their failures, and act on them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.plans import gates, silver, workflow
 from tarnflow.quality import keys, profile, rules, rulesets, suggestions
 from tarnflow.quality.evaluation import evaluate_tables
+from tarnflow.queries import rule_sql
 from tarnflow.queries import sql_parts as sql
 from tarnflow.queries.inputs import (
     AS_OF_TIME,
@@ -19,93 +20,6 @@ from tarnflow.queries.inputs import (
 )
 from tarnflow.schemas import BLOG_FIELDS
 
-# In the SQL definitions a rule is (table, kind, column, condition on a row named t).
-_SqlRule = tuple[str, str, str, str]
-
-
-def _complete(table: str, *columns: str) -> list[_SqlRule]:
-    return [(table, "IsComplete", column, f"{column} IS NOT NULL") for column in columns]
-
-
-def _values(table: str, column: str, test: str) -> _SqlRule:
-    return table, "ColumnValues", column, f"{column} {test}"
-
-
-def _key(table: str, columns: str) -> _SqlRule:
-    present = " AND ".join(f"{column} IS NOT NULL" for column in columns.split(","))
-    alone = f"count(*) OVER (PARTITION BY {columns}) = 1"
-    return table, "IsPrimaryKey", columns, f"{present} AND {alone}"
-
-
-def _link(table: str, column: str, target: str) -> _SqlRule:
-    exists = f"EXISTS (FROM {target.split('.')[0]} WHERE {target} = t.{column})"
-    return table, "ReferentialIntegrity", column, exists
-
-
-_NOT_FUTURE = f"<= TIMESTAMP '{AS_OF_TIME}'"
-
-
-def _time_rules(table: str, column: str) -> list[_SqlRule]:
-    tests = {
-        f"{column}_todate": _NOT_FUTURE,
-        f"{column}_year": ">= 2021",
-        f"{column}_month": "BETWEEN 1 AND 12",
-        f"{column}_day": "BETWEEN 1 AND 31",
-    }
-    return [
-        rule
-        for name, test in tests.items()
-        for rule in (*_complete(table, name), _values(table, name, test))
-    ]
-
-
-def _shares_sql(row_rules: Iterable[_SqlRule], first_id: int) -> str:
-    return " UNION ALL ".join(
-        f"""
-        SELECT {rule_id} AS rule_id, '{table}' AS table_name, '{kind}' AS rule,
-               '{column}' AS column_name, avg(coalesce(met, false)::INT) AS metric,
-               coalesce(metric >= {0.9 if kind == "ReferentialIntegrity" else 1}, false) AS passed
-        FROM (SELECT {condition} AS met FROM {table} t)"""
-        for rule_id, (table, kind, column, condition) in enumerate(row_rules, first_id)
-    )
-
-
-def _suite_sql(dataset: str, width: int, row_rules: Iterable[_SqlRule]) -> str:
-    table = f"silver_{dataset}"
-    return f"""
-        WITH {sql.SILVER_POSTS}, {sql.SILVER_STATISTICS}
-        {_shares_sql(row_rules, 4)}
-        UNION ALL SELECT 1, '{table}', 'ColumnCount', NULL, {width}, true
-        UNION ALL SELECT 2, '{table}', 'RowCount', NULL, count(*), count(*) > 0 FROM {table}
-        UNION ALL SELECT 3, '{table}', 'RowCountMatch', NULL,
-                         count(*) / (SELECT nullif(count(*), 0) FROM {dataset}) AS ratio,
-                         count(*) > 0 AND count(*) = (SELECT count(*) FROM {dataset})
-                  FROM {table}"""
-
-
-_POSTS, _STATISTICS = "silver_posts", "silver_statistics_pages"
-
-_POSTS_ROW_RULES = (
-    _key(_POSTS, "id"),
-    *_complete(_POSTS, "post_date", "post_title", "post_status", "post_modified", "post_parent"),
-    _values(_POSTS, "post_parent", ">= 0"),
-    *_complete(_POSTS, "post_type"),
-    *_time_rules(_POSTS, "post_date"),
-    *_time_rules(_POSTS, "post_modified"),
-)
-_STATISTICS_ROW_RULES = (
-    _key(_STATISTICS, "page_id"),
-    *_complete(_STATISTICS, "uri", "type", "date"),
-    _values(_STATISTICS, "date_todate", _NOT_FUTURE),
-    *_complete(_STATISTICS, "count"),
-    _values(_STATISTICS, "count", "BETWEEN 1 AND 999"),
-    *_complete(_STATISTICS, "id"),
-    _link(_STATISTICS, "id", "posts.id"),
-    *_time_rules(_STATISTICS, "date"),
-)
-_POSTS_RESULTS = _suite_sql("posts", 15, _POSTS_ROW_RULES)
-_STATISTICS_RESULTS = _suite_sql("statistics_pages", 10, _STATISTICS_ROW_RULES)
-
 
 def _run_suite(spark: SparkSession, data_dir: str, dataset: str, *linked: str) -> DataFrame:
     """Store a dataset's silver table, and check it against the input by their catalog names."""
@@ -122,7 +36,7 @@ def dq_posts_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_suite(spark, data_dir, "posts")
 
 
-DQ_POSTS_SUITE_SQL = f"SELECT * EXCLUDE (table_name) FROM ({_POSTS_RESULTS})"
+DQ_POSTS_SUITE_SQL = f"SELECT * EXCLUDE (table_name) FROM ({rule_sql.POSTS_RESULTS})"
 
 
 def dq_statistics_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +44,7 @@ def dq_statistics_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_suite(spark, data_dir, "statistics_pages", "posts")
 
 
-DQ_STATISTICS_SUITE_SQL = f"SELECT * EXCLUDE (table_name) FROM ({_STATISTICS_RESULTS})"
+DQ_STATISTICS_SUITE_SQL = f"SELECT * EXCLUDE (table_name) FROM ({rule_sql.STATISTICS_RESULTS})"
 
 
 def dq_taxonomy_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,20 +54,7 @@ def dq_taxonomy_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_lake(spark).report("quality/taxonomy", results)
 
 
-DQ_TAXONOMY_SUITE_SQL = _shares_sql(
-    (
-        _key("terms", "term_id"),
-        *_complete("terms", "name"),
-        _key("terms", "slug"),
-        _key("term_taxonomy", "term_taxonomy_id"),
-        _values("term_taxonomy", "parent", ">= 0"),
-        _link("term_taxonomy", "term_id", "terms.term_id"),
-        _key("term_relationship", "object_id,term_taxonomy_id"),
-        _link("term_relationship", "object_id", "posts.id"),
-        _link("term_relationship", "term_taxonomy_id", "term_taxonomy.term_taxonomy_id"),
-    ),
-    first_id=1,
-)
+DQ_TAXONOMY_SUITE_SQL = rule_sql.TAXONOMY_RESULTS
 
 
 def _evaluate_chosen(
@@ -185,7 +86,8 @@ def _check_bounds(spark: SparkSession, data_dir: str, *allowed: rules.Bounds) ->
 def _check_silver_sql(condition: str) -> str:
     return f"""
         SELECT * REPLACE (row_number() OVER (ORDER BY table_name, rule_id)::INT AS rule_id)
-        FROM (({_POSTS_RESULTS}) UNION ALL ({_STATISTICS_RESULTS})) WHERE {condition}"""
+        FROM (({rule_sql.POSTS_RESULTS}) UNION ALL ({rule_sql.STATISTICS_RESULTS}))
+        WHERE {condition}"""
 
 
 def _check_bounds_sql(columns: str) -> str:
@@ -275,17 +177,6 @@ def dq_not_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DQ_NOT_FUTURE_SQL = _check_bounds_sql(".*_todate")
 
-_BROKEN_RULES = ", ".join(
-    f"CASE WHEN ({condition}) IS NOT TRUE THEN {rule_id} END"
-    for rule_id, (*_, condition) in enumerate(_STATISTICS_ROW_RULES, 4)
-)
-
-_FLAGGED = f"""{sql.SILVER_STATISTICS},
-flagged AS (
-    SELECT page_id, uri, type, date, count, id,
-           list_sort(list_distinct([{_BROKEN_RULES}])) AS failed_rules
-    FROM silver_statistics_pages t)"""
-
 
 def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean and quarantined statistics apart, and show the rules each bad row breaks."""
@@ -294,7 +185,9 @@ def dq_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined
 
 
-DQ_ROW_QUARANTINE_SQL = f"WITH {_FLAGGED} SELECT * FROM flagged WHERE len(failed_rules) > 0"
+DQ_ROW_QUARANTINE_SQL = f"""
+WITH {rule_sql.FLAGGED_STATISTICS} SELECT * FROM flagged WHERE len(failed_rules) > 0
+"""
 
 
 def dq_gated_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +197,7 @@ def dq_gated_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DQ_GATED_GOLD_SQL = f"""
-WITH {_FLAGGED},
+WITH {rule_sql.FLAGGED_STATISTICS},
 months AS (
     SELECT date_trunc('month', date)::DATE AS month, count(*) AS row_count,
            flatten(list(failed_rules)) AS breaches

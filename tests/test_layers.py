@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.columns import MissingColumns
 from tarnflow.plans import bronze, gates, gold, gold_upkeep, raw, silver, workflow
 from tarnflow.plans.lake import Lake
-from tarnflow.queries import layers
+from tarnflow.queries import layers, raw_layer
 from tarnflow.queries.inputs import AS_OF_TIME, cleaned_traffic, tables, tables_by_name
 from tarnflow.schemas import API_FIELDS, STATISTICS_FIELDS
 from tarnflow.sources.writers import append_parquet
@@ -97,6 +97,12 @@ def test_unreadable_documents_are_set_aside(lake, table):
     assert rows(report(lake, "unreadable")) == [("blog_api/1/bad.json", "[1]")]
 
 
+def test_scanning_a_missing_raw_layer_gives_an_empty_table(spark, odd_dir, tmp_path):
+    nothing = raw_layer.json_scan_statistics(spark, str(tmp_path))
+    assert nothing.isEmpty()
+    assert nothing.dtypes == raw_layer.json_scan_statistics(spark, odd_dir).dtypes
+
+
 def test_silver_table_outlives_empty_changed_and_unparsable_input(lake, table):
     silver.publish(lake, "posts", table("posts", POST))
     assert not silver.publish(lake, "posts", table("posts")).replaced
