@@ -106,8 +106,12 @@ def _best(candidates: DataFrame, limit: int) -> DataFrame:
     pairs = candidates.groupBy("owner", "size", "other", "other_size").agg(
         F.max("shared").cast("bigint").alias("shared")
     )
+    return _ranked(pairs, ["owner"], limit)
+
+
+def _ranked(pairs: DataFrame, keys: list[str], limit: int) -> DataFrame:
     scored = pairs.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
-    return top_per_key(scored, ["owner"], [F.desc("similarity"), "other"], limit)
+    return top_per_key(scored, keys, [F.desc("similarity"), "other"], limit)
 
 
 def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataFrame:
@@ -141,12 +145,15 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
     comparers = entries.where("compares").selectExpr("item", "struct(*) AS a")
     met = join_skewed(entries.selectExpr("item", "struct(*) AS b"), comparers, ["item"])
     both_ways = met.selectExpr(
+        "item",
         "1 + size(array_intersect(a.later, b.later)) AS shared",
         """stack(2, a.owner, a.size, b.members, b.size,
                     b.owner, b.size, IF(b.compares, NULL, a.members), a.size)
            AS (owner, size, others, other_size)""",
     )
-    return led.unionByName(both_ways.withColumn("other", F.explode("others")).drop("others"))
+    compared = both_ways.withColumn("other", F.explode("others")).drop("others")
+    shortlisted = _ranked(compared, ["owner", "item"], leaders_per_combination)
+    return led.unionByName(shortlisted.select(*led.columns))
 
 
 def _list_combinations(entries: DataFrame) -> DataFrame:
