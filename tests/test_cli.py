@@ -6,9 +6,11 @@ import pytest
 
 from tarnflow.cli import main
 from tarnflow.plans.gold_upkeep import statistics_table
+from tarnflow.plans.vehicles import VehicleStore
 from tarnflow.queries.layers import MEDALLION_END_TO_END_SQL, STATISTICS_UPSERT_SQL
+from tarnflow.queries.vehicles import API_RECORD_INGEST_SQL
 from tarnflow.schemas import API_FIELDS, STATISTICS_FIELDS
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, write_tables
 
 
 def run(command):
@@ -56,6 +58,24 @@ def test_upsert_command(spark, odd_dir, tmp_path):
     assert_matches_sql(stored, STATISTICS_UPSERT_SQL, odd_dir)
 
 
+def test_vehicles_command(spark, odd_dir, tmp_path):
+    run(f"vehicles --responses {odd_dir}/vehicle_responses.parquet --folder {tmp_path}")
+    stored = VehicleStore(spark, str(tmp_path)).records.read()
+    assert_matches_sql(stored, API_RECORD_INGEST_SQL, odd_dir)
+
+
+def test_library_command(spark, lake, tmp_path):
+    key = "iTunes-2025-01-01.txt"
+    (tmp_path / "bucket").mkdir()
+    (tmp_path / "bucket" / key).write_text("Name\tPlays\nSong\t3\n")
+    detail = {"bucket": {"name": "b"}, "object": {"key": key}}
+    event = {"event_id": 1, "detail_type": "Object Created", "detail": detail}
+    data_dir = write_tables(tmp_path / "tables", object_events=[event])
+    inputs = f"--events {data_dir}/object_events.parquet --bucket b {tmp_path}/bucket"
+    run(f"library --lake {lake.root} {inputs}")
+    assert rows(lake.read("bronze", "library_tracks").select("name", "plays")) == [("Song", 3)]
+
+
 def test_stream_command_stores_passes_and_failures_apart(spark, tmp_path):
     (tmp_path / "events").mkdir()
     for number, key in enumerate(["iTunes-2025-01-01.txt", "cover.jpg"]):
