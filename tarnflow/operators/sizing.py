@@ -48,3 +48,9 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     size = estimated_bytes(df)
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
     return df.repartition(tasks) if size <= _ROW_GROUP_BYTES and tasks > 1 else df
+
+
+def spread_if_unsplit(df: DataFrame) -> DataFrame:
+    """Like :func:`spread_if_small`, but leave alone an input that has a file for each core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread_if_small(df) if file_count(df) < cores else df
