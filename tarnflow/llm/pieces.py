@@ -8,6 +8,7 @@ batch at once by comparing the classes of neighbouring characters.
 import re
 import sys
 from collections.abc import Iterable
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,13 +20,15 @@ from tarnflow.llm.arrays import Ragged, changes, ranges, run_offsets
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # The endings that stay with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+# Unicode has letters, numbers and spaces only in its first four planes.
+_SCRIPT_POINTS = 4 * 2**16
 
 
+@cache
 def character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version that tokenizer files are used with."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", "replace")
-    classes = np.full(len(points), OTHER, np.uint8)
+    everything = np.arange(_SCRIPT_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         runs = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(everything)
         for _, (start, stop) in runs:
