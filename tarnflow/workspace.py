@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tarnflow.session import scoped_settings
 from tarnflow.sources import filesystem
 
 
@@ -57,6 +58,15 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark frees the shuffle files of each action as soon as it ends.
+
+    A job whose steps are all stored then needs the disk of its largest step, not of all together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return scoped_settings(spark, {setting: "true"})
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute all of ``df`` now, and keep it for the length of a ``with`` block.
