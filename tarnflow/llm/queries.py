@@ -4,14 +4,30 @@ Each applies one operator, with the settings for production, to the whole of ``d
 ``pages`` or ``embeddings``. A constant ``<QUERY>_SQL`` states the same result for DuckDB.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.llm import bpe, language_id, mixing, presets, token_counts, url_filter
+from tarnflow.llm import (
+    bpe,
+    capture_index,
+    language_id,
+    mixing,
+    neighbours,
+    presets,
+    token_counts,
+    url_filter,
+    warc,
+)
+from tarnflow.llm.embedding_dedup import CollisionSearch, link_embeddings
+from tarnflow.llm.jaccard_join import link_documents
+from tarnflow.llm.line_dedup import remove_repeated_lines
+from tarnflow.llm.vector_index import build_index
 from tarnflow.llm.vocabulary import load_vocabulary
 from tarnflow.operators.sizing import spread_if_unsplit
-from tarnflow.queries.inputs import table
-from tarnflow.workspace import materialize
+from tarnflow.queries.inputs import AS_OF_TIME, table
+from tarnflow.workspace import materialize, scratch_folder
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -22,6 +38,11 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from the documents each line whose words are nearly those of an earlier line."""
+    return remove_repeated_lines(_documents(spark, data_dir), similarity=0.8)
+
+
 def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of each document, and attribute them to its sentences."""
     return token_counts.count_sections(_documents(spark, data_dir), load_vocabulary()).drop("text")
@@ -34,6 +55,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge(pages, model, presets.URL_RULES).drop("url")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that point nearly the same way, and keep one of each."""
+    return link_embeddings(table(spark, data_dir, "embeddings"), CollisionSearch(min_cosine=0.93))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a third of them held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -42,6 +68,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.predict(docs.drop("lang"), model).drop("text")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest among all embeddings for each whose id is a multiple of 50."""
+    embeddings = table(spark, data_dir, "embeddings")
+    asked = embeddings.where("vec_id % 50 = 0")
+    return neighbours.search(build_index(embeddings), asked, neighbours.SearchSettings(k=5))
+
+
+def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents that share nine tenths of their three-word shingles, and group them."""
+    return link_documents(_documents(spark, data_dir), words=3, similarity=0.9)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents and epochs of a mixture as large as the corpus, at the target weights."""
     sized = _documents(spark, data_dir, "lang", "source").select(
@@ -55,6 +93,18 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(materialize(sized), recipe, F.col("n_tokens"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, look each URL up, and describe the records that come back."""
+    pages, folder = table(spark, data_dir, "pages"), scratch_folder(spark)
+    captures = warc.write_archives(pages, f"{folder}/archives", AS_OF_TIME, min_revisit_bytes=1000)
+    capture_index.build_index(captures, f"{folder}/index")
+    records = warc.read_records(capture_index.find_urls(pages, f"{folder}/index"))
+    summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    links = "page_id", "record_type", "record_id", "refers_to_record"
+    resolved = warc.resolve_revisits(records.withColumns(summary).select(*links, *summary), [*summary])
+    return resolved.select("page_id", *summary, "record_type", "refers_to")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     return bpe.round_trip(_documents(spark, data_dir), load_vocabulary()).select(
@@ -63,3 +113,58 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def _components_sql(ids: str) -> str:
+    """Steps that label each ``id`` of a table, given ``links(id, other)`` in both directions."""
+    return f"""
+reach(id, other) AS (
+  SELECT id, id FROM {ids}
+  UNION SELECT reach.id, links.other FROM reach JOIN links ON reach.other = links.id),
+labels AS (
+  SELECT id, min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE links.id = reach.id) AS n_links
+  FROM reach GROUP BY id)"""
+
+
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE vectors AS (SELECT vec_id AS id, embedding::DOUBLE[] AS v, label FROM embeddings),
+usable AS MATERIALIZED (
+  SELECT * FROM vectors
+  WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x != 0]) > 0),
+links AS MATERIALIZED (
+  SELECT a.id, b.id AS other
+  FROM usable a JOIN usable b ON a.label = b.label AND len(a.v) = len(b.v) AND a.id != b.id
+  WHERE list_cosine_similarity(a.v, b.v) >= 0.93),
+{_components_sql("vectors")}
+SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM labels
+"""
+
+NGRAM_JACCARD_GROUPS_SQL = rf"""
+WITH RECURSIVE worded AS (
+  SELECT doc_id AS id, regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
+shingles AS MATERIALIZED (
+  SELECT DISTINCT id, unnest([words[n:n + 2] FOR n IN range(1, greatest(len(words) - 1, 2))]) AS run
+  FROM worded WHERE len(words) > 0),
+sizes AS (SELECT id, count(run) AS n FROM worded LEFT JOIN shingles USING (id) GROUP BY id),
+common AS (
+  SELECT a.id, b.id AS other, count(*) AS shared
+  FROM shingles a JOIN shingles b ON a.run = b.run AND a.id != b.id GROUP BY ALL),
+links AS MATERIALIZED (
+  SELECT common.id, other FROM common JOIN sizes a USING (id) JOIN sizes b ON b.id = other
+  WHERE 100 * shared >= 90 * (a.n + b.n - shared)),
+{_components_sql("sizes")}
+SELECT id AS doc_id, n AS n_shingles, component_id, n_links FROM labels JOIN sizes USING (id)
+"""
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+owned AS (
+  SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS owner
+  FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+  if(owner = page_id, 'response', 'revisit') AS record_type, nullif(owner, page_id) AS refers_to
+FROM owned
+"""
