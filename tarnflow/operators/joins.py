@@ -15,6 +15,8 @@ from tarnflow.schemas import quoted
 MAX_HOT_KEYS = 1000
 # Pieces land in partitions by their hash, so only small pieces leave the partitions even.
 PIECES_PER_PARTITION = 8
+# The words of a Bloom filter, 16 MB with their numbers. Up to 6 million keys, 2% of others pass.
+FILTER_WORDS = 2**20
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
@@ -111,3 +113,26 @@ def rows_with_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
 def rows_without_keys(df: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that equal no row of ``unwanted`` on its columns. Null equals null."""
     return _filter_by_keys(df, unwanted, "left_anti")
+
+
+def rows_with_skewed_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like :func:`rows_with_keys`, where one key may have a large share of the rows."""
+    if fits_broadcast(wanted):
+        return rows_with_keys(df, wanted)
+    # Structs are equal if their fields are, null ones included.
+    key = F.struct(*wanted.columns).alias("_key")
+    return join_skewed(df.select("*", key), wanted.select(key), ["_key"], "left_semi").drop("_key")
+
+
+def likely_to_match(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without shuffling them, nearly all rows whose integer ``key`` is not in ``wanted``.
+
+    No row that matches is lost. The test is a Bloom filter of bounded size, in which a key has four
+    bits of one word. It spares an exact join from moving wide rows only to discard them.
+    """
+    hashed = f"xxhash64(bigint({quoted(key)}))"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    mask = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (32, 40, 48, 56)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return df.join(F.broadcast(words), passes, "left_semi")
