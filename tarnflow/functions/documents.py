@@ -1,8 +1,9 @@
-"""Strict reading of JSON documents held in a text column.
+"""Strict and lossless reading of JSON documents held in a text column.
 
 Spark's JSON functions accept single quotes, keep what they could read of a broken document, and
-ignore whatever follows the first value. A document here is exactly one well-formed JSON value.
-Field values come back as variants, for :mod:`tarnflow.functions.values` to type.
+ignore whatever follows the first value. A document here is exactly one well-formed JSON value, of
+any size and depth. Field values come back as marked text, for :mod:`tarnflow.functions.values` to
+type: numbers as they were written, and nested values with all their keys, repeated or not.
 """
 
 from collections.abc import Iterable
@@ -10,56 +11,84 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarnflow.functions import json_text
+from tarnflow.functions.json_text import LONG_NAME, SPACE, let
 from tarnflow.functions.text import matches_whole
 from tarnflow.schemas import ddl
 
-_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
-    "maxStringLen": _NO_LIMIT,
-    "maxNumLen": _NO_LIMIT,
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
-_SPACE = r"[ \t\r\n]*"
 _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"
-_EMPTY_VALUE = rf'\[{_SPACE}\]|\{{{_SPACE}\}}|null|false|""|{_ZERO}'
+_EMPTY_VALUE = rf'\[{SPACE}\]|\{{{SPACE}\}}|null|false|""|{_ZERO}'
 
 
-def _variant_struct(fields: Iterable[str]) -> str:
-    return f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
+def _text_struct(fields: Iterable[str]) -> str:
+    return f"struct<{ddl(dict.fromkeys(fields, 'string'))}>"
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """The value of ``data_type`` that ``text`` holds with nothing after it, else null.
+def _joined(*pieces: Column | str) -> Column:
+    return F.concat(*map(F.lit, pieces))
 
-    The text is read as the first element of an array that goes on with more nulls than the text
-    itself contains. Exactly those nulls come back only if the text was one complete value.
+
+def _padding(text: Column) -> Column:
+    return F.regexp_count(text, F.lit("null")) + 1
+
+
+def _envelope(text: Column) -> Column:
+    """The marked text as the first of some ``items``, which go on with more nulls than it contains.
+
+    Exactly those nulls come back only if the text was one complete value. Its nested values follow
+    in a field that the parser skips, and in doing so checks.
     """
-    padding = F.regexp_count(text, F.lit("null")) + 1
-    wrapped = F.concat(F.lit('{"items":['), text, F.repeat(F.lit(",null"), padding), F.lit("]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, _malformed string", _STRICT)
 
-    def is_whole(result: Column) -> Column:
+    def mark(part: Column, index: Column) -> Column:
+        nested = json_text.mark_nested_value(part)
+        return F.when(index % 2 == 0, json_text.mark_scalars(part)).otherwise(nested)
+
+    def wrap(parts: Column) -> Column:
+        item = F.array_join(F.transform(parts, mark), "")
+        nulls = F.repeat(F.lit(",null"), _padding(text))
+        nested = F.array_join(F.filter(parts, lambda _, index: index % 2 == 1), ",")
+        return _joined('{"items":[', item, nulls, '],"nested":[', nested, "]}")
+
+    return let(let(json_text.split_at_nested_values(text), wrap), json_text.move_long_names)
+
+
+def _content(text: Column, envelope: Column, data_type: str) -> Column:
+    """The value of ``data_type`` that ``text`` holds with nothing after it, else null."""
+
+    def if_whole(result: Column) -> Column:
         items = result["items"]
-        return (
+        is_whole = (
             result["_malformed"].isNull()
-            & (F.array_size(items) == padding + 1)
+            & (F.array_size(items) == _padding(text) + 1)
             & F.forall(F.slice(items, 2, F.array_size(items)), F.isnull)
         )
+        return F.when(is_whole, F.get(items, 0))
 
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)["items"], 0)
+    schema = f"items array<{data_type}>, _malformed string"
+    return let(F.from_json(envelope, schema, _STRICT), if_whole)
 
 
 def is_empty_document(text: Column) -> Column:
     """Whether the text is ``[]``, ``{}``, ``null``, ``0``, ``false`` or ``""``. Never null."""
-    return F.coalesce(matches_whole(text, f"{_SPACE}(?:{_EMPTY_VALUE}){_SPACE}"), F.lit(False))
+    return F.coalesce(matches_whole(text, f"{SPACE}(?:{_EMPTY_VALUE}){SPACE}"), F.lit(False))
 
 
 def is_document(text: Column) -> Column:
     """Whether the text is one JSON value. Never null."""
-    return is_empty_document(text) | _parse_whole(text, "string").isNotNull()
+    # Only a single value fits both after a name and into an array. The parser skips it in both
+    # places, and reaches the hash, which no text can forge for itself, only if all is well-formed.
+    seal = F.xxhash64(text)
+    probe = _joined('{"a":', text, ',"b":[', text, '],"seal":', seal.cast("string"), "}")
+    schema = "seal long, _malformed string"
+    parsed = F.from_json(let(probe, json_text.move_long_names), schema, _STRICT)
+    return let(parsed, lambda found: found["seal"].eqNullSafe(seal) & found["_malformed"].isNull())
 
 
 def parse_object(text: Column, fields: Iterable[str], **members: Iterable[str]) -> Column:
@@ -67,27 +96,37 @@ def parse_object(text: Column, fields: Iterable[str], **members: Iterable[str])
 
     ``members`` names nested objects and their fields. They are null unless all are objects.
     """
-    flat = dict.fromkeys(fields, "variant")
-    nested = {name: _variant_struct(inner) for name, inner in members.items()}
-    whole = _parse_whole(text, f"struct<{ddl(flat | nested)}>")
-    if not nested:
-        return whole
-    # Only the few documents that do not have the expected shape are parsed a second time.
-    shallow = _parse_whole(text, _variant_struct(flat))
-    for name, kind in nested.items():
-        shallow = shallow.withField(name, F.lit(None).cast(kind))
-    return F.coalesce(whole, shallow)
+    flat = dict.fromkeys(fields, "string")
+    nested = {name: _text_struct(inner) for name, inner in members.items()}
+
+    def parse(envelope: Column) -> Column:
+        whole = _content(text, envelope, f"struct<{ddl(flat | nested)}>")
+        if not nested:
+            return whole
+        # Only the few documents that do not have the expected shape are parsed a second time.
+        absent = [F.lit(None).cast(kind).alias(name) for name, kind in nested.items()]
+
+        def completed(found: Column) -> Column:
+            return F.when(found.isNotNull(), F.struct(*(found[n].alias(n) for n in flat), *absent))
+
+        return F.coalesce(whole, let(_content(text, envelope, _text_struct(flat)), completed))
+
+    return let(_envelope(text), parse)
 
 
 def parse_records(text: Column, fields: Iterable[str] | None = None) -> Column:
     """The records of a JSON array that holds only objects; null if the text is anything else.
 
     A record is a struct of ``fields``, or a map of all its fields if none are named. Names are
-    case-sensitive either way.
+    case-sensitive either way, and a field that was written twice has its last value.
     """
-    record_type = "map<string, variant>" if fields is None else _variant_struct(fields)
-    parsed = F.array(_parse_whole(text, f"array<{record_type}>"))
-    return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)
+    record_type = "map<string, string>" if fields is None else _text_struct(fields)
+
+    def if_only_objects(records: Column) -> Column:
+        tidied = F.transform(records, _with_unique_names) if fields is None else records
+        return F.when(F.forall(records, F.isnotnull), tidied)
+
+    return let(_content(text, _envelope(text), f"array<{record_type}>"), if_only_objects)
 
 
 def field_names(records: Column) -> Column:
@@ -95,13 +134,20 @@ def field_names(records: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
 
 
-def last_of_each_field(record: Column) -> Column:
-    """A map record in which a field that was written twice has only its last value."""
-    names = F.map_keys(record)
+def _with_unique_names(record: Column) -> Column:
+    """A map record with its long names back in place, and only the last field of each name."""
+    names, values = F.map_keys(record), F.map_values(record)
+
+    def true_name(name: Column, index: Column) -> Column:
+        before = F.get(values, index - 1)
+        restored = F.when(before.startswith(LONG_NAME), F.substr(before, F.lit(2))).otherwise(name)
+        return F.when(F.get(values, index).startswith(LONG_NAME), None).otherwise(restored)
+
+    def last_of_each(named: Column) -> Column:
+        def is_last(_: Column, index: Column) -> Column:
+            return F.array_position(F.slice(named, index + 2, F.size(named)), named[index]) == 0
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+        return F.map_from_entries(F.filter(F.arrays_zip(named, values), is_last))
 
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    thinned = F.map_from_entries(F.filter(F.map_entries(record), is_last))
-    return F.when(has_repeats, thinned).otherwise(record)
+    return F.when(has_repeats, let(F.transform(names, true_name), last_of_each)).otherwise(record)

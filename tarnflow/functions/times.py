@@ -13,7 +13,6 @@ from tarnflow.functions.text import matches_whole
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_SHAPE = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -28,11 +27,6 @@ def time_literal(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def utc_clock_time(instant: Column) -> Column:
-    """The zone-free time that clocks in UTC show at an instant (a ``timestamp``)."""
-    return time_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-
-
 def parse_timestamp(text: Column, shape: str = TIMESTAMP_SHAPE, strict: bool = False) -> Column:
     """Read text that has exactly the given shape and names a real time.
 

@@ -1,4 +1,4 @@
-"""Typing of JSON field values, which arrive as variants.
+"""Typing of JSON field values, which arrive as text behind a mark that says if it was quoted.
 
 A plain cast would read ``true`` as 1, 1.5 as 1 and 7 as ``"7"``. Each reader here takes only the
 shapes that it names, and gives null for any other.
@@ -7,67 +7,62 @@ shapes that it names, and gives null for any other.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarnflow.functions.json_text import BARE, QUOTED
 from tarnflow.functions.text import matches_whole
 from tarnflow.functions.times import DATE_SHAPE, parse_timestamp
 
-_NUMBER_SHAPE = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_EITHER = f"(?:{QUOTED}|{BARE})"
+_INTEGER_SHAPE = "-?[0-9]+"
+_NUMBER_SHAPE = rf"{_INTEGER_SHAPE}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def _is_kind(value: Column, *kinds: str) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*kinds)
+def as_text(value: Column) -> Column:
+    """Any value but null as text: a string decoded, and everything else as it was written."""
+    return F.substr(value, F.instr(value, BARE) + 1)
 
 
-def _quoted_as(value: Column, shape: str, data_type: str) -> Column:
-    return F.when(matches_whole(as_string(value), shape), value.cast("string").try_cast(data_type))
+def _if_shaped(value: Column, shape: str, data_type: str) -> Column:
+    return F.when(matches_whole(value, shape), as_text(value).try_cast(data_type))
 
 
 def as_string(value: Column) -> Column:
     """A JSON string, unchanged."""
-    return F.when(_is_kind(value, "STRING"), value.cast("string"))
-
-
-def as_text(value: Column) -> Column:
-    """Any value but null as text: a string decoded, and everything else as JSON."""
-    text = value.cast("string")
-    # A variant prints the fraction 7.0 as "7", which would then pass for an integer.
-    whole_decimal = _is_kind(value, "DECIMAL") & ~text.contains(".")
-    lost_fraction = whole_decimal & text.try_cast("bigint").isNotNull()
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(value.startswith(QUOTED), as_text(value))
 
 
 def as_bare_integer(value: Column) -> Column:
     """An unquoted JSON integer within 64 bits."""
-    return F.when(_is_kind(value, "BIGINT"), value.try_cast("bigint"))
+    return _if_shaped(value, BARE + _INTEGER_SHAPE, "bigint")
 
 
 def as_bare_number(value: Column) -> Column:
     """An unquoted JSON number, as a double."""
-    return F.when(_is_kind(value, "BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    return _if_shaped(value, BARE + _NUMBER_SHAPE, "double")
 
 
 def as_integer(value: Column) -> Column:
     """A JSON integer, or quoted ASCII digits with an optional ``-``, within 64 bits."""
-    return F.coalesce(_quoted_as(value, "-?[0-9]+", "bigint"), as_bare_integer(value))
+    return _if_shaped(value, _EITHER + _INTEGER_SHAPE, "bigint")
 
 
 def as_integer_or_digits(value: Column) -> Column:
     """Like :func:`as_integer`, but quoted text may not carry a sign."""
-    return F.coalesce(as_bare_integer(value), _quoted_as(value, "[0-9]+", "bigint"))
+    return _if_shaped(value, f"{BARE}{_INTEGER_SHAPE}|{QUOTED}[0-9]+", "bigint")
 
 
 def as_double(value: Column) -> Column:
     """A JSON number, or quoted digits with an optional ``-``, fraction and exponent."""
-    return F.coalesce(_quoted_as(value, _NUMBER_SHAPE, "double"), as_bare_number(value))
+    return _if_shaped(value, _EITHER + _NUMBER_SHAPE, "double")
 
 
 def as_boolean(value: Column) -> Column:
     """An unquoted ``true`` or ``false``."""
-    return F.when(_is_kind(value, "BOOLEAN"), value.try_cast("boolean"))
+    return F.when(value == f"{BARE}true", True).when(value == f"{BARE}false", False)
 
 
 def as_midnight(value: Column) -> Column:
     """A real ``YYYY-MM-DD``, as the start of that day."""
-    return parse_timestamp(value.cast("string"), DATE_SHAPE)
+    return parse_timestamp(as_text(value), DATE_SHAPE)
 
 
 _READERS = {

@@ -27,15 +27,6 @@ def _typed(record: Column, fields: Mapping[str, str]) -> dict[str, Column]:
     return {name: values.as_declared(record[name], kind) for name, kind in fields.items()}
 
 
-def typed_records(records: Column, fields: Mapping[str, str]) -> Column:
-    """An array of parsed records with each field read as its declared type, or null."""
-
-    def typed(record: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in _typed(record, fields).items()))
-
-    return F.transform(records, typed)
-
-
 def explode_declared(documents: DataFrame, records: str, fields: Mapping[str, str]) -> DataFrame:
     """Replace an array of parsed ``records`` by one typed row per record.
 
@@ -47,7 +38,7 @@ def explode_declared(documents: DataFrame, records: str, fields: Mapping[str, st
     rows = documents.select(*kept, F.posexplode(records).alias("position", "_record"))
     typed = rows.withColumns({"position": F.col("position") + 1, **_typed(record, fields)})
     misfits = (
-        F.when(F.isnull(name) & record[name].cast("string").isNotNull(), name)
+        F.when(F.isnull(name) & record[name].isNotNull(), name)
         for name in sorted(fields)
     )
     return typed.withColumn("bad_fields", F.array_compact(F.array(*misfits))).drop("_record")
@@ -55,26 +46,31 @@ def explode_declared(documents: DataFrame, records: str, fields: Mapping[str, st
 
 def as_inferred(value: Column, data_type: str) -> Column:
     """Read a value as the type that :func:`infer_types` chose, which fits all of them."""
-    return values.as_text(value) if data_type == "string" else value.cast("string").cast(data_type)
+    return values.as_text(value).cast(data_type)
 
 
-def infer_types(records: DataFrame, record: str, by: Sequence[str]) -> DataFrame:
+def infer_types(
+    records: DataFrame, record: str, by: Sequence[str], unless: Column | None = None
+) -> DataFrame:
     """The narrowest type that fits every value, per group and field of a column of map records.
 
     The result has ``by``, ``column_name``, ``data_type``, the number of non-null values as
-    ``value_count``, and the field's earliest place in a record as ``ordinal``.
+    ``value_count``, and the field's earliest place in a record as ``ordinal``. Fields that meet
+    ``unless``, a condition on ``by`` and ``column_name``, are left out.
     """
     entries = F.posexplode_outer(record).alias("ordinal", "column_name", "value")
     fields = records.select(*by, entries).dropna(subset=["column_name"])
+    if unless is not None:
+        fields = fields.where(~unless)
     value = F.col("value")
     readings = {
-        "timestamp_ntz": parse_timestamp(value.cast("string"), DATE_OR_TIMESTAMP_SHAPE),
+        "timestamp_ntz": parse_timestamp(values.as_text(value), DATE_OR_TIMESTAMP_SHAPE),
         "bigint": values.as_integer(value),
         "double": values.as_double(value),
         "boolean": values.as_boolean(value),
     }
     counts = fields.groupBy(*by, "column_name").agg(
-        F.count(value.cast("string")).alias("value_count"),
+        F.count(value).alias("value_count"),
         F.min("ordinal").alias("ordinal"),
         *(F.count(reading).alias(kind) for kind, reading in readings.items()),
     )

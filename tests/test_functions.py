@@ -15,6 +15,9 @@ from tarnflow.plans.uploads import LIBRARY_EXPORT_POLICY
 from tarnflow.session import local_table
 from tests.odd_tables import CLOCK_GAP, ODD_DOCUMENTS
 
+DEEP = "[" * 20_000 + "]" * 20_000
+LONG_NAME = "n" * 60_000
+
 
 def check(spark, function, cases, data_type="string"):
     """Assert that ``function`` maps each key of ``cases`` to its value."""
@@ -22,6 +25,11 @@ def check(spark, function, cases, data_type="string"):
     assert dict(inputs.select("value", function(F.col("value"))).collect()) == cases
 
 
+def field_value(value):
+    """What the parser makes of a field whose value is this JSON text."""
+    return documents.parse_records(F.format_string('[{"v": %s}]', value))[0]["v"]
+
+
 def test_dataset_name_from_url(spark):
     cases = {
         "https://example.org/api/statistics_pages_x1/": "statistics_pages",
@@ -128,7 +136,7 @@ def test_periods_round_down_before_1970_too(spark):
 def test_value_readers_accept_only_their_own_shapes(spark, reader, accepted):
     samples = ["7", "-7", '"7"', '"-07"', '" 7"', "7.0", "7e0", "true", '"true"', "null", "[7]"]
     cases = dict.fromkeys([*samples, str(2**63)]) | accepted
-    check(spark, lambda value: reader(F.parse_json(value)), cases)
+    check(spark, lambda value: reader(field_value(value)), cases)
 
 
 def test_typed_items_leave_out_nulls(spark):
@@ -138,19 +146,37 @@ def test_typed_items_leave_out_nulls(spark):
     check(spark, item, {3: '{"n":{"N":"3"},"big":{"BOOL":false}}', None: "{}"}, "bigint")
 
 
-def test_a_mistyped_member_does_not_spoil_its_document(spark):
+def test_a_mistyped_member_or_field_spoils_nothing_else(spark):
+    def fields(value):
+        parsed = documents.parse_object(value, ["a"], m=["b", "c"])
+        return F.array(*map(values.as_integer, (parsed["a"], parsed["m"]["b"], parsed["m"]["c"])))
+
     cases = {
-        '{"a": 1, "m": {"b": 2, "b": 3}}': '{"a":1,"m":{"b":3}}',
-        '{"m": [2], "a": 1}': '{"a":1}',
-        '{"m": "{\\"b\\": 2}", "a": 1}': '{"a":1}',
-        '{"m": {"b": 2 x}, "a": 1}': None,
+        '{"a": 1, "m": {"b": 2, "b": 3}}': [1, 3, None],
+        '{"a": 1, "m": {"b": {"k": 1, "k": 2}, "c": 5}}': [1, None, 5],
+        f'{{"a": {DEEP}, "m": {{"b": {DEEP}, "{LONG_NAME}": 1, "c": 5}}}}': [None, None, 5],
+        '{"m": [2], "a": 1}': [1, None, None],
+        '{"m": "{\\"b\\": 2}", "a": 1}': [1, None, None],
+        '{"m": {"b": 2 x}, "a": 1}': [None, None, None],
     }
-    check(spark, lambda value: F.to_json(documents.parse_object(value, ["a"], m=["b"])), cases)
+    check(spark, fields, cases)
+
+
+def test_values_keep_their_text(spark):
+    written = ["1.50", "1e3", "1e999", "-0", "9" * 2000, "false", '{"k":1.0,"k":"\\"] "}', DEEP]
+    cases = {text: text for text in written} | {'"/a\\u00e9\\"": ': None, '"\\"/"': '"/'}
+    check(spark, lambda value: values.as_text(field_value(value)), cases | {"[ 1,\n 2 ]": "[1,2]"})
+
+
+def test_names_of_any_length_are_kept(spark):
+    document = f'[{{"": 0, "{LONG_NAME}": 1, "b": {{"{LONG_NAME}": "{LONG_NAME}"}}}}]'
+    cases = {document: ["", LONG_NAME, "b"]}
+    check(spark, lambda value: F.map_keys(documents.parse_records(value)[0]), cases)
 
 
 def test_the_last_of_a_repeated_field_counts(spark):
     def field(value):
-        return values.as_text(documents.last_of_each_field(documents.parse_records(value)[0])["a"])
+        return values.as_text(documents.parse_records(value)[0]["a"])
 
     check(spark, field, {'[{"a": 1, "b": 2, "a": 3}]': "3", '[{"a": 3.0}]': "3.0"})
 
@@ -167,6 +193,8 @@ def judge_with_python(document):
 FRAGMENTS = [
     "[", "]", "{", "}", ",", ":", '"a"', '"', "0", "1", "null", " ", '{"a":1}', "[{}]", "'"
 ]
+# Places in a document where the fragments are tried.
+FRAMES = ["%s", '[{"a":%s}]', '[{"a":[%s]}]', '[{"a":{%s}},{}]', '[{"a":[]%s']
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -176,4 +204,7 @@ def test_documents_are_judged_as_python_judges_them(spark, texts):
         size = F.array_size(documents.parse_records(value))
         return F.struct(documents.is_document(value), documents.is_empty_document(value), size)
 
-    check(spark, judge, {text: judge_with_python(text) for text in [*texts, *ODD_DOCUMENTS]})
+    framed = [frame % text for frame in FRAMES for text in texts]
+    cases = {text: judge_with_python(text) for text in [*framed, *ODD_DOCUMENTS]}
+    cases[f'[{{"a": {DEEP}, "{LONG_NAME}": 1}}]'] = True, False, 1
+    check(spark, judge, cases)
