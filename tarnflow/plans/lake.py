@@ -7,16 +7,19 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarnflow.session import run_concurrently
 from tarnflow.sources import catalog, filesystem
-from tarnflow.sources.publish import readable_folder
+from tarnflow.sources.publish import finish_swaps, is_published
 from tarnflow.sources.readers import read_parquet
-from tarnflow.sources.writers import store
+from tarnflow.sources.writers import replace_text, store
 
 SOURCE = "blog_api"
 
 _MAX_FOLDER_LENGTH = 200
+# Stands before the digest in the folder of a name that is too long to be spelled out.
+_SHORTENED = "~"
 
 
 def folder_name(dataset: str) -> str:
@@ -32,7 +35,7 @@ def folder_name(dataset: str) -> str:
         dataset,
     )
     if len(encoded) > _MAX_FOLDER_LENGTH:
-        return folder_name(f"{dataset[:10]}-{hashlib.sha256(dataset.encode()).hexdigest()}")
+        return folder_name(dataset[:10]) + _SHORTENED + hashlib.sha256(dataset.encode()).hexdigest()
     return encoded
 
 
@@ -50,8 +53,11 @@ class Lake:
     run: str = "latest"
 
     def path(self, layer: str, dataset: str) -> str:
-        """The folder of a dataset."""
-        return f"{self.root}/{layer}/{folder_name(dataset)}"
+        """A dataset's folder. A name that it cannot spell out is noted in ``<root>/_names``."""
+        folder = folder_name(dataset)
+        if _SHORTENED in folder and not filesystem.exists(self.spark, self._name_file(folder)):
+            replace_text(self.spark, self._name_file(folder), dataset)
+        return f"{self.root}/{layer}/{folder}"
 
     def report_path(self, name: str) -> str:
         """The folder of one of this run's reports."""
@@ -59,11 +65,12 @@ class Lake:
 
     def datasets(self, layer: str) -> list[str]:
         """The datasets that are stored in a layer."""
-        return list(map(unquote, filesystem.list_folders(self.spark, f"{self.root}/{layer}")))
+        finish_swaps(self.spark, f"{self.root}/{layer}")
+        return list(map(self._name_of, filesystem.list_folders(self.spark, f"{self.root}/{layer}")))
 
     def has_dataset(self, layer: str, dataset: str) -> bool:
         """Whether a dataset has been published."""
-        return readable_folder(self.spark, self.path(layer, dataset)) is not None
+        return is_published(self.spark, self.path(layer, dataset))
 
     def read(self, layer: str, dataset: str) -> DataFrame:
         """Read a Parquet dataset from its folder."""
@@ -92,10 +99,13 @@ class Lake:
         run_concurrently(self.spark, registrations)
         return list(paths)
 
-    def attach(self, layer: str, dataset: str, path: str) -> None:
-        """Register a table that is stored outside the lake, without copying it."""
+    def attach(
+        self, layer: str, dataset: str, path: str, if_empty: StructType | None = None
+    ) -> None:
+        """Register one table, which may be stored outside the lake, without copying it."""
         self._create_database()
-        catalog.register_table(self.spark, self.database, catalog.table_name(layer, dataset), path)
+        name = catalog.table_name(layer, dataset)
+        catalog.register_table(self.spark, self.database, name, path, if_empty)
 
     def has_table(self, name: str) -> bool:
         """Whether a table is registered."""
@@ -103,7 +113,18 @@ class Lake:
 
     def table(self, name: str) -> DataFrame:
         """Read a registered table by its name, such as ``silver_posts``."""
-        return self.spark.table(catalog.full_name(self.database, name))
+        full_name = catalog.full_name(self.database, name)
+        if finish_swaps(self.spark, f"{self.root}/{name.partition('_')[0]}"):
+            self.spark.catalog.refreshTable(full_name)
+        return self.spark.table(full_name)
+
+    def _name_file(self, folder: str) -> str:
+        return f"{self.root}/_names/{folder}"
+
+    def _name_of(self, folder: str) -> str:
+        if _SHORTENED in folder:
+            return filesystem.read_text(self.spark, self._name_file(folder))
+        return unquote(folder)
 
     def _create_database(self) -> None:
         catalog.create_database(self.spark, self.database, f"{self.root}/_database")

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tarnflow.schemas import quoted
 from tarnflow.sources import filesystem
@@ -32,8 +33,10 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{escaped}'")
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Point an external table at a folder, with the merged schema of the folder's files.
+def register_table(
+    spark: SparkSession, database: str, table: str, path: str, if_empty: StructType | None = None
+) -> None:
+    """Point an external table at a folder, with the merged schema of its files or ``if_empty``.
 
     An earlier external table of that name is redefined. A managed one is refused, because
     redefining it would delete its data.
@@ -44,6 +47,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     location = filesystem.qualified(spark, path)
-    spark.catalog.createTable(name, location, "parquet", mergeSchema="true")
+    schema = if_empty if if_empty and not filesystem.size_in_bytes(spark, path) else None
+    spark.catalog.createTable(name, location, "parquet", schema, mergeSchema="true")
     if any("=" in folder for folder in filesystem.list_folders(spark, path)):
         spark.catalog.recoverPartitions(name)

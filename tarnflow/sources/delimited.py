@@ -21,15 +21,19 @@ def decode_text(content: Column) -> Column:
     return F.coalesce(utf8, F.when(is_utf16, F.decode(content, "UTF-16")))
 
 
+def header_names(text: Column) -> Column:
+    """The tab-separated pieces of the first line."""
+    return F.split(F.regexp_extract(text, _FIRST_LINE, 0), "\t")
+
+
 def split_rows(files: DataFrame, text: str) -> DataFrame:
-    """Replace column ``text`` by one row per data line: its ``line`` number and ``fields`` map.
+    """Replace column ``text`` by one row per data line: its ``position`` and ``fields`` map.
 
-    The map goes from the names in the file's first line to the line's values. A value without a
-    name, or with one that is already taken, is filed under ``#<position>``.
+    Positions count the lines after the header from 1. The map goes from the header's names to the
+    line's values. A value without a name, or with one that is taken, is filed under ``#<number>``.
     """
     kept = [name for name in files.columns if name != text]
-    header = F.split(F.regexp_extract(text, _FIRST_LINE, 0), "\t")
-    headed = with_costly_column(files, "_names", header)
+    headed = with_costly_column(files, "_names", header_names(F.col(text)))
     named = with_costly_column(headed, "_names", F.transform("_names", _unique_name))
     numbered = F.posexplode(F.split(text, _LINE_BREAK)).alias("_index", "_line")
     lines = named.select(*kept, "_names", numbered).where("_index > 0 AND _line != ''")
@@ -39,7 +43,7 @@ def split_rows(files: DataFrame, text: str) -> DataFrame:
     keys = F.when(width > F.size(names), padded).otherwise(F.slice(names, 1, width))
     return lines.withColumn("_values", F.split("_line", "\t")).select(
         *kept,
-        (F.col("_index") + 1).alias("line"),
+        F.col("_index").alias("position"),
         F.map_from_arrays(keys, "_values").alias("fields"),
     )
 

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,15 +31,36 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def _entries(spark: SparkSession, path: str) -> Iterable[Any]:
+    system, location = _resolve(spark, path)
+    return system.listStatus(location) if system.exists(location) else []
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of all files and folders in ``path``."""
+    return sorted(item.getPath().getName() for item in _entries(spark, path))
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path``, without hidden ones (``_x`` and ``.x``)."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return []
-    names = (item.getPath().getName() for item in system.listStatus(location) if item.isDirectory())
+    names = (item.getPath().getName() for item in _entries(spark, path) if item.isDirectory())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. An existing path is refused."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files below ``path``."""
     system, location = _resolve(spark, path)

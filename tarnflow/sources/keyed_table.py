@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,30 +10,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnflow.operators.columns import require_columns
-from tarnflow.operators.joins import rows_with_keys
+from tarnflow.operators.joins import rows_with_keys, rows_with_skewed_keys
 from tarnflow.operators.keyed import latest_per_key, upsert
 from tarnflow.session import local_table
 from tarnflow.sources import filesystem
+from tarnflow.sources.publish import is_published
 from tarnflow.sources.readers import read_files
-from tarnflow.sources.writers import replace_table
+from tarnflow.sources.writers import replace_table, replace_text
 
 
 class _Write(NamedTuple):
-    """The folder of write ``number``. It includes the earlier writes ``since`` that one."""
+    """The folder ``<number>-<since>-<label>``. It includes the writes ``since`` that number."""
 
     number: int
     since: int
     label: str
-    path: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Write":
+        number, since, label = name.split("-", 2)
+        return cls(int(number), int(since), label)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.since}-{self.label}"
+
+
+def _after(live: list[_Write], write: _Write) -> list[_Write]:
+    """The folders that readers need once ``write`` is added."""
+    return [*(earlier for earlier in live if earlier.number < write.since), write]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Per ``keys``, the row with the greatest ``order`` is current, whenever it was written.
 
-    Every write is a new folder, which appears only when it is complete. So a write that stops
-    midway shows nothing, and writing the same rows again changes nothing. There is one writer at a
-    time.
+    Every write is a new folder, which counts once the small file ``live`` names it. So a write that
+    stops midway shows nothing, writing the same rows again changes nothing, and no step depends on
+    how many writes there have been. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -63,11 +78,13 @@ class KeyedTable:
         if live and prune_by:
             lowest, highest = wanted.agg(F.min(prune_by), F.max(prune_by)).first()
             rows = rows.where(F.col(prune_by).between(F.lit(lowest), F.lit(highest)))
-        return latest_per_key(rows_with_keys(rows, wanted), self.keys, self.order)
+        # A part of the key may be shared by a large part of the table.
+        matching = rows_with_keys if {*self.keys} <= {*wanted.columns} else rows_with_skewed_keys
+        return latest_per_key(matching(rows, wanted), self.keys, self.order)
 
     def replace(self, rows: DataFrame) -> None:
         """Start again from ``rows``, which must be unique by key."""
-        self._write(rows, "full", since=0)
+        self._write(rows, "full", self._live_writes(), since=0)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply ``changes`` and write the whole result, which makes later reads plain scans."""
@@ -86,40 +103,40 @@ class KeyedTable:
             rows = rows.unionByName(self._scan(absorbed))
         if absorbed or not unique:
             rows = latest_per_key(rows, self.keys, self.order)
-        self._write(rows, label, absorbed[0].since if absorbed else None)
+        self._write(rows, label, live, absorbed[0].since if absorbed else None)
 
     def last_label(self) -> str | None:
         """The label of the last write, by which a stream recognises a batch it has stored."""
-        writes = self._writes()
-        return writes[-1].label if writes else None
+        live = self._live_writes()
+        return live[-1].label if live else None
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention policy."""
         live = self._live_writes()
-        return [write.path for write in self._writes() if write < live[-1] and write not in live]
+        earlier = (write for write in self._all_writes() if write < live[-1])
+        return [self._folder(write) for write in earlier if write not in live]
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for name in filesystem.list_folders(self.spark, self.path):
-            number, since, label = name.split("-", 2)
-            writes.append(_Write(int(number), int(since), label, f"{self.path}/{name}"))
-        return writes
+    def _all_writes(self) -> list[_Write]:
+        return list(map(_Write.parse, filesystem.list_folders(self.spark, self.path)))
 
     def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
-            live = [*(earlier for earlier in live if earlier.number < write.since), write]
-        return live
+        manifest = f"{self.path}/live"
+        if not is_published(self.spark, manifest):
+            return reduce(_after, self._all_writes(), [])
+        return list(map(_Write.parse, filesystem.read_text(self.spark, manifest).split("\n")))
 
     def _recent_small(self, live: list[_Write]) -> list[_Write]:
-        sizes = [filesystem.size_in_bytes(self.spark, write.path) for write in live]
+        sizes = [filesystem.size_in_bytes(self.spark, self._folder(write)) for write in live]
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         return live[next(outgrown, -1) :]
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             return local_table(self.spark, [], self.schema)
-        paths = [write.path for write in writes]
+        paths = list(map(self._folder, writes))
         return read_files(self.spark, paths, self.file_format, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +144,9 @@ class KeyedTable:
         require_columns(rows, schema.names)
         return rows.to(schema)
 
-    def _write(self, rows: DataFrame, label: str, since: int | None) -> None:
-        number = max((write.number + 1 for write in self._writes()), default=0)
-        name = f"{number:010d}-{number if since is None else since}-{label}"
-        replace_table(self._conform(rows), f"{self.path}/{name}", self.file_format)
+    def _write(self, rows: DataFrame, label: str, live: list[_Write], since: int | None) -> None:
+        number = live[-1].number + 1 if live else 0
+        write = _Write(number, number if since is None else since, label)
+        replace_table(self._conform(rows), self._folder(write), self.file_format)
+        names = "\n".join(one.name for one in _after(live, write))
+        replace_text(self.spark, f"{self.path}/live", names)

@@ -38,7 +38,7 @@ def read_objects(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     """
     system, base = arrow_location(filesystem.qualified(spark, root))
     base = base.rstrip("/")
-    subfolders = [item.path for item in system.get_file_info(FileSelector(base)) if not item.is_file]
+    subfolders = [one.path for one in system.get_file_info(FileSelector(base)) if not one.is_file]
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch[0].to_pylist()):

@@ -4,10 +4,11 @@ Spark's overwrite mode clears a folder before it writes, so a job that fails, or
 folder, loses the table. Here the new files are written aside and then swapped in::
 
     silver/posts/                         the table, a plain folder
-    silver/_versions/posts@<time>.new/    a write in progress, or one that never finished
+    silver/_staging/posts@<time>/         a write in progress, or one that never finished
     silver/_versions/posts@<time>.old/    what that write replaced, kept for rolling back
 
-A table has one writer at a time.
+A swap takes two renames. If its writer stops between them, whoever next lists, reads or writes the
+table makes the second. A table has one writer at a time.
 """
 
 import posixpath
@@ -18,55 +19,97 @@ from pyspark.sql import SparkSession
 
 from tarnflow.sources import filesystem
 
-_NEW, _OLD, _OLD_PARTITIONS = ".new", ".old", ".old-partitions"
-
-
-def _versions(path: str) -> tuple[str, str]:
-    """The folder that holds a table's versions, and how their names start."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, "_versions"), f"{name}@"
+_OLD, _OLD_PARTITIONS = ".old", ".old-partitions"
 
 
 def staging_folder(path: str) -> str:
     """An unused folder in which to write the next version of ``path``."""
-    folder, prefix = _versions(path)
+    parent, name = posixpath.split(path.rstrip("/"))
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{folder}/{prefix}{stamp}-{uuid.uuid4().hex[:8]}{_NEW}"
+    return posixpath.join(parent, "_staging", f"{name}@{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def _table_and_version(staged: str) -> tuple[str, str]:
+    """The table that a staging folder is for, and where its write keeps what it replaces."""
+    staging, name = posixpath.split(staged)
+    parent = posixpath.dirname(staging)
+    table = name.rpartition("@")[0]
+    return posixpath.join(parent, table), posixpath.join(parent, "_versions", name)
+
 
+def publish(spark: SparkSession, staged: str) -> None:
+    """Make a finished staging folder, or file, the current version."""
+    path, version = _table_and_version(staged)
+    repair(spark, path, as_writer=True)
+    _swap(spark, staged, path, version + _OLD)
 
-def publish(spark: SparkSession, staged: str, path: str) -> None:
-    """Make a finished staging folder the table at ``path``."""
-    _swap(spark, staged, path, staged.removesuffix(_NEW) + _OLD)
 
+def publish_partitions(spark: SparkSession, staged: str) -> None:
+    """Swap in, one by one, the partition folders of a finished staging folder."""
+    path, version = _table_and_version(staged)
+    filesystem.create_marker(spark, f"{version}{_OLD_PARTITIONS}/_started")
+    repair(spark, path, as_writer=True)
 
-def publish_partitions(spark: SparkSession, staged: str, path: str, depth: int) -> None:
-    """Swap in, one by one, the partition folders that lie ``depth`` levels below ``staged``."""
-    partitions = [""]
-    for _ in range(depth):
-        partitions = [
-            f"{parent}/{name}"
-            for parent in partitions
-            for name in filesystem.list_folders(spark, staged + parent)
-        ]
-    kept = staged.removesuffix(_NEW) + _OLD_PARTITIONS
-    for partition in partitions:
-        _swap(spark, staged + partition, path.rstrip("/") + partition, kept + partition)
+
+def finish_swaps(
+    spark: SparkSession, parent: str, table: str | None = None, as_writer: bool = False
+) -> bool:
+    """Go on with the swaps begun for one or all tables in ``parent``, and say if there were any.
+
+    A reader only fills gaps, which is safe beside a writer that is still at work. So until the
+    next write, each partition of a stopped swap is whole but may be either the old or the new one.
+    """
+    found = False
+    staging = posixpath.join(parent, "_staging")
+    for name in filesystem.list_names(spark, staging):
+        if table not in (None, name.rpartition("@")[0]):
+            continue
+        staged = f"{staging}/{name}"
+        path, version = _table_and_version(staged)
+        if filesystem.exists(spark, version + _OLD):
+            found = True
+            _fill(spark, staged, path)
+        elif filesystem.exists(spark, kept := version + _OLD_PARTITIONS):
+            found = True
+            for partition in _partitions(spark, staged):
+                if as_writer:
+                    _swap(spark, staged + partition, path + partition, kept + partition)
+                elif filesystem.exists(spark, kept + partition):
+                    _fill(spark, staged + partition, path + partition)
+            if as_writer:
+                filesystem.rename(spark, staged, f"{kept}/_finished")
+    return found
+
+
+def _partitions(spark: SparkSession, folder: str, below: str = "") -> list[str]:
+    """The paths, within ``folder``, of the folders that hold data files."""
+    children = filesystem.list_folders(spark, folder + below)
+    if children:
+        return [path for name in children for path in _partitions(spark, folder, f"{below}/{name}")]
+    return [below] if below and filesystem.size_in_bytes(spark, folder + below) else []
 
 
 def _swap(spark: SparkSession, new: str, current: str, old: str) -> None:
-    if filesystem.exists(spark, current):
+    if filesystem.exists(spark, current) and not filesystem.exists(spark, old):
         filesystem.rename(spark, current, old)
-    filesystem.rename(spark, new, current)
+    _fill(spark, new, current)
 
 
-def readable_folder(spark: SparkSession, path: str) -> str | None:
-    """Where the table can be read, or None if there is none.
+def _fill(spark: SparkSession, new: str, current: str) -> None:
+    """The second rename of a swap, unless someone else has just made it."""
+    try:
+        filesystem.rename(spark, new, current)
+    except OSError:
+        if filesystem.exists(spark, new) or not filesystem.exists(spark, current):
+            raise
 
-    That is ``path``, unless a writer stopped between its two renames: then it is the old version.
-    """
-    if filesystem.exists(spark, path):
-        return path
-    folder, prefix = _versions(path)
-    names = [name for name in filesystem.list_folders(spark, folder) if name.startswith(prefix)]
-    replaced = max((name for name in names if name.endswith(_OLD)), default="")
-    return f"{folder}/{replaced}" if replaced.removesuffix(_OLD) + _NEW in names else None
+
+def repair(spark: SparkSession, path: str, as_writer: bool = False) -> None:
+    """:func:`finish_swaps` for the table at ``path``."""
+    finish_swaps(spark, *posixpath.split(path.rstrip("/")), as_writer)
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``, after a :func:`repair`."""
+    repair(spark, path)
+    return filesystem.exists(spark, path)

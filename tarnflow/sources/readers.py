@@ -1,16 +1,13 @@
-"""Batch readers for Parquet tables, JSON datasets and whole objects."""
+"""Batch readers for Parquet tables and JSON datasets."""
 
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnflow.functions.times import utc_clock_time
 from tarnflow.session import local_table
-from tarnflow.sources import filesystem
-from tarnflow.sources.publish import readable_folder
+from tarnflow.sources.publish import is_published, repair
 
 # By default Spark turns malformed JSON into nulls, and refuses text beyond 20 million characters.
 _OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}}
@@ -28,10 +25,9 @@ def read_parquet(spark: SparkSession, path: str, if_missing: str | None = None)
 
     A missing table is an error, unless ``if_missing`` gives the schema of an empty one to return.
     """
-    folder = readable_folder(spark, path)
-    if folder is None and if_missing is not None:
+    if not is_published(spark, path) and if_missing is not None:
         return local_table(spark, [], if_missing)
-    return spark.read.parquet(folder or path)
+    return spark.read.parquet(path)
 
 
 def read_parquet_recursive(
@@ -46,13 +42,14 @@ def read_parquet_recursive(
     that only some files have are kept, as nulls in the other files' rows. The columns of the schema
     ``at_least`` are there even if no file has them, or if there are no files.
     """
-    paths = [readable_folder(spark, folder) or folder for folder in folders]
+    for folder in folders:
+        repair(spark, folder)
     reader = spark.read.options(recursiveFileLookup=True, mergeSchema=merge_schema)
     if at_least is None:
-        return reader.parquet(*paths)
+        return reader.parquet(*folders)
     nothing = local_table(spark, [], at_least)
     try:
-        return reader.parquet(*paths).unionByName(nothing, allowMissingColumns=True)
+        return reader.parquet(*folders).unionByName(nothing, allowMissingColumns=True)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -66,27 +63,7 @@ def read_json(
 
     Files hold JSON lines, which tasks can split. Indented arrays need ``one_document_per_file``.
     """
-    folder = readable_folder(spark, path)
-    if folder is None:
+    if not is_published(spark, path):
         return local_table(spark, [], schema)
     reader = spark.read.options(**_OPTIONS["json"], multiLine=one_document_per_file)
-    return reader.json(folder, schema)
-
-
-def read_objects(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
-    """The files below ``root`` whose names end in ``suffix``, one row each.
-
-    The columns are ``path`` (relative to ``root``), ``modified_at`` (in UTC), ``size_bytes`` and
-    the binary ``content``, which is read only if it is used. Spark does not list empty files, or
-    those whose names start with ``_`` or ``.``.
-    """
-    files = spark.read.load(
-        root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"
-    )
-    start = len(filesystem.qualified(spark, root).rstrip("/")) + 2
-    return files.select(
-        F.substring("path", start, F.length("path")).alias("path"),
-        utc_clock_time(F.col("modificationTime")).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+    return reader.json(path, schema)

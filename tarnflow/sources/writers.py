@@ -1,20 +1,27 @@
 """Batch writers. Parquet is always Snappy-compressed, and JSON is always one record per line."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.schemas import quoted
-from tarnflow.sources.publish import publish, publish_partitions, staging_folder
+from tarnflow.sources import filesystem
+from tarnflow.sources.publish import publish, publish_partitions, repair, staging_folder
 from tarnflow.sources.readers import read_files
 
 _log = logging.getLogger(__name__)
 
+# What a failure of the storage or of the Spark job raises.
+WRITE_ERRORS = (OSError, Py4JJavaError, PySparkException)
+
+# A last step that a job applies to the rows that it writes, such as assertions that must hold.
+BeforeWrite = Callable[[DataFrame], DataFrame]
+
 _OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -29,6 +36,11 @@ class WriteReport:
     rows: int
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The :data:`BeforeWrite` that does nothing."""
+    return rows
+
+
 def _writer(df: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
     return df.write.format(file_format).options(**_OPTIONS[file_format]).partitionBy(*partition_by)
 
@@ -51,10 +63,31 @@ def replace_table(
     rows = observation.get["rows"]
     replaced = allow_empty or rows > 0
     if replaced:
-        publish(df.sparkSession, staged, path)
+        publish(df.sparkSession, staged)
     return WriteReport(replaced, rows)
 
 
+def replace_tables(df: DataFrame, by: str, paths: Mapping[int, str]) -> None:
+    """Replace several Parquet tables of one schema in a single job.
+
+    Column ``by`` has each row's key in ``paths``, and every table must get a row.
+    """
+    spark, together = df.sparkSession, staging_folder(next(iter(paths.values())))
+    _writer(df, "parquet", [by]).save(together)
+    for key, path in paths.items():
+        staged = staging_folder(path)
+        filesystem.rename(spark, f"{together}/{by}={key}", staged)
+        publish(spark, staged)
+    filesystem.rename(spark, together, f"{path}/_job")
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file as safely as a table."""
+    staged = staging_folder(path)
+    filesystem.write_text(spark, staged, text)
+    publish(spark, staged)
+
+
 def store(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,7 +104,7 @@ def export_json(df: DataFrame, path: str) -> bool:
     """
     try:
         return replace_table(df, path, "json").replaced
-    except (OSError, Py4JJavaError, PySparkException):
+    except WRITE_ERRORS:
         _log.exception("Could not export to %s", path)
         return False
 
@@ -92,6 +125,7 @@ def store_split(
 
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add files to a Parquet table, keeping the earlier ones."""
+    repair(df.sparkSession, path, as_writer=True)
     _writer(df, "parquet", partition_by).mode("append").save(path)
 
 
@@ -101,7 +135,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         raise ValueError("Replacing partitions needs at least one partition column")
     staged = staging_folder(path)
     _writer(df, "parquet", partition_by).save(staged)
-    publish_partitions(df.sparkSession, staged, path, len(partition_by))
+    publish_partitions(df.sparkSession, staged)
 
 
 def in_even_files(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from tarnflow import workspace
 from tarnflow.operators.columns import MissingColumns
 from tarnflow.plans.lake import folder_name
 from tarnflow.session import local_table
-from tarnflow.sources import catalog, filesystem, readers, writers
+from tarnflow.sources import catalog, filesystem, objects, readers, writers
 from tarnflow.sources.keyed_table import KeyedTable
 from tests.support import failing, rows
 
@@ -47,21 +48,37 @@ def test_a_failed_or_empty_write_leaves_the_table(spark, path):
     assert rows(spark.read.parquet(path)) == [(0,), (1,)]
 
 
-def test_a_stop_between_the_renames_leaves_the_old_table_readable(spark, lake, monkeypatch):
+READERS = {
+    "path": lambda lake: lake.read("silver", "numbers"),
+    "listing": lambda lake: lake.spark.read.parquet(lake.path("silver", *lake.datasets("silver"))),
+    "catalog": lambda lake: lake.table("silver_numbers"),
+}
+
+
+@pytest.mark.parametrize("reader", READERS)
+@pytest.mark.parametrize("write", [writers.replace_table, writers.replace_partitions])
+def test_a_stop_at_any_rename_leaves_all_rows_readable(spark, lake, monkeypatch, reader, write):
     path, rename = lake.path("silver", "numbers"), filesystem.rename
-    writers.store(spark.range(2), path)
+    numbers = spark.range(0, 4, 1, 1).selectExpr("id", "int(id % 2) AS part")
+
+    def write_version(version):
+        write(numbers.withColumn("version", F.lit(version)), path, partition_by=["part"])
 
-    def stop_before_publishing(session, source, target):
-        if target == path:
-            raise OSError("stopped")
-        rename(session, source, target)
+    def rename_until(renames_left, *arguments):
+        if next(renames_left, None) is None:
+            raise KeyboardInterrupt
+        rename(*arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(filesystem, "rename", stop_before_publishing)
-        writers.store(spark.range(5), path)
-    assert lake.read("silver", "numbers").count() == 2
-    writers.store(spark.range(7), path)
-    assert lake.read("silver", "numbers").count() == 7
+    write_version(0)
+    lake.register("silver")
+    for allowed in range(2 if write is writers.replace_table else 5):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(filesystem, "rename", partial(rename_until, iter(range(allowed))))
+            write_version(-1)
+        spark.catalog.refreshTable(f"{lake.database}.silver_numbers")
+        assert rows(READERS[reader](lake).select("id")) == rows(numbers.select("id"))
+        write_version(allowed)
+        assert rows(spark.read.parquet(path).select("version")) == [(allowed,)] * 4
 
 
 def test_missing_inputs_are_empty_only_on_request(spark, path):
@@ -96,10 +113,17 @@ def test_indented_json_is_read_per_file_and_never_silently_skipped(spark, tmp_pa
 
 def test_objects_are_listed_with_relative_undecoded_paths(spark, tmp_path):
     (tmp_path / "copy of café").mkdir()
-    for name in ("copy of café/a%20.json", "termsjson", "b.json.bak"):
+    for name in ("copy of café/a%20.json", "termsjson", "b.json.bak", "_c.json", ".c.json"):
         (tmp_path / name).write_text("[]")
-    listed = readers.read_objects(spark, str(tmp_path), "json").select("path", "size_bytes")
-    assert rows(listed) == [("copy of café/a%20.json", 2), ("termsjson", 2)]
+    (tmp_path / "empty.json").touch()
+    listed = objects.read_objects(spark, str(tmp_path), "json").drop("modified_at")
+    assert rows(listed) == [
+        (".c.json", 2, b"[]"),
+        ("_c.json", 2, b"[]"),
+        ("copy of café/a%20.json", 2, b"[]"),
+        ("empty.json", 0, b""),
+        ("termsjson", 2, b"[]"),
+    ]
 
 
 def test_split_tables_add_up_even_if_the_condition_is_null(spark, path):
@@ -139,6 +163,23 @@ def test_small_upserts_are_combined_without_rewriting_the_large_base(spark, path
         table.upsert(spark.range(1))
 
 
+def test_a_keyed_table_never_lists_its_history(spark, path, monkeypatch):
+    table = KeyedTable(spark, path, "id bigint", ["id"], ["id"])
+    for number in range(5000):
+        Path(path, f"{number:010d}-0-full").mkdir(parents=True)
+    table.upsert(spark.range(2), unique=True)
+    monkeypatch.delattr(filesystem, "list_folders")
+    table.replace(spark.range(3))
+    assert (table.last_label(), table.read().count()) == ("full", 3)
+
+
+def test_long_dataset_names_survive(spark, lake):
+    names = ["é" * 40, "é" * 41]
+    for name in names:
+        writers.store(spark.range(1), lake.path("bronze", name))
+    assert sorted(lake.datasets("bronze")) == names
+
+
 @pytest.mark.parametrize("dataset", ["..", "_x", ".x", "a/b", "a*", "a=b", "%41", "曲" * 300])
 def test_dataset_names_cannot_escape_or_hide_their_folder(dataset):
     name = folder_name(dataset)

@@ -58,10 +58,12 @@ def test_result_survives_reordering_restarts_and_a_crash(
     # A stop inside a batch, after the first of the tables that it writes.
     publish, writes = writers.publish, count()
 
-    def publish_once_and_stop(*arguments):
-        if next(writes) == 0:
-            publish(*arguments)
-        raise OSError("stopped")
+    def publish_once_and_stop(session, staged):
+        completes_a_table = name == "gold-append" or "/live@" in staged
+        if not completes_a_table or next(writes) == 0:
+            publish(session, staged)
+        if completes_a_table:
+            raise OSError("stopped")
 
     if name == "key-validation":
         deliver_and_run(2)
