@@ -1,27 +1,34 @@
 """The bronze layer: raw JSON documents as typed Parquet, one table per dataset."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.documents import field_names, last_of_each_field
+from tarnflow.functions.documents import field_names
 from tarnflow.functions.paths import dataset_name_from_path, layer_path
 from tarnflow.functions.values import as_declared
 from tarnflow.operators import records
-from tarnflow.operators.columns import with_costly_column
+from tarnflow.operators.columns import union_all, with_costly_column
 from tarnflow.plans.lake import SOURCE, Lake
-from tarnflow.plans.outcomes import with_outcome
+from tarnflow.plans.outcomes import count_outcomes, report_counts, with_outcome
 from tarnflow.plans.silver import is_mapped
-from tarnflow.session import run_concurrently
+from tarnflow.session import local_table, run_concurrently
+from tarnflow.sources import writers
 from tarnflow.sources.delimited import decode_text
-from tarnflow.sources.readers import read_objects
-from tarnflow.sources.writers import replace_table
+from tarnflow.sources.objects import read_objects
+from tarnflow.sources.writers import BeforeWrite, replace_table, unchanged
 from tarnflow.workspace import materialize
 
 OUTCOME_COLUMNS = ("path", "dataset", "ok", "reason", "row_count", "column_count")
+WRITE_FAILED, MISSING = "write_failed", "missing"
+
+# Records are staged in this many folders by dataset, so that a write reads little but its own.
+_SHELVES = 31
+
+_log = logging.getLogger(__name__)
 
 FieldTypes = Mapping[str, str]
 
@@ -78,45 +85,108 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 def split_records(judged: DataFrame) -> DataFrame:
     """A row per ``record`` of each judged document. A failed one has a row with null ``index``."""
-    rows = judged.select(*OUTCOME_COLUMNS, F.posexplode_outer("records").alias("index", "record"))
-    return rows.withColumn("record", last_of_each_field(F.col("record")))
+    return judged.select(*OUTCOME_COLUMNS, F.posexplode_outer("records").alias("index", "record"))
 
 
-def infer_schemas(rows: DataFrame) -> DataFrame:
-    """The type of each field of each dataset, judged on all rows of :func:`split_records`."""
-    return records.infer_types(rows, "record", ["dataset"])
+def infer_schemas(rows: DataFrame, declared: Mapping[str, FieldTypes] | None = None) -> DataFrame:
+    """The type of each undeclared field of each dataset, from all rows of :func:`split_records`."""
+    is_declared = F.lit(False)
+    for dataset, fields in (declared or {}).items():
+        is_declared |= (F.col("dataset") == dataset) & F.col("column_name").isin(*fields)
+    return records.infer_types(rows, "record", ["dataset"], unless=is_declared)
 
 
 def convert(
-    lake: Lake, documents: DataFrame, declared: Mapping[str, FieldTypes] | None = None
+    lake: Lake,
+    documents: DataFrame,
+    declared: Mapping[str, FieldTypes] | None = None,
+    expected: Sequence[str] = (),
+    before_write: BeforeWrite = unchanged,
 ) -> DataFrame:
     """Replace the bronze table of every dataset that has ok documents; return the stored outcomes.
 
     A table holds all records and all fields of those documents. Fields that are ``declared`` for
     the dataset are always present and have the declared type. The rest have inferred types.
+
+    A table that cannot be written stays as it was, its documents count as ``write_failed``, and the
+    others go on. An ``expected`` dataset without any document is ``missing``. ``before_write`` sees
+    the rows of :func:`split_records`.
     """
-    # Staged record by record, so that a huge document is shared among tasks from here on, and by
-    # dataset, so that each table's job reads only its own records.
-    rows = split_records(judge_documents(documents))
-    staged = materialize(rows.withColumn("shelf", F.xxhash64("dataset")), "shelf")
-
-    # One row per column of the tables to be written, however many records there are.
-    inferred: dict[str, dict[str, str]] = defaultdict(dict)
-    fields = infer_schemas(staged).collect()
-    for field in sorted(fields, key=lambda field: (field.ordinal, field.column_name)):
-        inferred[field.dataset][field.column_name] = field.data_type
-
-    def write(dataset: str) -> None:
-        name = F.lit(dataset)
-        own = staged.where((F.col("shelf") == F.xxhash64(name)) & (F.col("dataset") == name))
-        table = _typed_table(own.where("ok"), (declared or {}).get(dataset, {}), inferred[dataset])
-        replace_table(table, lake.path("bronze", dataset))
-
-    run_concurrently(lake.spark, [partial(write, dataset) for dataset in inferred])
-    outcomes = staged.where("index = 0 OR index IS NULL").select(*OUTCOME_COLUMNS)
+    # Staged record by record, so that a huge document is shared among tasks from here on.
+    rows = split_records(judge_documents(documents)).withColumn("table", F.xxhash64("dataset"))
+    staged = materialize(rows.withColumn("shelf", F.pmod("table", F.lit(_SHELVES))), "shelf")
+    judged = staged.where("index = 0 OR index IS NULL")
+
+    def write(known: FieldTypes, inferred: FieldTypes, names: Mapping[int, str]) -> list[str]:
+        """Write datasets of one schema in one job, and return those that could not be written."""
+        shelves = {table % _SHELVES for table in names}
+        own = staged.where("ok").where(F.col("shelf").isin(*shelves) & F.col("table").isin(*names))
+        typed = _typed_table(before_write(own), known, inferred)
+        paths = {table: lake.path("bronze", name) for table, name in names.items()}
+        try:
+            writers.replace_tables(typed, typed.columns[-1], paths)
+            return []
+        except writers.WRITE_ERRORS:
+            if len(names) == 1:
+                _log.exception("Could not write bronze dataset %s", *names.values())
+                return list(names.values())
+        halves = (dict(list(names.items())[start::2]) for start in (0, 1))
+        return [name for half in halves for name in write(known, inferred, half)]
+
+    writes = [partial(write, *group) for group in _by_schema(staged, judged, declared or {})]
+    unwritten = [name for names in run_concurrently(lake.spark, writes) for name in names]
+    outcomes = _with_failures(judged.select(*OUTCOME_COLUMNS), unwritten, expected)
     return lake.report("bronze_outcomes", outcomes)
 
 
+def refresh(
+    lake: Lake,
+    documents: DataFrame,
+    declared: Mapping[str, FieldTypes] | None = None,
+    expected: Sequence[str] = (),
+    before_write: BeforeWrite = unchanged,
+) -> DataFrame:
+    """:func:`convert`, and store the counts of the outcomes and one alert if any is a failure."""
+    outcomes = convert(lake, documents, declared, expected, before_write)
+    report_counts(lake, "bronze", count_outcomes(outcomes))
+    return outcomes
+
+
+def _by_schema(
+    staged: DataFrame, judged: DataFrame, declared: Mapping[str, FieldTypes]
+) -> Iterable[tuple[FieldTypes, FieldTypes, dict[int, str]]]:
+    """Each distinct schema, as declared and inferred fields, with the datasets that have it."""
+    field = F.struct("ordinal", "column_name", "data_type").alias("field")
+    inferred = infer_schemas(staged, declared).select("dataset", field)
+    schemas = (
+        union_all([inferred, judged.where("ok").select("dataset")])
+        .groupBy("dataset")
+        .agg(F.sort_array(F.collect_list("field")).alias("fields"))
+        .groupBy(F.when(F.col("dataset").isin(*declared), F.col("dataset")), "fields")
+        .agg(F.collect_list(F.struct(F.xxhash64("dataset"), "dataset")))
+    )
+    for declared_as, fields, names in schemas.collect():
+        yield declared.get(declared_as, {}), {name: kind for _, name, kind in fields}, dict(names)
+
+
+def _with_failures(
+    outcomes: DataFrame, unwritten: Sequence[str], expected: Sequence[str]
+) -> DataFrame:
+    """Add the failures of whole datasets to the outcomes of their documents."""
+
+    def failed(rows: DataFrame, reason: str) -> DataFrame:
+        nothing = dict.fromkeys(("row_count", "column_count"), F.lit(0))
+        return with_outcome(rows, F.lit(reason)).withColumns(nothing)
+
+    lost = F.col("ok") & F.col("dataset").isin(*unwritten)
+    parts = [outcomes.where(~lost), failed(outcomes.where(lost), WRITE_FAILED)]
+    if expected:
+        wanted = local_table(outcomes.sparkSession, zip(set(expected)), "dataset string")
+        found = outcomes.select("dataset").where(F.col("dataset").isin(*expected)).distinct()
+        parts.append(failed(wanted.join(found, "dataset", "left_anti"), MISSING))
+    return union_all(parts)
+
+
 def load_tables(lake: Lake, tables: Mapping[str, DataFrame]) -> None:
     """Store tables that are already typed as bronze datasets under their own names."""
     writes = [partial(replace_table, df, lake.path("bronze", name)) for name, df in tables.items()]
@@ -130,17 +200,17 @@ def scan_declared(documents: DataFrame, fields: FieldTypes, unreadable_path: str
     """
     parsed = records.with_records(documents.select("path", "content"), "content", fields)
     unreadable = F.col("records").isNull()
-    replace_table(parsed.where(unreadable).drop("records"), unreadable_path)
-    return records.explode_declared(parsed.drop("content"), "records", fields)
+    staged = materialize(parsed.withColumn("content", F.when(unreadable, F.col("content"))))
+    replace_table(staged.where(unreadable).drop("records"), unreadable_path)
+    return records.explode_declared(staged.drop("content"), "records", fields)
 
 
 def _typed_table(rows: DataFrame, declared: FieldTypes, inferred: FieldTypes) -> DataFrame:
+    """A column for each field, and last the number of the row's table."""
     record = F.col("record")
-    columns = {name: as_declared(record[name], kind) for name, kind in declared.items()}
-    for name, kind in inferred.items():
-        if name not in declared:
-            columns[name] = records.as_inferred(record[name], kind)
-    return rows.select(*columns.values()).toDF(*_column_names(columns))
+    columns = [as_declared(record[name], kind) for name, kind in declared.items()]
+    columns += [records.as_inferred(record[name], kind) for name, kind in inferred.items()]
+    return rows.select(*columns, "table").toDF(*_column_names([*declared, *inferred, "table"]))
 
 
 def _column_names(fields: Iterable[str]) -> list[str]:

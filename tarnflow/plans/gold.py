@@ -10,7 +10,7 @@ from tarnflow.plans import silver
 from tarnflow.plans.lake import Lake
 from tarnflow.schemas import ddl
 from tarnflow.sources.readers import read_parquet_recursive
-from tarnflow.sources.writers import store
+from tarnflow.sources.writers import BeforeWrite, store, unchanged
 
 GOLD_TABLE = "statistics_postname"
 
@@ -72,7 +72,7 @@ def publish(
     return store(post_statistics(posts, statistics), gold_path)
 
 
-def rebuild(lake: Lake) -> DataFrame:
+def rebuild(lake: Lake, before_write: BeforeWrite = unchanged) -> DataFrame:
     """Like :func:`publish`, within a lake, where a silver table may not have been published yet."""
     rows = post_statistics(silver.read(lake, "posts"), silver.read(lake, "statistics_pages"))
-    return store(rows, lake.path("gold", GOLD_TABLE))
+    return store(before_write(rows), lake.path("gold", GOLD_TABLE))

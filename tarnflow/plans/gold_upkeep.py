@@ -11,9 +11,10 @@ from tarnflow.operators.joins import join_skewed
 from tarnflow.operators.keyed import latest_per_key
 from tarnflow.operators.sizing import estimated_bytes, file_count
 from tarnflow.plans import gold, silver
-from tarnflow.schemas import TABLE_SCHEMAS, ddl
+from tarnflow.schemas import TABLE_SCHEMAS, ddl, quoted
 from tarnflow.sources import writers
 from tarnflow.sources.keyed_table import KeyedTable
+from tarnflow.sources.publish import repair
 from tarnflow.sources.readers import read_parquet
 
 # Of several updates to one statistics row, the one that is greatest in these columns wins.
@@ -78,6 +79,7 @@ def replace_months(rows: DataFrame, path: str) -> None:
 
 def summarize_months(spark: SparkSession, path: str) -> DataFrame:
     """The rows, different posts and views in each month of a stored gold dataset."""
+    repair(spark, path)
     return (
         spark.read.schema(gold.GOLD_SCHEMA)
         .parquet(path)
@@ -98,14 +100,23 @@ def compact(
 ) -> DataFrame:
     """Rewrite a Parquet table without its duplicate rows and in fewer files, and return it.
 
-    The old files are set aside only when the new ones are complete.
+    Files may exceed the target where that is the only way to have fewer. A table with one file per
+    partition keeps that number. The old files are set aside only when the new ones are complete.
     """
     stored = read_parquet(spark, path)
+    row_hash = F.xxhash64(*map(quoted, stored.columns))
+    counts = F.count("*").alias("total"), F.approx_count_distinct(row_hash).alias("different")
+    per_folder = stored.groupBy(*partition_by).agg(*counts).drop(*partition_by)
+    distinct_share = F.try_divide(F.sum("different"), F.sum("total"))
+    folders, share = per_folder.agg(F.count("*"), distinct_share).first()
+    size, old_files = estimated_bytes(stored) * min(share or 0, 1), file_count(stored)
+    # A table that would fill only a few files gets smaller ones, so that cores are not idle.
+    cores = spark.sparkContext.defaultParallelism
+    for_speed = min(cores, int(size // SMALLEST_FILE_BYTES), old_files // 2)
+    # Each task writes a file, and one more for each boundary between folders that it has.
+    tasks = max(min(max(math.ceil(size / target_file_bytes), for_speed), old_files - folders), 1)
     if partition_by:
-        rows = writers.in_even_files(stored.distinct(), partition_by)
+        rows = stored.distinct().repartitionByRange(tasks, *partition_by, row_hash)
     else:
-        size, cores = estimated_bytes(stored), spark.sparkContext.defaultParallelism
-        # A table that would fill only a few files gets smaller ones, so that cores are not idle.
-        for_speed = min(cores, size // SMALLEST_FILE_BYTES, file_count(stored) // 2)
-        rows = stored.distinct().coalesce(max(math.ceil(size / target_file_bytes), for_speed, 1))
+        rows = stored.distinct().repartition(tasks, row_hash)
     return writers.store(rows, path, partition_by=partition_by)

@@ -9,14 +9,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.documents import field_names, last_of_each_field, parse_records
+from tarnflow.functions.documents import field_names
 from tarnflow.functions.paths import dataset_name_from_url
 from tarnflow.functions.values import as_integer_or_digits, as_text
 from tarnflow.operators.columns import with_costly_column
+from tarnflow.operators.joins import join_skewed
 from tarnflow.operators.records import with_records
 from tarnflow.operators.sequences import with_neighbours, with_row_number
-from tarnflow.operators.sizing import spread_if_small
 from tarnflow.schemas import API_POST_KEY
+from tarnflow.workspace import materialize
 
 SNAPSHOT_ORDER = ("fetched_at", "fetch_id")
 TRACKED_FIELDS = ("post_title", "post_status")
@@ -29,7 +30,9 @@ def snapshots(
 
     ``fields`` limits what is kept of each record; see :func:`parse_records`.
     """
-    parsed = with_records(_answered(fetches, dataset), "body", fields)
+    named = fetches.where("status = 200").withColumn("dataset", dataset_name_from_url(F.col("url")))
+    wanted = named if dataset is None else named.where(F.col("dataset") == dataset)
+    parsed = with_records(wanted, "body", fields)
     return parsed.where(F.array_size("records") > 0).select(
         "site", "dataset", *SNAPSHOT_ORDER, "records"
     )
@@ -97,35 +100,25 @@ def post_history(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _answered(fetches: DataFrame, dataset: str | None) -> DataFrame:
-    named = fetches.where("status = 200").withColumn("dataset", dataset_name_from_url(F.col("url")))
-    return named if dataset is None else named.where(F.col("dataset") == dataset)
-
-
 def _before_and_after(fetches: DataFrame, fields: Iterable[str] | None, state: Column) -> DataFrame:
     """Per posts snapshot and post, its ``state`` in that snapshot and in the one before.
 
-    ``state`` is an expression on a column ``record``. The order of snapshots is worked out without
-    their records. Each record is then sent to its own snapshot and to the next, where one
-    aggregation by snapshot and post brings the two sides together.
+    ``state`` is an expression on a column ``record``. Each body is parsed once, into a stored row
+    per record. A record is then sent to its own snapshot and to the next, where one aggregation by
+    snapshot and post brings the two sides together.
     """
-    heads = snapshots(fetches, "posts", fields=()).select("site", *SNAPSHOT_ORDER)
+    head = ("site", *SNAPSHOT_ORDER)
+    records = F.posexplode("records").alias("index", "record")
+    post_id = as_integer_or_digits(F.col("record")[API_POST_KEY]).alias("post_id")
+    parsed = snapshots(fetches, "posts", fields).select(*head, records)
+    rows = materialize(parsed.select(*head, "index", post_id, state.alias("state")))
+    heads = rows.where("index = 0").select(*head)
     sequence = with_neighbours(heads, ["site"], SNAPSHOT_ORDER, SNAPSHOT_ORDER).selectExpr(
         "fetch_id",
         "struct(fetched_at, fetch_id, previous IS NULL AS is_first, true AS is_own) AS own",
         "struct(next.fetched_at, next.fetch_id, false AS is_first, false AS is_own) AS next",
     )
-    documents = spread_if_small(_answered(fetches, "posts")).join(sequence, "fetch_id")
-    rows = documents.select(
-        "site",
-        "own",
-        "next",
-        F.posexplode(parse_records(F.col("body"), fields)).alias("index", "record"),
-    )
-    if fields is None:
-        rows = rows.withColumn("record", last_of_each_field(F.col("record")))
-    post_id = as_integer_or_digits(F.col("record")[API_POST_KEY])
-    posts = with_costly_column(rows, "post_id", post_id).withColumn("state", state)
+    posts = join_skewed(rows, sequence, ["fetch_id"])
     sides = posts.select("site", "index", "post_id", "state", F.inline(F.array("own", "next")))
     index, is_own = F.col("index"), F.col("is_own")
     return (

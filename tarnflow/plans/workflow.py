@@ -17,7 +17,7 @@ from tarnflow.quality.rulesets import SILVER_RULESETS
 from tarnflow.schemas import API_FIELDS, TABLE_SCHEMAS
 from tarnflow.session import local_table, run_concurrently
 from tarnflow.sources import filesystem
-from tarnflow.sources.writers import append_parquet
+from tarnflow.sources.writers import BeforeWrite, append_parquet, unchanged
 
 Stages = Mapping[str, Callable[[], object]]
 
@@ -78,10 +78,14 @@ def raw_stage(
 
 
 def bronze_stage(lake: Lake) -> None:
-    """Convert the stored raw layer, and register the bronze tables."""
-    converted = bronze.convert(lake, raw.landed_documents(lake), API_FIELDS)
-    outcomes.report_counts(lake, "bronze", outcomes.count_outcomes(converted))
+    """Convert the stored raw layer, and register the bronze tables.
+
+    Bad documents only raise an alert. A table that could not be written also fails the stage.
+    """
+    converted = bronze.refresh(lake, raw.landed_documents(lake), API_FIELDS)
     lake.register("bronze")
+    if not converted.where(converted.reason == bronze.WRITE_FAILED).isEmpty():
+        raise RuntimeError(f"Tables were not written; see {lake.report_path('bronze_outcomes')}")
 
 
 def silver_stage(lake: Lake, strict: bool = False) -> None:
@@ -135,9 +139,9 @@ def quality_stage(
     return results
 
 
-def gold_stage(lake: Lake) -> None:
+def gold_stage(lake: Lake, before_write: BeforeWrite = unchanged) -> None:
     """Build gold from the stored silver layer, and register it."""
-    gold.rebuild(lake)
+    gold.rebuild(lake, before_write)
     lake.register("gold")
 
 

@@ -14,6 +14,7 @@ from tarnflow.plans.lake import Lake
 from tarnflow.queries import layers, raw_layer
 from tarnflow.queries.inputs import AS_OF_TIME, cleaned_traffic, tables, tables_by_name
 from tarnflow.schemas import API_FIELDS, STATISTICS_FIELDS
+from tarnflow.sources import writers
 from tarnflow.sources.writers import append_parquet
 from tests.support import assert_matches_sql, failing, rows
 
@@ -90,6 +91,43 @@ def test_a_bronze_dataset_without_ok_documents_keeps_its_table(lake, table):
     assert rows(outcomes) == [("posts", None), ("terms", "empty")]
 
 
+def test_odd_values_cost_no_document_and_keep_their_text(lake, table):
+    content = '[{"v": {"k": 1, "k": 2}}, {"v": 1.50}, {"v": 1e3}, {"v": 1e999}]'
+    assert bronze.convert(lake, documents(table, odd=content)).first().row_count == 4
+    assert rows(lake.read("bronze", "odd")) == [("1.50",), ("1e3",), ("1e999",), ('{"k":1,"k":2}',)]
+
+
+def test_datasets_of_one_schema_share_one_write(lake, table, monkeypatch):
+    jobs, replace_tables = [], writers.replace_tables
+    monkeypatch.setattr(writers, "replace_tables", lambda *job: jobs.append(replace_tables(*job)))
+    bronze.convert(lake, documents(table, **{f"d{n}": f'[{{"table": {n}}}]' for n in range(150)}))
+    assert len(jobs) == 1 and len(lake.datasets("bronze")) == 150
+    assert lake.read("bronze", "d77").first().asDict() == {"table": 77}
+
+
+def test_empty_missing_and_unwritten_datasets_leave_outcomes(spark, lake, table, tmp_path):
+    bronze.convert(lake, documents(table, posts='[{"a": 1}]'))
+    (tmp_path / "raw").mkdir()
+    for name, content in {"posts": '[{"a": 2}]', "_twin": '[{"a": 3}]', "terms": ""}.items():
+        (tmp_path / "raw" / f"{name}.json").write_text(content)
+
+    def refuse_posts(records):
+        return records.where("assert_true(dataset != 'posts' OR rand() > 1) IS NULL")
+
+    listed = bronze.read_documents(spark, f"{tmp_path}/raw")
+    outcomes = bronze.refresh(lake, listed, None, ["terms", "comments"], refuse_posts)
+    assert rows(outcomes.select("dataset", "reason")) == [
+        ("_twin", None),
+        ("comments", "missing"),
+        ("posts", "write_failed"),
+        ("terms", "unreadable"),
+    ]
+    assert [rows(lake.read("bronze", name)) for name in ("posts", "_twin")] == [[(1,)], [(3,)]]
+    assert rows(report(lake, "bronze_alerts").select("failed", "subject")) == [
+        (3, "data_blog_api_bronze: Ran With Failures")
+    ]
+
+
 def test_unreadable_documents_are_set_aside(lake, table):
     listed = documents(table, good='[{"count": "x", "id": "7"}]', bad="[1]")
     records = bronze.scan_declared(listed, STATISTICS_FIELDS, lake.report_path("unreadable"))
@@ -255,6 +293,16 @@ def test_compaction_drops_duplicates_and_merges_files(spark, lake, partition_by)
     assert len(files(path)) == (2 if partition_by else 1)
 
 
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_compaction_reduces_even_files_above_the_target(spark, lake, partition_by):
+    numbers = spark.range(0, 9000, 1, 1).withColumn("part", F.lit(1))
+    for _ in range(2):
+        append_parquet(numbers, lake.root, partition_by)
+    compacted = gold_upkeep.compact(spark, lake.root, partition_by, target_file_bytes=999)
+    assert compacted.count() == 9000
+    assert len(files(lake.root)) == 1
+
+
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, lake, odd_dir):
     clean, bad = gates.quarantine_statistics(lake, *cleaned_traffic(spark, odd_dir), AS_OF_TIME)
     source = tables_by_name(spark, odd_dir, "statistics_pages")["statistics_pages"]
