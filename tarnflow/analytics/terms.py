@@ -7,7 +7,7 @@ from tarnflow.analytics.views import blog_posts, published, views_per
 from tarnflow.functions.text import restore_ampersands
 from tarnflow.functions.times import month_start
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.graphs import ancestors
+from tarnflow.operators.graphs import subtree_totals
 from tarnflow.operators.joins import join_skewed
 from tarnflow.operators.sets import frequent_pairs, most_similar
 from tarnflow.workspace import materialize
@@ -106,7 +106,6 @@ def category_tree_views(
     and only one of them climbs the tree on behalf of all.
     """
     categories = _roles(taxonomy, CATEGORY).withColumnRenamed("term_id", "node")
-    tree = ancestors(categories.select("node", "parent"))
     filed = materialize(filings(relationships, categories.select("term_taxonomy_id", "node")))
 
     filing = F.struct(F.min("node"), F.max("node"), F.when(F.count("*") > 2, F.col("post_id")))
@@ -120,14 +119,9 @@ def category_tree_views(
         .agg(F.min("post_id").alias("post_id"), *totals)
         .drop("filing")
     )
-    climbed = join_skewed(join_skewed(filed, delegates, ["post_id"]), tree, ["node"])
-    members = climbed.select("ancestor", *delegates.columns).distinct()
-    return (
-        union_all([tree, members])
-        .groupBy(F.col("ancestor").alias("term_id"))
-        .agg(
-            F.count("node").alias("subtree_size"),
-            F.zeroifnull(F.sum("posts")).alias("posts"),
-            F.zeroifnull(F.sum("views")).alias("views"),
-        )
-    )
+    filed_posts = join_skewed(filed, delegates, ["post_id"])
+    themselves = categories.selectExpr("node", "node AS term_id", "1L AS subtree_size")
+    identity = F.struct("post_id", "term_id")
+    members = union_all([filed_posts, themselves]).withColumn("member", identity)
+    rolled_up = subtree_totals(categories, members, ["subtree_size", "posts", "views"])
+    return rolled_up.withColumnRenamed("node", "term_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnflow.functions.paths import uri_parameter, uri_path
-from tarnflow.functions.times import DAY, month_start, parse_timestamp
+from tarnflow.functions.times import month_start, parse_timestamp
 from tarnflow.operators.keyed import top_per_key
 from tarnflow.operators.sequences import asof_join
 from tarnflow.plans.gold import is_blog_post
@@ -169,7 +169,7 @@ def revision_views(posts: DataFrame, statistics: DataFrame) -> DataFrame:
     )
     viewed = views_per(posts, statistics, F.col("date"))
     return (
-        asof_join(viewed, revisions, ["post_id"], "date", block_seconds=7 * DAY)
+        asof_join(materialize(viewed), materialize(revisions), ["post_id"], "date")
         .groupBy("post_id", F.col("match.revision_id").alias("revision_id"))
         .agg(
             F.sum("views").alias("views"),

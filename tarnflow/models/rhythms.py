@@ -14,6 +14,8 @@ from tarnflow.workspace import materialize_measured
 MIN_ACTIVE_DAYS = 14
 # k-means can settle on a poor solution, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
+# k-means stops by itself once its centres rest. Reaching this many steps is an error.
+MAX_STEPS = 1000
 
 
 def weekday_shares(posts: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -41,7 +43,11 @@ def cluster_rhythms(shares: DataFrame, clusters: int = 3) -> DataFrame:
     points = stored.withColumn("features", array_to_vector("shares"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=30, predictionCol="cluster").fit(points)
+        method = KMeans(k=clusters, seed=seed, maxIter=MAX_STEPS, predictionCol="cluster")
+        model = method.fit(points)
+        if model.summary.numIter >= MAX_STEPS:
+            raise ArithmeticError(f"The clusters did not settle in {MAX_STEPS} steps")
+        return model
 
     models = run_concurrently(shares.sparkSession, [partial(fit, seed) for seed in SEEDS])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -5,7 +5,9 @@ stored in the shared folder, so a lost executor costs one pass at most, and ever
 hub that has a large share of all edges.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
@@ -14,8 +16,6 @@ from tarnflow.operators.sizing import fits_broadcast
 from tarnflow.workspace import materialize, materialize_measured
 
 STEPS_PER_PASS = 6
-MAX_SHORTCUTS = 3
-MAX_SHORTCUT_TERMS = 1_000_000
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -68,6 +68,67 @@ def ancestors(links: DataFrame) -> DataFrame:
         reach *= 2
 
 
+def _chains(links: DataFrame) -> DataFrame:
+    """Cut a hierarchy into upward paths: each ``node`` gets a ``chain`` and its ``height`` in it.
+
+    A node joins the chain of the node with the lowest hash below it, itself included. Going up from
+    anywhere, that lowest hash changes only about log(n) times, however deep the hierarchy is. A
+    node with several parents ends its chain. Each pass looks twice as far down as the last.
+    """
+    via = F.when(F.min("parent") == F.max("parent"), F.min("parent")).alias("via")
+    state = materialize(links.groupBy("node").agg(via).selectExpr("*", "node chain", "0L height"))
+    merged = (
+        F.min(F.struct(F.xxhash64("chain"), "chain", "height", "moved")).alias("lowest"),
+        F.max("beyond").alias("via"),
+        F.bool_or(~F.col("moved")).alias("is_node"),
+    )
+    reach = 1
+    while True:
+        climbing = state.dropna(subset="via")
+        offers = climbing.selectExpr("via node", "chain", f"height + {reach} height", "true moved")
+        onward = climbing.selectExpr("node AS via", "via AS beyond")
+        own = join_skewed(state, onward, ["via"], "left").withColumn("moved", F.lit(False))
+        nodes = union_all([own, offers]).groupBy("node").agg(*merged).where("is_node")
+        state, seen = materialize_measured(
+            nodes.select("node", "via", "lowest.chain", "lowest.height", "lowest.moved"),
+            moved=F.count_if("moved"),
+            climbing=F.count("via"),
+        )
+        if not (seen["moved"] and seen["climbing"]):
+            return state.select("node", "chain", "height")
+        reach *= 2
+
+
+def _chains_above(links: DataFrame, places: DataFrame) -> DataFrame:
+    """For each ``chain``, every ``upper`` one that it leads to, and the lowest ``entry`` height."""
+    starts = join_skewed(links.select("node", "parent"), places, ["node"])
+    steps = join_skewed(starts, places.toDF("parent", "upper", "entry"), ["parent"])
+    exits = materialize(steps.where("upper != chain OR entry < height"))
+    of_chains = union_all([exits, places]).selectExpr("chain AS node", "upper AS parent")
+    passed = join_skewed(ancestors(of_chains).toDF("start", "chain"), exits, ["chain"])
+    entries = passed.groupBy("start", "upper").min("entry")
+    return materialize(entries.toDF("chain", "upper", "entry"))
+
+
+def subtree_totals(links: DataFrame, members: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """For each ``node``, the sums of ``amounts`` over the different members at or below it.
+
+    ``links`` is as for :func:`ancestors`. ``members`` has a row, always with the same amounts, for
+    each ``member`` and ``node`` that it is in. Members climb whole chains and not single nodes.
+    Each counts once per chain, at its lowest point, and running sums carry it up from there.
+    """
+    places = _chains(links)
+    placed = materialize(join_skewed(members, places, ["node"]))
+    climbed = join_skewed(placed, _chains_above(links, places), ["chain"])
+    above = climbed.selectExpr("member", *amounts, "upper AS chain", "entry AS height")
+    visits = union_all([placed, above])
+    lowest = visits.groupBy("member", *amounts, "chain").agg(F.min("height").alias("height"))
+    sums = F.max("node").alias("node"), *(F.sum(name).alias(name) for name in amounts)
+    added = union_all([lowest, places]).groupBy("chain", "height").agg(*sums)
+    upwards = Window.partitionBy("chain").orderBy("height")
+    return added.select("node", *(F.zeroifnull(F.sum(n).over(upwards)).alias(n) for n in amounts))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` but the lowest of each component with that lowest, its ``component``.
 
@@ -117,7 +178,7 @@ def propagate(edges: DataFrame, tolerance: float, max_passes: int = 200) -> Data
     edges = materialize(edges)
     state = edges.groupBy("target").agg(F.lit(1.0).alias("value"), F.sum("weight").alias("miss"))
     # The constant of each equation is an edge from nowhere.
-    terms = _shortcut(union_all([edges, state.select("target", F.col("value").alias("weight"))]))
+    terms = materialize(union_all([edges, state.selectExpr("target", "value AS weight")]))
     hot_sources = {} if fits_broadcast(terms) else find_hot_keys(terms, ["source"])
     for _ in range(max_passes):
         for _ in range(STEPS_PER_PASS):
@@ -131,25 +192,3 @@ def propagate(edges: DataFrame, tolerance: float, max_passes: int = 200) -> Data
         if (seen["worst"] or 0) <= tolerance:
             return state.selectExpr("target AS node", "value + miss AS value")
     raise ArithmeticError(f"The values did not settle in {max_passes} passes")
-
-
-def _shortcut(terms: DataFrame) -> DataFrame:
-    """Substitute the equations into themselves, so that one step does the work of several.
-
-    That multiplies the terms, so it is done only while they are counted to be so few that a step
-    costs no more than starting it does.
-    """
-    for _ in range(MAX_SHORTCUTS):
-        ends = terms.selectExpr("stack(2, source, 1, target, 0) AS (node, outgoing)")
-        degrees = ends.groupBy("node").agg(
-            F.expr("sum(outgoing) * greatest(sum(1 - outgoing), 1D) AS paths")
-        )
-        if not 0 < degrees.agg(F.zeroifnull(F.sum("paths"))).first()[0] <= MAX_SHORTCUT_TERMS:
-            break
-        earlier = terms.selectExpr("target AS source", "source AS origin", "weight AS factor")
-        terms = materialize(
-            terms.join(earlier, "source", "left")
-            .groupBy(F.col("origin").alias("source"), "target")
-            .agg(F.expr("sum(weight * coalesce(factor, 1)) AS weight"))
-        )
-    return terms

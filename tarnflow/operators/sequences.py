@@ -1,24 +1,27 @@
 """Ordered operations per key that never sort all rows of a key in one task.
 
-A plain window sends a whole key to one task. These cut each key's rows into *blocks* of a few
-minutes, work inside the blocks in parallel, and then connect the blocks through one or two rows of
-each, whose number the calendar bounds. The first ``order`` column is the time.
+A plain window sends a whole key to one task. These sort all rows by ranges of key and order, cut
+them into *blocks*, work inside the blocks in parallel, and then connect the blocks through one or
+two rows of each. Blocks and connecting rows both number about the square root of all rows, however
+the rows crowd into one key or one moment.
+
+The input is counted and sampled before it is sorted, so store it first if it is costly to compute.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.times import MINUTE, period_number
 from tarnflow.operators.columns import union_all
 
-BLOCK_SECONDS = 10 * MINUTE
-
 
-def _time_block(time: str, seconds: int = BLOCK_SECONDS) -> Column:
-    """A row's block. It is a struct so that even the block of null times is not null."""
-    return F.struct(period_number(F.col(time), seconds).alias("period"))
+def _with_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_block``, which is the same for a run of rows that follow each other."""
+    size = math.isqrt(df.count()) + 1
+    in_order = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return in_order.withColumn("_block", F.expr(f"monotonically_increasing_id() DIV {size}"))
 
 
 def with_neighbours(
@@ -30,7 +33,7 @@ def with_neighbours(
     """
     value = F.struct(*carry)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = df.withColumn("_block", _time_block(order[0])).withColumns(
+    linked = _with_blocks(df, keys, order).withColumns(
         {"previous": F.lag(value).over(inside), "next": F.lead(value).over(inside)}
     )
     # The first and last rows of a key's blocks meet in one group. All other rows stay apart.
@@ -48,7 +51,6 @@ def _with_running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
     name: str,
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
@@ -59,7 +61,7 @@ def _with_running(
     """
     whole_block = Window.partitionBy(*keys, "_block")
     inside = whole_block.orderBy(*order)
-    partial = df.withColumn("_block", block).withColumns(
+    partial = _with_blocks(df, keys, order).withColumns(
         {
             name: aggregate(name).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
             "_closes": F.lead("_block").over(inside).isNull(),
@@ -79,9 +81,9 @@ def with_row_number(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each key from 1."""
-    ones, block = df.withColumn(name, F.lit(1)), _time_block(order[0])
+    ones = df.withColumn(name, F.lit(1))
     return _with_running(
-        ones, keys, order, block, name, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own
+        ones, keys, order, name, F.sum, lambda earlier, own: F.zeroifnull(earlier) + own
     )
 
 
@@ -92,7 +94,6 @@ def asof_join(
     time: str,
     forward: bool = False,
     allow_equal: bool = True,
-    block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """Give every ``left`` row the nearest ``right`` row of its key, as a struct ``match``.
 
@@ -108,7 +109,6 @@ def asof_join(
         F.asc_nulls_first("_asks") if allow_equal else F.asc_nulls_last("_asks"),
         *(name for name in rows.columns if name not in (*keys, time, "_asks")),
     ]
-    block = _time_block(time, block_seconds)
     aggregate, combine = (F.min, F.least) if forward else (F.max, F.greatest)
-    matched = _with_running(rows, keys, order, block, "match", aggregate, combine)
+    matched = _with_running(rows, keys, order, "match", aggregate, combine)
     return matched.where("_asks").drop("_asks")

@@ -15,6 +15,7 @@ from tarnflow.workspace import materialize, materialize_measured
 ITEMS_PER_TASK = 256
 MAX_ARRAY_ITEMS = 32
 ITEMS_PER_STEP = 11
+TRIAL_ITEMS = 2
 
 
 def frequent_pairs(links: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def most_similar(links: DataFrame, limit: int) -> DataFrame:
             F.min("owner").alias("owner"), F.collect_list("owner").alias("members")
         )
     )
-    per_class = materialize(_best(_class_candidates(spread_if_small(classes), kept), kept))
+    per_class = materialize(_best(_class_candidates(classes, kept), kept))
     class_ids = classes.select("items", "size", F.col("owner").alias("class"))
     inherited = join_skewed(
         join_skewed(sets, class_ids, ["items", "size"]).drop("items"),
@@ -114,20 +115,39 @@ def _ranked(pairs: DataFrame, keys: list[str], limit: int) -> DataFrame:
     return top_per_key(scored, keys, [F.desc("similarity"), "other"], limit)
 
 
+def _with_floor(classes: DataFrame, kept: int) -> DataFrame:
+    """Add ``floor``, a similarity that at least ``kept`` owners are known to reach, or 0.
+
+    It comes from a cheap trial against the smallest owners of each class's rarest items.
+    """
+    tried = F.explode(F.slice("items.item", 1, TRIAL_ITEMS)).alias("item")
+    trials = classes.select("owner", "size", F.col("items.item").alias("own"), tried)
+    smallest = top_per_key(trials, ["item"], ["size", "owner"], kept).drop("rank")
+    offers = materialize(smallest.toDF("other", "other_size", "theirs", "item"))
+    met = join_skewed(trials, offers, ["item"])
+    best = _best(met.withColumn("shared", F.size(F.array_intersect("own", "theirs"))), kept)
+    floors = best.where(F.col("rank") == kept).selectExpr("owner", "similarity AS floor")
+    return materialize(classes.join(floors, "owner", "left").fillna(0.0, "floor"))
+
+
 def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataFrame:
     """Candidates for each class of equal sets, including the members of the class itself.
 
     Two sets meet under the rarest item that they share, where only their ``later``, more common
-    items matter. Under each of its items a set does whichever is less work: list the combinations
-    of its later items, or compare itself with the item's other owners. A common item has few later
-    ones, and a rare item has few owners.
+    items matter. A set ``asks`` under an item only if sharing all of those would reach its floor.
+    It then does whichever is less work: list the combinations of its later items, or compare itself
+    with the item's other owners. A common item has few later ones, and a rare item has few owners.
     """
-    entries = classes.selectExpr("*", "posexplode(items) AS (index, entry)").selectExpr(
+    floored = spread_if_small(_with_floor(classes, leaders_per_combination))
+    entries = floored.selectExpr("*", "posexplode(items) AS (index, entry)").selectExpr(
         "owner",
         "size",
         "members",
+        "floor",
         "entry.item",
+        "slice(items.item, 1, index) AS earlier",
         "slice(items.item, index + 2, size(items)) AS later",
+        "(size(items) - index) / size >= floor AS asks",
         f"entry.owners <= {leaders_per_combination} * pow(2, size(items) - index - 1) AS compares",
     )
 
@@ -138,22 +158,47 @@ def _class_candidates(classes: DataFrame, leaders_per_combination: int) -> DataF
         ["other_size", "other"],
         leaders_per_combination,
     )
-    led = join_skewed(combinations.drop("members"), leaders, ["combination"]).selectExpr(
+    asking = combinations.where("asks").drop("members")
+    led = join_skewed(asking, leaders, ["combination"]).selectExpr(
         "owner", "size", "other", "other_size", "size(combination) AS shared"
     )
+    shortlisted = _ranked(_compare_once(entries), ["owner"], leaders_per_combination)
+    return led.unionByName(shortlisted.select(*led.columns))
+
 
-    comparers = entries.where("compares").selectExpr("item", "struct(*) AS a")
-    met = join_skewed(entries.selectExpr("item", "struct(*) AS b"), comparers, ["item"])
-    both_ways = met.selectExpr(
-        "item",
-        "1 + size(array_intersect(a.later, b.later)) AS shared",
-        """stack(2, a.owner, a.size, b.members, b.size,
-                    b.owner, b.size, IF(b.compares, NULL, a.members), a.size)
-           AS (owner, size, others, other_size)""",
+def _compare_once(entries: DataFrame) -> DataFrame:
+    """Score the pairs of which one entry ``compares``, each under its rarest shared item alone.
+
+    Pairs whose sizes and positions rule out both floors are not scored at all. The comparers of an
+    item are cut into parts, so that no task has many of them.
+    """
+    lane = ["item", "lane"]
+    comparers = entries.where("compares").selectExpr("item", "asks AS lane", "struct(*) AS a")
+    # A comparer that does not ask only has to meet those who ask without comparing.
+    lanes = "explode(IF(asks AND NOT compares, array(true, false), array(true))) AS lane"
+    needed = F.ceil(F.count("*") / ITEMS_PER_TASK).alias("parts")
+    parts = materialize(comparers.groupBy(*lane).agg(needed))
+    own_part = "pmod(hash(a.owner), parts) AS part"
+    firsts = join_skewed(comparers, parts, lane).selectExpr(*lane, own_part, "a")
+    everyone = entries.selectExpr("item", lanes, "struct(*) AS b")
+    seconds = join_skewed(everyone, parts, lane).selectExpr(
+        *lane, "explode(sequence(0, parts - 1)) AS part", "b"
     )
-    compared = both_ways.withColumn("other", F.explode("others")).drop("others")
-    shortlisted = _ranked(compared, ["owner", "item"], leaders_per_combination)
-    return led.unionByName(shortlisted.select(*led.columns))
+    most = "(1 + least(size(a.later), size(b.later)))"
+    met = join_skewed(seconds, firsts, [*lane, "part"]).where(
+        f"""(a.owner <= b.owner OR NOT (b.compares AND b.asks))
+            AND {most} / (a.size + b.size - {most}) >= least(a.floor, b.floor)
+            AND NOT arrays_overlap(a.earlier, b.earlier)"""
+    )
+    scored = met.withColumn("shared", F.expr("1 + size(array_intersect(a.later, b.later))"))
+    both_ways = scored.selectExpr(
+        "shared",
+        """stack(2, a.owner, a.size, a.floor, b.members, b.size,
+                    b.owner, b.size, b.floor, IF(a.owner = b.owner, NULL, a.members), a.size)
+           AS (owner, size, floor, others, other_size)""",
+    )
+    good_enough = both_ways.where("shared / (size + other_size - shared) >= floor")
+    return good_enough.withColumn("other", F.explode("others"))
 
 
 def _list_combinations(entries: DataFrame) -> DataFrame:
@@ -170,7 +215,7 @@ def _list_combinations(entries: DataFrame) -> DataFrame:
         added = F.slice("later", start, ITEMS_PER_STEP)
         extended = F.aggregate(added, F.array("combination"), with_and_without)
         rows = rows.withColumn("combination", F.explode(extended))
-    return rows.select("owner", "size", "members", "combination")
+    return rows.select("owner", "size", "members", "asks", "combination")
 
 
 def _overflow_candidates(described: DataFrame, sets: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tarnflow.functions.times import hour_start
-from tarnflow.operators.joins import rows_with_keys
+from tarnflow.operators.joins import join_skewed, rows_with_keys
 from tarnflow.operators.keyed import latest_per_key
-from tarnflow.operators.records import typed_records
+from tarnflow.operators.records import explode_declared
 from tarnflow.plans import gold, silver
 from tarnflow.plans.gold_upkeep import UPDATE_ORDER, UPDATE_ORDER_FIELDS
 from tarnflow.plans.snapshots import SNAPSHOT_ORDER, snapshots
@@ -24,25 +24,27 @@ from tarnflow.workspace import cached, materialize
 class BronzeStatistics(StreamJob):
     """Keeps the typed records of each site's latest statistics snapshot, from a stream of fetches.
 
-    A snapshot is stored as it came, in one row, so replacing it is a single change by key.
+    Records are stored one by one, by site and position, so tasks can share a large site. Every
+    snapshot has a first record, so that row tells which fetch is the site's current one.
     """
 
     @property
     def table(self) -> KeyedTable:
-        schema = (
-            "site string, fetched_at timestamp_ntz, fetch_id bigint, "
-            f"records array<struct<{ddl(STATISTICS_FIELDS)}>>"
-        )
-        return KeyedTable(self.spark, f"{self.folder}/bronze", schema, ["site"], SNAPSHOT_ORDER)
+        head = "site string, position int, fetched_at timestamp_ntz, fetch_id bigint"
+        schema, keys = f"{head}, {ddl(STATISTICS_FIELDS)}", ["site", "position"]
+        return KeyedTable(self.spark, f"{self.folder}/bronze", schema, keys, SNAPSHOT_ORDER)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         arrived = snapshots(stream, "statistics_pages", STATISTICS_FIELDS)
-        typed = arrived.withColumn("records", typed_records(F.col("records"), STATISTICS_FIELDS))
-        return typed.writeStream.foreachBatch(lambda batch, _: self.table.upsert(batch))
+        records = explode_declared(arrived, "records", STATISTICS_FIELDS)
+        return records.writeStream.foreachBatch(lambda batch, _: self.table.upsert(batch))
 
     def result(self) -> DataFrame:
-        rows = self.table.read().selectExpr("*", "posexplode(records) AS (index, record)")
-        return rows.selectExpr("site", "index + 1 AS position", "fetch_id", "record.*")
+        rows = self.table.read()
+        current = rows.where("position = 1").select("fetch_id")
+        # Without the join, the end of a longer earlier snapshot would still show.
+        latest = join_skewed(rows, current, ["fetch_id"], "left_semi")
+        return latest.select("site", "position", "fetch_id", *STATISTICS_FIELDS)
 
 
 class GoldAppend(StreamJob):

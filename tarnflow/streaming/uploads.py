@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tarnflow.functions.object_keys import KeyPolicy
 from tarnflow.functions.times import HOUR, MINUTE, hour_start, period_number
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import rows_with_keys
+from tarnflow.operators.joins import rows_with_skewed_keys
 from tarnflow.operators.sessions import merge_sessions
 from tarnflow.plans import uploads
 from tarnflow.schemas import ddl
@@ -130,7 +130,8 @@ class UploadCorrections(_UploadJob):
     """Matches each invalid upload with its uploader's next valid one within an hour.
 
     Uploads are stored by uploader and hour. A new upload can only change the matches of its own
-    hour and the one before, so a batch matches just those hours again.
+    hour and the one before, so a batch matches just those hours again. Uploads without an uploader
+    can match nothing, and go straight to the result.
     """
 
     CELL = ("requester", "hour")
@@ -155,7 +156,9 @@ class UploadCorrections(_UploadJob):
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         hour = F.col("hour")
-        with cached(batch) as new:
+        with cached(batch) as arrived:
+            new = arrived.where("requester IS NOT NULL")
+            anonymous = arrived.where("requester IS NULL AND NOT valid").select("event_id")
             store_batch(self.seen, new, batch_id, unique=False)
 
             def cells(*offsets: int) -> DataFrame:
@@ -163,6 +166,6 @@ class UploadCorrections(_UploadJob):
                 return new.select("requester", shifted.alias("hour")).distinct()
 
             with cached(self.seen.lookup(cells(-1, 0, 1), prune_by="hour")) as near:
-                rejected = rows_with_keys(near.where("NOT valid"), cells(-1, 0))
+                rejected = rows_with_skewed_keys(near.where("NOT valid"), cells(-1, 0))
                 matched = uploads.with_corrections(rejected, near.where("valid"), HOUR)
-                store_batch(self.corrections, matched, batch_id)
+                store_batch(self.corrections, union_all([matched, anonymous.distinct()]), batch_id)

@@ -226,6 +226,13 @@ def test_planted_rhythms_are_told_apart(table):
     assert rhythms.cluster_rhythms(shares.where("post_id = 0")).first().cluster == 0
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(rhythms, "MAX_STEPS", 1)
+    shares = spark.range(50).selectExpr("id AS post_id", "array(id / 50, 1 - id / 50) AS shares")
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        rhythms.cluster_rhythms(shares)
+
+
 def test_rhythm_clusters_are_settled_and_tight(spark):
     result = estimates.weekly_rhythm_clusters(spark, sample_dir("sf0.01")).toPandas()
     points, labels = np.stack(result.shares), result.cluster.to_numpy()
@@ -277,6 +284,5 @@ def test_pingback_rank_solves_the_pagerank_equations(spark):
 
 
 def test_pingback_rank_with_shared_addresses_as_on_a_large_graph(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(graphs, "MAX_SHORTCUT_TERMS", 0)
     monkeypatch.setattr(graphs, "fits_broadcast", lambda df: False)
     assert_is_pagerank(spark, odd_dir)

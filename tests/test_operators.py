@@ -55,6 +55,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, no_broadcast
     assert max(sizes) < 0.2 * 30_000
 
 
+def test_the_prefilter_keeps_every_match_and_little_else(spark, no_broadcast):
+    passed = joins.likely_to_match(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    assert passed.where("id % 10 = 0").count() == 20_000 and passed.count() < 20_050
+
+
 def test_upsert_keeps_the_greatest_whole_row_even_for_a_null_key(spark):
     schema = "key string, version int, value string"
     current = local_table(
@@ -83,6 +88,18 @@ def test_blocked_neighbours_and_numbers_equal_a_plain_window(events):
     assert rows(actual.select("id", "previous.id", "next.id", "n")) == expected
 
 
+def test_a_burst_of_one_key_is_spread_over_tasks(spark):
+    burst = "IF(id % 3 = 0, NULL, id) AS key", "TIMESTAMP_NTZ'2025-01-01' AS time", "id"
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with scoped_settings(spark, settings):
+        events = spark.range(60_000).selectExpr(*burst)
+        linked = sequences.with_neighbours(events, ["key"], ["time", "id"], ["id"])
+        matched = sequences.asof_join(events, events.where("id < 99"), ["key"], "time")
+        for result in (linked, matched):
+            sizes = result.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*result.columns)))
+            assert max(size for _, size in sizes.collect()) < 0.15 * 60_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("allow_equal", [False, True])
 def test_asof_join_equals_a_search_of_all_pairs(events, forward, allow_equal):
@@ -153,6 +170,29 @@ def test_ancestors_with_several_parents_loops_and_missing_parents(spark):
     assert_same_rows(actual.collect(), expected)
 
 
+def test_subtree_totals_count_each_member_once_through_loops_and_several_parents(spark):
+    rng = Random(6)
+    links = [(n, rng.choice([n - 1, n - 1, rng.randrange(-9, 200)])) for n in range(200)]
+    links += [(rng.randrange(200), rng.randrange(200)) for _ in range(12)]
+    links += [(300, 300), (301, None), *((400 + n, 400 + (n + 1) % 9) for n in range(12))]
+    parents = {node: set() for node, _ in links}
+    for node, parent in links:
+        parents[node] |= {parent} & parents.keys()
+    placed = [(member, node) for member in range(90) for node in rng.sample(sorted(parents), 3)]
+    counted = {(above, member) for member, node in placed for above in reachable(node, parents)}
+    expected = [(node, sum(m for above, m in counted if above == node)) for node in parents]
+
+    members = local_table(spark, placed, "member bigint, node bigint").selectExpr("*", "member n")
+    tree = local_table(spark, links, "node bigint, parent bigint")
+    assert_same_rows(graphs.subtree_totals(tree, members, ["n"]).collect(), expected)
+
+
+def test_subtree_totals_of_a_chain_whose_closure_has_five_billion_rows(spark):
+    chain = spark.range(100_000).selectExpr("id AS node", "id + 1 AS parent", "id member", "1 n")
+    totals = graphs.subtree_totals(chain, chain.drop("parent"), ["n"])
+    assert totals.where("n = node + 1").count() == 100_000
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_random_edges(spark):
     rng = Random(2)
     chain = rng.sample(range(100), 100)
@@ -213,3 +253,12 @@ def test_most_similar_does_not_pair_the_owners_of_a_common_item(spark):
     items = "explode(array(-1, id % 200, 1000 + id div 200)) AS item"
     best = sets.most_similar(spark.range(40_000).selectExpr("id AS owner", items), 2)
     assert rows(best.groupBy("shared", "similarity").count()) == [(2, 0.5, 80_000)]
+
+
+def test_most_similar_scores_no_pair_twice_when_sets_are_dense(spark, monkeypatch):
+    rng, scored, compare = Random(7), [], sets._compare_once
+    monkeypatch.setattr(sets, "ITEMS_PER_TASK", 16)
+    monkeypatch.setattr(sets, "_compare_once", lambda df: scored.append(compare(df)) or scored[0])
+    sets.most_similar(as_links(spark, {n: set(rng.sample(range(60), 20)) for n in range(150)}), 5)
+    pairs = rows(scored[0].select("owner", "other"))
+    assert len(pairs) == len(set(pairs)) < 150 * 150 / 2
