@@ -101,7 +101,7 @@ def flag_rows(
             met = F.least(~F.col(flag), *map(F.isnotnull, rule.key))
         elif isinstance(rule, ReferentialIntegrity):
             flagged = with_presence(flagged, _target_values(df, rule, tables), flag)
-            met = F.col(flag)
+            met = F.col(flag) | rule.is_waived()
         elif isinstance(rule, RowRule):
             met = _value_test(df, rule, as_of)
         else:
@@ -160,9 +160,10 @@ def _tallies(
             keys = _count_rows(df.dropna(subset=rule.key), [*by, *rule.key])
             yield keys.where("_rows = 1").select(*by, tally)
         elif isinstance(rule, ReferentialIntegrity):
-            values = _count_rows(df, [*by, rule.column])
+            values = _count_rows(df.where(~rule.is_waived()), [*by, rule.column])
             targets = _target_values(df, rule, tables).distinct()
             yield values.join(targets, rule.column, "left_semi").select(*by, tally)
+            shared.append(F.count_if(rule.is_waived()).alias(_tally_name(rule_id)))
         elif isinstance(rule, RowRule):
             shared.append(F.count_if(_value_test(df, rule, as_of)).alias(_tally_name(rule_id)))
     yield df.groupBy(*by).agg(*shared)

@@ -125,10 +125,20 @@ class IsPrimaryKey(RowRule):
 
 @dataclass(frozen=True)
 class ReferentialIntegrity(RowRule):
-    """The value occurs in column ``target`` of another ``table``. Null does not."""
+    """The value occurs in column ``target`` of another ``table``. Null does not.
+
+    For a link that is optional, ``no_link`` is the value that stands for none. It and null pass.
+    """
 
     table: str
     target: str
+    no_link: int | str | None = None
+
+    def is_waived(self) -> Column:
+        """Whether a row says that it has no link."""
+        if self.no_link is None:
+            return F.lit(False)
+        return F.ifnull(F.col(self.column).cast("string") == str(self.no_link), F.lit(True))
 
 
 _KINDS = {

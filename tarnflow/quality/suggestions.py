@@ -1,13 +1,13 @@
 """Proposing a first ruleset for tables from their own data."""
 
 import math
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
@@ -32,9 +32,12 @@ from tarnflow.session import local_table, run_concurrently
 MIN_KEY_UNIQUENESS = 0.9
 MIN_COMPLETENESS = 0.9
 MIN_LINKED_SHARE = 0.75
-MAX_KEY_COLUMNS = 3
 OUTLIER_SHARE = 0.005
+# The names of columns that hold ids, which grow with every new row and so get no upper bound.
+ID_NAMES = re.compile(r"(?i)(.*_)?(id|key|parent)")
 
+# Counts of different values that are this close may differ only by the error of their sketches.
+_SKETCH_ERROR = 0.03
 _INTEGER_TYPES = ("int", "bigint")
 _RANGED_TYPES = (*_INTEGER_TYPES, "timestamp_ntz")
 
@@ -45,6 +48,8 @@ class _TableFacts:
     key: list[str]
     filled_share: dict[str, float]
     usual_range: dict[str, list]
+    # Per integer column, the rows that are neither null nor 0, either of which means "no link".
+    pointing: dict[str, int]
 
 
 def suggest_rules(tables: Mapping[str, DataFrame]) -> dict[str, list[Rule]]:
@@ -71,25 +76,43 @@ def suggestion_report(tables: Mapping[str, DataFrame], as_of: datetime) -> DataF
     return results.join(definitions, "rule_id")
 
 
+def _different(keys: Iterable[Sequence[str]]) -> Column:
+    return F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), 14)) for key in keys))
+
+
 def _measure(df: DataFrame) -> _TableFacts:
-    """Summarise a table in one scan. Its key is the shortest run of leading integer columns."""
-    leading = [name for name, _ in takewhile(lambda c: c[1] in _INTEGER_TYPES, df.dtypes)]
-    keys = [leading[:size] for size in range(1, min(len(leading), MAX_KEY_COLUMNS) + 1)]
+    """Summarise a table in one scan, and one more for each further column that its key needs."""
+    integers = [name for name, kind in df.dtypes if kind in _INTEGER_TYPES]
     ranged = [name for name, kind in df.dtypes if kind in _RANGED_TYPES]
     tails = [OUTLIER_SHARE, 1 - OUTLIER_SHARE]
-    rows, different, filled, ranges = for_sketching(df).agg(
+    keyable = [name for name, kind in df.dtypes if "map<" not in kind]
+    rows, different, filled, ranges, pointing = for_sketching(df).agg(
         F.count("*"),
-        F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), 14)) for key in keys)),
+        _different([name] for name in keyable),
         F.struct(*(F.count(name).alias(name) for name in df.columns)),
         F.struct(*(F.percentile_approx(name, tails).alias(name) for name in ranged)),
+        F.struct(*(F.count_if(F.col(name) != 0).alias(name) for name in integers)),
     ).first()
-    unique = (
-        key
-        for key, count in zip(keys, different, strict=True)
-        if count >= MIN_KEY_UNIQUENESS * rows > 0 and all(filled[name] == rows for name in key)
-    )
+    counts = sorted(zip(keyable, different, strict=True), key=lambda item: item[0] not in integers)
+    key = _find_key(df, rows, {name: n for name, n in counts if filled[name] == rows > 0})
     shares = {name: count / max(rows, 1) for name, count in filled.asDict().items()}
-    return _TableFacts(rows, next(unique, []), shares, ranges.asDict())
+    return _TableFacts(rows, key, shares, ranges.asDict(), pointing.asDict())
+
+
+def _find_key(df: DataFrame, rows: int, different: dict[str, int]) -> list[str]:
+    """Keep adding the column that tells most rows apart, of those whose values are counted here.
+
+    Of equally good columns the first wins. There is no key if even all of them are not enough.
+    """
+    key: list[str] = []
+    reached = 0
+    while different and (most := max(different.values())) > reached:
+        key.append(next(name for name, n in different.items() if n >= (1 - _SKETCH_ERROR) * most))
+        if (reached := different.pop(key[-1])) >= MIN_KEY_UNIQUENESS * rows:
+            return sorted(key, key=df.columns.index)
+        counts = for_sketching(df).agg(_different([*key, name] for name in different)).first()[0]
+        different = dict(zip(different, counts, strict=True))
+    return []
 
 
 def _find_links(
@@ -98,7 +121,7 @@ def _find_links(
     """For each integer column, the single-column key that most of its values occur in.
 
     Ids of different tables often overlap by chance. So a key of the same name is preferred, and
-    then the one of which the column uses the largest part.
+    then the one of which the column uses the largest part. Null and 0 mean that a row has no link.
     """
     links: dict[str, dict[str, Rule]] = {name: {} for name in tables}
     keys = {name: fact.key[0] for name, fact in facts.items() if len(fact.key) == 1}
@@ -115,21 +138,24 @@ def _find_links(
         tables[table].select(F.lit(table).alias("target"), F.col(key).alias("number"))
         for table, key in keys.items()
     )
+    not_zero = F.expr("sum(IF(number = 0, 0, rows)) AS not_zero")
     overlaps = (
         value_counts(pointers)
         .join(key_values.distinct(), "number")
         .groupBy("table_name", "column_name", "target")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("values"))
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("values"), not_zero)
         .collect()
     )
     overlaps.sort(
         key=lambda o: (o.column_name == keys[o.target], o.values / facts[o.target].rows, o.target)
     )
     for overlap in overlaps:
-        share = overlap.rows / facts[overlap.table_name].rows
-        if share >= MIN_LINKED_SHARE:
-            links[overlap.table_name][overlap.column_name] = ReferentialIntegrity(
-                overlap.column_name, overlap.target, keys[overlap.target], expected=_near(share)
+        own, column, target = facts[overlap.table_name], overlap.column_name, overlap.target
+        if overlap.not_zero >= MIN_LINKED_SHARE * own.pointing[column] > 0:
+            passing = overlap.not_zero + own.rows - own.pointing[column]
+            no_link = 0 if passing > overlap.rows else None
+            links[overlap.table_name][column] = ReferentialIntegrity(
+                column, target, keys[target], no_link, expected=_near(passing / own.rows)
             )
     return links
 
@@ -154,5 +180,5 @@ def _rules(df: DataFrame, facts: _TableFacts, links: Mapping[str, Rule]) -> Iter
             low, high = facts.usual_range[name]
             if isinstance(low, datetime):
                 low, high = datetime(low.year, 1, 1).isoformat(), AS_OF
-            usual = Bounds(at_least=low, at_most=high)
+            usual = Bounds(at_least=low, at_most=None if ID_NAMES.fullmatch(name) else high)
             yield ColumnValues(name, usual, expected=_near(filled - 2 * OUTLIER_SHARE))

@@ -103,11 +103,8 @@ DQ_EVALUATE_RULESET_SQL = _check_silver_sql("true")
 
 
 def dq_column_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the silver tables, and check that their files have the expected number of columns."""
-    lake = new_lake(spark)
-    silver.publish_all(lake, tables_by_name(spark, data_dir, *TRAFFIC_TABLES))
-    stored = {f"silver_{name}": silver.read(lake, name) for name in TRAFFIC_TABLES}
-    return _evaluate_chosen(stored, lambda rule: isinstance(rule, rules.ColumnCount))
+    """Check by their schemas that the silver tables have the expected number of columns."""
+    return _check_kind(spark, data_dir, rules.ColumnCount)
 
 
 DQ_COLUMN_COUNT_SQL = _check_silver_sql("rule = 'ColumnCount'")
@@ -122,8 +119,12 @@ DQ_ROW_COUNT_SQL = _check_silver_sql("rule = 'RowCount'")
 
 
 def dq_row_count_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the silver tables have as many rows as their bronze sources."""
-    return _check_kind(spark, data_dir, rules.RowCountMatch)
+    """Store the silver tables, and check that they have as many rows as their bronze sources."""
+    lake, sources = new_lake(spark), tables_by_name(spark, data_dir, *TRAFFIC_TABLES)
+    silver.publish_all(lake, sources)
+    inputs = {f"bronze_{name}": rows for name, rows in sources.items()}
+    inputs |= {f"silver_{name}": silver.read(lake, name) for name in sources}
+    return _evaluate_chosen(inputs, lambda rule: isinstance(rule, rules.RowCountMatch))
 
 
 DQ_ROW_COUNT_MATCH_SQL = _check_silver_sql("rule = 'RowCountMatch'")

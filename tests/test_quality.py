@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tarnflow.plans import silver
 from tarnflow.quality import rulesets
 from tarnflow.quality.evaluation import evaluate, flag_rows
 from tarnflow.quality.rules import (
@@ -20,7 +21,7 @@ from tarnflow.quality.rules import (
     rules_from_json,
 )
 from tarnflow.quality.suggestions import suggest_rules
-from tarnflow.queries.quality import dq_rule_suggestions
+from tarnflow.queries.quality import dq_column_count, dq_row_count_match, dq_rule_suggestions
 from tarnflow.session import local_table
 from tests.support import rows, sample_dir
 
@@ -101,6 +102,8 @@ def test_suggestions_find_the_keys_and_links_of_the_blog_tables(spark):
         "term_relationship": "object_id,term_taxonomy_id",
     }
     assert {(t, r.column, r.table) for t, r in rules if isinstance(r, ReferentialIntegrity)} == {
+        ("posts", "post_parent", "posts"),
+        ("term_taxonomy", "parent", "terms"),
         ("statistics_pages", "id", "posts"),
         ("term_taxonomy", "term_id", "terms"),
         ("term_relationship", "object_id", "posts"),
@@ -128,6 +131,30 @@ def test_suggestions_see_through_a_few_faulty_rows(spark):
     ]
 
 
+def test_keys_are_found_in_any_columns_and_ids_get_no_upper_bound(spark):
+    numbers = spark.range(400)
+    tables = {
+        "tags": numbers.selectExpr("'x' AS name", "string(id) AS slug", "id + 1000 AS id"),
+        "grid": numbers.selectExpr("id % 2 AS a", "-7 AS user_id", "hex(id DIV 2) AS b"),
+    }
+    suggested = suggest_rules(tables)
+    assert IsPrimaryKey("id") in suggested["tags"] and IsPrimaryKey("a,b") in suggested["grid"]
+    bounds = [rule.allowed for rule in suggested["grid"] if isinstance(rule, ColumnValues)]
+    assert bounds == [Bounds(at_least=-7)]
+
+
+def test_a_row_lost_on_the_way_to_silver_fails_the_count_match(spark, odd_dir, monkeypatch):
+    replace_table = silver.replace_table
+
+    def lose_rows(rows, path, allow_empty):
+        return replace_table(rows.limit(5), path)
+
+    monkeypatch.setattr(silver, "replace_table", lose_rows)
+    assert [row.passed for row in dq_row_count_match(spark, odd_dir).collect()] == [False, False]
+    monkeypatch.delattr(silver, "replace_table")
+    assert [row.passed for row in dq_column_count(spark, odd_dir).collect()] == [True, True]
+
+
 def test_suggestions_claim_nothing_that_a_table_cannot_show(spark):
     tables = {"empty": column(spark, []), "blank": column(spark, [None], "string")}
     kinds = {name: [rule.kind for rule in rules] for name, rules in suggest_rules(tables).items()}
