@@ -62,7 +62,8 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert a folder of raw JSON files to bronze tables."""
     lake, documents = _lake(spark, args), bronze.read_documents(spark, args.raw, args.prefix)
-    outcomes = bronze.convert(lake, documents, API_FIELDS if args.declared_types else None)
+    declared = API_FIELDS if args.declared_types else None
+    outcomes = bronze.refresh(lake, documents, declared, args.expect)
     lake.register("bronze")
     return outcomes
 
@@ -108,6 +109,11 @@ def _vehicles(spark: SparkSession, args: Namespace) -> None:
     VehicleStore(spark, args.folder).ingest(read_parquet(spark, args.responses))
 
 
+def _redrive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load again the vehicle responses whose records could not be written."""
+    return VehicleStore(spark, args.folder).redrive()
+
+
 def _library(spark: SparkSession, args: Namespace) -> None:
     """Load the valid music-library exports of the landing buckets into one table."""
     files = library_exports.read_buckets(spark, dict(args.bucket))
@@ -176,6 +182,7 @@ def build_parser() -> ArgumentParser:
     options = add(_bronze, lake=lake, raw="folder of JSON files")
     options.add_argument("--prefix", default="", help="take only the paths that start with this")
     options.add_argument("--declared-types", action="store_true", help="infer only unknown fields")
+    options.add_argument("--expect", nargs="+", default=[], help="datasets that must be there")
 
     options = add(_silver, lake=lake)
     options.add_argument("--strict", action="store_true", help="refuse unparsable time text")
@@ -194,7 +201,8 @@ def build_parser() -> ArgumentParser:
     options = add(_compact, table="folder of the table")
     options.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
 
-    add(_vehicles, responses="lookup responses", folder="folder of the three vehicle tables")
+    add(_vehicles, responses="lookup responses", folder="folder of the vehicle tables")
+    add(_redrive, folder="folder of the vehicle tables")
 
     options = add(_library, lake=lake, events="object events")
     options.add_argument(

@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.object_keys import KeyPolicy, file_date
+from tarnflow.functions.text import matches_whole
+from tarnflow.functions.times import parse_timestamp
 from tarnflow.operators.columns import union_all, with_costly_column
+from tarnflow.operators.keyed import latest_per_key
 from tarnflow.plans import uploads
 from tarnflow.plans.lake import Lake
 from tarnflow.plans.outcomes import with_outcome
-from tarnflow.sources.delimited import decode_text, split_rows
-from tarnflow.sources.readers import read_objects
+from tarnflow.sources.delimited import decode_text, header_names, split_rows
+from tarnflow.sources.objects import read_objects
 from tarnflow.sources.writers import in_even_files, store
 from tarnflow.workspace import materialize
 
@@ -25,11 +28,15 @@ TRACK_COLUMNS = {
     "Genre": ("genre", "string"),
     "Time": ("seconds", "bigint"),
     "Year": ("year", "bigint"),
+    "Comments": ("comments", "string"),
     "Plays": ("plays", "bigint"),
+    "Last Played": ("last_played", "timestamp_ntz"),
     "My Rating": ("rating", "bigint"),
+    "Location": ("location", "string"),
 }
 
 _OBJECT = ["bucket", "object_key"]
+_DAY_FIRST_TIME = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 
 
 def read_buckets(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
@@ -42,23 +49,35 @@ def read_buckets(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame
     )
 
 
+def current_files(contents: DataFrame) -> DataFrame:
+    """Like :func:`read_buckets`, for a table of versions. The highest ``content_id`` wins."""
+    versions = contents.withColumnRenamed("key", "object_key")
+    return latest_per_key(versions, _OBJECT, ["content_id"]).drop("content_id")
+
+
 def ingest(
     lake: Lake,
     events: DataFrame,
     files: DataFrame,
     policy: KeyPolicy = uploads.LIBRARY_EXPORT_POLICY,
 ) -> DataFrame:
-    """Replace the table of tracks, in folders by export month, and return it.
+    """Replace the table of tracks, in folders by export month, register it, and return it.
 
     It has a row per line of each file that exists according to ``events`` and has a valid key.
     Values under other headings, or that do not fit their column, are kept in ``other_fields``.
-    Files that are ``missing`` or ``unreadable`` are named in the report ``library_outcomes``.
+    The report ``library_outcomes`` names the files that are ``missing``, ``unreadable`` or
+    ``empty``, and those with ``no_header``, whose first line has none of the known headings.
     """
     wanted = uploads.inventory(events, policy).where("valid").select(*_OBJECT, "modified_at")
     candidates = files.where(policy.is_valid(F.col("object_key"))).select(*_OBJECT, "content")
-    found = wanted.join(candidates, _OBJECT, "left")
+    found = wanted.join(candidates.withColumn("exists", F.lit(True)), _OBJECT, "left")
     decoded = with_costly_column(found, "text", decode_text(F.col("content")))
-    reason = F.when(F.isnull("content"), "missing").when(F.isnull("text"), "unreadable")
+    reason = (
+        F.when(F.isnull("exists"), "missing")
+        .when(F.isnull("text"), "unreadable")
+        .when(F.col("text") == "", "empty")
+        .when(~F.arrays_overlap(header_names(F.col("text")), F.lit([*TRACK_COLUMNS])), "no_header")
+    )
     judged = materialize(with_outcome(decoded, reason).drop("content"))
 
     exports = judged.where("ok").select(
@@ -66,22 +85,51 @@ def ingest(
     )
     tracks = _typed_tracks(split_rows(exports, "text"))
     by_month = tracks.withColumn("export_month", F.trunc("export_date", "month"))
-    stored = store(
-        in_even_files(by_month, ["export_month"]),
-        lake.path("bronze", TRACKS_TABLE),
-        partition_by=["export_month"],
-    )
+    path = lake.path("bronze", TRACKS_TABLE)
+    stored = store(in_even_files(by_month, ["export_month"]), path, partition_by=["export_month"])
+    lake.attach("bronze", TRACKS_TABLE, path, if_empty=stored.schema)
     lake.report("library_outcomes", judged.select(*_OBJECT, "ok", "reason"))
     return stored
 
 
+def monthly_plays(tracks: DataFrame) -> DataFrame:
+    """The ``plays`` of each month and artist, with the ``tracks`` and ``libraries`` that had any.
+
+    An export shows running counts, so plays are what a track has gained since its previous export.
+    A count that fell was reset, and all of it is new. A library is the folder of its exports, and a
+    track is a location in a library. Of several readings on one day, the last by file name counts.
+    """
+    library = F.regexp_replace("object_key", r"(?:\A|/)[^/]*+\z", "").alias("library")
+    track, order = ["library", "location"], [*_OBJECT, "position"]
+    readings = tracks.dropna(subset=["location", "plays", "export_date"]).select(
+        library, "location", "export_date", *order, "artist", "plays"
+    )
+    daily = latest_per_key(readings, [*track, "export_date"], order)
+    # A track has one row per calendar day here, however often it was exported.
+    plays = F.col("plays")
+    before = F.lag(plays).over(Window.partitionBy(track).orderBy("export_date"))
+    gains = daily.withColumn("gain", F.when(plays < before, plays).otherwise(plays - before))
+    per_library = (
+        gains.where("gain > 0")
+        .groupBy(F.trunc("export_date", "month").alias("month"), "artist", "library")
+        .agg(F.sum("gain").alias("plays"), F.count_distinct("location").alias("tracks"))
+    )
+    totals = (F.sum(name).alias(name) for name in ("plays", "tracks"))
+    return per_library.groupBy("month", "artist").agg(*totals, F.count("*").alias("libraries"))
+
+
+def _read_value(text: Column, data_type: str) -> Column:
+    if data_type == "bigint":
+        return F.when(matches_whole(text, "[0-9]+"), text.try_cast(data_type))
+    if data_type == "timestamp_ntz":
+        return parse_timestamp(F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1 $4:00"))
+    return F.nullif(text, F.lit(""))
+
+
 def _typed_tracks(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     typed = with_costly_column(lines, "fields", fields).withColumns(
-        {
-            name: F.nullif(fields[heading], F.lit("")).try_cast(kind)
-            for heading, (name, kind) in TRACK_COLUMNS.items()
-        }
+        {name: _read_value(fields[title], kind) for title, (name, kind) in TRACK_COLUMNS.items()}
     )
     filled = (F.when(F.isnotnull(name), heading) for heading, (name, _) in TRACK_COLUMNS.items())
 

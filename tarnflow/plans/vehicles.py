@@ -11,15 +11,15 @@ from tarnflow.functions.documents import parse_object
 from tarnflow.functions.items import typed_item_json
 from tarnflow.functions.text import format_message
 from tarnflow.functions.times import iso_millis
-from tarnflow.operators.columns import with_costly_column
+from tarnflow.operators.columns import union_all, with_costly_column
 from tarnflow.operators.keyed import latest_per_key
 from tarnflow.operators.sequences import with_neighbours
 from tarnflow.operators.sizing import spread_if_small
-from tarnflow.schemas import ddl
+from tarnflow.schemas import TABLE_SCHEMAS, ddl
 from tarnflow.session import run_concurrently
 from tarnflow.sources.keyed_table import KeyedTable
-from tarnflow.sources.writers import store_split
-from tarnflow.workspace import cached
+from tarnflow.sources.writers import WRITE_ERRORS, BeforeWrite, store_split, unchanged
+from tarnflow.workspace import cached, materialize
 
 # The fields of a response's body that are stored, as field: (column, type).
 ATTRIBUTES = {
@@ -115,7 +115,7 @@ def route(responses: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def attribute_changes(responses: DataFrame) -> DataFrame:
     """One row per attribute that an accepted response changes, with its old and new value."""
     linked = with_neighbours(
-        accepted_records(responses).distinct(),
+        materialize(accepted_records(responses).distinct()),
         keys=["registration"],
         order=RESPONSE_ORDER,
         carry=[name for name, _ in ATTRIBUTES.values()],
@@ -151,7 +151,7 @@ def emissions_cube(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class VehicleStore:
-    """The three tables that ingestion keeps below ``folder``."""
+    """The tables that ingestion keeps below ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -171,18 +171,58 @@ class VehicleStore:
         """The rejected responses, with their input."""
         return self._table("rejects", ddl(REJECT_FIELDS), "response_id")
 
-    def ingest(self, responses: DataFrame) -> None:
-        """Store a load of responses. All three tables are keyed, so a replay changes none."""
+    @property
+    def failed_writes(self) -> KeyedTable:
+        """The accepted responses whose record could not be written at the time, as they came."""
+        return self._table("failed_writes", TABLE_SCHEMAS["vehicle_responses"], "response_id")
+
+    def ingest(self, responses: DataFrame, before_write: BeforeWrite = unchanged) -> None:
+        """Store a load of responses. All tables are keyed, so a replay changes none.
+
+        A record is announced only once it is stored. If the records cannot be written, their
+        responses are kept for :meth:`redrive` and the error is raised.
+        """
+
+        def store_and_announce(accepted: DataFrame) -> None:
+            records = accepted.select(*RECORD_FIELDS)
+            latest = latest_per_key(records, ["registration"], RESPONSE_ORDER)
+            try:
+                self.records.upsert(before_write(latest), unique=True)
+            except WRITE_ERRORS:
+                self.failed_writes.upsert(judge(responses).where("reason IS NULL"))
+                raise
+            self.messages.upsert(success_messages(accepted))
+
         kept_payload = F.when(F.isnotnull("reason"), F.col("payload"))
         with cached(judge(responses).withColumn("payload", kept_payload)) as judged:
-            accepted = judged.where("reason IS NULL")
             writes = [
-                partial(self.records.upsert, accepted),
-                partial(self.messages.upsert, success_messages(accepted)),
+                partial(store_and_announce, judged.where("reason IS NULL")),
                 partial(self.rejects.upsert, judged.where("reason IS NOT NULL")),
             ]
             run_concurrently(self.spark, writes)
 
+    def unwritten(self) -> DataFrame:
+        """The responses of :attr:`failed_writes` that have not been stored since."""
+        return self.failed_writes.read().join(self.messages.read(), "response_id", "left_anti")
+
+    def redrive(self) -> DataFrame:
+        """Load the :meth:`unwritten` responses again, and return them."""
+        waiting = materialize(self.unwritten())
+        self.ingest(waiting)
+        return waiting
+
+    def notices(self) -> DataFrame:
+        """Each response's ``notice``, with its success ``message`` or else its payload."""
+        kinds = {
+            "added": self.messages.read(),
+            "rejected": self.rejects.read().withColumnRenamed("payload", "message"),
+            "write_failed": self.unwritten().withColumnRenamed("payload", "message"),
+        }
+        return union_all(
+            rows.select("response_id", F.lit(kind).alias("notice"), "message")
+            for kind, rows in kinds.items()
+        )
+
     def _table(
         self, name: str, schema: str, key: str, order: tuple[str, ...] = ("response_id",)
     ) -> KeyedTable:

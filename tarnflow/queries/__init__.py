@@ -25,6 +25,7 @@ _TOPICS = (
     "transforms",
     "quality",
     "uploads",
+    "libraries",
     "vehicles",
     "traffic",
     "structure",

@@ -1,33 +1,65 @@
-"""A drill that shows, on the storage in use, that the workflow recovers from a failed stage."""
+"""Drills that break a real write, and show on the storage in use that the jobs recover from it."""
 
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnflow.plans import bronze, gold, silver, workflow
+from tarnflow.functions.times import time_literal
+from tarnflow.operators.columns import union_all
+from tarnflow.operators.joins import join_skewed
+from tarnflow.plans import bronze, gold, vehicles, workflow
 from tarnflow.plans.lake import Lake
 from tarnflow.quality.rulesets import SILVER_RULESETS
 from tarnflow.queries import sql_parts as sql
-from tarnflow.queries.inputs import AS_OF_TIME, TRAFFIC_TABLES, new_lake, tables_by_name
+from tarnflow.queries.inputs import (
+    AS_OF_TIME,
+    BLOG_TABLES,
+    TRAFFIC_TABLES,
+    new_lake,
+    table,
+    tables_by_name,
+)
+from tarnflow.queries.vehicles import SUCCESS_MESSAGES_SQL
 from tarnflow.session import local_table, run_concurrently
-from tarnflow.sources.publish import readable_folder, staging_folder
-from tarnflow.sources.writers import append_parquet
+from tarnflow.sources.publish import is_published
+from tarnflow.sources.readers import read_parquet
+from tarnflow.sources.writers import WRITE_ERRORS
+from tarnflow.workspace import materialize
 
-_REPORT_SCHEMA = "attempt int, stage string, status string, visible_rows bigint"
+# The drills load what came before this time, and break the load that comes after it.
+SECOND_LOAD_FROM = datetime(2025, 12, 1)
+EXPECTED_DATASETS = (*BLOG_TABLES, "comments")
 
+_DRILL_ERROR = "A recovery drill stopped this write"
 
-class _DrillFailure(RuntimeError):
-    """The failure that the drill brings about on purpose."""
+
+def _stop_at(condition: Column, rows: DataFrame) -> DataFrame:
+    """The same rows, from a job that fails when it reaches one that meets the condition."""
+    return rows.where(F.assert_true(~condition, _DRILL_ERROR).isNull())
+
+
+def _stop_at_the_end(rows: DataFrame) -> DataFrame:
+    """The same rows, from a job whose last task fails."""
+    last_task = _stop_at(F.col("id") == 0, rows.sparkSession.range(0, 1, 1, 1))
+    return union_all([rows, last_task.drop("id")])
+
+
+def _visible_rows(spark: SparkSession, *paths: str) -> int:
+    return sum(read_parquet(spark, path).count() for path in paths if is_published(spark, path))
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break a run just before gold is published, resume it, and show what readers see each time."""
+    """Break a run while gold is being written, resume it, and show what readers see each time."""
     lake = new_lake(spark)
     bronze.load_tables(lake, tables_by_name(spark, data_dir, *TRAFFIC_TABLES))
     stages = workflow.stages_after_bronze(lake, AS_OF_TIME)
-    broken = {**stages, "gold": partial(_break_before_publishing_gold, lake)}
-    report = [*_attempt(lake, 1, broken), *_attempt(lake, 2, stages)]
-    return local_table(spark, report, _REPORT_SCHEMA)
+    broken = {**stages, "gold": partial(stages["gold"], before_write=_stop_at_the_end)}
+    report = [*_workflow_attempt(lake, 1, broken), *_workflow_attempt(lake, 2, stages)]
+    schema = "attempt int, stage string, status string, visible_rows bigint"
+    return local_table(spark, report, schema)
 
 
 MEDALLION_RESTART_SQL = f"""
@@ -42,33 +74,121 @@ FROM sizes
 """
 
 
-def _break_before_publishing_gold(lake: Lake) -> None:
-    rows = gold.post_statistics(*(silver.read(lake, name) for name in TRAFFIC_TABLES))
-    append_parquet(rows, staging_folder(lake.path("gold", gold.GOLD_TABLE)))
-    raise _DrillFailure("The recovery drill stopped the gold stage")
-
-
-def _attempt(lake: Lake, number: int, stages: workflow.Stages) -> list[tuple]:
+def _workflow_attempt(lake: Lake, number: int, stages: workflow.Stages) -> list[tuple]:
     try:
         statuses = workflow.run_stages(lake, stages)
     except workflow.StageFailed as failure:
-        if not isinstance(failure.__cause__, _DrillFailure):
+        if _DRILL_ERROR not in str(failure.__cause__):
             raise
         statuses = failure.statuses
-    visible = _visible_rows(lake)
-    return [(number, stage, status, visible[stage]) for stage, status in statuses.items()]
-
-
-def _visible_rows(lake: Lake) -> dict[str, int]:
     outputs = {
         "silver": [lake.path("silver", name) for name in TRAFFIC_TABLES],
         "quality": [lake.report_path(f"quality/{name}") for name in SILVER_RULESETS],
         "gold": [lake.path("gold", gold.GOLD_TABLE)],
     }
+    counts = [partial(_visible_rows, lake.spark, *outputs[stage]) for stage in statuses]
+    visible = run_concurrently(lake.spark, counts)
+    return [(number, *entry, rows) for entry, rows in zip(statuses.items(), visible, strict=True)]
+
+
+def bronze_failure_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the raw objects twice, breaking the second write of posts, and show each dataset."""
+    documents = bronze.list_documents(table(spark, data_dir, "raw_objects"))
+    earlier = documents.where(F.col("modified_at") < time_literal(SECOND_LOAD_FROM))
+    stop_in_posts = partial(_stop_at, F.expr("dataset = 'posts' AND index + 1 <=> row_count"))
+    first = new_lake(spark)
+    second = replace(first, run="second")
+    before = _dataset_report(first, bronze.refresh(first, earlier, expected=EXPECTED_DATASETS))
+    outcomes = bronze.refresh(second, documents, None, EXPECTED_DATASETS, stop_in_posts)
+    reports = enumerate([before, _dataset_report(second, outcomes)], start=1)
+    return union_all(report.select(F.lit(n).alias("attempt"), "*") for n, report in reports)
+
+
+BRONZE_FAILURE_ROUTES_SQL = f"""
+WITH {sql.RAW_DOCUMENTS},
+attempts(attempt) AS (VALUES (1), (2)),
+tallies AS (
+    SELECT attempt, dataset, count(path) AS objects, count(path) FILTER (reason IS NULL) AS good,
+           sum(len(records)) FILTER (reason IS NULL) AS records
+    FROM attempts,
+         (FROM raw_documents UNION ALL BY NAME SELECT unnest({list(EXPECTED_DATASETS)}) AS dataset)
+    WHERE attempt = 2 OR path IS NULL OR modified_at < '{SECOND_LOAD_FROM}' GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN objects = 0 THEN 'missing' WHEN good = 0 THEN 'no_data'
+                   WHEN attempt = 2 AND dataset = 'posts' THEN 'write_failed'
+                   ELSE 'replaced' END AS status,
+           if(status = 'replaced', good, 0) AS succeeded, greatest(objects, 1) - succeeded AS failed
+    FROM tallies)
+SELECT attempt, dataset, status, succeeded, failed,
+       coalesce(last_value(if(status = 'replaced', records, NULL) IGNORE NULLS)
+           OVER (PARTITION BY dataset ORDER BY attempt), 0)::BIGINT AS visible_rows,
+       CASE WHEN failed > 0 THEN 'data_blog_api_bronze ran with '
+           || sum(failed) OVER (PARTITION BY attempt) || ' errors.  Please check logs.' END AS alert
+FROM judged
+"""
 
-    def count(paths: list[str]) -> int:
-        folders = filter(None, (readable_folder(lake.spark, path) for path in paths))
-        return sum(lake.spark.read.parquet(folder).count() for folder in folders)
 
-    counts = run_concurrently(lake.spark, [partial(count, paths) for paths in outputs.values()])
-    return dict(zip(outputs, counts, strict=True))
+def _dataset_report(lake: Lake, outcomes: DataFrame) -> DataFrame:
+    """How each dataset fared in a bronze run, the rows that readers now see, and the alert."""
+    reason = F.col("reason")
+    status = (
+        F.when(F.bool_or("ok"), "replaced")
+        .when(F.bool_or(reason == bronze.WRITE_FAILED), bronze.WRITE_FAILED)
+        .when(F.bool_or(reason == bronze.MISSING), bronze.MISSING)
+        .otherwise("no_data")
+    )
+    tallies = F.count_if("ok").alias("succeeded"), F.count("reason").alias("failed")
+    fates = outcomes.groupBy("dataset").agg(status.alias("status"), *tallies)
+    names = lake.datasets("bronze")
+    counts = [partial(_visible_rows, lake.spark, lake.path("bronze", name)) for name in names]
+    sizes = zip(names, run_concurrently(lake.spark, counts), strict=True)
+    visible = local_table(lake.spark, sizes, "dataset string, visible_rows bigint")
+    alert = read_parquet(lake.spark, lake.report_path("bronze_alerts")).first()
+    message = F.when(F.col("failed") > 0, alert and alert.message).cast("string")
+    return fates.join(visible, "dataset", "left").fillna(0).withColumn("alert", message)
+
+
+def api_record_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the second load of vehicle responses, repeat it from its notices, and show them all."""
+    responses = materialize(table(spark, data_dir, "vehicle_responses").distinct())
+    is_early = F.col("received_at") < time_literal(SECOND_LOAD_FROM)
+    store = vehicles.VehicleStore(spark, new_lake(spark).path("current", "vehicles"))
+
+    def report(attempt: int, load: DataFrame) -> DataFrame:
+        taken = load.select(F.lit(attempt).alias("attempt"), "response_id", "registration")
+        noticed = taken.join(store.notices(), "response_id")
+        noticed = noticed.select(*taken.columns, "notice", "message")
+        stored = store.records.read().selectExpr("registration", "response_id stored_response_id")
+        found = join_skewed(materialize(noticed), materialize(stored), ["registration"], "left")
+        return found.select(*noticed.columns, "stored_response_id")
+
+    store.ingest(responses.where(is_early))
+    first = report(1, responses.where(is_early))
+    try:
+        store.ingest(responses.where(~is_early), before_write=_stop_at_the_end)
+    except WRITE_ERRORS as error:
+        if _DRILL_ERROR not in str(error):
+            raise
+    second = report(2, responses.where(~is_early))
+    return union_all([first, second, report(3, store.redrive())])
+
+
+API_RECORD_REDRIVE_SQL = f"""
+WITH {sql.VEHICLES},
+taken AS (
+    SELECT if(received_at < '{SECOND_LOAD_FROM}', 1, 2) AS attempt, * FROM responses
+    UNION ALL
+    SELECT 3, * FROM responses WHERE received_at >= '{SECOND_LOAD_FROM}' AND reason IS NULL),
+stored AS (
+    SELECT registration, last(response_id ORDER BY received_at, response_id) AS at_last,
+           last(response_id ORDER BY received_at, response_id)
+               FILTER (received_at < '{SECOND_LOAD_FROM}') AS at_first
+    FROM accepted GROUP BY registration)
+SELECT attempt, response_id, registration,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN attempt = 2 THEN 'write_failed'
+            ELSE 'added' END AS notice,
+       if(notice = 'added', worded.message, payload) AS message,
+       if(attempt = 3, at_last, at_first) AS stored_response_id
+FROM taken LEFT JOIN ({SUCCESS_MESSAGES_SQL}) worded USING (response_id)
+           LEFT JOIN stored USING (registration)
+"""

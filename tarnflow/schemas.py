@@ -84,6 +84,7 @@ TABLE_SCHEMAS = {
         "bucket: struct<name: string>, object: struct<key: string, size: bigint>, "
         "requester: string>"
     ),
+    "object_contents": "content_id bigint, bucket string, key string, content binary",
     "vehicle_responses": (
         "response_id bigint, registration string, received_at timestamp_ntz, payload string"
     ),

@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tarnflow.plans import library_exports
 from tarnflow.plans.vehicles import VehicleStore
-from tarnflow.queries import vehicles
+from tarnflow.queries import libraries, vehicles
 from tarnflow.queries.inputs import tables
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, failing, rows, write_tables
 
 
 def test_replaying_responses_changes_none_of_the_three_tables(spark, odd_dir, tmp_path):
@@ -19,6 +21,46 @@ def test_replaying_responses_changes_none_of_the_three_tables(spark, odd_dir, tm
     assert_matches_sql(store.rejects.read(), vehicles.API_RECORD_REJECTS_SQL, odd_dir)
 
 
+def test_unwritten_records_are_not_announced_and_are_loaded_again_once(spark, table, tmp_path):
+    payload, store = '{"statusCode": 200}', VehicleStore(spark, str(tmp_path))
+    response = {"response_id": 1, "registration": "R", "payload": payload}
+    with pytest.raises(Exception, match="made to fail"):
+        store.ingest(table("vehicle_responses", response, {"response_id": 2}), failing)
+    assert rows(store.notices()) == [(1, "write_failed", payload), (2, "rejected", None)]
+    assert store.records.read().isEmpty()
+    assert [store.redrive().count() for _ in range(2)] == [1, 0]
+    assert rows(store.notices().select("notice")) == [("added",), ("rejected",)]
+    assert rows(store.records.read().select("response_id")) == [(1,)]
+
+
+def test_plays_are_the_gains_between_the_current_exports(spark, tmp_path):
+    exports = [
+        ("ann/iTunes-2025-01-31.txt", "A\t10\tx\t31/01/2025 23:59\nA\t5\ty\n\t1\tz"),
+        ("ann/iTunes-2025-02-01.txt", "A\t999\tx"),
+        ("ann/iTunes-2025-02-01.txt", "A\t50\tx\nA\t12\tx\nA\t3\ty\n\t2\tz\nA\tn/a\tx"),
+        ("ann/iTunes-2025-04-01.txt", "B\t13\tx\nA\t3\ty\nA\t7\tnew"),
+        ("ann/iTunes-2025-04-31.txt", "A\t500\tx"),
+        ("iTunes-2025-01-01.txt", "A\t0\tx"),
+        ("iTunes-2025-02-28.txt", "A\t1\tx"),
+    ]
+    contents, events = [], []
+    for number, (key, lines) in enumerate(exports):
+        content = f"Artist\tPlays\tLocation\tLast Played\n{lines}".encode()
+        contents.append({"content_id": number, "bucket": "b", "key": key, "content": content})
+        detail = {"bucket": {"name": "b"}, "object": {"key": key}}
+        events.append({"event_id": number, "detail_type": "Object Created", "detail": detail})
+    data_dir = write_tables(tmp_path, object_contents=contents, object_events=events)
+
+    played = libraries.library_export_ingest(spark, data_dir).select("last_played").dropna()
+    assert rows(played) == [(datetime(2025, 1, 31, 23, 59),)]
+    assert rows(libraries.library_monthly_plays(spark, data_dir)) == [
+        (date(2025, 2, 1), "A", 2 + 3 + 1, 3, 2),
+        (date(2025, 2, 1), None, 1, 1, 1),
+        (date(2025, 4, 1), "B", 1, 1, 1),
+    ]
+    assert libraries.library_monthly_plays(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_valid_library_exports_are_loaded_whatever_their_encoding(spark, lake, table, tmp_path):
     wide = "\ufeffName\tPlays\tKind\r\nSong \U0001f3b5\t3\tAudio\r\n".encode("utf-16-le")
     contents = {
@@ -28,6 +70,8 @@ def test_valid_library_exports_are_loaded_whatever_their_encoding(spark, lake, t
         "iTunes-2025-03-01.txt": wide[:-1],
         "iTunes-deleted-2025-04-01.txt": wide,
         "iTunes-undated.txt": wide,
+        "_iTunes-2025-03-02.txt": b"",
+        "iTunes-2025-03-03.txt": b"Name,Plays\nSong,3",
     }
     bucket = tmp_path / "bucket"
     bucket.mkdir()
@@ -44,14 +88,16 @@ def test_valid_library_exports_are_loaded_whatever_their_encoding(spark, lake, t
     files = library_exports.read_buckets(spark, {"b": str(bucket)})
     tracks = library_exports.ingest(lake, table("object_events", *events), files)
 
-    assert rows(tracks.select("export_date", "line", "name", "plays", "other_fields")) == [
-        (date(2025, 1, 1), 2, "Song \U0001f3b5", 3, {"Kind": "Audio"}),
-        (date(2025, 2, 1), 2, "Été", None, {"Plays": "many", "#3": "x", "#4": "y"}),
-        (date(2025, 2, 1), 4, None, 7, {}),
-        (date(2025, 2, 2), 2, "long" * 50_000, None, {}),
+    assert rows(tracks.select("export_date", "position", "name", "plays", "other_fields")) == [
+        (date(2025, 1, 1), 1, "Song \U0001f3b5", 3, {"Kind": "Audio"}),
+        (date(2025, 2, 1), 1, "Été", None, {"Plays": "many", "#3": "x", "#4": "y"}),
+        (date(2025, 2, 1), 3, None, 7, {}),
+        (date(2025, 2, 2), 1, "long" * 50_000, None, {}),
     ]
     outcomes = spark.read.parquet(lake.report_path("library_outcomes"))
     assert rows(outcomes.where("NOT ok").select("object_key", "reason")) == [
+        ("_iTunes-2025-03-02.txt", "empty"),
         ("iTunes-2025-03-01.txt", "unreadable"),
+        ("iTunes-2025-03-03.txt", "no_header"),
         ("iTunes-lost-2025-05-01.txt", "missing"),
     ]
