@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +26,10 @@ _SPARK_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(root, scale)
 
 
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
