@@ -30,7 +30,9 @@ MAX_SHARDS = 2**16
 # A directory has this much of each first line. Blocks whose lines agree so far are all searched.
 _KEY_BYTES = 192
 _SHARD_SCHEMA = "first binary, blocks string, directory string"
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?)?([^#]*)"
+_ORIGIN = r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?"
+_URL_PARTS = rf"\A(?:{_ORIGIN})?([^#]*)"
+_SPACE_OR_CONTROL = r"[\x00-\x20\x7f]|%(?:[01]\p{XDigit}|7[Ff])"
 # No UTF-8 text has this byte, so it sorts after everything that starts with a given prefix.
 _AFTER_ALL = b"\xff"
 
@@ -44,7 +46,7 @@ def url_key(url: Column) -> Column:
 
     The host comes first, reversed. Null and text without a scheme have the empty host.
     """
-    plain = F.lower(F.regexp_replace(F.ifnull(url, F.lit("")), r"[\x00-\x20]|%[01]\p{XDigit}", "%20"))
+    plain = F.lower(F.regexp_replace(F.ifnull(url, F.lit("")), _SPACE_OR_CONTROL, "%20"))
     host, rest = (F.regexp_extract(plain, _URL_PARTS, part) for part in (1, 2))
     return F.concat(_reversed_host(host), F.lit(")"), F.regexp_replace(rest, r"^(?=\?|\z)", "/"))
 
@@ -131,7 +133,8 @@ def _lookup(prefixes: DataFrame, folder: str) -> DataFrame:
 
 def find_urls(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
     """Every capture, once, that has the :func:`url_key` of one of the URLs."""
-    return _lookup(urls.select(F.concat(url_key(valid_text(url)), F.lit(" ")).alias("prefix")), folder)
+    whole_key = F.concat(url_key(valid_text(url)), F.lit(" "))
+    return _lookup(urls.select(whole_key.alias("prefix")), folder)
 
 
 def find_sites(hosts: DataFrame, folder: str, host: str = "host") -> DataFrame:

@@ -56,7 +56,9 @@ class CollisionSearch:
     def least_collisions(self) -> int:
         """The highest count that a pair at the threshold reaches surely enough."""
         chance, total = math.erf(_HALF_WINDOW / math.sqrt(2)), self.projections
-        exactly = [math.comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total)]
+        exactly = [
+            math.comb(total, n) * chance**n * (1 - chance) ** (total - n) for n in range(total)
+        ]
         return int(np.searchsorted(np.cumsum(exactly), (1 - self.recall) / 2, "right"))
 
     def deals(self, signs: int) -> int:
@@ -75,7 +77,8 @@ class CollisionSearch:
 
     def colliding(self, matrix: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The pairs of rows of one tile that have at least :attr:`least_collisions`."""
-        lines = np.random.default_rng([self.seed, 1]).normal(size=(self.projections, matrix.shape[1]))
+        shape = self.projections, matrix.shape[1]
+        lines = np.random.default_rng([self.seed, 1]).normal(size=shape)
         projected = lines @ unit_rows(matrix).T
         queries, others = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         reach = _HALF_WINDOW * math.sqrt(2 - 2 * self.min_cosine) * np.array([[-1], [1]])
@@ -157,11 +160,11 @@ def link_embeddings(
     usable = identity.isNotNull() & kind.isNotNull() & has_direction(values)
     items = embeddings.select(
         identity.alias("id"),
-        *(F.when(usable, F.xxhash64(F.lit(name), kind, values)).alias(name) for name in FINGERPRINT),
+        *(F.when(usable, F.xxhash64(F.lit(n), kind, values)).alias(n) for n in FINGERPRINT),
         F.xxhash64(kind, F.size(values)).alias("space"),
         values.alias("vector"),
     )
-    merged = F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    merged = map(F.expr, ("min(id) AS node", "count(*) AS copies", "first(vector) AS vector"))
 
     def compare(tiles: Tiles) -> Iterator[Columns]:
         yield summarise(*as_numpy(tiles.rows, "node", "copies"), _near_pairs(tiles, search))

@@ -58,9 +58,11 @@ def remove_repeated_lines(
         decisions = _kept_lines(docs.select(identity, content.alias("text")), similarity)
 
     columns = other_columns(docs, ["n_lines", "n_removed"])
-    packed = docs.select(identity, F.hash(content).alias("version"), F.struct(*columns).alias("doc"))
+    version = F.hash(content).alias("version")
+    packed = docs.select(identity, version, F.struct(*columns).alias("doc"))
     before = F.col("doc")[text]
-    lines = with_costly_column(packed.join(decisions, DOCUMENT, "left"), "lines", F.split(before, "\n"))
+    decided = packed.join(decisions, DOCUMENT, "left")
+    lines = with_costly_column(decided, "lines", F.split(before, "\n"))
     kept, n_lines = F.ifnull("kept", F.array()), F.zeroifnull(F.array_size("lines"))
     removed = F.when(F.col("id").isNotNull() & before.isNotNull(), n_lines - F.size(kept))
     rejoined = F.array_join(F.transform(kept, lambda part: F.col("lines")[part]), "\n")

@@ -175,7 +175,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column, doc_id: str = "doc_id")
 
     carried = F.struct(*other_columns(docs, ["epoch"])).alias("doc")
     packed = docs.select(carried, _leaf(recipe), F.col(quoted(doc_id)).alias("id"))
-    planned = join_skewed(packed, materialize(limits.select("leaf", "epochs", "last_turn")), ["leaf"])
+    stops = materialize(limits.select("leaf", "epochs", "last_turn"))
+    planned = join_skewed(packed, stops, ["leaf"])
     uses = F.col("epochs") + F.zeroifnull((_turn(recipe.seed) <= F.col("last_turn")).cast("int"))
     epochs = F.when(uses > 0, F.sequence(F.lit(0), uses.cast("int") - 1))
     return planned.select("doc.*", F.explode(epochs).alias("epoch"))

@@ -25,7 +25,7 @@ from tarnflow.llm.vectors import cosines, paired_dots
 from tarnflow.workspace import materialize
 
 _QUERIES_PER_PACK = 256
-_VALUES_PER_ROUTING = 2**17
+_ROUTED_VALUES = 2**17
 _VISITS_AT_ONCE = 2**17
 # More than single precision can be off in the squared distance of two unit vectors.
 _ROUNDING = 1e-4
@@ -166,7 +166,7 @@ def search(
     fitting = usable.where(F.size("vector") == len(index.layout.rotation))
     distinct = fitting.groupBy("id").agg(F.min("vector").alias("vector"))
     routed = materialize(
-        with_computed(distinct, [F.col("vector")], choose_lists, "lists array<int>", _VALUES_PER_ROUTING)
+        with_computed(distinct, [distinct.vector], choose_lists, "lists array<int>", _ROUTED_VALUES)
     )
     at_home = routed.selectExpr("id", "vector", "-1D AS floor", "slice(lists, 1, 1) AS lists")
     nearby = materialize(_ranked(_probe(index, at_home, settings), k))

@@ -8,8 +8,7 @@ rare as the corpus grows, so few texts travel to be compared in vain.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,9 @@ def _class_count(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
     return 1 << np.log2(np.maximum(threshold.spare(sizes), 1)).astype(np.int64)
 
 
-def postings_of(sets: Ragged, threshold: Threshold, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
+def postings_of(
+    sets: Ragged, threshold: Threshold, buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets and postings for the pairs of prefix tokens. A negative size marks a crowded pair."""
     keys, sizes = set_keys(sets), sets.lengths
     rows = np.unique(keys, return_index=True)[1]

@@ -99,9 +99,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = warc.write_archives(pages, f"{folder}/archives", AS_OF_TIME, min_revisit_bytes=1000)
     capture_index.build_index(captures, f"{folder}/index")
     records = warc.read_records(capture_index.find_urls(pages, f"{folder}/index"))
-    summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    summary = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     links = "page_id", "record_type", "record_id", "refers_to_record"
-    resolved = warc.resolve_revisits(records.withColumns(summary).select(*links, *summary), [*summary])
+    described = records.withColumns(summary).select(*links, *summary)
+    resolved = warc.resolve_revisits(described, list(summary))
     return resolved.select("page_id", *summary, "record_type", "refers_to")
 
 

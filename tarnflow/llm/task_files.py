@@ -5,21 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
-
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location as Spark writes it, scheme included."""
-    scheme, _, rest = location.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+from tarnflow.sources.objects import arrow_location
 
 
 def open_for_reading(location: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    system, path = _resolve(location)
+    system, path = arrow_location(location)
     return system.open_input_file(path)
 
 
@@ -55,7 +49,7 @@ class NewFile:
     def __init__(self, folder: str) -> None:
         self.size = 0
         self._folder, self._digest = folder, hashlib.sha256()
-        self._system, self._path = _resolve(folder)
+        self._system, self._path = arrow_location(folder)
         self._system.create_dir(self._path)
         self._hidden = f"{self._path}/.{uuid.uuid4().hex}.tmp"
         self._stream = self._system.open_output_stream(self._hidden, None, buffer_size=2**20)

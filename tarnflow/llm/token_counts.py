@@ -146,7 +146,8 @@ def count_fields(
         gaps = np.append(np.full(len(names) - 1, len(separator)), 0)
         starts = offsets_of((lengths + gaps).ravel())[:-1]
         texts = pc.binary_join_element_wise(*values, separator)
-        total, crossing, counts = _count(tables, texts, Spans(starts, starts + lengths.ravel()), rule)
+        parts = Spans(starts, starts + lengths.ravel())
+        total, crossing, counts = _count(tables, texts, parts, rule)
         offsets = np.arange(len(texts) + 1) * len(names)
         by_field = pa.MapArray.from_arrays(offsets, names * len(texts), counts)
         return [total, crossing, total - counts.reshape(lengths.shape).sum(axis=1), by_field]

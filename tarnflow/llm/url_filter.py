@@ -127,7 +127,8 @@ def train(
     examples = allowed.union(blocked).toArrow()
     weights, bias = np.zeros((2 * hasher.buckets, 1), np.float32), 0.0
     if examples.num_rows:
-        found = [vars(one).values() for one in _features(hasher, examples["host"], examples["path"])]
+        features = _features(hasher, examples["host"], examples["path"])
+        found = [(some.rows, some.buckets, some.counts) for some in features]
         rows, buckets, values = map(np.concatenate, zip(*found, strict=True))
         used, columns = np.unique(buckets, return_inverse=True)
         targets = examples["verdict"].to_numpy() == BLOCK

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tarnflow.llm.arrays import GOLDEN, Ragged, offsets_of
+from tarnflow.llm.arrays import GOLDEN, Ragged
 from tarnflow.llm.pieces import character_classes, split_words
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -195,7 +195,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
     spelling = {n: token.translate(as_byte).encode("latin-1") for token, n in ids.items()}
     spelling |= {n: literal for literal, n in special_ids.items()}
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    merges = [one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"]]
     triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
     left_ids, right_ids, merged_ids = np.array(triples, np.int32).reshape(-1, 3).T
     pairs = _pair_numbers(left_ids, right_ids)

@@ -127,7 +127,8 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
             with open_for_reading(path) as archive:
                 yield from ((path, *member) for member in members(archive))
 
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    files = reader.load(folder, "binaryFile")
     schema = f"{_LOCATION}, {RECORD_SCHEMA}"
     return map_batches(files.select("path"), lambda batches: _parsed(located(batches)), schema)
 

@@ -40,7 +40,8 @@ def test_any_ids_are_decoded_as_the_library_does(vocabulary, tokenizer, ids):
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer):
     texts = [None, "", "same", "same", "ab" * 40_000, "it's a long text.\n\n" * 120_000]
-    docs = frame(spark, [(None, text, 0) for text in texts], "doc_id long, text string, TOKEN_IDS int")
+    schema = "doc_id long, text string, TOKEN_IDS int"
+    docs = frame(spark, [(None, text, 0) for text in texts], schema)
     together = bpe.round_trip(docs, vocabulary)
     assert together.columns == ["doc_id", "text", "token_ids", "decoded"]
     result = together.toArrow()

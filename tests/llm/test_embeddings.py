@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tarnflow.llm.embedding_dedup import CollisionSearch, link_embeddings
-from tarnflow.llm.neighbours import SearchSettings, measure_recall, plausible_shares, search
+from tarnflow.llm.neighbours import measure_recall, plausible_shares, search
 from tarnflow.llm.vector_index import IndexSettings, build_index
 from tarnflow.llm.vectors import unit_rows
 from tests.llm.support import frame, links_and_components
@@ -20,7 +20,8 @@ def clustered(count: int, centres: int, noise: float) -> tuple[np.ndarray, np.nd
     """Vectors of various lengths around some centres, a tenth of them equal, and their cosines."""
     chance = np.random.default_rng(3)
     points = chance.normal(size=(centres, 40))[chance.integers(0, centres, count)]
-    points = (points + noise * chance.normal(size=points.shape)) * chance.uniform(0.1, 9, (count, 1))
+    points += noise * chance.normal(size=points.shape)
+    points *= chance.uniform(0.1, 9, (count, 1))
     points[::10] = points[0]
     points = points.astype(np.float32)
     units = unit_rows(points.astype(float))
@@ -50,7 +51,7 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised():
 
 
 def test_odd_embeddings_link_with_nothing(spark):
-    alone = [*((vector, 1) for vector in UNUSABLE * 2), ([1, 2], None), ([1, 2], None), ([1, 2, 0], 1)]
+    alone = [*((vector, 1) for vector in UNUSABLE), ([1, 2], None)] * 2 + [([1, 2, 0], 1)]
     records = [(n, *row) for n, row in enumerate(alone, 10)]
     records += [(3, [1, 2], 1), (3, [1, 2], 1), (2, [1e30, 2e30], 1), (None, [1, 2], 1)]
     table = frame(spark, records, EMBEDDINGS).selectExpr("*", "0 AS n_links", "0 AS id")

@@ -38,7 +38,7 @@ def textbook_posteriors(text: str) -> dict[str, float]:
     known, joint = set().union(*counts.values()), {}
     for lang, seen in counts.items():
         total = seen.total() + 0.1 * len(known)
-        terms = [((seen[gram] + 0.1) / total) ** n for gram, n in ngrams(text).items() if gram in known]
+        terms = [(seen[gram] + 0.1) / total for gram in ngrams(text).elements() if gram in known]
         joint[lang] = sum(label == lang for _, label in usable) * math.prod(terms)
     return {lang: value / sum(joint.values()) for lang, value in joint.items()}
 

@@ -27,7 +27,8 @@ def data_dir():
 
 @pytest.fixture(scope="module")
 def documents(data_dir):
-    return {doc["doc_id"]: doc for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    records = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return {doc["doc_id"]: doc for doc in records}
 
 
 def sha256(text: str) -> str:

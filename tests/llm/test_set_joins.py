@@ -34,7 +34,8 @@ def crowded(monkeypatch, no_broadcast):
 @pytest.mark.parametrize("similarity", [0.51, 0.7, 0.8, 0.9, 1.0])
 @pytest.mark.parametrize("width", [1, 3])
 def test_no_filter_loses_a_match_and_none_is_found_twice(similarity, width):
-    by_set = {frozenset(shingles(text, width)): text for text in drifting_texts(width, 400, 150, 500)}
+    made_up = drifting_texts(width, 400, 150, 500)
+    by_set = {frozenset(shingles(text, width)): text for text in made_up}
     texts, threshold = [text for text in by_set.values() if text], Threshold(similarity)
     levels = np.random.default_rng(0).integers(0, 4, rarity.COUNTERS, np.uint8)
     sets = rarity.rare_first(Shingler(width).tokens(pa.array(texts))[0], levels)
@@ -50,7 +51,8 @@ def test_no_filter_loses_a_match_and_none_is_found_twice(similarity, width):
 
 
 def test_links_match_brute_force_when_groups_are_split(spark, crowded):
-    odd = [None, "", " \t\n", "One", "one\x0b", "É", "é", "a\xa0b", "a b", LONG_TEXT, LONG_TEXT + " x"]
+    odd = [None, "", " \t\n", "One", "one\x0b", "É", "é", "a\xa0b", "a b"]
+    odd += [LONG_TEXT, LONG_TEXT + " x"]
     texts = [*drifting_texts(5, 300, 120, 300), *odd]
     ids = range(len(texts))
     linked = links_and_components(ids, all_similar_pairs(texts, 3, 0.9))

@@ -26,7 +26,8 @@ def attributed(tokenizer, text: str, parts: list[tuple[int, int]], rule: str) ->
         touched = [part for part, size in enumerate(shared) if size > 0]
         crossing += len(touched) > 1
         if touched:
-            choice = {"first": touched[0], "last": touched[-1], "overlap": shared.index(max(shared))}
+            most = shared.index(max(shared))
+            choice = {"first": touched[0], "last": touched[-1], "overlap": most}
             counts[choice[rule]] += 1
     return len(offsets), crossing, counts
 

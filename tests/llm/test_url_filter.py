@@ -19,7 +19,8 @@ def made_up_urls(seed: int, count: int) -> list[tuple[str, str]]:
         verdict = chance.choice(["allow", "block"])
         if verdict == "block":
             host, path = chance.choice([("casino", path), (host, "click/track")])
-        urls.append((f"https://{host}{chance.randrange(999)}.test/{path}/{chance.random()}", verdict))
+        url = f"https://{host}{chance.randrange(999)}.test/{path}/{chance.random()}"
+        urls.append((url, verdict))
     return urls
 
 

@@ -50,13 +50,15 @@ def folder(pages, tmp_path_factory):
 
 
 def test_lookup_and_scan_both_give_every_page_back(spark, pages, folder):
+    kinds = dict.fromkeys([1, 5], ("revisit", 9))
     expected = [
-        (page_id, (html or "").encode(), *(("revisit", 9) if page_id in (1, 5) else ("response", None)))
+        (page_id, (html or "").encode(), *kinds.get(page_id, ("response", None)))
         for page_id, _, html in RECORDS
     ]
     looked_up = warc.read_records(capture_index.find_urls(pages, f"{folder}/index"))
     for records in (looked_up, warc.scan_archives(spark, f"{folder}/archives")):
-        found = warc.resolve_revisits(records).select("page_id", "payload", "record_type", "refers_to")
+        resolved = warc.resolve_revisits(records)
+        found = resolved.select("page_id", "payload", "record_type", "refers_to")
         assert rows(found) == in_order(expected)
 
 
