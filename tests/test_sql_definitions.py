@@ -13,6 +13,8 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_definitio
 # The queries that store tables or iterate, for which having no rows is a case of its own.
 ON_EMPTY_TABLES = (
     "bronze_convert",
+    "bronze_failure_routes",
+    "api_record_redrive",
     "silver_posts",
     "silver_refresh",
     "gold_post_statistics",
@@ -32,6 +34,8 @@ ON_EMPTY_TABLES = (
 WITH_SALTED_JOINS = (
     "gold_post_statistics",
     "gold_incremental_refresh",
+    "medallion_end_to_end",
+    "stream_upload_corrections",
     "dq_row_quarantine",
     "dataset_freshness",
     "term_monthly_views",
