@@ -124,15 +124,16 @@ def rows_with_skewed_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_skewed(df.select("*", key), wanted.select(key), ["_key"], "left_semi").drop("_key")
 
 
-def likely_to_match(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def likely_to_match(df: DataFrame, wanted: DataFrame, key: str, invert: bool = False) -> DataFrame:
     """Drop, without shuffling them, nearly all rows whose integer ``key`` is not in ``wanted``.
 
     No row that matches is lost. The test is a Bloom filter of bounded size, in which a key has four
     bits of one word. It spares an exact join from moving wide rows only to discard them.
+    With ``invert``, the result is the rows that would be dropped.
     """
     hashed = f"xxhash64(bigint({quoted(key)}))"
     word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
     mask = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (32, 40, 48, 56)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return df.join(F.broadcast(words), passes, "left_semi")
+    return df.join(F.broadcast(words), passes, "left_anti" if invert else "left_semi")
