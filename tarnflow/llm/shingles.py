@@ -31,7 +31,8 @@ def _hash_words(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.n
     extra = (lengths[long] - 1) // 8
     skips = Ragged(8 * ranges(1, extra), offsets_of(extra))
     at, left = skips.spread(starts[long]), skips.spread(lengths[long])
-    hashes[long] += skips.totals(hash_step(at + skips.values, left - skips.values))
+    rest = skips.totals(hash_step(at + skips.values, left - skips.values))
+    hashes[long] = scramble(hashes[long] + rest)
     return hashes
 
 

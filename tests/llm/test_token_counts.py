@@ -42,7 +42,7 @@ def test_sections_match_brute_force(spark, vocabulary, tokenizer, rule):
         assert found == attributed(tokenizer, text, spans, rule)
 
 
-@pytest.mark.parametrize("rule, separator", zip(RULES, ["", " ", "\n\n"], strict=True))
+@pytest.mark.parametrize("rule, separator", [*zip(RULES, ["", " ", "\n\n"], strict=True)])
 def test_fields_match_brute_force(spark, vocabulary, tokenizer, rule, separator):
     texts, names = made_up_texts(300), ["title", "lead", "body"]
     records = zip(texts, texts[1:], texts[2:], strict=False)
