@@ -24,7 +24,9 @@ from tarnflow.llm.warc_format import (
     members,
     parse_record,
 )
-from tarnflow.operators.joins import join_skewed
+from tarnflow.operators.columns import union_all
+from tarnflow.operators.joins import join_skewed, likely_to_match
+from tarnflow.operators.sizing import fits_broadcast
 from tarnflow.sources import filesystem
 from tarnflow.workspace import materialize
 
@@ -46,6 +48,18 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(repeats.select("page_id", "variant", "original").distinct())
 
 
+def _with_originals(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Join by page and never by digest, which a third of them may share.
+
+    Pages that are certain to be responses keep their payloads out of the shuffle.
+    """
+    page = ["page_id", "variant"]
+    if fits_broadcast(revisits):
+        return pages.join(revisits, page, "left")
+    joined = likely_to_match(pages, revisits, "page_id").join(revisits, page, "left")
+    return union_all([joined, likely_to_match(pages, revisits, "page_id", invert=True)])
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -71,8 +85,7 @@ def write_archives(
         valid_text("url").alias("url"),
         F.ifnull("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("variant", F.xxhash64("payload"))
-    # Payloads are joined by page and never by digest, which a third of them may share.
-    planned = named.join(_revisits(named, min_revisit_bytes), ["page_id", "variant"], "left")
+    planned = _with_originals(named, _revisits(named, min_revisit_bytes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = (page for batch in slices(batches) for page in batch.to_pylist())
