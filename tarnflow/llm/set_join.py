@@ -25,6 +25,7 @@ from tarnflow.llm.rarity import COUNTERS, count_tokens, counter_pages, rare_firs
 from tarnflow.llm.set_matching import Threshold, matches
 from tarnflow.llm.shingles import Shingler
 from tarnflow.llm.tiles import Tiles, map_tiles, with_blocks
+from tarnflow.operators.joins import likely_to_match
 from tarnflow.workspace import materialize, materialize_measured
 
 SETS_PER_BLOCK = 512
@@ -93,7 +94,8 @@ class SetJoin:
         parts = F.split("text", "\n") if self._shingler.by_line else F.array("text")
         text, earlier = "parts[part] AS text", "slice(groups.group, 1, pos) AS earlier"
         return (
-            self._texts.join(per_text, DOCUMENT)
+            likely_to_match(self._texts, per_text, "id")
+            .join(per_text, DOCUMENT)
             .select(*DOCUMENT, "units", parts.alias("parts"))
             .select(*DOCUMENT, "parts", F.inline("units"))
             .select("*", F.posexplode("groups"))
