@@ -17,6 +17,9 @@ from tarnflow.llm.batches import Columns, as_numpy, map_batches, slices
 from tarnflow.operators.joins import join_skewed
 from tarnflow.workspace import materialize
 
+# The least that blocks are shrunk to, as a share of a full one.
+_SMALLEST_FILL = 1 / 8
+
 
 @dataclass(frozen=True)
 class Tiles:
@@ -31,9 +34,15 @@ class Tiles:
 
 
 def with_blocks(members: DataFrame, load: Column) -> DataFrame:
-    """Add the number of ``blocks`` of each ``group``, given the share of a block a member fills."""
-    loads = members.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks"))
-    large = materialize(loads.where("blocks > 1"))
+    """Add the number of ``blocks`` of each ``group``, given the share of a block a member fills.
+
+    Blocks are made smaller where a full one would be more than a partition's part of all members.
+    """
+    summed = F.sum(F.least(load, F.lit(1.0)))
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fill = min(max((members.agg(summed).first()[0] or 0) / partitions, _SMALLEST_FILL), 1)
+    blocks = F.least(F.ceil(summed / fill), F.count("*")).alias("blocks")
+    large = materialize(members.groupBy("group").agg(blocks).where("blocks > 1"))
     return join_skewed(members, large, ["group"], "left").fillna(1, "blocks")
 
 
