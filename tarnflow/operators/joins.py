@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.sizing import fits_broadcast, for_sketching
+from tarnflow.operators.sizing import fits_broadcast, task_group
 from tarnflow.schemas import quoted
 
 MAX_HOT_KEYS = 1000
@@ -19,6 +19,18 @@ PIECES_PER_PARTITION = 8
 FILTER_WORDS = 2**20
 
 
+def frequent_values(df: DataFrame, value: str, most: int, tracked: int) -> DataFrame:
+    """The ``total`` of rows, and the ``top`` values of a SQL expression with their counts.
+
+    That is one row, or none for an empty table.
+    """
+    sketch = F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS sketch")
+    partial = df.groupBy(task_group()).agg(F.count("*").alias("rows"), sketch)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})"
+    merged = partial.groupBy(F.lit(True)).agg(F.sum("rows").alias("total"), F.expr(f"{top} AS top"))
+    return merged.select("total", "top")
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """Hashes of the keys that would fill half a shuffle partition, by the pieces to cut them into.
 
@@ -26,8 +38,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     come back. An error of the sketch affects only the balance of a join, never its result.
     """
     hashed = f"xxhash64({', '.join(map(quoted, keys))})"
-    sketch = F.expr(f"approx_top_k({hashed}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
-    rows, frequent = for_sketching(df).agg(F.count("*"), sketch).first()
+    rows, frequent = frequent_values(df, hashed, MAX_HOT_KEYS, 4 * MAX_HOT_KEYS).first() or (0, [])
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = defaultdict(list)
     for key_hash, key_rows in frequent:
@@ -137,3 +148,17 @@ def likely_to_match(df: DataFrame, wanted: DataFrame, key: str, invert: bool = F
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return df.join(F.broadcast(words), passes, "left_anti" if invert else "left_semi")
+
+
+def join_to_few(df: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join wide rows to a table that matches few of them, shuffling hardly any but those few.
+
+    The first key must be an integer. ``how`` is ``inner``, ``left`` or ``left_anti``.
+    """
+    if fits_broadcast(few):
+        return df.join(few, list(keys), how)
+    joined = likely_to_match(df, few, keys[0]).join(few, list(keys), how)
+    if how == "inner":
+        return joined
+    unmatched = likely_to_match(df, few, keys[0], invert=True)
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -1,10 +1,11 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tarnflow.workspace import materialize
 
-_MAX_SKETCHES = 4096
+_SKETCHES_PER_MERGE = 1024
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_BYTES_PER_TASK = 96 * 2**10
 
@@ -33,9 +34,12 @@ def with_true_size(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Bound the number of tasks that feed a sketch, as one task must merge all their results."""
-    return df.coalesce(_MAX_SKETCHES)
+def task_group() -> Column:
+    """A further key for building sketches, so that they are merged in two levels.
+
+    Without it, one task would merge the sketches of every task that scans the table.
+    """
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_task_group")
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from tarnflow.functions.paths import dataset_name_from_url
 from tarnflow.functions.text import format_message
 from tarnflow.functions.times import epoch_micros
 from tarnflow.operators.columns import union_all, with_costly_column
-from tarnflow.operators.joins import likely_to_match, with_presence
+from tarnflow.operators.joins import join_to_few, with_presence
 from tarnflow.operators.keyed import latest_per_key
-from tarnflow.operators.sizing import fits_broadcast, spread_if_small, with_true_size
+from tarnflow.operators.sizing import spread_if_small, with_true_size
 from tarnflow.plans.lake import SOURCE, Lake
 from tarnflow.plans.outcomes import count_outcomes, with_outcome
 from tarnflow.schemas import TABLE_SCHEMAS
@@ -136,7 +136,6 @@ def ingest(lake: Lake, runs: DataFrame, fetches: DataFrame) -> DataFrame:
     entries = materialize(judge_entries(runs, fetches))
     landed = with_true_size(latest_per_key(entries.where("ok"), ["site", "dataset"], ENTRY_ORDER))
     bodies = fetches.select("fetch_id", "run_id", "url", F.col("body").alias("content"))
-    if not fits_broadcast(landed):
-        bodies = likely_to_match(bodies, landed, "fetch_id")
-    document_table(lake).upsert(bodies.join(landed, ["fetch_id", "run_id", "url"]), unique=True)
+    documents = join_to_few(bodies, landed, ["fetch_id", "run_id", "url"], "inner")
+    document_table(lake).upsert(documents, unique=True)
     return lake.report("raw_outcomes", with_presence(entries, landed.select(*ENTRY_KEY), "landed"))

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.paths import uri_path
 from tarnflow.functions.times import month_start
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.sizing import for_sketching
+from tarnflow.operators.joins import frequent_values
+from tarnflow.operators.sizing import task_group
 
 # 2^16 registers: at most 64 KB per sketch, and a standard error of about 0.4%.
 HLL_PRECISION = 16
@@ -17,18 +18,23 @@ HLL_PRECISION = 16
 KLL_SIZE = 8192
 
 
+def _sketches(df: DataFrame, by: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """The ``row_count`` and ``sketch`` of each group."""
+    partial = df.groupBy(*by, task_group()).agg(F.count("*").alias("rows"), build.alias("sketch"))
+    return partial.groupBy(*by).agg(F.sum("rows").alias("row_count"), merge.alias("sketch"))
+
+
+def _distinct_sketches(df: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+    return _sketches(df, by, F.hll_sketch_agg(value, HLL_PRECISION), F.hll_union_agg("sketch"))
+
+
 def monthly_uri_sketches(statistics: DataFrame) -> DataFrame:
     """Per ``year`` and ``month``: the ``row_count`` and a ``sketch`` of the different addresses."""
     # The sketch ignores empty text, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("uri"), HLL_PRECISION)
-    return (
-        for_sketching(statistics.dropna(subset=["uri", "date"]))
-        .groupBy(
-            F.year("date").cast("bigint").alias("year"),
-            F.month("date").cast("bigint").alias("month"),
-        )
-        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    dated = statistics.dropna(subset=["uri", "date"]).withColumns(
+        {"year": F.year("date").cast("bigint"), "month": F.month("date").cast("bigint")}
     )
+    return _distinct_sketches(dated, ["year", "month"], F.xxhash64("uri"))
 
 
 def distinct_uris(sketches: DataFrame) -> DataFrame:
@@ -43,14 +49,9 @@ def count_quantiles(
     statistics: DataFrame, percentiles: Sequence[int] = (1, 50, 90, 99)
 ) -> DataFrame:
     """Percentiles of the view count per page type. Each estimate is a count that occurs."""
-    sketches = (
-        for_sketching(statistics.dropna(subset=["count"]))
-        .groupBy("type")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.kll_sketch_agg_bigint("count", KLL_SIZE).alias("sketch"),
-        )
-    )
+    build = F.kll_sketch_agg_bigint("count", KLL_SIZE)
+    merge = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
+    sketches = _sketches(statistics.dropna(subset=["count"]), ["type"], build, merge)
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percentiles]))
     pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates))
     rows = sketches.select("type", "row_count", pairs.alias("percentile", "estimate"))
@@ -69,9 +70,7 @@ def frequent_paths(
     # The sketch errs by at most 3.5 / tracked of all rows, which is under half the tolerance.
     tracked = math.ceil(8 / tolerance)
     paths = statistics.dropna(subset=["uri"]).select(uri_path(F.col("uri")).alias("path"))
-    summary = for_sketching(paths).selectExpr(
-        "count(*) AS total", f"approx_top_k(path, {most}, {tracked}) AS top"
-    )
+    summary = frequent_values(paths, "path", most, tracked)
     return (
         summary.select("total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * (min_share - tolerance / 2))
@@ -85,9 +84,8 @@ def key_checks(statistics: DataFrame, posts: DataFrame) -> DataFrame:
     No row is shuffled: keys go into a sketch, and links are checked once per month and post.
     """
     rows = statistics.withColumn("month", month_start(F.col("date")))
-    keys = for_sketching(rows).groupBy("month").agg(
-        F.count("*").alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("page_id", HLL_PRECISION)).alias("keys"),
+    keys = _distinct_sketches(rows, ["month"], F.col("page_id")).selectExpr(
+        "month", "row_count AS rows", "hll_sketch_estimate(sketch) AS keys"
     )
     linked = (
         rows.groupBy("month", "id")

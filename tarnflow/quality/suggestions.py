@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.sizing import for_sketching
+from tarnflow.operators.sizing import task_group
 from tarnflow.quality.evaluation import evaluate_tables
 from tarnflow.quality.profile import value_counts
 from tarnflow.quality.rules import (
@@ -76,42 +76,54 @@ def suggestion_report(tables: Mapping[str, DataFrame], as_of: datetime) -> DataF
     return results.join(definitions, "rule_id")
 
 
-def _different(keys: Iterable[Sequence[str]]) -> Column:
-    return F.array(*(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), 14)) for key in keys))
+def _count_different(df: DataFrame, key: Sequence[str], added: Iterable[str]) -> dict[str, int]:
+    """For each ``added`` column, about how many different values it and ``key`` have together."""
+    sketches = {name: F.hll_sketch_agg(F.xxhash64(*key, name), 14).alias(name) for name in added}
+    if not sketches:
+        return {}
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches)
+    return df.groupBy(task_group()).agg(*sketches.values()).agg(*estimates).first().asDict()
 
 
 def _measure(df: DataFrame) -> _TableFacts:
-    """Summarise a table in one scan, and one more for each further column that its key needs."""
+    """Summarise a table in one scan, and one more for each column that its key needs."""
     integers = [name for name, kind in df.dtypes if kind in _INTEGER_TYPES]
     ranged = [name for name, kind in df.dtypes if kind in _RANGED_TYPES]
     tails = [OUTLIER_SHARE, 1 - OUTLIER_SHARE]
-    keyable = [name for name, kind in df.dtypes if "map<" not in kind]
-    rows, different, filled, ranges, pointing = for_sketching(df).agg(
-        F.count("*"),
-        _different([name] for name in keyable),
-        F.struct(*(F.count(name).alias(name) for name in df.columns)),
-        F.struct(*(F.percentile_approx(name, tails).alias(name) for name in ranged)),
-        F.struct(*(F.count_if(F.col(name) != 0).alias(name) for name in integers)),
+    partial_facts = df.groupBy(task_group()).agg(
+        F.count("*").alias("rows"),
+        F.struct(*(F.count(name).alias(name) for name in df.columns)).alias("filled"),
+        F.struct(*(F.count_if(F.col(n) != 0).alias(n) for n in integers)).alias("pointing"),
+        F.struct(*(F.percentile_approx(n, tails).alias(n) for n in ranged)).alias("ranges"),
+    )
+    ends = {name: F.col("ranges")[name] for name in ranged}
+    rows, filled, pointing, ranges = partial_facts.agg(
+        F.zeroifnull(F.sum("rows")),
+        F.struct(*(F.sum(F.col("filled")[name]).alias(name) for name in df.columns)),
+        F.struct(*(F.sum(F.col("pointing")[name]).alias(name) for name in integers)),
+        F.struct(*(F.array(F.min(end[0]), F.max(end[1])).alias(n) for n, end in ends.items())),
     ).first()
-    counts = sorted(zip(keyable, different, strict=True), key=lambda item: item[0] not in integers)
-    key = _find_key(df, rows, {name: n for name, n in counts if filled[name] == rows > 0})
-    shares = {name: count / max(rows, 1) for name, count in filled.asDict().items()}
+    if not rows:
+        return _TableFacts(0, [], {}, {}, {})
+    keyable = [name for name, kind in df.dtypes if filled[name] == rows and "map<" not in kind]
+    key = _find_key(df, rows, sorted(keyable, key=lambda name: name not in integers))
+    shares = {name: count / rows for name, count in filled.asDict().items()}
     return _TableFacts(rows, key, shares, ranges.asDict(), pointing.asDict())
 
 
-def _find_key(df: DataFrame, rows: int, different: dict[str, int]) -> list[str]:
-    """Keep adding the column that tells most rows apart, of those whose values are counted here.
+def _find_key(df: DataFrame, rows: int, columns: Sequence[str]) -> list[str]:
+    """Keep adding the one of ``columns`` that tells most rows apart, or the first of equal ones.
 
-    Of equally good columns the first wins. There is no key if even all of them are not enough.
+    There is no key if that stops helping before nearly all rows are told apart.
     """
     key: list[str] = []
     reached = 0
-    while different and (most := max(different.values())) > reached:
+    while different := _count_different(df, key, (name for name in columns if name not in key)):
+        if (most := max(different.values())) <= reached:
+            break
         key.append(next(name for name, n in different.items() if n >= (1 - _SKETCH_ERROR) * most))
-        if (reached := different.pop(key[-1])) >= MIN_KEY_UNIQUENESS * rows:
+        if (reached := different[key[-1]]) >= MIN_KEY_UNIQUENESS * rows:
             return sorted(key, key=df.columns.index)
-        counts = for_sketching(df).agg(_different([*key, name] for name in different)).first()[0]
-        different = dict(zip(different, counts, strict=True))
     return []
 
 

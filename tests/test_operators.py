@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarnflow.operators import columns, graphs, joins, keyed, sequences, sets
+from tarnflow.operators import columns, graphs, joins, keyed, sequences, sets, sizing
 from tarnflow.operators.percentiles import exact_percentiles
 from tarnflow.operators.sessions import merge_sessions
 from tarnflow.session import local_table, scoped_settings
@@ -55,6 +55,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, no_broadcast
     assert max(sizes) < 0.2 * 30_000
 
 
+def test_hot_keys_are_found_across_several_groups_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "_SKETCHES_PER_MERGE", 2)
+    keys = spark.range(0, 90_000, 1, 9).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    total, (most_common, *_) = joins.frequent_values(keys, "key", 10, 1000).first()
+    assert (total, most_common.item) == (90_000, -1)
+    assert most_common["count"] == pytest.approx(30_000, rel=0.02)
+    assert not joins.find_hot_keys(keys.limit(0), ["key"])
+
+
 def test_the_prefilter_keeps_every_match_and_little_else(spark, no_broadcast):
     passed = joins.likely_to_match(spark.range(200_000), spark.range(0, 200_000, 10), "id")
     assert passed.where("id % 10 = 0").count() == 20_000 and passed.count() < 20_050
