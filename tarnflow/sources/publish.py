@@ -37,6 +37,11 @@ def _table_and_version(staged: str) -> tuple[str, str]:
     return posixpath.join(parent, table), posixpath.join(parent, "_versions", name)
 
 
+def job_folder(path: str) -> str:
+    """An unused folder for a job that writes several tables beside ``path`` at once."""
+    return _table_and_version(staging_folder(path))[1] + ".job"
+
+
 def publish(spark: SparkSession, staged: str) -> None:
     """Make a finished staging folder, or file, the current version."""
     path, version = _table_and_version(staged)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.schemas import quoted
 from tarnflow.sources import filesystem
-from tarnflow.sources.publish import publish, publish_partitions, repair, staging_folder
+from tarnflow.sources.publish import job_folder, publish, publish_partitions, repair, staging_folder
 from tarnflow.sources.readers import read_files
 
 _log = logging.getLogger(__name__)
@@ -72,13 +72,12 @@ def replace_tables(df: DataFrame, by: str, paths: Mapping[int, str]) -> None:
 
     Column ``by`` has each row's key in ``paths``, and every table must get a row.
     """
-    spark, together = df.sparkSession, staging_folder(next(iter(paths.values())))
+    spark, together = df.sparkSession, job_folder(next(iter(paths.values())))
     _writer(df, "parquet", [by]).save(together)
     for key, path in paths.items():
         staged = staging_folder(path)
         filesystem.rename(spark, f"{together}/{by}={key}", staged)
         publish(spark, staged)
-    filesystem.rename(spark, together, f"{path}/_job")
 
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
