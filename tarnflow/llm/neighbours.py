@@ -73,14 +73,15 @@ def _scan_block(visit: pa.StructScalar, layout: Layout, shares: list[float], k:
         return np.einsum("ij,ij->i", stripe, stripe)
 
     partial = squares(own[0])[:, None] + squares(other[0]) - 2 * own[0] @ other[0].T
-    partial[query_ids[:, None] == ids] = np.inf
-    if len(ids) > k:
-        # The candidates that look best after one stripe give a floor at once.
-        query = np.repeat(np.arange(len(queries)), k)
-        promising = np.argpartition(partial, k, axis=1)[:, :k].ravel()
-        score = cosines(queries, stored, query, promising)
-        score[query_ids[query] == ids[promising]] = -1
-        floor = np.maximum(floor, score.reshape(-1, k).min(axis=1))
+    partial[query_ids[:, None] == ids] = np.nan
+
+    # The k that look best after one stripe are never abandoned, and give a floor at once.
+    promising = np.argpartition(partial, min(k, len(ids) - 1), axis=1)[:, :k]
+    tried = np.repeat(np.arange(len(queries)), promising.shape[1]), promising.ravel()
+    trial_score = np.where(np.isnan(partial[tried]), -np.inf, cosines(queries, stored, *tried))
+    partial[tried] = np.nan
+    if len(ids) >= k:
+        floor = np.maximum(floor, trial_score.reshape(-1, k).min(axis=1))
 
     radius = (2 - 2 * floor).astype(np.float32)
     query, candidate = np.nonzero(partial <= (radius * shares[0] + _ROUNDING)[:, None])
@@ -90,8 +91,10 @@ def _scan_block(visit: pa.StructScalar, layout: Layout, shares: list[float], k:
         distance -= 2 * paired_dots(left, right, query, candidate)
         alive = np.flatnonzero(distance <= (radius * share + _ROUNDING)[query])
         query, candidate, distance = query[alive], candidate[alive], distance[alive]
-    score = cosines(queries, stored, query, candidate)
-    best = _best_of_each(query, ids[candidate], score, k)
+    score = np.append(cosines(queries, stored, query, candidate), trial_score)
+    query, candidate = np.hstack([(query, candidate), tried])
+    good = np.flatnonzero((score >= floor[query]) & np.isfinite(score))
+    best = good[_best_of_each(query[good], ids[candidate[good]], score[good], k)]
     return [query_ids[query[best]], ids[candidate[best]], score[best]]
 
 
@@ -168,11 +171,11 @@ def search(
     routed = materialize(
         with_computed(distinct, [distinct.vector], choose_lists, "lists array<int>", _ROUTED_VALUES)
     )
-    at_home = routed.selectExpr("id", "vector", "-1D AS floor", "slice(lists, 1, 1) AS lists")
+    at_home = routed.selectExpr("id", "vector", "double('-inf') floor", "slice(lists, 1, 1) lists")
     nearby = materialize(_ranked(_probe(index, at_home, settings), k))
     floors = nearby.where(F.col("rank") == k).selectExpr("query_id AS id", "score")
     abroad = routed.join(floors, "id", "left").selectExpr(
-        "id", "vector", "ifnull(score, -1) AS floor", "slice(lists, 2, size(lists)) AS lists"
+        "id", "vector", "ifnull(score, double('-inf')) floor", "slice(lists, 2, size(lists)) lists"
     )
     return _ranked(nearby.drop("rank").union(_probe(index, abroad, settings)), k)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tarnflow.llm.embedding_dedup import CollisionSearch, link_embeddings
-from tarnflow.llm.neighbours import measure_recall, plausible_shares, search
+from tarnflow.llm.neighbours import SearchSettings, measure_recall, plausible_shares, search
 from tarnflow.llm.vector_index import IndexSettings, build_index
 from tarnflow.llm.vectors import unit_rows
 from tests.llm.support import frame, links_and_components
@@ -87,6 +87,12 @@ def test_the_test_abandons_true_neighbours_as_rarely_as_stated():
     assert abandoned == pytest.approx([0.01, 0.01], abs=0.002)
 
 
+def test_even_a_hasty_scan_returns_k_neighbours(spark):
+    points = np.random.default_rng(0).normal(size=(6, 64)).tolist()
+    table = frame(spark, [(n, point, 0) for n, point in enumerate(points)], EMBEDDINGS)
+    assert search(build_index(table), table, SearchSettings(significance=0.9)).count() == 6 * 5
+
+
 def test_a_few_odd_rows_are_all_neighbours_of_each_other(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [0, 5]), (3, [0, -1]), (4, [-2, 0])]
     records = [*usable, (None, [1, 0]), (5, [1, 0, 0]), *enumerate(UNUSABLE, 10)]
