@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.arrays import Ragged, changes, offsets_of, ranges, run_offsets, scramble
 from tarnflow.llm.batches import Columns, as_numpy, with_computed
 from tarnflow.llm.linking import FINGERPRINT, SUMMARY_SCHEMA, summarise, with_components
-from tarnflow.llm.tiles import Tiles, map_tiles, with_blocks
+from tarnflow.llm.tiles import Tiles, map_tiles, with_blocks, within_groups
 from tarnflow.llm.vectors import as_matrix, cosines, has_direction, unit_rows
 from tarnflow.operators.joins import join_skewed
 from tarnflow.schemas import quoted
@@ -167,15 +167,15 @@ def link_embeddings(
     merged = map(F.expr, ("min(id) AS node", "count(*) AS copies", "first(vector) AS vector"))
 
     def compare(tiles: Tiles) -> Iterator[Columns]:
-        yield summarise(*as_numpy(tiles.rows, "node", "copies"), _near_pairs(tiles, search))
+        yield summarise(*as_numpy(tiles.rows, "member", "copies"), _near_pairs(tiles, search))
 
     with releasing_shuffles(embeddings.sparkSession):
         nodes = materialize(items.dropna(subset="key").groupBy(*FINGERPRINT, "space").agg(*merged))
         dealt = materialize(_with_cells(nodes, search).select("node", "copies", "vector", "cells"))
         members = dealt.select("*", F.posexplode("cells").alias("deal", "group")).selectExpr(
-            "group", "node", "copies", "vector", "slice(cells, 1, deal) AS earlier"
+            "group", "node AS member", "copies", "vector", "slice(cells, 1, deal) AS earlier"
         )
         blocked = with_blocks(members, F.lit(0.5 / search.cell_rows))
-        summaries = map_tiles(blocked, "node", compare, SUMMARY_SCHEMA)
+        summaries = map_tiles(within_groups(blocked), compare, SUMMARY_SCHEMA)
         linked = with_components(items.select("id", *FINGERPRINT), nodes, summaries)
     return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id kept")

@@ -1,33 +1,20 @@
 """Removing lines that repeat, exactly or nearly, an earlier line of the corpus."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.batches import Columns, as_numpy, other_columns
-from tarnflow.llm.set_join import DOCUMENT, UNIT, Matches, SetJoin
+from tarnflow.llm.batches import other_columns
+from tarnflow.llm.set_join import DOCUMENT, UNIT, SetJoin
 from tarnflow.llm.shingles import Shingler
 from tarnflow.operators.columns import with_costly_column
 from tarnflow.schemas import quoted
 from tarnflow.workspace import materialize, releasing_shuffles
 
 
-def _later_lines(lines: pa.RecordBatch, found: Matches) -> Iterator[Columns]:
-    """The lines that match an earlier one."""
-    order = np.lexsort(as_numpy(lines, *reversed(UNIT)))
-    turn, later = np.argsort(order), np.zeros(len(order), bool)
-    for first, second, _ in found:
-        later[np.maximum(turn[first], turn[second])] = True
-    yield lines.select(UNIT).take(order[later]).columns
-
-
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """For each text that has any, the sorted numbers of the lines that are ``kept``."""
     join = SetJoin(texts, Shingler(width=1, by_line=True), similarity)
-    later = join.map_matches(_later_lines, "id long, version int, part int")
+    later = join.later_matches()
     # Listing what stays, the first of each set and the blank lines, takes no join on a common line.
     staying = join.sets.select(*UNIT).union(join.units.where("size = 0").select(*UNIT))
     marked = staying.withColumn("later", F.lit(False)).union(later.withColumn("later", F.lit(True)))

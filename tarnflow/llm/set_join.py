@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.llm.arrays import Ragged, ranges, scramble
-from tarnflow.llm.batches import Columns, map_batches, slices
+from tarnflow.llm.batches import Columns, as_numpy, map_batches, slices
 from tarnflow.llm.linking import FINGERPRINT
 from tarnflow.llm.prefixes import candidate_groups, set_keys
 from tarnflow.llm.rarity import COUNTERS, count_tokens, counter_pages, rare_first, rarity_levels
 from tarnflow.llm.set_matching import Threshold, matches
 from tarnflow.llm.shingles import Shingler
-from tarnflow.llm.tiles import Tiles, map_tiles, with_blocks
-from tarnflow.operators.joins import likely_to_match
+from tarnflow.llm.tiles import Tiles, between, map_tiles, with_blocks, within_blocks, within_groups
+from tarnflow.operators.columns import union_all
+from tarnflow.operators.joins import join_skewed, likely_to_match
 from tarnflow.workspace import materialize, materialize_measured
 
 SETS_PER_BLOCK = 512
@@ -37,6 +38,7 @@ DOCUMENT = ["id", "version"]
 UNIT = [*DOCUMENT, "part"]
 
 Matches = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+Report = Callable[[pa.RecordBatch, Matches], Iterable[Columns]]
 
 
 def _scan(texts: DataFrame, shingler: Shingler) -> DataFrame:
@@ -59,6 +61,19 @@ def _scan(texts: DataFrame, shingler: Shingler) -> DataFrame:
     return map_batches(texts, scan, schema)
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    load = F.greatest(F.lit(1 / SETS_PER_BLOCK), F.col("size") / TOKENS_PER_BLOCK)
+    return with_blocks(members.drop("blocks"), load)
+
+
+def _later_of_each_match(sets: pa.RecordBatch, found: Matches) -> Iterator[Columns]:
+    order, member = np.lexsort(as_numpy(sets, *reversed(UNIT))), sets["member"].to_numpy()
+    turn, later = np.argsort(order), np.zeros(len(order), bool)
+    for first, second, _ in found:
+        later[np.maximum(turn[first], turn[second])[member[first] != member[second]]] = True
+    yield sets.select(UNIT).take(order[later]).columns
+
+
 class SetJoin:
     """The prepared join of a table of ``id`` (long) and ``text``.
 
@@ -86,10 +101,10 @@ class SetJoin:
         members = candidate_groups(
             self._texts, self._shingler, self._threshold, self._levels, self._tokens
         )
-        load = F.greatest(F.lit(1 / SETS_PER_BLOCK), F.col("size") / TOKENS_PER_BLOCK)
         groups = F.sort_array(F.collect_set(F.struct("group", "blocks"))).alias("groups")
-        wanted = with_blocks(members, load).groupBy("key").agg(groups).join(self.sets, "key")
-        units = F.collect_list(F.struct("check", "part", "copies", "groups")).alias("units")
+        grouped = _in_blocks(members).groupBy("key").agg(groups, F.max("size").alias("size"))
+        wanted = grouped.join(self.sets, "key")
+        units = F.collect_list(F.struct("check", "part", "size", "copies", "groups")).alias("units")
         per_text = materialize(wanted.groupBy(*DOCUMENT).agg(units))
         parts = F.split("text", "\n") if self._shingler.by_line else F.array("text")
         text, earlier = "parts[part] AS text", "slice(groups.group, 1, pos) AS earlier"
@@ -99,17 +114,10 @@ class SetJoin:
             .select(*DOCUMENT, "units", parts.alias("parts"))
             .select(*DOCUMENT, "parts", F.inline("units"))
             .select("*", F.posexplode("groups"))
-            .selectExpr(*UNIT, "check", "copies", "col.*", text, earlier)
+            .selectExpr(*UNIT, "check AS member", "size", "copies", "col.*", text, earlier)
         )
 
-    def map_matches(
-        self, report: Callable[[pa.RecordBatch, Matches], Iterable[Columns]], schema: str
-    ) -> DataFrame:
-        """Find each pair of different sets that match once, and let ``report`` make rows of them.
-
-        It is called within the tasks, with some rows of ``sets`` and portions of their matches as
-        ``(row numbers, row numbers, similarities)``. A set may appear in several calls.
-        """
+    def _compare(self, placed: DataFrame, report: Report, schema: str) -> DataFrame:
         shingler, threshold, levels = self._shingler, self._threshold, self._levels
 
         def compare(tiles: Tiles) -> Iterable[Columns]:
@@ -117,4 +125,40 @@ class SetJoin:
             earlier = Ragged.from_lists(tiles.rows["earlier"])
             return report(tiles.rows, matches(sets, tiles.tile, tiles.side, earlier, threshold))
 
-        return map_tiles(self._candidates(), "check", compare, schema)
+        return map_tiles(placed, compare, schema)
+
+    def map_matches(self, report: Report, schema: str) -> DataFrame:
+        """Find each pair of different sets that match once, and let ``report`` make rows of them.
+
+        It is called within the tasks, with some rows of ``sets`` and portions of their matches as
+        ``(row numbers, row numbers, similarities)``. A set may appear in several calls.
+        """
+        return self._compare(within_groups(self._candidates()), report, schema)
+
+    def later_matches(self) -> DataFrame:
+        """The earliest unit of each set that matches an earlier set, once or several times.
+
+        One match settles a set, so a crowd of near copies need not be compared pair by pair. Its
+        members first meet only their own block, and then the few unsettled ones meet each other,
+        for as long as that halves them. Those still left meet all earlier members of their group.
+        """
+
+        def settled_by(placed: DataFrame) -> DataFrame:
+            schema = "id long, version int, part int"
+            return materialize(self._compare(placed, _later_of_each_match, schema))
+
+        in_large_group = F.col("blocks") > 1
+        candidates, seen = materialize_measured(self._candidates(), n=F.count_if(in_large_group))
+        settled = [settled_by(within_blocks(candidates))]
+        if not seen["n"]:
+            return settled[0]
+        crowd = unsettled = candidates.where(in_large_group)
+        while True:
+            left, before = materialize(unsettled.join(settled[-1], UNIT, "left_anti")), seen["n"]
+            unsettled, seen = materialize_measured(_in_blocks(left), n=F.count_if(in_large_group))
+            if not 0 < seen["n"] <= before / 2:
+                break
+            settled.append(settled_by(within_blocks(unsettled)))
+        latest = materialize(unsettled.groupBy("group").agg(F.max(F.struct(*UNIT)).alias("latest")))
+        earlier = join_skewed(crowd, latest, ["group"]).where(F.struct(*UNIT) < F.col("latest"))
+        return union_all([*settled, settled_by(between(unsettled, earlier.drop("latest")))])

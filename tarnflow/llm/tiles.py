@@ -1,7 +1,8 @@
 """Comparing the members of groups of any size, in tasks of bounded size.
 
-A group that is too large for one task is cut into blocks. Each pair of blocks, and each block with
-itself, is a tile, and the tiles are dealt over the cluster. Two members meet in exactly one tile.
+A group that is too large for one task is cut into blocks. A tile is one block, or two that are to
+be compared with each other, and the tiles are dealt over the cluster. A row's block follows from
+its ``member`` number, so a repeated task deals alike. Rows of a group that share it count once.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +20,7 @@ from tarnflow.workspace import materialize
 
 # The least that blocks are shrunk to, as a share of a full one.
 _SMALLEST_FILL = 1 / 8
+_ORDER = ("group", "tile", "side", "member")
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,48 @@ def with_blocks(members: DataFrame, load: Column) -> DataFrame:
     return join_skewed(members, large, ["group"], "left").fillna(1, "blocks")
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch], identity: str) -> Iterator[pa.RecordBatch]:
+def _block(count: str) -> Column:
+    return F.pmod(F.xxhash64("member"), count)
+
+
+def _for_each_block(members: DataFrame, count: str) -> DataFrame:
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+
+
+def _placed(members: DataFrame, left: Column, right: Column, side: Column) -> DataFrame:
+    place = {"tile": F.shiftleft(left, 32) + right, "side": side.cast("byte")}
+    return members.withColumns(place).drop("other", "blocks", "asking_blocks")
+
+
+def within_blocks(members: DataFrame) -> DataFrame:
+    """Place the members of :func:`with_blocks` so that each meets only those of its own block."""
+    return _placed(members, _block("blocks"), _block("blocks"), F.lit(0))
+
+
+def within_groups(members: DataFrame) -> DataFrame:
+    """Place the members of :func:`with_blocks` so that any two of a group meet exactly once."""
+    own, other = _block("blocks"), F.col("other")
+    copies = _for_each_block(members, "blocks")
+    return _placed(copies, F.least(own, other), F.greatest(own, other), F.signum(own - other))
+
+
+def between(askers: DataFrame, members: DataFrame) -> DataFrame:
+    """Place two results of :func:`with_blocks` so that each asker meets each member once."""
+    asking = askers.selectExpr("group", "blocks AS asking_blocks").distinct()
+    counts = materialize(asking.join(members.select("group", "blocks").distinct(), "group"))
+    askers = join_skewed(askers.drop("blocks"), counts, ["group"])
+    members = join_skewed(members.drop("blocks"), counts, ["group"])
+    other = F.col("other")
+    left = _placed(_for_each_block(askers, "blocks"), _block("asking_blocks"), other, F.lit(-1))
+    right = _placed(_for_each_block(members, "asking_blocks"), other, _block("blocks"), F.lit(1))
+    return left.unionByName(right)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in slices(batches):
         rows = pa.concat_batches([*unfinished, batch])
-        rows = rows.filter(changes(*as_numpy(rows, "group", "tile", identity)))
+        rows = rows.filter(changes(*as_numpy(rows, *_ORDER)))
         last = np.flatnonzero(changes(*as_numpy(rows, "group", "tile")))[-1]
         if last:
             yield rows[:last]
@@ -59,26 +98,14 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch], identity: str) -> Iterator[p
 
 
 def map_tiles(
-    members: DataFrame, identity: str, compare: Callable[[Tiles], Iterable[Columns]], schema: str
+    placed: DataFrame, compare: Callable[[Tiles], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``compare`` on all tiles of members that have a ``group`` and its ``blocks``.
-
-    A member's block follows from its ``identity`` column, so a repeated task deals alike. Rows of
-    a group that are equal in it count once.
-    """
-    own, other = F.pmod(F.xxhash64(identity), "blocks"), F.col("other")
-    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = copies.withColumns(
-        {
-            "tile": F.least(own, other) * F.col("blocks") + F.greatest(own, other),
-            "side": F.signum(own - other).cast("byte"),
-        }
-    )
-    dealt = placed.drop("other", "blocks").repartition("group", "tile")
+    """Run ``compare`` on all tiles of members that one of the functions above has placed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _whole_tiles(batches, identity):
+        for rows in _whole_tiles(batches):
             group, tile, side = as_numpy(rows, "group", "tile", "side")
             yield from compare(Tiles(rows, np.cumsum(changes(group, tile)) - 1, side))
 
-    return map_batches(dealt.sortWithinPartitions("group", "tile", identity), run, schema)
+    dealt = placed.repartition("group", "tile").sortWithinPartitions(*_ORDER)
+    return map_batches(dealt, run, schema)

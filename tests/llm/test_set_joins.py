@@ -87,6 +87,13 @@ def test_removed_lines_match_brute_force_when_groups_are_split(spark, crowded):
     assert rows(remove_repeated_lines(frame(spark, reversed(docs)))) == in_order(expected)
 
 
+def test_a_crowd_of_near_copies_of_a_line_is_not_compared_pair_by_pair(spark):
+    """These 100,000 lines all match each other, which would make five billion pairs."""
+    line = "concat('this page was made on day ', id, ' by a tool for you') AS text"
+    cleaned = remove_repeated_lines(spark.range(100_000).selectExpr("id AS doc_id", line))
+    assert rows(cleaned.where("n_removed = 0").select("doc_id")) == [(0,)]
+
+
 def test_lines_of_odd_rows(spark):
     before_and_after = [
         ((1, "a b\r\n\nB A\n"), ("a b\r\n\n", 4, 1)),
