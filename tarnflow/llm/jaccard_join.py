@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.batches import Columns, as_numpy
-from tarnflow.llm.linking import FINGERPRINT, SUMMARY_SCHEMA, summarise, with_components
+from tarnflow.llm.batches import Columns
+from tarnflow.llm.linking import FINGERPRINT, with_components
 from tarnflow.llm.set_join import Matches, SetJoin
 from tarnflow.llm.shingles import Shingler
-from tarnflow.operators.joins import join_skewed
+from tarnflow.operators.joins import join_skewed, join_to_few
 from tarnflow.schemas import quoted
 from tarnflow.workspace import materialize, releasing_shuffles
 
@@ -28,10 +28,6 @@ def _join(docs: DataFrame, words: int, similarity: float, doc_id: str, text: str
     return SetJoin(texts, Shingler(words), similarity)
 
 
-def _summaries(sets: pa.RecordBatch, found: Matches) -> Iterator[Columns]:
-    yield summarise(*as_numpy(sets, "id", "copies"), found)
-
-
 def _pairs(sets: pa.RecordBatch, found: Matches) -> Iterator[Columns]:
     ids = sets["id"].to_numpy()
     for first, second, jaccard in found:
@@ -52,8 +48,8 @@ def link_documents(
     """
     with releasing_shuffles(docs.sparkSession):
         join = _join(docs, words, similarity, doc_id, text)
-        summaries = join.map_matches(_summaries, SUMMARY_SCHEMA)
-        linked = with_components(join.units, join.sets.withColumnRenamed("id", "node"), summaries)
+        nodes = join.sets.withColumnRenamed("id", "node")
+        linked = with_components(join.units, nodes, join.link_summaries())
     return linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
@@ -84,7 +80,16 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, only the document with the lowest id of each component."""
-    linked = link_documents(docs, words, similarity, doc_id, text)
-    later = materialize(linked.where("doc_id > component_id").select("doc_id").distinct())
-    return docs.join(later, docs[quoted(doc_id)] == later["doc_id"], "left_anti")
+    """Keep, with all its columns, only the document with the lowest id of each component.
+
+    Rows that share an id stay or go together. As no links are counted, even a crowd of different
+    near copies costs about linear work.
+    """
+    with releasing_shuffles(docs.sparkSession):
+        join = _join(docs, words, similarity, doc_id, text)
+        firsts = join.sets.join(join.components().selectExpr("node AS id"), "id", "left_anti")
+        linkable = join.units.where("key IS NOT NULL").select("id")
+        later = materialize(linkable.join(firsts, "id", "left_anti"))
+    identity, whole = F.col(quoted(doc_id)).cast("long"), F.struct(*map(quoted, docs.columns))
+    packed = docs.select(identity, whole).toDF("id", "doc")
+    return join_to_few(packed, later, ["id"], "left_anti").select("doc.*")

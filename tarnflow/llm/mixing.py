@@ -164,9 +164,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column, doc_id: str = "doc_id")
     A leaf takes the shortest run of whole documents that reaches its budget, so it overshoots by
     less than one document, however long. The choice depends only on the rows and the recipe.
     Null or negative ``tokens`` count as 0; such documents cost nothing and come along with their
-    part of an epoch. Rows of a leaf that share an id, or have none, are chosen together. An empty
-    table stays empty, and an existing ``epoch`` column is replaced. The texts are not shuffled
-    while the table of leaves is small enough to broadcast.
+    part of an epoch, if their leaf has a budget at all. Rows of a leaf that share an id, or have
+    none, are chosen together. An empty table stays empty, and an existing ``epoch`` column is
+    replaced. The texts are not shuffled while the table of leaves is small enough to broadcast.
     """
     sizes = materialize(_sizes(docs, recipe, tokens, doc_id))
     plan = _budgets(sizes, recipe).where("budget > 0")

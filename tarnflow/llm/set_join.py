@@ -19,14 +19,23 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm.arrays import Ragged, ranges, scramble
 from tarnflow.llm.batches import Columns, as_numpy, map_batches, slices
-from tarnflow.llm.linking import FINGERPRINT
+from tarnflow.llm.linking import FINGERPRINT, SUMMARY_SCHEMA, summarise
 from tarnflow.llm.prefixes import candidate_groups, set_keys
 from tarnflow.llm.rarity import COUNTERS, count_tokens, counter_pages, rare_first, rarity_levels
 from tarnflow.llm.set_matching import Threshold, matches
 from tarnflow.llm.shingles import Shingler
-from tarnflow.llm.tiles import Tiles, between, map_tiles, with_blocks, within_blocks, within_groups
+from tarnflow.llm.tiles import (
+    Tiles,
+    between,
+    in_other_blocks,
+    map_tiles,
+    with_blocks,
+    within_blocks,
+    within_groups,
+)
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import join_skewed, likely_to_match
+from tarnflow.operators.graphs import connected_components
+from tarnflow.operators.joins import join_skewed, join_to_few
 from tarnflow.workspace import materialize, materialize_measured
 
 SETS_PER_BLOCK = 512
@@ -66,6 +75,10 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return with_blocks(members.drop("blocks"), load)
 
 
+def _summaries(sets: pa.RecordBatch, found: Matches) -> Iterator[Columns]:
+    yield summarise(*as_numpy(sets, "id", "copies"), found)
+
+
 def _later_of_each_match(sets: pa.RecordBatch, found: Matches) -> Iterator[Columns]:
     order, member = np.lexsort(as_numpy(sets, *reversed(UNIT))), sets["member"].to_numpy()
     turn, later = np.argsort(order), np.zeros(len(order), bool)
@@ -109,8 +122,7 @@ class SetJoin:
         parts = F.split("text", "\n") if self._shingler.by_line else F.array("text")
         text, earlier = "parts[part] AS text", "slice(groups.group, 1, pos) AS earlier"
         return (
-            likely_to_match(self._texts, per_text, "id")
-            .join(per_text, DOCUMENT)
+            join_to_few(self._texts, per_text, DOCUMENT, "inner")
             .select(*DOCUMENT, "units", parts.alias("parts"))
             .select(*DOCUMENT, "parts", F.inline("units"))
             .select("*", F.posexplode("groups"))
@@ -135,6 +147,38 @@ class SetJoin:
         """
         return self._compare(within_groups(self._candidates()), report, schema)
 
+    def link_summaries(self) -> DataFrame:
+        """All matches, as rows for :func:`tarnflow.llm.linking.with_components`."""
+        return self.map_matches(_summaries, SUMMARY_SCHEMA)
+
+    def components(self) -> DataFrame:
+        """The ``node`` and ``component``, by their ids, of each set that is linked to a lower one.
+
+        Sets that are known to be connected need no comparison. So a crowd of near copies first
+        meets only within blocks, dealt in two ways, which connects nearly all of it. Only the
+        members outside a group's largest component then meet everyone in the group.
+        """
+
+        def forest(placed: DataFrame) -> DataFrame:
+            return self._compare(placed, _summaries, SUMMARY_SCHEMA).select("node", "root")
+
+        in_large_group = F.col("blocks") > 1
+        candidates, seen = materialize_measured(self._candidates(), n=F.count_if(in_large_group))
+        dealt_again = in_other_blocks(candidates.where(in_large_group))
+        known = connected_components(forest(within_blocks(candidates.union(dealt_again))))
+        if not seen["n"]:
+            return known
+        labels = known.withColumnRenamed("node", "id")
+        crowd = in_other_blocks(dealt_again).join(labels, "id", "left")
+        crowd = materialize(crowd.withColumn("component", F.ifnull("component", "id")))
+        sizes = crowd.groupBy("group", "component").count()
+        largest = sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest"))
+        marked = join_skewed(crowd, materialize(largest), ["group"])
+        outside = materialize(_in_blocks(marked.where("component != largest")))
+        inside = marked.where("component = largest")
+        rest = between(outside, inside).unionByName(within_groups(outside))
+        return connected_components(known.union(forest(rest)))
+
     def later_matches(self) -> DataFrame:
         """The earliest unit of each set that matches an earlier set, once or several times.
 

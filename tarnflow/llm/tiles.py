@@ -66,6 +66,13 @@ def within_blocks(members: DataFrame) -> DataFrame:
     return _placed(members, _block("blocks"), _block("blocks"), F.lit(0))
 
 
+def in_other_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members anew, as another group, adding each one's block to its ``earlier`` ones."""
+    met = F.array_append("earlier", F.xxhash64("group", _block("blocks")))
+    renumbered = {name: F.xxhash64(name) for name in ("group", "member")}
+    return members.withColumns({"earlier": met, **renumbered})
+
+
 def within_groups(members: DataFrame) -> DataFrame:
     """Place the members of :func:`with_blocks` so that any two of a group meet exactly once."""
     own, other = _block("blocks"), F.col("other")

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tarnflow.llm import queries
+from tarnflow.llm.__main__ import main
 from tarnflow.llm.vectors import unit_rows
 from tarnflow.queries import sql_definition
 from tarnflow.workspace import materialize
@@ -74,10 +75,14 @@ def test_neighbours_reach_their_recall(spark, data_dir):
     assert np.mean([row.vec_id in nearest[row.query_id] for row in found]) >= 0.9
 
 
-def test_every_page_is_judged_and_the_mixture_is_as_large_as_the_corpus(spark, data_dir, documents):
-    verdicts = [row.verdict for row in queries.url_verdicts(spark, data_dir).collect()]
+def test_the_command_line_stores_a_verdict_for_every_page(spark, data_dir, tmp_path):
+    main(["url_verdicts", "--data", data_dir, "--output", f"{tmp_path}/verdicts"])
+    verdicts = [row.verdict for row in spark.read.parquet(f"{tmp_path}/verdicts").collect()]
     assert len(verdicts) == pq.read_metadata(f"{data_dir}/pages.parquet").num_rows
     assert set(verdicts) == {"allow", "block"}
+
+
+def test_the_mixture_is_as_large_as_the_corpus(spark, data_dir, documents):
     mixed = sum(row.n_tokens for row in queries.source_mixture(spark, data_dir).collect())
     assert mixed >= sum(len(doc["text"].split()) for doc in documents.values())
 
