@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is written as Parquet to the shared folder and read again, so a lost executor never repeats
 an earlier stage. All stages but the last return the columns of ``documents``.
+
+Every stage reads whole texts, ignores other columns whatever their names, and gives an empty table
+for an empty one. Repeated rows are one document, and stay or go together. Rows without a ``doc_id``
+pass both deduplications unchanged. Of equal lines or texts, that with the lowest id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
