@@ -26,7 +26,10 @@ from tarnflow.workspace import materialize_measured
 
 _POSTINGS_PER_BUCKET = 2**19
 _POSTINGS_PER_FLUSH = 2**20
-_POSTING = np.dtype([("key", "<i8"), ("pair", "<u4"), ("size", "<i4")])
+# A set with one of its pairs. ``largest`` is the greatest size that a match through this pair can
+# have, or 0 for a crowded pair. All sizes beyond 16 bits count as equal, which rules out no match.
+_POSTING = np.dtype([("key", "<i8"), ("pair", "<u4"), ("size", "<u2"), ("largest", "<u2")])
+_MAX_SIZE = 2**16 - 1
 
 
 def set_keys(sets: Ragged) -> np.ndarray:
@@ -42,8 +45,9 @@ def _class_count(sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
 def postings_of(
     sets: Ragged, threshold: Threshold, buckets: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets and postings for the pairs of prefix tokens. A negative size marks a crowded pair."""
+    """The buckets and postings of the pairs of prefix tokens."""
     keys, sizes = set_keys(sets), sets.lengths
+    own_classes = _class_count(sizes, threshold)
     rows = np.unique(keys, return_index=True)[1]
     rows = rows[sizes[rows] > 1]
     # A set goes through the class counts of its smaller matches, up to its own.
@@ -59,18 +63,26 @@ def postings_of(
         rarer = cells.positions() * (cells.values >= (prefix.offsets[:-1] + covered)[owner])
         tokens = prefix.values[cells.values]
         first = tokens[ranges(cells.spread(cells.offsets[:-1]), rarer)]
-        pair = scramble(first * GOLDEN + np.repeat(tokens, rarer))
-        row = np.repeat(rows[owner], rarer)
+        second, row = np.repeat(tokens, rarer), np.repeat(rows[owner], rarer)
+        pair, size = scramble(first * GOLDEN + second), sizes[row]
+
+        # Of the tokens before the end of their first pair, two sets share at most one per class.
+        for_smaller_only = (first ^ second).view(np.int64) & (own_classes[row] - 1) != 0
+        position = np.repeat(cells.values - prefix.offsets[owner], rarer)
+        missed = np.maximum(position - (own_classes[row] >> for_smaller_only), 0)
+        largest = threshold.largest_match(size, size - missed)
+        np.minimum(largest, size - 1, out=largest, where=for_smaller_only)
+        crowded = np.flatnonzero(first >> np.uint64(TOKEN_BITS) == CROWDED_LEVEL)
+        largest[crowded] = 0
 
         postings = np.empty(len(pair), _POSTING)
-        postings["key"], postings["pair"], postings["size"] = keys[row], pair, sizes[row]
+        postings["key"], postings["pair"] = keys[row], pair
+        postings["size"], postings["largest"] = np.minimum([size, largest], _MAX_SIZE)
         spread = (pair >> np.uint64(32)).astype(np.uint32)
-        crowded = np.flatnonzero(first >> np.uint64(TOKEN_BITS) == CROWDED_LEVEL)
-        postings["size"][crowded] *= -1
         spread[crowded] += crowded.astype(np.uint32)
         yield (spread % buckets).astype(np.min_scalar_type(buckets)), postings
 
-        more = classes < _class_count(sizes[rows], threshold)
+        more = classes < own_classes[rows]
         rows, classes, covered = rows[more], 2 * classes[more], length[more]
 
 
@@ -82,24 +94,35 @@ def _packed(found: list[tuple[np.ndarray, ...]]) -> Columns:
     return [bucket[order[runs[:-1]]], Ragged(postings.take(order), runs).to_bytes()]
 
 
-def _shared_pairs(bucket: pa.Table, threshold: Threshold) -> pa.Table:
-    """Put the sets of each pair, as far as their sizes can match, in the group of their lowest key.
+def shared_pairs(bucket: pa.Table) -> pa.Table:
+    """Put the sets of each pair in the group of their lowest key, as far as they can match.
 
-    Near copies share most of their pairs, so each of them ends up in only a few groups.
+    That is the length and the positional filter. Near copies share most of their pairs, so each of
+    them ends up in only a few groups.
     """
     postings = np.frombuffer(b"".join(bucket["postings"].to_pylist()), _POSTING)
-    pair, size = postings["pair"].astype(np.int64), postings["size"].astype(np.int64)
-    order = np.argsort((pair << 32) + size)
-    pair, size, key = pair[order], size[order], postings["key"][order]
-    crowded = size < 0
-    opens = changes(pair, crowded)
-    opens[1:] |= size[1:] * threshold.over > size[:-1] * threshold.under
-    lists = Ragged(key, run_offsets(opens))
-    lowest = np.minimum.reduceat(key, lists.offsets[:-1])
-    shared = crowded | lists.spread(lowest < np.maximum.reduceat(key, lists.offsets[:-1]))
-    group = np.where(crowded, pair, lists.spread(lowest))
-    columns = {"group": group, "key": key, "size": np.abs(size), "crowded": crowded}
-    return pa.table({name: values[shared] for name, values in columns.items()})
+    crowded, postings = postings[postings["largest"] == 0], postings[postings["largest"] > 0]
+
+    def within_pair(field: str) -> np.ndarray:
+        return postings["pair"].astype(np.int64) << 16 | postings[field]
+
+    # In order of size, a new run opens at each set that is too large for all before it.
+    postings = postings.take(np.argsort(within_pair("size")))
+    opens = within_pair("size") > np.append(-1, np.maximum.accumulate(within_pair("largest")))[:-1]
+    runs = Ragged(postings, run_offsets(opens))
+    runs = runs.where(opens | (postings["largest"] >= runs.spread(postings["size"][opens])))
+    lowest = np.minimum.reduceat(runs.values["key"], runs.offsets[:-1])
+    shared = np.flatnonzero(lowest < np.maximum.reduceat(runs.values["key"], runs.offsets[:-1]))
+    runs = runs.take(shared)
+    members = np.concatenate([runs.values, crowded])
+    return pa.table(
+        {
+            "group": np.concatenate([runs.spread(lowest[shared]), crowded["pair"]]),
+            "key": members["key"].copy(),
+            "size": members["size"].astype(np.int64),
+            "crowded": members["largest"] == 0,
+        }
+    )
 
 
 def candidate_groups(
@@ -125,7 +148,7 @@ def candidate_groups(
 
     packed = map_batches(texts.select("text"), post, "bucket int, postings binary")
     schema = "group long, key long, size long, crowded boolean"
-    members = packed.groupBy("bucket").applyInArrow(lambda t: _shared_pairs(t, threshold), schema)
+    members = packed.groupBy("bucket").applyInArrow(shared_pairs, schema)
     members, seen = materialize_measured(members.distinct(), crowded=F.count_if("crowded"))
     if not seen["crowded"]:
         return members.drop("crowded")

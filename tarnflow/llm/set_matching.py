@@ -37,6 +37,10 @@ class Threshold:
         """The common tokens that two sets need in order to match."""
         return -(-(sizes + other_sizes) * self.over // (self.over + self.under))
 
+    def largest_match(self, sizes: np.ndarray, most_overlap: np.ndarray) -> np.ndarray:
+        """The size beyond which no set can match such a set with so little in common."""
+        return most_overlap * (self.over + self.under) // self.over - sizes
+
 
 class _BitRows:
     """Each set as a row of bits, one for each token that several sets of its tile have."""

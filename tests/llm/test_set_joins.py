@@ -24,6 +24,13 @@ def all_similar_pairs(texts: list[str | None], width: int, threshold: float) ->
     return [(one, other) for one, other in pairs if similar(sets[one], sets[other], threshold)]
 
 
+def candidate_groups(sets: Ragged, threshold: Threshold) -> list[set[int]]:
+    """The groups of each set, when one bucket has all postings."""
+    postings = np.concatenate([some for _, some in prefixes.postings_of(sets, threshold, 1)])
+    members = prefixes.shared_pairs(pa.table({"postings": [postings.tobytes()]})).to_pandas()
+    return [set(members.group[members.key == key]) for key in prefixes.set_keys(sets)]
+
+
 @pytest.fixture
 def crowded(monkeypatch, no_broadcast):
     """Makes a few hundred texts take the routes of groups and tokens too large for one task."""
@@ -45,9 +52,31 @@ def test_no_filter_loses_a_match_and_none_is_found_twice(similarity, width):
     pairs = [pair for *ends, _ in found for pair in np.sort(ends, axis=0).T.tolist()]
     assert sorted(map(tuple, pairs)) == expected
 
-    postings = np.concatenate([some for _, some in prefixes.postings_of(sets, threshold, 1)])
-    posted = [set(postings["pair"][postings["key"] == key]) for key in prefixes.set_keys(sets)]
-    assert all(posted[one] & posted[other] for one, other in expected)
+    groups = candidate_groups(sets, threshold)
+    assert all(groups[one] & groups[other] for one, other in expected)
+
+
+@pytest.mark.parametrize("similarity", [0.51, 0.8, 0.9])
+def test_prefixes_meet_in_the_worst_case(similarity):
+    """Pairs barely match, differ in their rarest tokens, and repeat a class as late as can be."""
+    chance, threshold, made = np.random.default_rng(1), Threshold(similarity), []
+
+    def tokens(count, level):
+        scattered = np.sort(chance.integers(0, 2**40, count)) << 12 | np.arange(count)
+        return (scattered | level << 56).astype(np.uint64)
+
+    for size in range(12, 200):
+        for smaller in {threshold.least_size(size), size - 1}:
+            common = tokens(threshold.least_overlap(size, smaller), level=2)
+            made += [np.append(tokens(n - len(common), level=1), common) for n in (size, smaller)]
+    groups = candidate_groups(Ragged.from_lists(pa.array(made)), threshold)
+    assert all(one & other for one, other in batched(groups, 2))
+
+
+def test_sets_differ_when_long_words_swap_their_endings():
+    texts = pa.array(["beginning-one following-two", "beginning-two following-one"])
+    first, second = prefixes.set_keys(Shingler(1).tokens(texts)[0]).tolist()
+    assert abs(first - second) > 2**20
 
 
 def test_links_match_brute_force_when_groups_are_split(spark, crowded):
@@ -76,6 +105,13 @@ def test_one_document_of_each_chain_stays_with_its_columns(spark):
     assert kept.columns == docs.columns and rows(kept) == in_order(records[2:])
 
 
+def test_kept_documents_match_brute_force_when_groups_are_split(spark, crowded):
+    texts = drifting_texts(8, 300, 60, 30)
+    linked = links_and_components(range(300), all_similar_pairs(texts, 1, 0.8))
+    kept = drop_near_duplicates(frame(spark, enumerate(texts)), words=1)
+    assert {row.doc_id for row in kept.collect()} == {lowest for _, lowest in linked.values()}
+
+
 def test_removed_lines_match_brute_force_when_groups_are_split(spark, crowded):
     lines = [*drifting_texts(6, 400, 60, 200), LONG_TEXT, "", " ", "", f"{LONG_TEXT} more"]
     later = {second for _, second in all_similar_pairs(lines, 1, 0.8)}
