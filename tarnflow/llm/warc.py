@@ -24,15 +24,15 @@ from tarnflow.llm.warc_format import (
     members,
     parse_record,
 )
-from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import join_skewed, likely_to_match
-from tarnflow.operators.sizing import fits_broadcast
+from tarnflow.operators.joins import join_skewed, join_to_few
 from tarnflow.sources import filesystem
-from tarnflow.workspace import materialize
+from tarnflow.workspace import materialize, materialize_measured
 
 ARCHIVE_BYTES = 2**29
 ARCHIVE_RECORDS = 100_000
+READ_BYTES_PER_TASK = 2**25
 
+_SPAN = ("file", "offset", "length")
 _LOCATION = "file string, offset long, length long"
 CAPTURE_SCHEMA = f"{_LOCATION}, page_id long, url string, record_type string"
 
@@ -48,18 +48,6 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(repeats.select("page_id", "variant", "original").distinct())
 
 
-def _with_originals(pages: DataFrame, revisits: DataFrame) -> DataFrame:
-    """Join by page and never by digest, which a third of them may share.
-
-    Pages that are certain to be responses keep their payloads out of the shuffle.
-    """
-    page = ["page_id", "variant"]
-    if fits_broadcast(revisits):
-        return pages.join(revisits, page, "left")
-    joined = likely_to_match(pages, revisits, "page_id").join(revisits, page, "left")
-    return union_all([joined, likely_to_match(pages, revisits, "page_id", invert=True)])
-
-
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -85,7 +73,9 @@ def write_archives(
         valid_text("url").alias("url"),
         F.ifnull("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("variant", F.xxhash64("payload"))
-    planned = _with_originals(named, _revisits(named, min_revisit_bytes))
+    # Payloads are joined by page and never by digest, which a third of them may share.
+    revisits = _revisits(named, min_revisit_bytes)
+    planned = join_to_few(named, revisits, ["page_id", "variant"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = (page for batch in slices(batches) for page in batch.to_pylist())
@@ -126,8 +116,11 @@ def read_records(captures: DataFrame) -> DataFrame:
         with range_reader() as read_range:
             yield from _parsed((*span, decompress(read_range(*span))) for span in spans)
 
-    spans = captures.select("file", "offset", "length")
-    nearby = spans.repartition("file", F.floor(F.col("offset") / SLICE_BYTES))
+    spans, seen = materialize_measured(captures.select(*_SPAN), size=F.sum("length"))
+    # Spark would size the tasks by these tiny rows, and not by the bytes that they stand for.
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (seen["size"] or 0) // READ_BYTES_PER_TASK)
+    nearby = spans.repartition(tasks, "file", F.floor(F.col("offset") / SLICE_BYTES))
     in_order = nearby.sortWithinPartitions("file", "offset")
     return map_batches(in_order, read, f"{_LOCATION}, {RECORD_SCHEMA}")
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnflow.llm import capture_index, warc, warc_format
+from tarnflow.operators import joins
 from tests.llm.support import frame
 from tests.support import in_order, rows
 
@@ -43,7 +44,7 @@ def folder(pages, tmp_path_factory):
     root = tmp_path_factory.mktemp("warc") / "with space"
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(warc, "ARCHIVE_RECORDS", 4)
-        patch.setattr(warc, "fits_broadcast", lambda _: False)
+        patch.setattr(joins, "fits_broadcast", lambda _: False)
         patch.setattr(capture_index, "BLOCKS_PER_SHARD", 3)
         captures = warc.write_archives(pages, f"{root}/archives", NOON)
         capture_index.build_index(captures, f"{root}/index", block_lines=2)
