@@ -1,9 +1,9 @@
 """Turning the responses of a vehicle lookup into current records, messages and rejects."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.functions import values
@@ -58,13 +58,18 @@ _READERS = {
 }
 
 
+@cache
+def _parsed_payload() -> Column:
+    """Built only once, as the expression is large and a stream needs it for every batch."""
+    return parse_object(F.col("payload"), ["statusCode"], body=ATTRIBUTES)
+
+
 def judge(responses: DataFrame) -> DataFrame:
     """Add each response's ``status_code`` and attributes, and the ``reason`` to reject it, if any.
 
     A missing or mistyped attribute is null. Attributes that no later step uses are not typed.
     """
-    document = parse_object(F.col("payload"), ["statusCode"], body=ATTRIBUTES)
-    parsed = with_costly_column(spread_if_small(responses), "document", document)
+    parsed = with_costly_column(spread_if_small(responses), "document", _parsed_payload())
     status, body = F.col("document.statusCode"), F.col("document.body")
     reason = (
         F.when(F.isnull("payload"), "no_response")
