@@ -32,8 +32,8 @@ RECIPE = Recipe(MIXTURE_LEVELS, share=0.8, max_epochs=1)
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one language, and fill in missing labels.
 
-    The model learns from all labelled documents. Texts that are null or have no letter go, and so
-    does everything if no document has a label.
+    The model learns from all labelled documents. Texts go that are null, have no letter, or are
+    mostly in characters that their language hardly uses. Without any label, everything goes.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     identified = keep_identified(docs, train(docs), min_score=0.5)

@@ -17,16 +17,22 @@ from tarnflow.schemas import quoted
 UNDETERMINED = "und"
 # Bounds the broadcast matrix: with the default features it has half a megabyte per language.
 MAX_LANGUAGES = 256
+# A language's usual n-grams are its most frequent ones, which make up this share of its text.
+USUAL_SHARE = 0.99
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of the languages, and of each bucket (row) in each language (column)."""
+    """Log-probabilities of the languages, and of each bucket (row) in each language (column).
+
+    ``usual`` marks, in the same layout, the buckets of each language's usual n-grams.
+    """
 
     languages: tuple[str, ...]
     hasher: NgramHasher
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    usual: np.ndarray
 
 
 def _prepared(texts: pa.Array) -> list[str]:
@@ -52,6 +58,16 @@ def _count_ngrams(labelled: DataFrame, hasher: NgramHasher) -> DataFrame:
     return partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
+def _usual(counts: np.ndarray) -> np.ndarray:
+    """Mark the frequent buckets. Merely having been seen would not do: in a large corpus all are."""
+    usual = counts > 0
+    for language, own in enumerate(counts.T):
+        rising = np.sort(own)
+        rare = np.searchsorted(rising.cumsum()[:-1], (1 - USUAL_SHARE) * own.sum(), "right")
+        usual[:, language] &= own >= rising[rare]
+    return usual
+
+
 def train(
     docs: DataFrame,
     hasher: NgramHasher = NgramHasher(shortest=1, longest=3, bits=17),
@@ -79,31 +95,41 @@ def train(
     log_likelihoods = np.zeros(counts.shape, np.float32)
     log_likelihoods[seen] = np.log(smoothed / smoothed.sum(axis=0))
     documents = np.fromiter(sizes.values(), float)
-    return LanguageModel(tuple(sizes), hasher, np.log(documents / documents.sum()), log_likelihoods)
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(tuple(sizes), hasher, log_priors, log_likelihoods, _usual(counts))
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior ``score``.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows
-    no language. Of equally likely languages the first by name wins. Rows are judged on their own,
-    so an empty table stays empty. Existing columns of those two names are replaced.
+    The posterior only compares the known languages, and is high even for a text in none of them.
+    So ``familiarity`` is added too: the share of its n-grams that are usual in that language.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
+    knows no language. Of equally likely languages the first by name wins. Rows are judged on their
+    own, so an empty table stays empty. Existing columns of those three names are replaced.
     """
     hasher, names = model.hasher, pa.array([UNDETERMINED, *model.languages])
-    shared = docs.sparkSession.sparkContext.broadcast((model.log_priors, model.log_likelihoods))
+    tables = model.log_priors, model.log_likelihoods, model.usual
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def compute(texts: pa.Array) -> Columns:
-        log_priors, log_likelihoods = shared.value
+        log_priors, log_likelihoods, usual = shared.value
         if not len(log_priors):
-            return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
-        joint = np.tile(log_priors, (len(texts), 1))
-        for found in hasher.count(_prepared(texts)):
+            return [pa.repeat(UNDETERMINED, len(texts)), *np.zeros((2, len(texts)))]
+        prepared, joint = _prepared(texts), np.tile(log_priors, (len(texts), 1))
+        familiar = np.zeros(joint.shape, np.int64)
+        for found in hasher.count(prepared):
             found.add_product(log_likelihoods, joint)
+            found.add_product(usual, familiar)
+        best = joint.argmax(axis=1)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        share = familiar[np.arange(len(best)), best] / np.maximum(hasher.totals(prepared), 1)
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
-        return [names.take((joint.argmax(axis=1) + 1) * lettered), posterior * lettered]
+        return [names.take((best + 1) * lettered), posterior * lettered, share * lettered]
 
-    return with_computed(docs, [valid_text(text)], compute, "lang_pred string, score double")
+    schema = "lang_pred string, score double, familiarity double"
+    return with_computed(docs, [valid_text(text)], compute, schema)
 
 
 def keep_identified(
@@ -112,11 +138,14 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
     text: str = "text",
+    min_familiarity: float = 0.25,
 ) -> DataFrame:
     """The rows of :func:`predict` that are in one of ``languages`` with at least ``min_score``.
 
-    By default every language that the model knows is wanted. Undetermined texts always go.
+    By default every language that the model knows is wanted. Undetermined texts always go. Single
+    characters are a third of the default n-grams, so the default ``min_familiarity`` keeps any
+    text in a language's own letters, and rejects other scripts and runs of symbols.
     """
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
-    accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-    return predict(docs, model, text).where(accepted)
+    sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return predict(docs, model, text).where(F.col("lang_pred").isin(wanted) & sure)

@@ -45,6 +45,11 @@ class NgramHasher:
         """The number of features."""
         return 1 << self.bits
 
+    def totals(self, texts: Sequence[str]) -> np.ndarray:
+        """How many n-grams each text has."""
+        lengths = np.fromiter(map(len, texts), np.int64)
+        return sum(np.maximum(lengths - n + 1, 0) for n in range(self.shortest, self.longest + 1))
+
     def count(self, texts: Sequence[str]) -> Iterator[SparseCounts]:
         """Count all n-grams of the texts. Those of a long text come in several matrices."""
         joined, offsets = "".join(texts), offsets_of(np.fromiter(map(len, texts), np.int64))

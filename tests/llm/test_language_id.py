@@ -62,6 +62,26 @@ def test_every_ngram_is_counted_once_wherever_the_windows_end():
     for found in hasher.count(texts):
         found.add_product(np.ones((hasher.buckets, 1)), totals)
     assert totals[:, 0].tolist() == [0, 0, 3 * 140_000 - 6, *[3] * 30_000]
+    assert hasher.totals(texts).tolist() == totals[:, 0].tolist()
+
+
+def test_familiarity_is_the_share_of_ngrams_that_the_language_has(spark, model):
+    texts = ["the hound", "der Bär and a cat", "the 中文", "η γάτα", None]
+    for row in language_id.predict(frame(spark, enumerate(texts)), model).collect():
+        own = (ngrams(text) for text, lang in EXAMPLES if lang == row.lang_pred)
+        known = set().union(*own)
+        expected = np.mean([gram in known for gram in ngrams(row.text or "").elements()])
+        assert row.familiarity == pytest.approx(expected)
+
+
+def test_an_unknown_script_is_rejected_even_if_a_stray_example_has_it(spark):
+    greek, english = "η γάτα και ο σκύλος κοιμούνται", "the cat and the hound are asleep"
+    examples = [(english, "en")] * 500 + [(greek, "en"), ("die Katze und der Hund", "de")]
+    model = language_id.train(frame(spark, examples, LABELLED))
+    docs = frame(spark, enumerate([greek, "x = [{#}] * (%$) ^ <~|~>;", "a tall horse stood"]))
+    assert all(row.score > 0.5 for row in language_id.predict(docs, model).collect())
+    assert [row.doc_id for row in language_id.keep_identified(docs, model).collect()] == [2]
+    assert language_id.keep_identified(docs, model, min_familiarity=0).count() == 3
 
 
 def test_odd_rows(spark, model):
@@ -69,7 +89,7 @@ def test_odd_rows(spark, model):
     texts = [None, "", "12 ?! 😀", mostly_german, "the", "the"]
     docs = frame(spark, [(text, "old") for text in texts], "text string, Score string")
     predicted = language_id.predict(docs, model)
-    assert predicted.columns == ["text", "lang_pred", "score"]
+    assert predicted.columns == ["text", "lang_pred", "score", "familiarity"]
     found = predicted.selectExpr("lang_pred", "round(score)").collect()
     assert found == [*[("und", 0)] * 3, ("de", 1), ("en", 1), ("en", 1)]
     assert language_id.keep_identified(docs, model).count() == 3
