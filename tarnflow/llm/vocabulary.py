@@ -1,8 +1,10 @@
 """A byte-level BPE vocabulary, and the merging of words on contiguous rank arrays."""
 
+import base64
 import heapq
 import json
 import os
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
@@ -186,25 +188,48 @@ def _require_plain_byte_bpe(spec: dict[str, Any]) -> None:
         raise ValueError("Only plain byte-level BPE without a normalizer is supported")
 
 
-def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a ``tokenizer.json`` file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
-    spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
-    _require_plain_byte_bpe(spec)
-    ids, letters = spec["model"]["vocab"], _byte_letters()
-    as_byte = {ord(letter): byte for byte, letter in enumerate(letters)}
-    special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-    spelling = {n: token.translate(as_byte).encode("latin-1") for token, n in ids.items()}
-    spelling |= {n: literal for literal, n in special_ids.items()}
-    merges = [one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"]]
+def _assemble(
+    ids: Mapping[bytes, int], merges: Iterable[tuple[bytes, bytes]], special: Mapping[str, int]
+) -> Vocabulary:
+    special_ids = {literal.encode(): n for literal, n in special.items()}
+    spelling = {n: token for token, n in (*ids.items(), *special_ids.items())}
     triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
     left_ids, right_ids, merged_ids = np.array(triples, np.int32).reshape(-1, 3).T
     pairs = _pair_numbers(left_ids, right_ids)
     return Vocabulary(
         token_bytes=pa.array(map(spelling.get, range(max(spelling) + 1)), pa.large_binary()),
-        byte_ids=np.array([ids[letter] for letter in letters], np.int32),
+        byte_ids=np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
         special_ids=special_ids,
         classes=character_classes(),
         merge_pairs=np.append(pairs, _NO_TOKEN),
         merged_ids=np.ascontiguousarray(merged_ids),
         rank_slots=_rank_table(pairs),
     )
+
+
+def load_vocabulary(path: str | None = None) -> Vocabulary:
+    """Read a ``tokenizer.json`` file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
+    spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+    _require_plain_byte_bpe(spec)
+    as_byte = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
+    ids = spec["model"]["vocab"]
+    spelled = {token: token.translate(as_byte).encode("latin-1") for token in ids}
+    merges = (one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"])
+    return _assemble(
+        {spelled[token]: n for token, n in ids.items()},
+        ((spelled[left], spelled[right]) for left, right in merges),
+        {token["content"]: token["id"] for token in spec["added_tokens"]},
+    )
+
+
+def load_rank_file(path: str, special: Mapping[str, int] | None = None) -> Vocabulary:
+    """Read a ``.tiktoken`` file, whose lines hold a token in base64 and its rank, which is its id.
+
+    The file lists no merges: any two tokens that spell a third merge at its rank. Nor does it name
+    its special tokens or its word pattern, which must be that of :mod:`tarnflow.llm.pieces`.
+    """
+    lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+    ids = {base64.b64decode(token): int(rank) for token, rank in lines}
+    in_order = sorted(ids, key=ids.get)
+    cuts = ((token[:at], token[at:]) for token in in_order for at in range(1, len(token)))
+    return _assemble(ids, (cut for cut in cuts if cut[0] in ids and cut[1] in ids), special or {})

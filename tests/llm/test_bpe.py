@@ -1,16 +1,18 @@
-"""Encoding and decoding give what the tokenizers library gives."""
+"""Encoding and decoding give what the tokenizers and tiktoken libraries give."""
 
+import base64
 import os
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tarnflow.llm import bpe
 from tarnflow.llm.arrays import Ragged
-from tarnflow.llm.vocabulary import SHORT_WORD_BYTES, load_vocabulary
+from tarnflow.llm.vocabulary import SHORT_WORD_BYTES, load_rank_file, load_vocabulary
 from tests.llm.support import frame
 from tests.support import rows
 
@@ -20,6 +22,37 @@ TRICKY = [
     *("a" * (SHORT_WORD_BYTES - 1), "=" * SHORT_WORD_BYTES),
 ]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=14).map("".join))
+# The word pattern that the rank files go with.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+@pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def ranked(request):
+    """One rank file as a vocabulary, and in the library whose ids must be matched."""
+    path, special = Path(os.environ["TOKENIZER_DIR"], request.param), {"<|endoftext|>": 50_256}
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding("", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return load_rank_file(str(path), special), library
+
+
+def assert_encoded_as_ranked(ranked, texts):
+    vocabulary, library = ranked
+    ids = vocabulary.encode(Ragged.from_bytes(pa.array(texts)))
+    expected = [library.encode(text, allowed_special="all") for text in texts]
+    assert ids.to_lists().to_pylist() == expected
+    assert vocabulary.decode(ids).to_pylist() == texts
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=8))
+def test_any_batch_is_encoded_by_a_rank_file(ranked, texts):
+    assert_encoded_as_ranked(ranked, texts)
+
+
+def test_every_token_of_a_rank_file_is_reached_by_merging(ranked):
+    tokens = [token.decode(errors="ignore") for token in ranked[1].token_byte_values()]
+    assert_encoded_as_ranked(ranked, tokens + [token.strip() * 3 for token in tokens])
 
 
 @settings(max_examples=200, deadline=None)
