@@ -9,6 +9,9 @@ for an empty one. Repeated rows are one document, and stay or go together. Rows
 pass both deduplications unchanged. Of equal lines or texts, that with the lowest id stays.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,10 @@ from tarnflow.llm.presets import MIXTURE_LEVELS, domain_of
 from tarnflow.llm.vocabulary import load_vocabulary
 from tarnflow.operators.sizing import spread_if_unsplit
 from tarnflow.queries.inputs import table
-from tarnflow.workspace import materialize
+from tarnflow.session import build_session
+from tarnflow.sources.publish import is_published
+from tarnflow.sources.writers import replace_table
+from tarnflow.workspace import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -84,9 +90,37 @@ STAGES = [
 ]
 
 
+def build(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Store each stage's result as ``<folder>/<stage>``, and return them by name and in order.
+
+    A stage's table appears only once it is whole, and one that is there is not made again. So a
+    stopped run goes on where it was if it is given the same folder; other input needs a new one.
+    """
+    docs, results = table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        if not is_published(spark, path):
+            replace_table(stage(spark, spread_if_unsplit(docs), sf_dir), path)
+        docs = results[name] = spark.read.parquet(path)
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, spread_if_unsplit(docs), sf_dir))
-    return docs
+    *_, encoded = build(spark, sf_dir, scratch_folder(spark)).values()
+    return encoded
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a training mixture, or go on with a stopped build, and count what each stage kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="PATH", help="gets a table per stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, result in build(spark, args.data, args.output).items():
+        print(f"{name}: {result.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -13,6 +13,7 @@ from tarnflow.llm import queries
 from tarnflow.llm.__main__ import main
 from tarnflow.llm.vectors import unit_rows
 from tarnflow.queries import sql_definition
+from tarnflow.sources.writers import WRITE_ERRORS
 from tarnflow.workspace import materialize
 from tests.llm.support import frame
 from tests.support import assert_same_rows, sample_dir
@@ -119,6 +120,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer):
     assert all(row.lossless for row in encoded.values())
 
 
+def test_a_stopped_build_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    failing = "assert_true(doc_id < 8) IS NULL"
+    docs = frame(spark, [(n, "text", "en", "src0", 4) for n in range(10)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/built"]
+    stages = [("first", keeping("doc_id > 1")), ("second", keeping(failing))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(WRITE_ERRORS):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "built" / "second").exists()
+
+    stages[1] = "second", keeping("doc_id > 4")
+    corpus_pipeline.main(arguments)
+    assert started == ["doc_id > 1", failing, "doc_id > 4"]
+    assert capsys.readouterr().out == "first: 8 documents\nsecond: 5 documents\n"
+
+
 def test_the_pipeline_accepts_an_empty_table(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
