@@ -41,13 +41,17 @@ def _prepared(texts: pa.Array) -> list[str]:
 
 
 def _count_ngrams(labelled: DataFrame, hasher: NgramHasher) -> DataFrame:
-    """Occurrences per language and bucket. Each task adds up its own before they are shuffled."""
+    """Occurrences per language and bucket. Each task adds up its own before they are shuffled.
+
+    One further bucket, the last, counts the documents, so that the texts are read only once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = defaultdict(lambda: np.zeros(hasher.buckets, np.int64))
+        totals = defaultdict(lambda: np.zeros(hasher.buckets + 1, np.int64))
         for batch in slices(batches):
             for language in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
+                totals[language][-1] += len(texts)
                 for found in hasher.count(_prepared(texts)):
                     np.add.at(totals[language], found.buckets, found.counts)
         for language, counts in totals.items():
@@ -59,7 +63,7 @@ def _count_ngrams(labelled: DataFrame, hasher: NgramHasher) -> DataFrame:
 
 
 def _usual(counts: np.ndarray) -> np.ndarray:
-    """Mark the frequent buckets. Merely having been seen would not do: in a large corpus all are."""
+    """Mark the frequent buckets. Having been seen would not do, as in a large corpus all are."""
     usual = counts > 0
     for language, own in enumerate(counts.T):
         rising = np.sort(own)
@@ -81,22 +85,22 @@ def train(
     More than ``MAX_LANGUAGES`` different labels are an error.
     """
     label = F.col(quoted(lang)).cast("string").alias("lang")
-    labelled = docs.select(label, valid_text(text).alias("text")).dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
+    labelled = docs.select(label, valid_text(text).alias("text")).where("lang IS NOT NULL")
+    if len(labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages: is {lang} the right column?")
-    found = _count_ngrams(labelled, hasher).toArrow()
-    column = pc.index_in(found["lang"], pa.array(sizes, pa.string())).to_numpy()
-    counts = np.zeros((hasher.buckets, len(sizes)))
-    counts[found["bucket"].to_numpy(), column] = found["n"].to_numpy()
+    found = _count_ngrams(labelled.where("text IS NOT NULL"), hasher).toArrow()
+    languages = found["lang"].unique().sort()
+    column = pc.index_in(found["lang"], languages).to_numpy()
+    totals = np.zeros((hasher.buckets + 1, len(languages)))
+    totals[found["bucket"].to_numpy(), column] = found["n"].to_numpy()
+    counts, documents = totals[:-1], totals[-1]
     # A bucket that no language has is no evidence; smoothing it would favour the rarest language.
     seen = counts.any(axis=1)
     smoothed = counts[seen] + smoothing
     log_likelihoods = np.zeros(counts.shape, np.float32)
     log_likelihoods[seen] = np.log(smoothed / smoothed.sum(axis=0))
-    documents = np.fromiter(sizes.values(), float)
-    log_priors = np.log(documents / documents.sum())
-    return LanguageModel(tuple(sizes), hasher, log_priors, log_likelihoods, _usual(counts))
+    names, log_priors = tuple(languages.to_pylist()), np.log(documents / documents.sum())
+    return LanguageModel(names, hasher, log_priors, log_likelihoods, _usual(counts))
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
