@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.llm.batches import other_columns
+from tarnflow.operators.columns import union_all
 from tarnflow.operators.joins import join_skewed
 from tarnflow.schemas import quoted
 from tarnflow.workspace import materialize
@@ -72,19 +73,22 @@ def _leaf(recipe: Recipe) -> Column:
     return F.array(*values).alias("leaf")
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
+def _share_among_siblings(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     """Give each node its ``budget`` out of what its parent has ``available``, in whole tokens.
 
     Siblings are taken in the order in which they run dry. A node is ``full`` if its share of what
     the earlier ones leave is more than it has. The others divide the rest by weight.
     """
     siblings = Window.partitionBy("parent")
+    # A parent's row travels in the shuffle of its children, which spares the two of a join.
+    families = union_all([nodes, parents.toDF("parent", "available")])
+    funded = families.withColumn("available", F.max("available").over(siblings))
     in_order = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backwards = siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc("node"))
     left = F.col("available") - F.sum("capacity").over(so_far) + F.col("capacity")
     offer = left * (F.col("weight") / F.sum("weight").over(backwards))
-    marked = nodes.withColumn("full", F.col("capacity") <= offer)
+    marked = funded.where("node IS NOT NULL").withColumn("full", F.col("capacity") <= offer)
     summed = marked.withColumns(
         {
             "rest": F.col("available") - F.sum(F.expr("IF(full, capacity, 0)")).over(siblings),
@@ -112,7 +116,7 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             F.slice("leaf", 1, depth + 1).alias("node"),
             weight.alias("weight"),
         ).agg((F.sum("tokens") * recipe.max_epochs).alias("capacity"))
-        shares = _share_among_siblings(nodes.join(shares.toDF("parent", "available"), "parent"))
+        shares = _share_among_siblings(nodes, shares)
     return materialize(leaves.join(shares.toDF("leaf", "budget"), "leaf", "left").fillna(0))
 
 
