@@ -64,7 +64,9 @@ class Recipe:
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
+    # Each word shrinks to a byte, so no list of words is built. An added one takes leading space.
+    marks = F.regexp_replace(F.concat(F.lit("x "), text), r"\S++\s*+", "x")
+    return F.zeroifnull(F.octet_length(marks) - 1).cast("long")
 
 
 def _leaf(recipe: Recipe) -> Column:

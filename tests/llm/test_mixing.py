@@ -80,6 +80,12 @@ def test_odd_rows_all_come_back_when_the_budget_allows(spark):
     assert mix(docs.limit(0), recipe, words).collect() == []
 
 
+def test_words_are_counted_whatever_space_lies_around_them(spark):
+    texts = [" ", "\n a", "a \t", "x x", "a\tb\nc\vd\fe\rf", "é\xa0中\u2028😀 \x1c \x00"]
+    counted = frame(spark, enumerate(texts)).select("text", word_count(F.col("text")))
+    assert rows(counted) == in_order((text, len(text.encode().split())) for text in texts)
+
+
 def test_impossible_recipes_are_refused():
     with pytest.raises(ValueError, match="Weights"):
         Level("source", {"a": -1})
