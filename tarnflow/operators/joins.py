@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.operators.columns import with_costly_column
 from tarnflow.operators.sizing import fits_broadcast, task_group
 from tarnflow.schemas import quoted
 
@@ -110,6 +111,17 @@ def with_presence(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return joined.select(*map(quoted, df.columns), F.col(name).isNotNull().alias(name))
 
 
+def filter_counts(counts: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """Join grouped rows to the one column of ``values``. ``how`` is ``left_semi`` or ``left_anti``.
+
+    Spark moves a plain join of this kind ahead of the grouping if ``values`` looks small. Should it
+    prove too large to broadcast, every row is shuffled, and one task sorts all those of a hot key.
+    """
+    (key,) = values.columns
+    # A join cannot move below the step that makes its key.
+    return with_costly_column(counts, key, F.col(key)).join(values.distinct(), key, how)
+
+
 def _filter_by_keys(df: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     renamed = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
     equal = (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns)

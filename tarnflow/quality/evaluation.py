@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import with_presence
+from tarnflow.operators.joins import filter_counts, with_presence
 from tarnflow.operators.sizing import with_true_size
 from tarnflow.quality.rules import (
     ColumnCount,
@@ -161,8 +161,8 @@ def _tallies(
             yield keys.where("_rows = 1").select(*by, tally)
         elif isinstance(rule, ReferentialIntegrity):
             values = _count_rows(df.where(~rule.is_waived()), [*by, rule.column])
-            targets = _target_values(df, rule, tables).distinct()
-            yield values.join(targets, rule.column, "left_semi").select(*by, tally)
+            targets = _target_values(df, rule, tables)
+            yield filter_counts(values, targets, "left_semi").select(*by, tally)
             shared.append(F.count_if(rule.is_waived()).alias(_tally_name(rule_id)))
         elif isinstance(rule, RowRule):
             shared.append(F.count_if(_value_test(df, rule, as_of)).alias(_tally_name(rule_id)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import join_skewed
+from tarnflow.operators.joins import filter_counts, join_skewed
 from tarnflow.operators.sizing import with_true_size
 from tarnflow.quality.evaluation import TableLookup
 from tarnflow.schemas import quoted
@@ -75,10 +75,9 @@ def orphan_keys(links: Iterable[Link], tables: TableLookup) -> DataFrame:
         used = values(link.child)
         if link.optional:
             used = used.where("missing_value != 0")
+        counts = used.groupBy("missing_value").agg(F.count("*").alias("row_count"))
+        missing = filter_counts(counts, values(link.target), "left_anti")
         reports.append(
-            used.groupBy("missing_value")
-            .agg(F.count("*").alias("row_count"))
-            .join(values(link.target).distinct(), "missing_value", "left_anti")
-            .select(F.lit(link.child).alias("child_column"), "missing_value", "row_count")
+            missing.select(F.lit(link.child).alias("child_column"), "missing_value", "row_count")
         )
     return union_all(reports)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.paths import uri_path
 from tarnflow.functions.times import month_start
 from tarnflow.operators.columns import union_all
-from tarnflow.operators.joins import frequent_values
+from tarnflow.operators.joins import filter_counts, frequent_values
 from tarnflow.operators.sizing import task_group
 
 # 2^16 registers: at most 64 KB per sketch, and a standard error of about 0.4%.
@@ -87,11 +87,8 @@ def key_checks(statistics: DataFrame, posts: DataFrame) -> DataFrame:
     keys = _distinct_sketches(rows, ["month"], F.col("page_id")).selectExpr(
         "month", "row_count AS rows", "hll_sketch_estimate(sketch) AS keys"
     )
-    linked = (
-        rows.groupBy("month", "id")
-        .agg(F.count("*").alias("linked"))
-        .join(posts.select("id").distinct(), "id", "left_semi")
-    )
+    links = rows.groupBy("month", "id").agg(F.count("*").alias("linked"))
+    linked = filter_counts(links, posts.select("id"), "left_semi")
     return (
         union_all([keys, linked])
         .groupBy("month")

@@ -84,6 +84,11 @@ def test_keys_are_unique_within_each_group(spark):
     assert rows(verdicts) == [("a", 2, True), ("b", 2, True), (None, 2, False)]
 
 
+def test_a_link_counts_once_however_its_target_is_spelled(spark):
+    tables = {"other": column(spark, ["1", "01"], "string")}
+    assert evaluate(column(spark, [1, 5]), [LINK], tables.__getitem__, NOW).first().metric == 0.5
+
+
 def test_rulesets_survive_a_trip_through_json():
     for rules in (rulesets.SILVER_RULESETS | rulesets.TAXONOMY_RULESETS).values():
         assert rules_from_json(f"[{','.join(map(rule_to_json, rules))}]") == list(rules)

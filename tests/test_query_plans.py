@@ -6,8 +6,10 @@ import pytest
 
 from tarnflow.plans import gold, silver
 from tarnflow.quality.evaluation import evaluate
-from tarnflow.quality.rules import ColumnValues, IsComplete
+from tarnflow.quality.keys import Link, orphan_keys
+from tarnflow.quality.rules import ColumnValues, IsComplete, ReferentialIntegrity
 from tarnflow.quality.rulesets import SILVER_POSTS_RULES
+from tarnflow.quality.sketches import key_checks
 from tarnflow.queries import all_queries
 from tarnflow.queries.inputs import AS_OF_TIME, cleaned_traffic, table
 from tarnflow.session import scoped_settings
@@ -37,6 +39,36 @@ def test_value_rules_share_one_scan(spark, odd_dir):
     assert plan(evaluate(posts, rules, spark.table, AS_OF_TIME)).count("FileScan") == 1
 
 
+def link_rule(views, posts):
+    rules, tables = [ReferentialIntegrity("id", "posts", "id")], {"posts": posts}
+    return evaluate(views, rules, tables.__getitem__, AS_OF_TIME, ["date"]).select("metric")
+
+
+def linked_share(views, posts):
+    return key_checks(views, posts).select("linked_share")
+
+
+def orphan_rows(views, posts):
+    tables = {"views": views, "posts": posts}
+    return orphan_keys([Link("views.id", "posts.id")], tables.__getitem__).select("row_count")
+
+
+@pytest.mark.parametrize(
+    ("check", "expected"), [(link_rule, 0.9), (linked_share, 0.9), (orphan_rows, 2000)]
+)
+def test_links_are_counted_before_they_are_shuffled(spark, capsys, check, expected):
+    views = spark.range(20_000).selectExpr(
+        "id AS page_id", "IF(id % 10 = 0, 7L, 1L) AS id", "TIMESTAMP_NTZ '2025-06-01' AS date"
+    )
+    # The posts look small enough to broadcast when the job is planned, but not once it runs.
+    with scoped_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        result = check(views, spark.range(10).selectExpr("id % 5 AS id"))
+        assert result.collect() == [(expected,)]
+    result.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 100
+
+
 @pytest.mark.parametrize("name", ["failure_alerts", "infer_types", "schema_drift"])
 def test_documents_are_parsed_once(spark, odd_dir, name):
     assert plan(QUERIES[name](spark, odd_dir)).count("from_json(") == 1
