@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from tarnflow.operators.joins import rows_with_keys, rows_without_keys
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row with the greatest ``order`` columns. Null is the least value."""
-    rest = [name for name in df.columns if name not in keys]
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the whole row with the greatest ``order`` columns. Null is the least value.
+
+    An ``order`` column is shuffled twice, unless ``drop`` leaves it out of the result.
+    """
+    kept = [name for name in df.columns if name not in drop]
+    rest = [name for name in kept if name not in keys]
     latest = F.max_by(F.struct(*rest), F.struct(*order)).alias("_latest")
-    return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*df.columns)
+    return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*kept)
 
 
 def top_per_key(

@@ -13,6 +13,7 @@ from tarnflow.operators.keyed import latest_per_key
 from tarnflow.plans import uploads
 from tarnflow.plans.lake import Lake
 from tarnflow.plans.outcomes import with_outcome
+from tarnflow.session import scoped_settings
 from tarnflow.sources.delimited import decode_text, header_names, split_rows
 from tarnflow.sources.objects import read_objects
 from tarnflow.sources.writers import in_even_files, store
@@ -37,6 +38,8 @@ TRACK_COLUMNS = {
 
 _OBJECT = ["bucket", "object_key"]
 _DAY_FIRST_TIME = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+# A task gets few months, so it can keep a file open for each instead of sorting its tracks.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def read_buckets(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
@@ -83,10 +86,14 @@ def ingest(
     exports = judged.where("ok").select(
         *_OBJECT, "modified_at", file_date(F.col("object_key")).alias("export_date"), "text"
     )
-    tracks = _typed_tracks(split_rows(exports, "text"))
-    by_month = tracks.withColumn("export_month", F.trunc("export_date", "month"))
+    month = F.trunc("export_date", "month")
+    # Whole files are regrouped, as every track would repeat the key and the times of its file.
+    by_month = in_even_files(exports.withColumn("export_month", month), ["export_month"])
+    lines = split_rows(by_month.drop("export_month"), "text")
+    tracks = _typed_tracks(lines).withColumn("export_month", month)
     path = lake.path("bronze", TRACKS_TABLE)
-    stored = store(in_even_files(by_month, ["export_month"]), path, partition_by=["export_month"])
+    with scoped_settings(lake.spark, _WRITE_UNSORTED):
+        stored = store(tracks, path, partition_by=["export_month"])
     lake.attach("bronze", TRACKS_TABLE, path, if_empty=stored.schema)
     lake.report("library_outcomes", judged.select(*_OBJECT, "ok", "reason"))
     return stored
@@ -100,11 +107,13 @@ def monthly_plays(tracks: DataFrame) -> DataFrame:
     track is a location in a library. Of several readings on one day, the last by file name counts.
     """
     library = F.regexp_replace("object_key", r"(?:\A|/)[^/]*+\z", "").alias("library")
-    track, order = ["library", "location"], [*_OBJECT, "position"]
+    # The keys of a library all start with its name, so what follows sorts as they do.
+    file = F.substr("object_key", F.length(library) + 1).alias("file")
+    track, order = ["library", "location"], ["bucket", "file", "position"]
     readings = tracks.dropna(subset=["location", "plays", "export_date"]).select(
-        library, "location", "export_date", *order, "artist", "plays"
+        library, "location", "export_date", "bucket", file, "position", "artist", "plays"
     )
-    daily = latest_per_key(readings, [*track, "export_date"], order)
+    daily = latest_per_key(readings, [*track, "export_date"], order, drop=order)
     # A track has one row per calendar day here, however often it was exported.
     plays = F.col("plays")
     before = F.lag(plays).over(Window.partitionBy(track).orderBy("export_date"))

@@ -8,6 +8,7 @@ from tarnflow.plans import library_exports
 from tarnflow.plans.vehicles import VehicleStore
 from tarnflow.queries import libraries, vehicles
 from tarnflow.queries.inputs import tables
+from tarnflow.session import local_table
 from tests.support import assert_matches_sql, failing, rows, write_tables
 
 
@@ -61,6 +62,50 @@ def test_plays_are_the_gains_between_the_current_exports(spark, tmp_path):
     assert libraries.library_monthly_plays(spark, write_tables(tmp_path / "empty")).isEmpty()
 
 
+def test_one_reading_a_day_counts_among_repeated_and_incomplete_ones(spark):
+    first, second = date(2025, 1, 1), date(2025, 1, 2)
+    readings = [
+        ("a", "é\U0001f3b5/z", 1, first, "x", "by bucket", 0),
+        ("b", "é\U0001f3b5/a", 1, second, "x", "by bucket", 1),
+        ("a", "é\U0001f3b5/z", 2, second, "x", "by bucket", 90),
+        (None, "é\U0001f3b5/z", 3, second, "x", "by bucket", 91),
+        ("a", "a", 1, first, "x", "by key", 0),
+        ("a", "a", 1, second, "x", "by key", 2),
+        ("a", "/z", 2, second, "x", "by key", 92),
+        ("a", None, 1, first, "x", None, 0),
+        ("a", None, 10, second, "x", None, 3),
+        ("a", None, 9, second, "x", "outranked", 93),
+        ("z", "z", 1, second, "x", "no count", None),
+        ("z", "z", 2, second, None, "no location", 94),
+        ("z", "z", 3, None, "x", "no day", 95),
+    ]
+    schema = (
+        "bucket string, object_key string, position int, export_date date, location string, "
+        "artist string, plays bigint"
+    )
+    assert rows(library_exports.monthly_plays(local_table(spark, readings * 2, schema))) == [
+        (first, "by bucket", 1, 1, 1),
+        (first, "by key", 2, 1, 1),
+        (first, None, 3, 1, 1),
+    ]
+
+
+def test_each_of_many_small_months_gets_one_file(spark, lake, table):
+    # The thirteenth months are no dates, and share the folder of the null month.
+    days = [f"{year}-{month:02d}-01" for year in (2023, 2024, 2025) for month in range(1, 14)]
+    keys = [f"{library}/iTunes-{day}.txt" for library in "ab" for day in days]
+    events = (
+        {"event_id": number, "detail_type": "Object Created"}
+        | {"detail": {"bucket": {"name": "b"}, "object": {"key": key}}}
+        for number, key in enumerate(keys)
+    )
+    contents = [("b", key, b"Name\nOne\nTwo") for key in keys]
+    files = local_table(spark, contents, "bucket string, object_key string, content binary")
+    tracks = library_exports.ingest(lake, table("object_events", *events), files)
+    assert tracks.count() == 2 * len(keys)
+    assert len(tracks.inputFiles()) == 36 + 1
+
+
 def test_valid_library_exports_are_loaded_whatever_their_encoding(spark, lake, table, tmp_path):
     wide = "\ufeffName\tPlays\tKind\r\nSong \U0001f3b5\t3\tAudio\r\n".encode("utf-16-le")
     contents = {

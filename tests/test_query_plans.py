@@ -1,10 +1,11 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from tarnflow.plans import gold, silver
+from tarnflow.plans import gold, library_exports, silver
 from tarnflow.quality.evaluation import evaluate
 from tarnflow.quality.keys import Link, orphan_keys
 from tarnflow.quality.rules import ColumnValues, IsComplete, ReferentialIntegrity
@@ -74,6 +75,20 @@ def test_documents_are_parsed_once(spark, odd_dir, name):
     assert plan(QUERIES[name](spark, odd_dir)).count("from_json(") == 1
 
 
+def test_exports_are_regrouped_before_they_are_split_into_tracks(spark, lake, odd_dir):
+    files = library_exports.current_files(table(spark, odd_dir, "object_contents"))
+    with patch.object(library_exports, "store", wraps=library_exports.store) as store:
+        tracks = library_exports.ingest(lake, table(spark, odd_dir, "object_events"), files)
+    after_shuffle, before_shuffle = plan(store.call_args.args[0]).split("Exchange")
+    assert "posexplode" in after_shuffle and "posexplode" not in before_shuffle
+    assert tracks.columns[-2:] == ["other_fields", "export_month"]
+
+
+def test_readings_are_reduced_and_narrowed_before_the_shuffle(spark, odd_dir):
+    before_shuffle = plan(QUERIES["library_monthly_plays"](spark, odd_dir)).split("Exchange")[-1]
+    assert re.search(r"partial_max_by\(struct\(artist, \S+, plays, [^,]+\),", before_shuffle)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, odd_dir):
     text = plan(QUERIES["top_posts_monthly"](spark, odd_dir))
     assert re.search("WindowGroupLimit .* Partial", text)
