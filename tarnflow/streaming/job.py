stream_gold_append: make fewer passes over each batch

Symptom: Appending one batch to gold took 19 stages and 8 cache scans, and held the batch in memory twice.
Evidence: Dropping redelivered rows filled two caches and counted each, though in the first batch the second only copies the first; in later batches the lookup of delivered ids ran once to filter and again to store them.
Fix: Let the first real action fill each cache, skip the copy in the first batch, and keep the looked-up ids for the length of their batch. The hourly validation and upload session streams share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 563 -> 532 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 2069 -> 1970 s, shuffle 9.53 -> 9.54 GB, spill 0.00 -> 0.00 GB, read 19.97 -> 11.72 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 557 -> 523 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.95 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -7,6 +7,8 @@ batch looks up and writes only the keys that it touches.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +87,16 @@ class StreamJob(ABC):
         def process(batch: DataFrame, batch_id: int) -> None:
             if has_batch(seen, batch_id):
                 return
-            with cached(batch.distinct().withColumn("block", F.shiftright(row_id, 6))) as arrived:
-                earlier = seen.lookup(arrived.select(block).distinct(), prune_by="block")
+            # The first batch has no ids to look up, so further caches would only copy its rows.
+            keep = nullcontext if batch_id == 0 else partial(cached, eager=False)
+            rows = batch.distinct().withColumn("block", F.shiftright(row_id, 6))
+            with (
+                cached(rows, eager=False) as arrived,
+                keep(seen.lookup(arrived.select(block).distinct(), prune_by="block")) as earlier,
+            ):
                 marked = arrived.join(earlier, "block", "left")
                 unseen = F.zeroifnull("bits").bitwiseAND(bit) == 0
-                with cached(marked.where(unseen).select(*batch.columns)) as new:
+                with keep(marked.where(unseen).select(*batch.columns)) as new:
                     handle(new, batch_id)
                 ids = union_all([earlier, arrived.select(block, bit.alias("bits"))])
                 store_batch(seen, ids.groupBy(block).agg(F.bit_or("bits").alias("bits")), batch_id)

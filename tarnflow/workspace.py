@@ -68,15 +68,18 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(df: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Compute all of ``df`` now, and keep it for the length of a ``with`` block.
 
     The lineage stays, so Spark recomputes whatever a lost executor held. Nothing is left behind,
     which suits work that a long-running stream repeats for every batch.
+
+    With ``eager`` off, the first action on ``df`` computes it, which saves a pass over the rows.
     """
     df.persist()
     try:
-        df.count()
+        if eager:
+            df.count()
         yield df
     finally:
         df.unpersist()

@@ -2,6 +2,7 @@
 
 from itertools import count
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,10 @@ from tarnflow.queries import streams
 from tarnflow.queries.inputs import table_path, tables
 from tarnflow.schemas import TABLE_SCHEMAS
 from tarnflow.sources import writers
+from tarnflow.streaming import job
 from tarnflow.streaming.job import read_stream
-from tests.support import assert_matches_sql
+from tarnflow.streaming.statistics import GoldAppend
+from tests.support import arrow_table, assert_matches_sql, rows
 
 DEFINITIONS = {
     "key-validation": streams.STREAM_VALIDATE_KEYS_SQL,
@@ -74,3 +77,59 @@ def test_result_survives_reordering_restarts_and_a_crash(
             deliver_and_run(2)
 
     assert_matches_sql(deliver_and_run(3), DEFINITIONS[name], odd_dir)
+
+
+@pytest.fixture
+def append_to_gold(spark, table, tmp_path):
+    """Delivers ``(page_id, id, count)`` rows as one batch, and returns the same columns of gold."""
+    source, numbers = tmp_path / "source", count()
+    source.mkdir()
+    post = {"id": 1, "post_type": "post"}
+    posts = table("posts", post, post, {"id": 2}, {"post_type": "post"})
+
+    def deliver(*views):
+        records = (dict(zip(("page_id", "id", "count"), view, strict=True)) for view in views)
+        file = source / f"{next(numbers)}.parquet"
+        pq.write_table(arrow_table("statistics_pages", records), file)
+        stream = read_stream(spark, str(source), TABLE_SCHEMAS["statistics_pages"])
+        stored = GoldAppend(spark, str(tmp_path / "job"), posts).catch_up(stream)
+        return rows(stored.select("statistics_id", "post_id", "statistics_count"))
+
+    return deliver
+
+
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_odd_rows_fare_alike_in_the_first_batch_and_in_later_ones(
+    append_to_gold, no_broadcast, starts_empty
+):
+    kept = [(-1, 1, 5), (0, 1, None), (63, 1, 1), (63, 1, 2)]
+    dropped = [(None, 1, 1), (2, None, 1), (3, 2, 1), (4, 9, 1)]
+    if starts_empty:
+        assert append_to_gold() == []
+    assert append_to_gold(*kept, *kept, *dropped) == kept
+    assert append_to_gold(*kept, *dropped, (63, 1, 3), (7, 1, 1)) == [*kept, (7, 1, 1)]
+    assert append_to_gold(*kept, (7, 1, 1)) == [*kept, (7, 1, 1)]
+
+
+def test_the_first_batch_is_cached_once_and_not_counted(spark, append_to_gold):
+    frame = type(spark.range(0))
+    with (
+        patch.object(frame, "persist", autospec=True, side_effect=frame.persist) as caches,
+        patch.object(frame, "count", autospec=True, side_effect=frame.count) as counts,
+    ):
+        assert append_to_gold((1, 1, 1)) == [(1, 1, 1)]
+    assert (caches.call_count, counts.call_count) == (1, 0)
+
+
+def test_delivered_ids_are_not_looked_up_again_to_store_them(append_to_gold, monkeypatch):
+    store_batch, sources = job.store_batch, set()
+
+    def note_sources(table, ids, batch_id):
+        leaves = ids._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.update(leaves.apply(index).nodeName() for index in range(leaves.size()))
+        store_batch(table, ids, batch_id)
+
+    append_to_gold((1, 1, 1))
+    monkeypatch.setattr(job, "store_batch", note_sources)
+    assert append_to_gold((1, 1, 1), (2, 1, 1)) == [(1, 1, 1), (2, 1, 1)]
+    assert sources == {"InMemoryRelation"}
