@@ -134,15 +134,28 @@ def refresh(lake: Lake, strict: bool = False) -> DataFrame:
 
 def _refresh_dataset(lake: Lake, dataset: str, strict: bool) -> _Outcome:
     try:
-        bronze = lake.read("bronze", dataset)
-        shape = bronze.count(), len(bronze.columns)
-        if not shape[0]:
-            return _Outcome(dataset, False, "empty", *shape)
-        if dataset not in RECIPES:
-            return _Outcome(dataset, False, "unmapped", *shape)
-        silver = clean(dataset, bronze, strict)
-        written = replace_table(silver, lake.path("silver", dataset))
-        return _Outcome(dataset, True, None, *shape, written.rows, len(silver.columns))
+        return _write_dataset(lake, dataset, strict)
     except Exception:
         _log.exception("Could not refresh silver dataset %s", dataset)
         return _Outcome(dataset, False, "error")
+
+
+def _write_dataset(lake: Lake, dataset: str, strict: bool) -> _Outcome:
+    bronze = lake.read("bronze", dataset)
+    columns = len(bronze.columns)
+    empty = _Outcome(dataset, False, "empty", 0, columns)
+    if dataset not in RECIPES:
+        rows = bronze.count()
+        return _Outcome(dataset, False, "unmapped", rows, columns) if rows else empty
+    try:
+        silver = clean(dataset, bronze, strict)
+        written = replace_table(silver, lake.path("silver", dataset), allow_empty=False)
+    except Exception:
+        # A dataset without rows need not fit its recipe.
+        if bronze.isEmpty():
+            return empty
+        raise
+    if not written.replaced:
+        return empty
+    # Cleaning keeps every row, so the write has counted the input too.
+    return _Outcome(dataset, True, None, written.rows, columns, written.rows, len(silver.columns))

@@ -35,6 +35,9 @@ EXPECTED_DATASETS = (*BLOG_TABLES, "comments")
 
 _DRILL_ERROR = "A recovery drill stopped this write"
 
+# The number of rows in each set of files.
+_RowCounts = dict[frozenset[str], int]
+
 
 def _stop_at(condition: Column, rows: DataFrame) -> DataFrame:
     """The same rows, from a job that fails when it reaches one that meets the condition."""
@@ -47,8 +50,19 @@ def _stop_at_the_end(rows: DataFrame) -> DataFrame:
     return union_all([rows, last_task.drop("id")])
 
 
-def _visible_rows(spark: SparkSession, *paths: str) -> int:
-    return sum(read_parquet(spark, path).count() for path in paths if is_published(spark, path))
+def _visible_rows(spark: SparkSession, counted: _RowCounts, *paths: str) -> int:
+    """The rows in the files that a reader finds now. The same files are ``counted`` only once.
+
+    Every write gives its files new names, so tables that were written to are counted again.
+    """
+    published = [read_parquet(spark, path).select() for path in paths if is_published(spark, path)]
+    if not published:
+        return 0
+    rows = union_all(published)
+    files = frozenset(rows.inputFiles())
+    if files not in counted:
+        counted[files] = rows.count()
+    return counted[files]
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +71,8 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.load_tables(lake, tables_by_name(spark, data_dir, *TRAFFIC_TABLES))
     stages = workflow.stages_after_bronze(lake, AS_OF_TIME)
     broken = {**stages, "gold": partial(stages["gold"], before_write=_stop_at_the_end)}
-    report = [*_workflow_attempt(lake, 1, broken), *_workflow_attempt(lake, 2, stages)]
+    attempt = partial(_workflow_attempt, lake, counted={})
+    report = [*attempt(1, broken), *attempt(2, stages)]
     schema = "attempt int, stage string, status string, visible_rows bigint"
     return local_table(spark, report, schema)
 
@@ -74,7 +89,9 @@ FROM sizes
 """
 
 
-def _workflow_attempt(lake: Lake, number: int, stages: workflow.Stages) -> list[tuple]:
+def _workflow_attempt(
+    lake: Lake, number: int, stages: workflow.Stages, counted: _RowCounts
+) -> list[tuple]:
     try:
         statuses = workflow.run_stages(lake, stages)
     except workflow.StageFailed as failure:
@@ -86,7 +103,7 @@ def _workflow_attempt(lake: Lake, number: int, stages: workflow.Stages) -> list[
         "quality": [lake.report_path(f"quality/{name}") for name in SILVER_RULESETS],
         "gold": [lake.path("gold", gold.GOLD_TABLE)],
     }
-    counts = [partial(_visible_rows, lake.spark, *outputs[stage]) for stage in statuses]
+    counts = [partial(_visible_rows, lake.spark, counted, *outputs[stage]) for stage in statuses]
     visible = run_concurrently(lake.spark, counts)
     return [(number, *entry, rows) for entry, rows in zip(statuses.items(), visible, strict=True)]
 
@@ -140,7 +157,7 @@ def _dataset_report(lake: Lake, outcomes: DataFrame) -> DataFrame:
     tallies = F.count_if("ok").alias("succeeded"), F.count("reason").alias("failed")
     fates = outcomes.groupBy("dataset").agg(status.alias("status"), *tallies)
     names = lake.datasets("bronze")
-    counts = [partial(_visible_rows, lake.spark, lake.path("bronze", name)) for name in names]
+    counts = [partial(_visible_rows, lake.spark, {}, lake.path("bronze", name)) for name in names]
     sizes = zip(names, run_concurrently(lake.spark, counts), strict=True)
     visible = local_table(lake.spark, sizes, "dataset string, visible_rows bigint")
     alert = read_parquet(lake.spark, lake.report_path("bronze_alerts")).first()

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.columns import MissingColumns
 from tarnflow.plans import bronze, gates, gold, gold_upkeep, raw, silver, workflow
 from tarnflow.plans.lake import Lake
-from tarnflow.queries import layers, raw_layer
+from tarnflow.queries import layers, raw_layer, recovery
 from tarnflow.queries.inputs import AS_OF_TIME, cleaned_traffic, tables, tables_by_name
 from tarnflow.schemas import API_FIELDS, STATISTICS_FIELDS
 from tarnflow.sources import writers
@@ -168,6 +169,50 @@ def test_silver_refresh_goes_on_after_failures_and_leaves_one_alert(lake, table)
     ]
 
 
+def test_silver_outcomes_count_odd_rows_and_an_empty_dataset_keeps_its_table(lake, table):
+    silver.publish(lake, "statistics_pages", table("statistics_pages", {"page_id": 1}))
+    incomplete = table("terms").drop("term_group")
+    datasets = {
+        "posts": table("posts", POST, POST, {}),
+        "statistics_pages": table("statistics_pages"),
+        "tags": table("terms", {}, {}),
+        "terms": incomplete,
+        "visits": incomplete,
+    }
+    bronze.load_tables(lake, datasets)
+    assert rows(silver.refresh(lake)) == [
+        ("posts", True, None, 3, 20, 3, 15),
+        ("statistics_pages", False, "empty", 0, 6, None, None),
+        ("tags", False, "unmapped", 2, 4, None, None),
+        ("terms", False, "empty", 0, 3, None, None),
+        ("visits", False, "empty", 0, 3, None, None),
+    ]
+    assert lake.datasets("silver") == ["posts", "statistics_pages"]
+    assert rows(silver.read(lake, "statistics_pages").select("page_id")) == [(1,)]
+
+
+def test_the_restart_drill_counts_only_its_three_outputs_and_each_once(spark, odd_dir):
+    frame = type(spark.range(0))
+    with patch.object(frame, "count", autospec=True, side_effect=frame.count) as counts:
+        result = recovery.medallion_restart(spark, odd_dir)
+    assert counts.call_count == 3
+    assert_matches_sql(result, recovery.MEDALLION_RESTART_SQL, odd_dir)
+
+
+def test_the_restart_drill_sees_rows_added_to_a_skipped_stage(spark, odd_dir, table, monkeypatch):
+    run_stages = workflow.run_stages
+
+    def run_and_add_a_post(lake, stages):
+        statuses = run_stages(lake, stages)
+        append_parquet(silver.clean("posts", table("posts", POST)), lake.path("silver", "posts"))
+        return statuses
+
+    monkeypatch.setattr(workflow, "run_stages", run_and_add_a_post)
+    result = recovery.medallion_restart(spark, odd_dir)
+    first, second = result.where("stage = 'silver'").orderBy("attempt").collect()
+    assert (second.status, second.visible_rows) == ("skipped", first.visible_rows + 1)
+
+
 def test_one_malformed_record_does_not_spoil_the_others_on_the_way_to_gold(lake, table):
     post = dict.fromkeys(API_FIELDS["posts"], "") | {"ID": 1, "post_type": "post"}
     good = {"page_id": 1, "id": 1, "date": "2025-06-01", "count": "4"}
